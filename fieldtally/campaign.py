@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +38,18 @@ class Campaign:
         return self._tables[name]
 
     def require(self, *names: str) -> None:
-        """Check several input tables and raise one ``InputError`` that lists every problem."""
-        problems = []
-        for name in names:
+        """Check several input tables at once and raise one ``InputError`` with every problem."""
+
+        @inheritable_thread_target(self.spark)
+        def problem(name: str) -> str | None:
             try:
                 self[name]
             except InputError as error:
-                problems.append(str(error))
+                return str(error)
+            return None
+
+        with ThreadPoolExecutor() as pool:
+            problems = list(filter(None, pool.map(problem, sorted({*names} - {*self._tables}))))
         if problems:
             raise InputError("\n".join(problems))
 

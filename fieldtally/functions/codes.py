@@ -13,8 +13,11 @@ def map_codes(code: Column, labels: Mapping, default: str | int) -> Column:
     """The label of a code; ``default`` for a null or unlisted one."""
     if not labels:
         return F.lit(default)
-    table = F.create_map(*(F.lit(item) for pair in labels.items() for item in pair))
-    return F.coalesce(table[code], F.lit(default))
+    (first_code, first_label), *others = labels.items()
+    cases = F.when(code == first_code, first_label)
+    for listed, label in others:
+        cases = cases.when(code == listed, label)
+    return cases.otherwise(default)
 
 
 def bits_where(conditions: Mapping[int, Column]) -> Column:

@@ -48,7 +48,8 @@ def week_start(time: Column | str) -> Column:
 
 def in_hours(duration: Column) -> Column:
     """The difference of two times in fractional hours, to the microsecond."""
-    return duration.cast("decimal(18,6)").cast("double") / 3600
+    microseconds = (duration.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return microseconds / 3_600_000_000
 
 
 def calendar(first: date, last: date) -> Column:

@@ -42,9 +42,11 @@ def call_reach_model(
     )
     reached = F.col("c_canvassed")
     model = ChanceModel.fit(calls.where(before("at", settings.planning_day)), call_traits, reached)
-    scored = model.score(calls.where(since("at", settings.planning_day)), call_traits, "score")
-    return scored.select(
-        *VOTER, F.col("at").alias("contacted_at"), reached.alias("reached"), "score"
+    return calls.where(since("at", settings.planning_day)).select(
+        *VOTER,
+        F.col("at").alias("contacted_at"),
+        reached.alias("reached"),
+        model.chance(call_traits).alias("score"),
     )
 
 

@@ -15,6 +15,10 @@ from fieldtally.sources.workspace import materialize
 
 COUNTS = ["texts", "calls", "reached"]
 
+# Spark picks its starting centres without regard to weights, and would give a lone catch-all voter
+# a profile of their own. So common points are split into copies, about this many in all.
+SEEDING_ROWS = 20_000
+
 
 def engagement_clusters(
     spark: SparkSession,
@@ -30,9 +34,19 @@ def engagement_clusters(
     """
     effort = effort_per_voter(Campaign(spark, source, settings).named_touches, settings)
     voters = materialize(effort.select(*VOTER, *COUNTS))
-    point = array_to_vector(F.array(*map(F.log1p, COUNTS)))
-    points = materialize(voters.groupBy(*COUNTS).count()).withColumn("features", point)
-    if points.isEmpty():
+    population = voters.count()
+    if population == 0:
         return voters.withColumn("cluster", F.lit(0))
-    model = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster").fit(points)
+
+    point = array_to_vector(F.array(*map(F.log1p, COUNTS)))
+    copies = F.ceil(F.col("count") / population * SEEDING_ROWS).cast("int")
+    points = (
+        voters.groupBy(*COUNTS)
+        .count()
+        .orderBy(*COUNTS)
+        .withColumn("weight", F.explode(F.array_repeat(F.col("count") / copies, copies)))
+        .withColumn("features", point)
+    )
+    k_means = KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster")
+    model = k_means.fit(materialize(points))
     return model.transform(voters.withColumn("features", point)).drop("features")

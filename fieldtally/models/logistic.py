@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.sources.workspace import materialize
 
 # Traits are hashed, so there is no vocabulary to build and an unseen value simply has no weight.
-HASHED_TRAITS = 1 << 14
+HASHED_TRAITS = 1 << 13
 # Pulls the weights of rare values towards 0.
 RIDGE_PENALTY = 5e-4
 MAX_ITERATIONS = 40
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 
 
 def traits(values: Mapping[str, Column]) -> Column:
-    """An array of ``name=value`` tokens. Null is a value of its own."""
-    return F.array(
-        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items())
-    )
+    """An array with a hash of each named value. Null is a value of its own."""
+    return F.array(*(F.xxhash64(F.lit(name), value) for name, value in values.items()))
 
 
 def magnitude(count: Column | str) -> Column:
@@ -32,11 +31,12 @@ def magnitude(count: Column | str) -> Column:
     return F.coalesce(F.floor(F.log2(count)) + 1, F.lit(0))
 
 
+@dataclass(frozen=True)
 class ChanceModel:
     """The chance of an outcome, given ``traits``."""
 
-    def __init__(self, model: LogisticRegressionModel) -> None:
-        self._model = model
+    intercept: float
+    weights: list[float]
 
     @classmethod
     def fit(cls, examples: DataFrame, example_traits: Column, outcome: Column) -> ChanceModel:
@@ -47,28 +47,32 @@ class ChanceModel:
         keeps the fit defined when there are no examples or all have the same outcome.
         """
         both_outcomes = examples.sparkSession.range(2, numPartitions=1).select(
-            F.array().cast("array<string>").alias("traits"), F.col("id").alias("label")
+            F.array().cast("array<bigint>").alias("traits"), F.col("id").alias("label")
         )
         counted = (
             both_outcomes.union(examples.select(example_traits, outcome.cast("bigint")))
             .groupBy("traits", "label")
             .count()
         )
-        regression = LogisticRegression(
+        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_TRAITS)
+        fitted = LogisticRegression(
             weightCol="count",
             regParam=RIDGE_PENALTY,
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
-        )
-        return cls(regression.fit(_hashed(materialize(counted))))
-
-    def score(self, rows: DataFrame, row_traits: Column, name: str) -> DataFrame:
-        """Rows with their predicted chance, from 0 to 1, in column ``name``."""
-        scored = self._model.transform(_hashed(rows.withColumn("traits", row_traits)))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        ).fit(hashing.transform(materialize(counted)))
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
+    def chance(self, row_traits: Column) -> Column:
+        """The predicted chance, from 0 to 1, as a plain expression that builds no vectors.
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_TRAITS)
-    return hashing.transform(rows)
+        ``hash`` is the same MurmurHash3 by which ``HashingTF`` placed each trait's weight.
+        """
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        log_odds = F.aggregate(
+            row_traits,
+            F.lit(self.intercept),
+            lambda total, trait: total + weights[F.pmod(F.hash(trait), F.lit(HASHED_TRAITS))],
+        )
+        return 1 / (1 + F.exp(-log_odds))

@@ -41,8 +41,8 @@ def supporter_score_model(
     )
     label = F.col("known_label")
     model = ChanceModel.fit(voters.where(label.isNotNull()), voter_traits, label)
-    scored = model.score(voters, voter_traits, "score")
-    return scored.select(*VOTER, "known_label", "later_label", "score")
+    score = model.chance(voter_traits)
+    return voters.select(*VOTER, "known_label", "later_label", score.alias("score"))
 
 
 def _answers_by_period(responses: DataFrame, settings: Settings) -> DataFrame:

@@ -28,7 +28,6 @@ from fieldtally.sources.workspace import materialize
 
 # Each arm, and the column for its predicted chance.
 CHANCES = {"none": "chance_untouched", "text": "chance_if_texted", "call": "chance_if_called"}
-_HISTORY = ("texts", "calls", "reached")
 
 
 def channel_uplift_model(
@@ -59,9 +58,9 @@ def channel_uplift_model(
     open_at_start = voters.where(~is_true(before("identified_at", window_start)))
     model = ChanceModel.fit(open_at_start, _traits(arm, "then"), identified)
 
-    scored = voters.where(~identified)
-    for name, chance in CHANCES.items():
-        scored = model.score(scored, _traits(F.lit(name), "now"), chance)
+    scored = voters.where(~identified).withColumns(
+        {chance: model.chance(_traits(F.lit(name), "now")) for name, chance in CHANCES.items()}
+    )
     by_text, by_call, untouched = (F.col(CHANCES[name]) for name in ("text", "call", "none"))
     best = F.when(by_call > by_text, settings.call_channel).otherwise(settings.text_channel)
     return scored.select(
@@ -79,16 +78,16 @@ def _traits(arm: Column, moment: str) -> Column:
     shared = {
         "segment": F.col("segment"),
         "state": F.col("state"),
-        **{count: magnitude(f"{count}_{moment}") for count in _HISTORY},
+        **{count: magnitude(f"{count}_{moment}") for count in ("texts", "calls", "reached")},
     }
-    own = {f"arm/{name}": F.concat_ws("/", arm, value) for name, value in shared.items()}
+    own = {f"arm/{name}": F.struct(arm, value) for name, value in shared.items()}
     return traits({"arm": arm, **shared, **own})
 
 
 def _voter_histories(campaign: Campaign, window_start: date, as_of: date) -> DataFrame:
     settings = campaign.settings
     early = before("touched_at", window_start)
-    counted = dict(zip(_HISTORY, (is_text(settings), is_call(settings), F.col("reached")), strict=True))
+    counted = {"texts": is_text(settings), "calls": is_call(settings), "reached": F.col("reached")}
     effort = (
         attempts(campaign.named_touches.where(before("touched_at", as_of)), settings)
         .groupBy(*VOTER)

@@ -23,5 +23,5 @@ def profile_traits() -> dict[str, Column]:
     return {
         "segment": F.col("segment"),
         "state": F.col("state"),
-        "district": F.concat("state", F.lit("/"), F.col("district").cast("string")),
+        "district": F.struct("state", "district"),
     }

@@ -45,8 +45,7 @@ def opted_out(settings: Settings) -> Column:
 
 def committee_state(settings: Settings) -> Column:
     """The state of a CRM contact's committee, or the label that stands in for one."""
-    labels = {**settings.state_committees, **settings.stateless_committees}
-    return map_codes(F.col("committee_id"), labels, settings.other_committee_label)
+    return map_codes(F.col("committee_id"), settings.committees, settings.other_committee_label)
 
 
 def with_channel(contacts: DataFrame, contact_types: DataFrame) -> DataFrame:

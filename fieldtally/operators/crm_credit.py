@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.codes import has_any, map_codes
 from fieldtally.functions.measures import any_true
-from fieldtally.operators.contacts import channel_flags, committee_state, is_touch
+from fieldtally.operators.contacts import channel_flags, is_touch
 from fieldtally.operators.funnel import CHANNEL_FLAGS, FLAGS, with_overall_flags
 from fieldtally.operators.responses import is_qualifying
 from fieldtally.settings import Settings
@@ -33,7 +33,7 @@ def state_sets(named_contacts: DataFrame, responses: DataFrame, settings: Settin
     The sets are the six per-channel funnel flags, ``contacted`` (at any date, by any channel) and
     ``support_on_text`` (the states whose text coincided with a supporter's answer).
     """
-    state = map_codes(committee_state(settings), _state_bits(settings), 0).cast("bigint")
+    state = _committee_bit(settings)
     touch_flags = channel_flags(settings)
     contacts = named_contacts.select(
         "person_id",
@@ -108,6 +108,12 @@ def _state_bits(settings: Settings) -> dict[str, int]:
     return {label: 1 << place for place, label in enumerate(settings.committee_labels)}
 
 
+def _committee_bit(settings: Settings) -> Column:
+    bits = _state_bits(settings)
+    listed = {committee: bits[label] for committee, label in settings.committees.items()}
+    return map_codes(F.col("committee_id"), listed, bits[settings.other_committee_label])
+
+
 def _union_of(states: Column) -> Column:
     return F.coalesce(F.bit_or(states), F.lit(0))
 

@@ -78,19 +78,25 @@ def voter_funnel(members: DataFrame, settings: Settings) -> DataFrame:
     ``members`` has one row of flags per voter and segment. With ``count_by_bare_id``, an id that
     two states use counts once in a total, except under ``attempted``, where it counts twice.
     """
-    shown = members.withColumn("state", clip(F.col("state"), settings.state_width))
-    if not settings.count_by_bare_id:
-        return by_state_and_total(shown, ["segment"], head_counts(), settings)
+    in_total, state = F.col("in_total"), F.col("state")
+    label = F.when(in_total, settings.total_label).otherwise(clip(state, settings.state_width))
+    # Only a total or a clipped label covers several states, so only there can an id occur twice.
+    # Other rows are counted without their id and are combined before the shuffle.
+    covers_states = in_total | (F.length(state) >= settings.state_width)
+    bare_id = F.when(covers_states & F.lit(settings.count_by_bare_id), F.col("person_id"))
+
+    def once_per_id(measure: str) -> Column:
+        if measure == "attempted":
+            return F.col(measure)
+        return F.least(measure, F.when(F.col("bare_id").isNotNull(), 1))
 
-    keys = ["segment", "person_id"]
-    weight_of_id = {flag: F.max(F.col(flag).cast("bigint")) for flag in FLAGS}
-    weight_of_id["attempted"] = F.count_if("attempted")
     return (
-        shown.groupingSets([["state", *keys], keys], "state", *keys)
-        .agg(*(weight.alias(flag) for flag, weight in weight_of_id.items()))
-        .groupBy("state", "segment")
-        .agg(F.count("person_id").alias("universe"), *(F.sum(flag).alias(flag) for flag in FLAGS))
-        .fillna({"state": settings.total_label})
+        members.withColumn("in_total", F.explode(F.lit([False, True])))
+        .groupBy(in_total, label.alias("state"), "segment", bare_id.alias("bare_id"))
+        .agg(*head_counts())
+        .groupBy(in_total, "state", "segment")
+        .agg(*(F.sum(once_per_id(measure)).alias(measure) for measure in MEASURES))
+        .drop("in_total")
     )
 
 

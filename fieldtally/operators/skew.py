@@ -19,6 +19,8 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 # The probe looks at so small a share of the rows that a barely crowded key shows up this often.
 _SIGHTINGS_OF_CROWDED_KEY = 50
 _MAX_CROWDED_KEYS = 10_000
+# Inputs under this many bytes per row of the threshold, 6.4 MB by default, suit one task whole.
+_BYTES_PER_CROWDED_ROW = 128
 _SALT = "_salt"
 
 
@@ -31,6 +33,8 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     This runs a job: pass rows that are cheap to compute, such as a filtered scan.
     """
     threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    if _input_bytes(rows) < threshold * _BYTES_PER_CROWDED_ROW:
+        return None
     sightings = min(_SIGHTINGS_OF_CROWDED_KEY, threshold)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     crowded = (
@@ -77,8 +81,8 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
 
     A larger table, or one of unknown size, is returned as it is and so joined by shuffle.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= max_bytes else table
+    size = _estimated_bytes(table._jdf.queryExecution().optimizedPlan())
+    return F.broadcast(table) if size <= max_bytes else table
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -86,3 +90,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_estimated_bytes(inputs.apply(place)) for place in range(inputs.size()))
+
+
+def _estimated_bytes(plan) -> int:
+    """Spark's size estimate of a logical plan, which is enormous where it has nothing to go by."""
+    return int(str(plan.stats().sizeInBytes()))

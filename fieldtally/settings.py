@@ -108,12 +108,15 @@ class Settings:
         """The states that have a committee."""
         return sorted(set(self.state_committees.values()))
 
+    @property
+    def committees(self) -> dict[int, str]:
+        """The label of each listed committee, with a state or without."""
+        return {**self.state_committees, **self.stateless_committees}
+
     @property
     def committee_labels(self) -> list[str]:
-        """Every label that a CRM contact can be given in place of a state."""
-        return sorted(
-            {*self.states, *self.stateless_committees.values(), self.other_committee_label}
-        )
+        """Every state, and every label that a CRM contact can be given in place of one."""
+        return sorted({*self.committees.values(), self.other_committee_label})
 
     def at(self, run_at: datetime | None = None) -> Settings:
         """These settings with the run instant fixed: as given, else as already set, else now."""

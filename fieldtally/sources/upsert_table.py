@@ -19,6 +19,8 @@ from fieldtally.sources.paths import OwnFolder, SharedPath
 from fieldtally.sources.schemas import as_schema, no_rows
 
 _BUCKET = "bucket"
+# Every task writes a file per bucket. Beyond this many, rows are first gathered by bucket.
+_MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -101,14 +103,16 @@ class UpsertTable:
         return [(self._root / name).uri for name in self._root.children() if name not in in_use]
 
     def _rewrite(self, commit: _Commit, changes: DataFrame, folder: SharedPath) -> None:
-        touched = set(commit.buckets)
-        if touched and self._bucket is not None:
-            touched &= {str(row[0]) for row in changes.select(self._bucket).distinct().collect()}
-        merged = self._combine(self._read_buckets(commit, touched).union(changes))
+        """Write the buckets that the changes fall into, old and new rows combined."""
         if self._bucket is None:
-            merged = merged.withColumn(_BUCKET, F.lit(0))
+            bucket, touched = F.lit(0), {"0"}
         else:
-            merged = merged.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+            bucket = self._bucket
+            touched = {str(number) for (number,) in changes.select(bucket).distinct().collect()}
+        stored = self._read_buckets(commit, touched & commit.buckets.keys())
+        merged = self._combine(stored.union(changes)).withColumn(_BUCKET, bucket)
+        if len(touched) > _MAX_FILES_PER_TASK:
+            merged = merged.hint("rebalance", _BUCKET)
         merged.write.partitionBy(_BUCKET).parquet(folder.uri)
 
     def _remove_own_folders(self, keep: set[str]) -> None:
