@@ -16,7 +16,7 @@ from fieldtally.operators.responses import is_qualifying
 from fieldtally.operators.skew import find_crowded, salted_join
 from fieldtally.settings import Settings
 from fieldtally.sources.locations import open_location
-from fieldtally.sources.schemas import VOTER, InputError, conform
+from fieldtally.sources.schemas import CRM_TABLES, VOTER, VOTER_TABLES, InputError, conform
 
 # A folder of Parquet tables, ``catalog:<database>``, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
@@ -89,7 +89,8 @@ class Campaign:
 
     def touches_of(self, contact_rows: DataFrame) -> DataFrame:
         """The texts and calls since the cutoff among contact rows, with channel and result."""
-        return self.with_result(contacts.touches(contact_rows, self["contact_types"], self.settings))
+        touches = contacts.touches(contact_rows, self["contact_types"], self.settings)
+        return self.with_result(touches)
 
     # Voters
 
@@ -165,6 +166,7 @@ class Campaign:
     @cached_property
     def voter_flags(self) -> DataFrame:
         """The per-channel funnel flags of every active voter, in the audience or not."""
+        self.require(*VOTER_TABLES)
         progress = voter_credit.progress(self.all_touches, self["voter_responses"], self.settings)
         return voter_credit.progress_flags(progress, self.settings)
 
@@ -192,6 +194,7 @@ class Campaign:
     @cached_property
     def target_flags(self) -> DataFrame:
         """The funnel flags of each current target in each state that has ever contacted them."""
+        self.require(*CRM_TABLES)
         sets = crm_credit.state_sets(
             self.with_names(self["crm_contacts"]), self["crm_responses"], self.settings
         )

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
 from fieldtally.jobs.deliveries import AUTUMN_2020_DELIVERY_STARTS, by_load_date
@@ -45,7 +46,10 @@ class ProgressStore:
         """Merge one delivery of voter contacts, unless it is finished already."""
         campaign = self._campaign
         touches = campaign.touches_of(of_known_voters(contacts))
-        self._merge(delivery, touches, campaign.supporter_answers)
+        # Only answers of the delivery's own days can match it. The calendar bounds the broadcast.
+        days = F.broadcast(touches.select(F.to_date("touched_at").alias("day")).distinct())
+        on_those_days = F.to_date("responded_at") == F.col("day")
+        self._merge(delivery, touches, campaign.supporter_answers.join(days, on_those_days, "semi"))
 
     def report(self) -> DataFrame:
         """The voter report's measures, drawn from the stored progress and the audience alone."""

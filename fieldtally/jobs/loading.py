@@ -94,7 +94,7 @@ class SurveyFileLoader(StreamJob):
         with cached(batch.withColumn("reason", reason)) as checked:
             self.quarantine.write(batch_id, checked.where(F.col("reason").isNotNull()))
             usable = checked.where(F.col("reason").isNull())
-            self.answers.merge(str(batch_id), usable.withColumn("copies", F.lit(1)))
+            self.answers.merge_batch(batch_id, usable.withColumn("copies", F.lit(1)))
 
     def result(self) -> DataFrame:
         return self.answers.read()

@@ -13,6 +13,7 @@ from fieldtally.campaign import Campaign, Source
 from fieldtally.operators import funnel
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.locations import open_location
+from fieldtally.sources.schemas import CRM_TABLES, VOTER_TABLES
 from fieldtally.sources.workspace import materialize, new_work_folder
 
 
@@ -43,19 +44,9 @@ class Report:
     build: Callable[[Campaign], DataFrame]
 
 
-_CODE_TABLES = ("contact_types", "results")
-_PLATFORM_TABLES = ("messages", "message_attributes", "message_surveys")
 REPORTS = {
-    "voter": Report(
-        "voter_progress",
-        ("voter_contacts", "voter_responses", "audience", *_PLATFORM_TABLES, *_CODE_TABLES),
-        voter_report,
-    ),
-    "crm": Report(
-        "crm_progress",
-        ("crm_contacts", "crm_responses", "target_exports", *_CODE_TABLES),
-        crm_report,
-    ),
+    "voter": Report("voter_progress", VOTER_TABLES, voter_report),
+    "crm": Report("crm_progress", CRM_TABLES, crm_report),
 }
 
 
@@ -75,11 +66,13 @@ def refresh_reports(
     """
     chosen = {name: REPORTS[name] for name in reports}
     campaign = Campaign(spark, source, (settings or Settings()).at(run_at))
-    campaign.require(*sorted({name for report in chosen.values() for name in report.inputs}))
+    campaign.require(*(name for report in chosen.values() for name in report.inputs))
     destination = open_location(spark, output or new_work_folder(spark, "reports"))
     for report in chosen.values():
-        rows = report.build(campaign).orderBy(funnel.reading_order(campaign.settings))
-        destination.replace(report.table, materialize(rows))
+        # A row per state and segment makes one small file, in which readers find them in order.
+        rows = materialize(report.build(campaign)).coalesce(1)
+        in_order = rows.sortWithinPartitions(funnel.reading_order(campaign.settings))
+        destination.replace(report.table, in_order)
     return {name: destination.read(report.table) for name, report in chosen.items()}
 
 

@@ -17,7 +17,7 @@ _IN_SUBGROUP = ["person_id", "subgroup"]
 def numbered_memberships(target_exports: DataFrame) -> DataFrame:
     """The distinct complete export rows, each with its day's place among the export days.
 
-    Adds ``export_no``, and the ``previous_date`` and ``next_date`` with an export, null at the ends.
+    Adds ``export_no``, and the ``previous_date`` and ``next_date`` with an export, if any.
     """
     complete = target_exports.dropna()
     export_days = (

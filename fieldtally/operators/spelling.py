@@ -1,8 +1,8 @@
 """Finding the closest spelling of a name without comparing it with every other.
 
-Cut a name into ``k + 1`` pieces: ``k`` edits leave at least one of them intact, and can move it only
-a little. So names need only be compared if they share such a piece, which is an equi-join, and no
-match within the distance is missed (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+Cut a name into ``k + 1`` pieces: ``k`` edits leave at least one of them intact, and can move it
+only a little. So names need only be compared if they share such a piece, which is an equi-join, and
+no match within the distance is missed (Li, Deng, Wang and Feng, "Pass-Join", 2011).
 """
 
 from __future__ import annotations

@@ -22,8 +22,9 @@ def with_contact_status(
 ) -> DataFrame:
     """Voter contact rows with ``status``: the first check that the row fails, else ``ok``."""
 
-    def listed(codes: DataFrame, code: str, marker: str) -> DataFrame:
-        return broadcast_if_small(codes.select(code, F.lit(True).alias(marker)))
+    def mark_listed(rows: DataFrame, codes: DataFrame, code: str, marker: str) -> DataFrame:
+        listed = broadcast_if_small(codes.select(code, F.lit(True).alias(marker)))
+        return rows.join(listed, code, "left")
 
     impossible_time = before("contacted_at", EARLIEST_CONTACT_DAY) | (
         F.col("contacted_at") > F.col("loaded_at")
@@ -37,8 +38,6 @@ def with_contact_status(
         .when(F.col("result_id").isNotNull() & F.isnull("known_result"), "unknown_result")
         .otherwise(OK)
     )
-    return (
-        contacts.join(listed(contact_types, "contact_type_id", "known_type"), "contact_type_id", "left")
-        .join(listed(results, "result_id", "known_result"), "result_id", "left")
-        .select(*contacts.columns, status.alias("status"))
-    )
+    marked = mark_listed(contacts, contact_types, "contact_type_id", "known_type")
+    marked = mark_listed(marked, results, "result_id", "known_result")
+    return marked.select(*contacts.columns, status.alias("status"))

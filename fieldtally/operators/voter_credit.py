@@ -24,9 +24,9 @@ from fieldtally.operators.responses import is_qualifying
 from fieldtally.settings import Settings
 from fieldtally.sources.schemas import VOTER
 
+# ``first_at`` and ``last_at`` span a voter's plain texts and the calls on which they stated support.
 PROGRESS_SCHEMA = (
-    "person_id bigint, state string, signals int, "
-    "first_plain_text_at timestamp_ntz, last_plain_text_at timestamp_ntz"
+    "person_id bigint, state string, signals int, first_at timestamp_ntz, last_at timestamp_ntz"
 )
 
 
@@ -47,7 +47,6 @@ class Signal(IntFlag):
     # Raised by what coincides at one instant.
     SUPPORT_ON_TEXT = 1 << 9
     SUPPORT_ON_CALL = 1 << 10
-    SUPPORT_ON_CALL_ALONE = 1 << 11
 
     TEXT = PLAIN_TEXT | PLEDGE
 
@@ -86,9 +85,8 @@ def instants(touches: DataFrame, responses: DataFrame, settings: Settings) -> Da
     coincidences = {
         Signal.SUPPORT_ON_TEXT: has(Signal.SUPPORT) & has(Signal.TEXT),
         Signal.SUPPORT_ON_CALL: support_on_call,
-        Signal.SUPPORT_ON_CALL_ALONE: support_on_call & ~has(Signal.PLAIN_TEXT),
     }
-    plain_text_at = F.when(has(Signal.PLAIN_TEXT), F.col("at"))
+    spanned = F.when(has(Signal.PLAIN_TEXT) | support_on_call, F.col("at"))
     return (
         touch_signals(touches, settings)
         .unionByName(answer_signals(responses, settings))
@@ -98,8 +96,8 @@ def instants(touches: DataFrame, responses: DataFrame, settings: Settings) -> Da
             *VOTER,
             "at",
             F.col("signals").bitwiseOR(bits_where(coincidences)).alias("signals"),
-            plain_text_at.alias("first_plain_text_at"),
-            plain_text_at.alias("last_plain_text_at"),
+            spanned.alias("first_at"),
+            spanned.alias("last_at"),
         )
     )
 
@@ -118,8 +116,8 @@ def progress_aggregates() -> list[Column]:
     """The aggregates that merge progress rows."""
     return [
         F.bit_or("signals").alias("signals"),
-        F.min("first_plain_text_at").alias("first_plain_text_at"),
-        F.max("last_plain_text_at").alias("last_plain_text_at"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
     ]
 
 
@@ -138,15 +136,12 @@ def text_credit(settings: Settings) -> Column:
 def call_credit(settings: Settings) -> Column:
     """Support stated at the instant of a call, by a voter with a plain text at any other time.
 
-    If no plain text shares the call's instant, any will do. If one does, the voter needs a
-    second: an undated one, or one that makes their first and last differ.
+    Given such calls and plain texts, some two of them differ in time unless all share one instant.
     """
     if not settings.call_credit_needs_text:
         return has(Signal.SUPPORT_ON_CALL)
-    texted_twice = is_true(F.col("first_plain_text_at") < F.col("last_plain_text_at"))
-    return (has(Signal.SUPPORT_ON_CALL_ALONE) & has(Signal.PLAIN_TEXT)) | (
-        has(Signal.SUPPORT_ON_CALL) & (texted_twice | has(Signal.UNDATED_PLAIN_TEXT))
-    )
+    times_differ = is_true(F.col("first_at") < F.col("last_at")) | has(Signal.UNDATED_PLAIN_TEXT)
+    return has(Signal.SUPPORT_ON_CALL) & has(Signal.PLAIN_TEXT) & times_differ
 
 
 def progress_flags(progress_rows: DataFrame, settings: Settings) -> DataFrame:

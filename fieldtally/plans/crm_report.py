@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
-from fieldtally.functions.measures import any_true, is_true
+from fieldtally.functions.measures import is_true
 from fieldtally.operators import crm_credit, funnel
 from fieldtally.operators.contacts import committee_state
 from fieldtally.operators.overlap import shared_members
@@ -69,12 +69,14 @@ def unplaced_targets(
 ) -> DataFrame:
     """Today's targets that the report omits because no state committee has contacted them."""
     campaign = Campaign(spark, source, settings)
+    by_state = is_true(F.col("committee_id").isin(*settings.state_committees))
     history = (
         campaign["crm_contacts"]
         .groupBy("person_id")
         .agg(
-            any_true(F.col("committee_id").isin(*settings.state_committees)).alias("placed"),
-            F.count_distinct("contact_id").alias("contacts"),
+            F.bool_or(by_state).alias("placed"),
+            # Whoever has a state's contact is dropped below, so those ids need not be shuffled.
+            F.count_distinct(F.when(~by_state, F.col("contact_id"))).alias("contacts"),
             F.max("contacted_at").alias("last_contacted_at"),
         )
     )

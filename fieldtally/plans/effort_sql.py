@@ -101,7 +101,8 @@ TEXT_BEFORE_CALL_LIFT = f"""
 WITH attempts AS ({ATTEMPTS})
 SELECT state,
     count(*) FILTER (warm) AS warm_calls, count(*) FILTER (warm AND reached) AS warm_reached,
-    count(*) FILTER (NOT warm) AS cold_calls, count(*) FILTER (NOT warm AND reached) AS cold_reached,
+    count(*) FILTER (NOT warm) AS cold_calls,
+    count(*) FILTER (NOT warm AND reached) AS cold_reached,
     (warm_reached / nullif(warm_calls, 0)) / (nullif(cold_reached, 0) / cold_calls) AS lift
 FROM (
     SELECT *, EXISTS (

@@ -35,22 +35,16 @@ def approx_contact_funnel(
 
     One scan, shuffling only sketches. The estimates do not depend on row order or repeats.
     """
-    sketches = (
-        Campaign(spark, source, settings)
-        .named_touches.groupBy("state")
-        .agg(
-            *(
-                F.theta_sketch_agg(F.when(raised, F.col("person_id")), THETA_LOG_ENTRIES).alias(flag)
-                for flag, raised in channel_flags(settings).items()
-            )
-        )
-        .withColumns(
-            {
-                stage: F.theta_union(*STAGES[stage], THETA_LOG_ENTRIES)
-                for stage in ("attempted", "canvassed")
-            }
-        )
+    by_channel = (
+        F.theta_sketch_agg(F.when(raised, F.col("person_id")), THETA_LOG_ENTRIES).alias(flag)
+        for flag, raised in channel_flags(settings).items()
     )
+    by_either = {
+        stage: F.theta_union(*STAGES[stage], THETA_LOG_ENTRIES)
+        for stage in ("attempted", "canvassed")
+    }
+    touches = Campaign(spark, source, settings).named_touches
+    sketches = touches.groupBy("state").agg(*by_channel).withColumns(by_either)
     # No voter is in two states, so the overall estimate is the sum of theirs.
     return sketches.rollup("state").agg(
         *(F.sum(F.theta_sketch_estimate(flag)).alias(flag) for flag in CONTACT_FLAGS)

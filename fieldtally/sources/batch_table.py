@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldtally.operators.skew import broadcast_if_small
 from fieldtally.sources.paths import SharedPath
 from fieldtally.sources.schemas import as_schema, no_rows
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class BatchTable:
     """Rows under ``batch=<id>``. A replayed batch replaces its own folder, so it lands once.
@@ -64,18 +65,17 @@ class BatchTable:
         return stored.select(self._schema.names)
 
     def earlier_like(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The earlier rows that have the ``keys`` of any of the cached ``rows``, nulls included.
+        """The earlier rows whose ``keys`` hash like those of any of the cached ``rows``.
 
-        A batch that proves small is broadcast, so that the stored rows are not shuffled.
+        That is all with the same keys, nulls included, and very rarely another. The hashes of a
+        batch that is counted to be small are broadcast, so that the stored rows are not shuffled.
         """
-        if self._dated_by is None:
-            # Filling the cache is what makes its size known.
-            rows.count()
-            stored = self.earlier(batch_id)
-        else:
-            stored = self.earlier(batch_id, rows.select(F.to_date(self._dated_by)))
-        wanted = broadcast_if_small(rows.select(*keys))
-        return stored.join(wanted, [stored[key].eqNullSafe(wanted[key]) for key in keys], "semi")
+        key_hash = F.xxhash64(*keys)
+        wanted = rows.select(key_hash.alias("wanted_hash"))
+        if rows.count() <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        days = None if self._dated_by is None else rows.select(F.to_date(self._dated_by))
+        return self.earlier(batch_id, days).join(wanted, key_hash == F.col("wanted_hash"), "semi")
 
     def _batch_ids(self) -> list[int]:
         return [int(value) for value in self._root.partition_values("batch")]

@@ -19,7 +19,7 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 # Spark turns any field equal to its null token into null, quoted or not, and the default token is
 # empty text. A Unicode noncharacter cannot occur in exported text.
-_UNUSED_NULL_TOKEN = "￿"
+_UNUSED_NULL_TOKEN = "\uffff"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

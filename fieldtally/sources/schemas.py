@@ -58,6 +58,11 @@ SCHEMAS = {
     "contact_types": _table(contact_type_id=_ID, channel=_TEXT),
 }
 
+CODE_TABLES = ("contact_types", "results")
+PLATFORM_TABLES = ("messages", "message_attributes", "message_surveys")
+VOTER_TABLES = ("voter_contacts", "voter_responses", "audience", *PLATFORM_TABLES, *CODE_TABLES)
+CRM_TABLES = ("crm_contacts", "crm_responses", "target_exports", *CODE_TABLES)
+
 
 def conform(table: DataFrame, name: str) -> DataFrame:
     """The table with exactly the columns and types declared for ``name``.

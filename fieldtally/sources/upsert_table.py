@@ -27,6 +27,7 @@ _MAX_FILES_PER_TASK = 8
 class _Commit:
     number: int = 0
     deliveries: list[str] = field(default_factory=list)
+    last_batch: int = -1
     buckets: dict[str, str] = field(default_factory=dict)
     pending: list[str] = field(default_factory=list)
 
@@ -65,6 +66,7 @@ class UpsertTable:
         self._bucket = bucket
         self._max_pending = max_pending
         self._own_folders: list[OwnFolder] = []
+        self._commits_seen = sum(name.endswith(".json") for name in self._commits.children())
 
     def deliveries(self) -> list[str]:
         """The names of the finished deliveries, oldest first."""
@@ -80,28 +82,36 @@ class UpsertTable:
 
     def merge(self, delivery: str, changes: DataFrame) -> None:
         """Merge a delivery's rows into the table, unless one of that name is in it already."""
-        before = self._last_commit()
-        if delivery in before.deliveries:
-            return
-        after = replace(before, number=before.number + 1, deliveries=[*before.deliveries, delivery])
-        folder = OwnFolder(self._root, f"{after.number:08d}")
-        self._own_folders.append(folder)
-        changes = changes.select(self._schema.names)
-        if len(before.pending) < self._max_pending:
-            self._combine(changes).write.parquet(folder.uri)
-            after = replace(after, pending=[*before.pending, folder.name])
-        else:
-            self._rewrite(before, changes.union(self._read(before.pending)), folder)
-            written = dict.fromkeys(folder.partition_values(_BUCKET), folder.name)
-            after = replace(after, buckets=before.buckets | written, pending=[])
-        (self._commits / f"{after.number:08d}.json").create_text(json.dumps(asdict(after)))
-        self._remove_own_folders(keep=before.folders | after.folders)
+        last = self._last_commit()
+        if delivery not in last.deliveries:
+            self._commit(replace(last, deliveries=[*last.deliveries, delivery]), changes)
+
+    def merge_batch(self, batch_id: int, changes: DataFrame) -> None:
+        """Merge a stream's micro-batch, unless it is being replayed and is in the table already."""
+        last = self._last_commit()
+        if batch_id > last.last_batch:
+            self._commit(replace(last, last_batch=batch_id), changes)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished folders, which may be removed while nothing uses the table."""
         in_use = {"commits", *self._last_commit().folders}
         return [(self._root / name).uri for name in self._root.children() if name not in in_use]
 
+    def _commit(self, base: _Commit, changes: DataFrame) -> None:
+        number = base.number + 1
+        folder = OwnFolder(self._root, f"{number:08d}")
+        self._own_folders.append(folder)
+        changes = changes.select(self._schema.names)
+        if len(base.pending) < self._max_pending:
+            self._combine(changes).write.parquet(folder.uri)
+            commit = replace(base, number=number, pending=[*base.pending, folder.name])
+        else:
+            self._rewrite(base, changes.union(self._read(base.pending)), folder)
+            written = dict.fromkeys(folder.partition_values(_BUCKET), folder.name)
+            commit = replace(base, number=number, buckets=base.buckets | written, pending=[])
+        self._commit_file(number).create_text(json.dumps(asdict(commit)))
+        self._remove_own_folders(keep=base.folders | commit.folders)
+
     def _rewrite(self, commit: _Commit, changes: DataFrame, folder: SharedPath) -> None:
         """Write the buckets that the changes fall into, old and new rows combined."""
         if self._bucket is None:
@@ -122,10 +132,14 @@ class UpsertTable:
             self._own_folders.remove(folder)
 
     def _last_commit(self) -> _Commit:
-        names = [name for name in self._commits.children() if name.endswith(".json")]
-        if not names:
+        while self._commit_file(self._commits_seen + 1).exists():
+            self._commits_seen += 1
+        if self._commits_seen == 0:
             return _Commit()
-        return _Commit(**json.loads((self._commits / names[-1]).read_text()))
+        return _Commit(**json.loads(self._commit_file(self._commits_seen).read_text()))
+
+    def _commit_file(self, number: int) -> SharedPath:
+        return self._commits / f"{number:08d}.json"
 
     def _read_buckets(self, commit: _Commit, buckets: Iterable[str]) -> DataFrame:
         return self._read(f"{commit.buckets[bucket]}/{_BUCKET}={bucket}" for bucket in buckets)

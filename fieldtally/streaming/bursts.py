@@ -59,13 +59,13 @@ class ContactBurstStream(StreamJob):
         spans = _hourly_spans(changed)
         if self._attempts.rows.has_batches_before(batch_id):
             spans = spans.unionByName(self._earlier_spans(batch_id, changed))
-        self._bursts.merge(str(batch_id), _chain(spans, GAP, F.sum).where(F.col("attempts") > 1))
+        self._bursts.merge_batch(batch_id, _chain(spans, GAP, F.sum).where(F.col("attempts") > 1))
 
     def result(self) -> DataFrame:
         return self._bursts.read()
 
     def _earlier_spans(self, batch_id: int, changed: DataFrame) -> DataFrame:
-        """What the changed attempts could link to: their voters' bursts and nearby lone attempts."""
+        """What changed attempts can link to: their voters' bursts and nearby lone attempts."""
         at = F.col("touched_at")
         days = changed.select(F.explode(F.array(F.to_date(at - GAP), F.to_date(at + GAP))))
         voters = broadcast_if_small(changed.select(*VOTER).distinct())

@@ -37,11 +37,11 @@ class VoterFunnelStream(StreamJob):
         self._counts = counter_table(
             self.spark, f"{self.output}/funnel", "state string, segment string", _COUNTS
         )
-        self._members.merge("audience", campaign.eligible_voters("segment"))
-        nobody = dict.fromkeys(CONTACT_FLAGS, F.lit(0))
-        self._counts.merge(
-            "audience", self._members.read().withColumns({"universe": F.lit(1), **nobody})
-        )
+
+    def prepare(self) -> None:
+        self._members.merge("audience", self.campaign.eligible_voters("segment"))
+        untouched = {"universe": F.lit(1), **dict.fromkeys(CONTACT_FLAGS, F.lit(0))}
+        self._counts.merge("audience", self._members.read().withColumns(untouched))
 
     def source(self, files_per_batch: int | None) -> DataFrame:
         return self.campaign.stream("voter_contacts", files_per_batch)
@@ -53,7 +53,7 @@ class VoterFunnelStream(StreamJob):
         )
         gains = {flag: newly(*STAGES.get(flag, [flag])).cast("int") for flag in CONTACT_FLAGS}
         members = self._members.read().join(broadcast_if_small(changed), VOTER)
-        self._counts.merge(str(batch_id), members.withColumns({"universe": F.lit(0), **gains}))
+        self._counts.merge_batch(batch_id, members.withColumns({"universe": F.lit(0), **gains}))
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -60,7 +60,7 @@ class HourlyActivityStream(StreamJob):
             "reached": newly("reached").cast("int"),
             "late_contacts": newly("seen").cast("int") - now_timely,
         }
-        self._counts.merge(str(batch_id), changed.withColumns(gains))
+        self._counts.merge_batch(batch_id, changed.withColumns(gains))
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -27,6 +27,9 @@ class StreamJob(ABC):
         self.settings = campaign.settings
         self.output = output or new_work_folder(self.spark, type(self).__name__)
 
+    def prepare(self) -> None:
+        """Work out whatever stands still while the stream runs. Called before every start."""
+
     @abstractmethod
     def source(self, files_per_batch: int | None) -> DataFrame:
         """The stream of rows to process."""
@@ -41,6 +44,7 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files ``every`` so often, as in ``"5 minutes"``, or else just this once."""
+        self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.source(files_per_batch)

@@ -39,7 +39,7 @@ class PledgeStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pledges = materialize(batch.groupBy(*texting.RECIPIENT).agg(*_date_range()))
-        self._pledged.merge(str(batch_id), self._voters.join(pledges, texting.RECIPIENT))
+        self._pledged.merge_batch(batch_id, self._voters.join(pledges, texting.RECIPIENT))
 
     def result(self) -> DataFrame:
         return self._pledged.read()

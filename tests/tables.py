@@ -183,3 +183,41 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
         "crm_responses": rows(200, crm_response),
         "target_exports": rows(500, export),
     }
+
+
+def short_histories(seed: int, people: int = 4000) -> dict[str, list[tuple]]:
+    """Many people with a few events each at three instants, loaded in any of three months.
+
+    Between them they run through the combinations on which credit turns.
+    """
+    chance = random.Random(seed)
+    instants = [at("09-12"), at("09-12 10:00"), at("10-02")]
+    load_times = [at("09-30"), at("10-01"), at("10-02"), at("11-01")]
+    tables = {name: [] for name in SCHEMAS.keys() - CODE_TABLES.keys()}
+
+    def a_few():
+        return range(chance.randrange(5))
+
+    def contact(person, place):
+        kind, outcome = chance.choice([SMS, PHONE]), chance.choice([CANVASSED, NOT_HOME])
+        time, loaded = chance.choice(instants), chance.choice(load_times)
+        return person, person, place, time, kind, outcome, loaded
+
+    def response():
+        return chance.choice(instants), SUPPORT_QUESTION, chance.choice([STRONG, OPPOSED])
+
+    for person in range(people):
+        name = str(person)
+        tables["audience"].append((person, "AZ", f"segment {person % 500}", 1, name))
+        tables["voter_contacts"] += [contact(person, "AZ") for _ in a_few()]
+        tables["voter_responses"] += [(person, "AZ", *response()) for _ in a_few()]
+        tables["crm_contacts"] += [contact(person, chance.choice([NV, FL, DIST])) for _ in a_few()]
+        tables["crm_responses"] += [(person, *response()) for _ in a_few()]
+        tables["target_exports"] += [(person, GOTV, t.date()) for t in (*load_times, at("10-30"))]
+        if chance.random() < 0.25:
+            said, when = chance.choice(["Yes", "No"]), chance.choice([None, at("09-01"), *instants])
+            tables["messages"].append((name, at("10-01"), "Outreach/a", "Ana"))
+            tables["message_attributes"].append((name, "voterbase_id", name))
+            tables["message_attributes"].append((name, "contact_id", name))
+            tables["message_surveys"].append((name, "Ana", PLEDGE_QUESTION, said, when))
+    return tables

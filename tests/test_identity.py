@@ -57,8 +57,8 @@ def test_no_close_spelling_is_missed(spark, max_distance):
     chance = random.Random(max_distance)
 
     def names():
-        spellings = ("".join(chance.choices("abÉé😀 ", k=chance.randrange(8))) for _ in range(1500))
-        return list({(chance.randrange(300), spelling) for spelling in spellings})
+        spellings = (chance.choices("abÉé😀 ", k=chance.randrange(8)) for _ in range(1500))
+        return sorted({(chance.randrange(300), "".join(letters)) for letters in spellings})
 
     wanted, known = names(), names()
     schema = "grp bigint, name string"

@@ -241,7 +241,7 @@ def test_removal_effects_match_walking_the_chain(spark, request, as_if_large, ta
     without = {channel: chance(channel) for channel in steps.keys() - {"start"}}
     assert_rows(
         channel_removal_effects(spark, source),
-        [(name, steps[name].total(), base, rest, 1 - rest / base) for name, rest in without.items()],
+        [(c, steps[c].total(), base, rest, 1 - rest / base) for c, rest in without.items()],
     )
 
 

@@ -11,6 +11,7 @@ from fieldtally.jobs.corrections_sql import CURRENT_CONTACTS
 from fieldtally.plans.voter_report_sql import VOTER_FUNNEL
 from fieldtally.queries import QUERIES
 from tests.compare import assert_matches_sql
+from tests.tables import short_histories, write_tables
 
 SHARED_STATEMENTS = {
     "eligible_audience": campaign_sql.ELIGIBLE_ROWS,
@@ -67,3 +68,20 @@ def test_on_tangled_tables_by_the_paths_for_large_ones(spark, tangled, as_if_lar
 @each_query
 def test_on_empty_tables(spark, empty, query):
     assert_matches_sql(query(spark, empty), empty, STATEMENTS[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        QUERIES["attribute_voter_ids"],
+        QUERIES["uncredited_supporters"],
+        QUERIES["voter_progress_corrected"],
+        incremental.voter_progress_incremental,
+        QUERIES["attribute_crm_ids"],
+        QUERIES["crm_credit_movement"],
+        backfill.crm_progress_backfill,
+    ],
+)
+def test_credit_on_every_kind_of_short_history(spark, tmp_path, query):
+    source = write_tables(tmp_path, **short_histories(seed=1))
+    assert assert_matches_sql(query(spark, source), source, STATEMENTS[query]) > 0

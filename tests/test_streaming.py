@@ -94,7 +94,7 @@ def test_a_stop_between_the_flags_and_the_counts_loses_nothing(arrivals, monkeyp
         raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(UpsertTable, "merge", stop)
+        patch.setattr(UpsertTable, "merge_batch", stop)
         arrivals(hourly.HourlyActivityStream, text("10-01 10:30"))
     counts = arrivals(hourly.HourlyActivityStream)
     assert_rows(counts, [("AZ", "SMS Text", at("10-01 10:00"), 1, 0, 0)])
