@@ -11,8 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import local_day, local_time
-from fieldtally.operators import audience, contacts, crm_credit, funnel, texting, voter_credit
-from fieldtally.operators.responses import is_qualifying
+from fieldtally.operators import (
+    audience,
+    contacts,
+    crm_credit,
+    funnel,
+    responses,
+    texting,
+    voter_credit,
+)
 from fieldtally.operators.skew import find_crowded, salted_join
 from fieldtally.settings import Settings
 from fieldtally.sources.locations import open_location
@@ -142,9 +149,22 @@ class Campaign:
     @cached_property
     def supporter_answers(self) -> DataFrame:
         """The qualifying responses of known voters."""
-        qualifying = self["voter_responses"].where(is_qualifying(self.settings))
+        qualifying = self["voter_responses"].where(responses.is_qualifying(self.settings))
         return contacts.of_known_voters(qualifying)
 
+    @cached_property
+    def latest_views(self) -> DataFrame:
+        """Each asked voter's latest answer on support, its time, and whether it ``supports``."""
+        return (
+            responses.support_answers(self["voter_responses"], self.settings)
+            .groupBy(*VOTER)
+            .agg(
+                responses.latest_answer().alias("answer_id"),
+                F.max("responded_at").alias("responded_at"),
+            )
+            .withColumn("supports", responses.shows_support(F.col("answer_id"), self.settings))
+        )
+
     def platform_touches(self, *per: str) -> DataFrame:
         """Texts from the texting platform, kept apart by the message columns in ``per``."""
         touches = texting.platform_touches(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
-from fieldtally.operators.responses import latest_answer, shows_support, support_answers
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.workspace import materialize
@@ -26,17 +25,12 @@ def raked_support_estimate(
     respondents' weights to the audience's state totals and its segment totals in turn.
     """
     campaign = Campaign(spark, source, settings)
-    views = (
-        support_answers(campaign["voter_responses"], settings)
-        .groupBy(*VOTER)
-        .agg(shows_support(latest_answer(), settings).alias("supports"))
-    )
     cells = (
         campaign["audience"]
         .select(*VOTER, "segment")
         .dropna()
         .distinct()
-        .join(views, VOTER, "left")
+        .join(campaign.latest_views, VOTER, "left")
         .groupBy(*MARGINS)
         .agg(
             F.count("*").alias("members"),

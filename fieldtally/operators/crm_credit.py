@@ -63,14 +63,8 @@ def state_sets(named_contacts: DataFrame, responses: DataFrame, settings: Settin
             _union_of(F.when(supports & (texted == 0), called)).alias("support_on_call_alone"),
         )
     )
-    support_on_text, text_instants = F.col("support_on_text"), F.col("text_instants")
-    text_credit = F.when((support_on_text != 0) & (called != 0), called).otherwise(support_on_text)
-    call_credit = (
-        F.when(text_instants > 1, F.col("support_on_call"))
-        .when(text_instants == 1, F.col("support_on_call_alone"))
-        .otherwise(0)
-    )
-    return people.withColumns({"t_ids": text_credit, "c_ids": call_credit}).select(
+    text_credit = F.when(_goes_to_callers(settings), called).otherwise(F.col("support_on_text"))
+    return people.withColumns({"t_ids": text_credit, "c_ids": _call_credit(settings)}).select(
         "person_id", "contacted", "support_on_text", *CHANNEL_FLAGS
     )
 
@@ -98,12 +92,28 @@ def text_credit_moves(sets: DataFrame, targets: DataFrame, settings: Settings) -
     reported = F.when(F.col("to_state").isin(settings.states), F.col("targets")).otherwise(0)
     return (
         _members(sources, "t_ids", labels, "to_state", settings)
-        .where((F.col("called") != 0) | (F.col("from_state") == F.col("to_state")))
+        .where(_goes_to_callers(settings) | (F.col("from_state") == F.col("to_state")))
         .groupBy("from_state", "to_state")
         .agg(F.sum("people").alias("people"), F.sum(reported).alias("reported"))
     )
 
 
+def _goes_to_callers(settings: Settings) -> Column:
+    earned_and_called = (F.col("support_on_text") != 0) & (F.col("called") != 0)
+    return earned_and_called & F.lit(settings.calling_states_take_text_credit)
+
+
+def _call_credit(settings: Settings) -> Column:
+    """With texts at two instants, one differs from any call's; with one, only from other calls'."""
+    if not settings.call_credit_needs_text:
+        return F.col("support_on_call")
+    return (
+        F.when(F.col("text_instants") > 1, F.col("support_on_call"))
+        .when(F.col("text_instants") == 1, F.col("support_on_call_alone"))
+        .otherwise(0)
+    )
+
+
 def _state_bits(settings: Settings) -> dict[str, int]:
     return {label: 1 << place for place, label in enumerate(settings.committee_labels)}
 

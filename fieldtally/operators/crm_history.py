@@ -31,16 +31,19 @@ def flags_by_day(
         return is_true(F.col(fact) <= F.col("export_date"))
 
     # Text credit is the one flag that can fall again: a first call elsewhere takes it away.
-    text_credit = F.when(
-        known("called_anywhere"), known("called") & known("support_on_any_text")
-    ).otherwise(known("support_on_text"))
-    flags = {flag: known(flag) for flag in (*channel_flags(settings), "c_ids")}
+    goes_to_callers = known("called_anywhere") & F.lit(settings.calling_states_take_text_credit)
+    as_caller = known("called") & known("support_on_any_text")
+    flags = {
+        **{flag: known(flag) for flag in channel_flags(settings)},
+        "t_ids": F.when(goes_to_callers, as_caller).otherwise(known("support_on_text")),
+        "c_ids": known("call_and_text" if settings.call_credit_needs_text else "support_on_call"),
+    }
     placed = (
         _known_since(_instants(named_contacts, responses, settings))
         .where(F.col("state").isin(settings.states))
         .join(daily_targets, "person_id")
         .where(known("contacted"))
-        .withColumns({**flags, "t_ids": text_credit})
+        .withColumns(flags)
     )
     return with_overall_flags(placed).select("export_date", *_PLACE, *FLAGS)
 
@@ -104,9 +107,12 @@ def _known_since(instants: DataFrame) -> DataFrame:
             }
         )
         .withColumn("other_text", other_text_since)
-        .withColumn("c_ids", _once_both(F.col("support_on_call"), F.col("other_text")))
+        .withColumn("call_and_text", _once_both(F.col("support_on_call"), F.col("other_text")))
         .groupBy(*_PLACE)
-        .agg(*_earliest(*plain_facts, "texted", "c_ids", "called_anywhere", "support_on_any_text"))
+        .agg(
+            *_earliest(*plain_facts, "texted", "support_on_call"),
+            *_earliest("call_and_text", "called_anywhere", "support_on_any_text"),
+        )
     )
 
 

@@ -56,6 +56,14 @@ def crm_person_flags(
     return Campaign(spark, source, settings).target_flags
 
 
+def crm_progress_corrected(
+    spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
+) -> DataFrame:
+    """The CRM report if text credit stays in the texting state and calls earn credit alone."""
+    campaign = Campaign(spark, source, settings.without_quirks())
+    return funnel.crm_funnel(campaign.target_flags, settings).drop("segment")
+
+
 def crm_credit_movement(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
 ) -> DataFrame:

@@ -37,20 +37,33 @@ SELECT person_id, state, 'call' FROM calls c SEMI JOIN support USING (person_id,
 WHERE EXISTS (FROM texts WHERE person_id = c.person_id AND touched_at <> c.touched_at)
 """
 
-CRM_PERSON_FLAGS = flags_of(
-    f"SELECT person_id, state FROM ({SNAPSHOT_AUDIENCE})",
-    EVIDENCE,
-    ATTRIBUTE_CRM_IDS,
-    text_reached="'Canvassed'",
-)
-
-CRM_FUNNEL = f"""
-SELECT label AS state, count(*) AS universe,
-    count_if(COLUMNS(* EXCLUDE (label, person_id, state)))::BIGINT
-FROM (SELECT *, unnest([state, 'All States']) AS label FROM ({CRM_PERSON_FLAGS}))
-GROUP BY label
+CORRECTED_CREDITS = f"""
+WITH {EVIDENCE}
+SELECT person_id, state, if(channel = 'Phone', 'call', 'text') AS method
+FROM ({CRM_CHANNEL_TOUCHES}) SEMI JOIN support USING (person_id, touched_at)
 """
 
+
+def _target_flags(credits: str) -> str:
+    targets = f"SELECT person_id, state FROM ({SNAPSHOT_AUDIENCE})"
+    return flags_of(targets, EVIDENCE, credits, text_reached="'Canvassed'")
+
+
+def _funnel(credits: str) -> str:
+    return f"""
+    SELECT label AS state, count(*) AS universe,
+        count_if(COLUMNS(* EXCLUDE (label, person_id, state)))::BIGINT
+    FROM (SELECT *, unnest([state, 'All States']) AS label FROM ({_target_flags(credits)}))
+    GROUP BY label
+    """
+
+
+CRM_PERSON_FLAGS = _target_flags(ATTRIBUTE_CRM_IDS)
+
+CRM_FUNNEL = _funnel(ATTRIBUTE_CRM_IDS)
+
+CRM_PROGRESS_CORRECTED = _funnel(CORRECTED_CREDITS)
+
 CRM_CREDIT_MOVEMENT = f"""
 SELECT from_state, to_state, count(*) AS people, count(shown.person_id) AS reported
 FROM ({TEXT_CREDIT_MOVES}) moves

@@ -99,6 +99,27 @@ def feed_freshness(
     )
 
 
+def state_spelling_losses(
+    spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
+) -> DataFrame:
+    """Eligible voters with touches that the report misses because their state is misspelt.
+
+    A misspelling differs in letter case or outer blanks. The ``uncounted`` have no other logged
+    touch, so repairing the log would add them to the logged attempts.
+    """
+    campaign = Campaign(spark, source, settings)
+    repaired = F.upper(F.trim("state"))
+    misspelt = F.col("state") != repaired
+    return (
+        campaign.touches.groupBy("person_id", repaired.alias("state"))
+        .agg(F.bool_or(misspelt).alias("affected"), F.bool_and(misspelt).alias("uncounted"))
+        .where("affected")
+        .join(campaign.eligible_voters(), VOTER)
+        .groupBy("state")
+        .agg(F.count("*").alias("affected"), F.count_if("uncounted").alias("uncounted"))
+    )
+
+
 def _delivery_histories(log: DataFrame) -> DataFrame:
     content = F.struct(*log.drop("contact_id", "loaded_at").columns)
     return log.groupBy("contact_id").agg(

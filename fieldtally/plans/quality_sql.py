@@ -1,6 +1,6 @@
 """The input checks stated in DuckDB SQL."""
 
-from fieldtally.campaign_sql import UPDATE_TIME
+from fieldtally.campaign_sql import ATTEMPTS, ELIGIBLE_VOTERS, UPDATE_TIME
 from fieldtally.plans.texting_sql import CONTACT_IDS
 
 
@@ -60,3 +60,16 @@ SELECT origin, max(loaded_at) FILTER (loaded_at <= {UPDATE_TIME}) AS last_loaded
 FROM (VALUES ('voter'), ('crm')) AS logs(origin) LEFT JOIN ({BOTH_LOGS}) USING (origin)
 GROUP BY origin
 """
+
+STATE_SPELLING_LOSSES = f"""
+WITH attempts AS ({ATTEMPTS})
+SELECT state, count(*) AS affected,
+    count(*) FILTER (NOT EXISTS (FROM attempts WHERE person_id = v.person_id AND state = v.state))
+        AS uncounted
+FROM ({ELIGIBLE_VOTERS}) v
+WHERE EXISTS (
+    FROM attempts
+    WHERE person_id = v.person_id AND state <> v.state AND upper(trim(state)) = v.state
+)
+GROUP BY state
+"""

@@ -77,12 +77,7 @@ def audience_latest_answers(
 ) -> DataFrame:
     """Every eligible voter with their latest answer on support; null if they have given none."""
     campaign = Campaign(spark, source, settings)
-    latest = (
-        support_answers(campaign["voter_responses"], settings)
-        .groupBy(*VOTER)
-        .agg(latest_answer().alias("answer_id"), F.max("responded_at").alias("responded_at"))
-    )
-    return campaign.eligible_voters().join(latest, VOTER, "left")
+    return campaign.eligible_voters().join(campaign.latest_views, VOTER, "left").drop("supports")
 
 
 def support_shifts(

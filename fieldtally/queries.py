@@ -15,6 +15,7 @@ from fieldtally.plans import (
     crm_report,
     effort,
     estimates,
+    follow_up,
     identity,
     quality,
     responses,
@@ -35,6 +36,7 @@ _MODULES = (
     identity,
     trends,
     effort,
+    follow_up,
     attribution,
     quality,
     estimates,

@@ -88,8 +88,9 @@ class Settings:
     stamp_zone: str = "America/Los_Angeles"
     snapshot_zone: str = "-08:00"
 
-    # Counting rules of the voter report that ``without_quirks`` switches off.
+    # The reports' surprising counting rules, all of which ``without_quirks`` switches off.
     call_credit_needs_text: bool = True
+    calling_states_take_text_credit: bool = True
     old_pledges_earn_credit: bool = True
     count_by_bare_id: bool = True
 
@@ -123,10 +124,11 @@ class Settings:
         return replace(self, run_at=run_at or self.run_at or datetime.now(UTC))
 
     def without_quirks(self) -> Settings:
-        """Settings under which calls earn credit alone, old pledges earn none and totals add up."""
+        """Settings under which credit stays where and when it was earned, and totals add up."""
         return replace(
             self,
             call_credit_needs_text=False,
+            calling_states_take_text_credit=False,
             old_pledges_earn_credit=False,
             count_by_bare_id=False,
         )

@@ -156,3 +156,11 @@ def test_rebuilding_days_leaves_the_other_days_alone(spark, tmp_path):
         history.where("state <> 'All States'").select("export_date", "state"),
         [(date(2020, 10, 1), "NV"), (date(2020, 10, 2), "FL")],
     )
+
+
+def test_history_follows_the_same_switches_as_the_report(spark, worked_example):
+    plain = SETTINGS.without_quirks()
+    history = crm_progress_backfill(spark, worked_example, plain, days=[date(2020, 10, 1)])
+    report = crm_progress(spark, worked_example, plain).drop("segment", "update_time")
+    assert_rows(history.drop("export_date"), rows_of(report))
+    assert rows_of(report.select("state", "t_ids", "c_ids"))[:2] == [("FL", 0, 2), ("NV", 3, 0)]
