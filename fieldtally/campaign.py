@@ -20,7 +20,6 @@ from fieldtally.operators import (
     texting,
     voter_credit,
 )
-from fieldtally.operators.skew import find_crowded, salted_join
 from fieldtally.settings import Settings
 from fieldtally.sources.locations import open_location
 from fieldtally.sources.schemas import CRM_TABLES, VOTER, VOTER_TABLES, InputError, conform
@@ -114,17 +113,6 @@ class Campaign:
     def crosswalk(self) -> DataFrame:
         return audience.crosswalk(self["audience"])
 
-    def join_on_external_id(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner"
-    ) -> DataFrame:
-        """Join message-level rows to a lookup, spreading out test, placeholder and null ids."""
-        id_rows = texting.external_id_rows(self["message_attributes"], self.settings)
-        crowded = find_crowded(id_rows, ["external_id"])
-        if how == "left":
-            missing = F.col("external_id").isNull()
-            crowded = missing if crowded is None else missing | crowded
-        return salted_join(rows, lookup, ["external_id"], how, crowded)
-
     @cached_property
     def known_contacts(self) -> DataFrame:
         """The voter contacts that name a voter in full."""
@@ -165,16 +153,16 @@ class Campaign:
             .withColumn("supports", responses.shows_support(F.col("answer_id"), self.settings))
         )
 
-    def platform_touches(self, *per: str) -> DataFrame:
-        """Texts from the texting platform, kept apart by the message columns in ``per``."""
-        touches = texting.platform_touches(
-            self["messages"],
-            self["message_attributes"],
-            self["message_surveys"],
-            self.crosswalk,
-            self.settings,
-            per,
+    def platform_links(self, *per: str) -> texting.Links:
+        """The way from platform recipients to voters, kept apart by the message columns given."""
+        return texting.link_recipients(
+            self["messages"], self["message_attributes"], self.crosswalk, self.settings, per
         )
+
+    def platform_touches(self, *per: str) -> DataFrame:
+        """Texts from the texting platform, kept apart by the message columns given."""
+        links = self.platform_links(*per)
+        touches = texting.platform_touches(links, self["message_surveys"], self.settings)
         return touches.withColumn("channel", F.lit(self.settings.text_channel))
 
     @cached_property

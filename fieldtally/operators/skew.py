@@ -24,15 +24,18 @@ _BYTES_PER_CROWDED_ROW = 128
 _SALT = "_salt"
 
 
-def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_crowded(
+    rows: DataFrame, keys: Sequence[str], threshold: int | None = None
+) -> Column | None:
     """A condition on ``keys`` that is true for the crowded ones; None if no key is crowded.
 
-    A key is crowded from about ``spark.fieldtally.crowdedKeyRows`` rows on. Of more than 10,000
-    such keys the largest are named, so that each other one holds under 0.01% of the rows. The
-    answer only chooses between two exact ways of doing the work, so it is read from a sample.
-    This runs a job: pass rows that are cheap to compute, such as a filtered scan.
+    A key is crowded from about ``spark.fieldtally.crowdedKeyRows`` rows on, or from a lower
+    ``threshold``. Of more than 10,000 such keys the largest are named, so that each other one holds
+    under 0.01% of the rows. The answer only chooses between two exact ways of doing the work, so it
+    is read from a sample. This runs a job: pass rows that are cheap to compute, such as a scan.
     """
-    threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    configured = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    threshold = min(configured, threshold or configured)
     if _input_bytes(rows) < threshold * _BYTES_PER_CROWDED_ROW:
         return None
     sightings = min(_SIGHTINGS_OF_CROWDED_KEY, threshold)

@@ -8,18 +8,23 @@ huge numbers of messages, so every step drops the message id and its repeats as
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.text import equals_ignoring_case, first_folder
 from fieldtally.functions.times import day_start, since
+from fieldtally.operators.skew import find_crowded, salted_join
 from fieldtally.settings import Settings
 from fieldtally.sources.schemas import VOTER
 
 # An answer belongs to the messages that have both its contact id and its first name.
 RECIPIENT = ["contact_id", "first_name"]
 
+# A message's two kinds of id multiply, so it counts as crowded much sooner than other keys.
+CROWDED_MESSAGE_ATTRIBUTES = 1_000
+
 
 def from_own_folder(settings: Settings) -> Column:
     """Whether a message's list was uploaded to the organisation's import folder."""
@@ -56,49 +61,68 @@ def contact_id_rows(attributes: DataFrame, settings: Settings) -> DataFrame:
     return _attribute(attributes, settings.contact_id_attribute, "contact_id")
 
 
-def with_external_ids(
-    messages: DataFrame, attributes: DataFrame, settings: Settings, how: str = "inner"
+def with_attributes(
+    messages: DataFrame, attribute_rows: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """The distinct rows of ``messages``, once for each of their distinct external ids."""
-    ids = external_id_rows(attributes, settings).distinct()
-    return messages.distinct().join(ids, "message_id", how)
-
+    """Rows of messages, once for each of their distinct attribute rows; inner or left.
 
-def with_both_ids(
-    messages: DataFrame, attributes: DataFrame, settings: Settings, how: str = "left"
-) -> DataFrame:
-    """The distinct rows of ``messages``, once per combination of external id and contact id.
-
-    A missing contact id is null. So is a missing external id, unless ``how`` is ``inner``.
+    ``messages`` should be distinct. A message that is crowded with attributes is spread out.
+    """
+    crowded = find_crowded(attribute_rows, ["message_id"])
+    distinct_rows = attribute_rows.distinct()
+    if crowded is None:
+        return messages.join(distinct_rows, "message_id", how)
+    matched = salted_join(distinct_rows, messages, ["message_id"], "inner", crowded)
+    if how == "inner":
+        return matched
+    bare = messages.join(attribute_rows.select("message_id").distinct(), "message_id", "anti")
+    return bare.unionByName(matched, allowMissingColumns=True)
+
+
+class Links(NamedTuple):
+    """The way from the recipients of messages in scope to voters, in two hops.
+
+    ``recipients`` is the distinct ``(address, contact_id, first_name)``, with a null contact id for
+    a message that has none, and ``voters`` is the distinct ``(address, person_id, state)``.
     """
-    contact_ids = contact_id_rows(attributes, settings).distinct()
-    return with_external_ids(messages, attributes, settings, how).join(
-        contact_ids, "message_id", "left"
-    )
 
+    recipients: DataFrame
+    voters: DataFrame
 
-def recipients(
-    messages: DataFrame, attributes: DataFrame, settings: Settings, per: Sequence[str] = ()
-) -> DataFrame:
-    """The distinct ``(external_id, contact_id, first_name)`` that messages in scope went to."""
-    sent = messages.where(in_scope(settings)).select("message_id", "first_name", *per)
-    return with_both_ids(sent, attributes, settings, "inner").drop("message_id").distinct()
 
-
-def platform_touches(
+def link_recipients(
     messages: DataFrame,
     attributes: DataFrame,
-    answers: DataFrame,
     crosswalk: DataFrame,
     settings: Settings,
     per: Sequence[str] = (),
-) -> DataFrame:
-    """Touches ``(person_id, state, result, touched_at)`` from the messages in scope.
+) -> Links:
+    """Link recipients to voters, keeping apart the message columns in ``per``.
+
+    An address is normally an external id. A message crowded with ids gets a single address that
+    stands for all its voters, so that its external ids are not paired with its contact ids.
+    """
+    sent = messages.where(in_scope(settings)).select("message_id", "first_name", *per).distinct()
+    addresses = external_id_rows(attributes, settings).toDF("message_id", "address")
+    voters = crosswalk.withColumnRenamed("external_id", "address")
+    crowded = find_crowded(attributes, ["message_id"], CROWDED_MESSAGE_ATTRIBUTES)
+    if crowded is not None:
+        addresses, voters = _pool_addresses(addresses, voters, crowded)
+    contact_ids = contact_id_rows(attributes, settings).distinct()
+    addressed = sent.join(addresses.distinct(), "message_id")
+    # Salting can leave a crowded message an extra row with no contact id, which answers nothing.
+    recipients = salted_join(contact_ids, addressed, ["message_id"], "right", crowded)
+    return Links(recipients.drop("message_id").distinct(), voters)
+
+
+def platform_touches(links: Links, answers: DataFrame, settings: Settings) -> DataFrame:
+    """Touches ``(person_id, state, result, touched_at)``, after any columns the links keep apart.
 
     Every message gives its voters a blank touch, with neither result nor time, and one more for
-    each answer of its recipient, dated by the answer's day however old that is. ``per`` names
-    message columns to keep apart. A voter with several external ids can get a touch twice.
+    each answer of its recipient, dated by the answer's day however old that is. A voter with
+    several addresses can get a touch twice.
     """
+    per = links.recipients.drop("address", *RECIPIENT).columns
     outcomes = answers.select(
         *RECIPIENT,
         answer_result(settings).alias("result"),
@@ -106,11 +130,10 @@ def platform_touches(
     ).distinct()
     answer_and_blank = F.inline(F.array(F.struct("result", "touched_at"), F.lit(None)))
     return (
-        recipients(messages, attributes, settings, per)
-        .join(outcomes, RECIPIENT, "left")
-        .select(*per, "external_id", answer_and_blank)
+        links.recipients.join(outcomes, RECIPIENT, "left")
+        .select(*per, "address", answer_and_blank)
         .distinct()
-        .join(crosswalk, "external_id")
+        .join(links.voters, "address")
         .select(*per, *VOTER, "result", "touched_at")
     )
 
@@ -123,7 +146,7 @@ def days_messaged(
         "message_id", F.to_date("sent_at").alias("day")
     )
     return (
-        with_external_ids(sent, attributes, settings)
+        with_attributes(sent.distinct(), external_id_rows(attributes, settings))
         .select("external_id", "day")
         .distinct()
         .join(crosswalk, "external_id")
@@ -131,6 +154,17 @@ def days_messaged(
     )
 
 
+def _pool_addresses(
+    addresses: DataFrame, voters: DataFrame, crowded: Column
+) -> tuple[DataFrame, DataFrame]:
+    pooled, own = F.concat(F.lit("message "), "message_id"), F.concat(F.lit("id "), "address")
+    pools = addresses.where(crowded).distinct().join(voters, "address").select(pooled, *VOTER)
+    return (
+        addresses.withColumn("address", F.when(crowded, pooled).otherwise(own)),
+        voters.select(own.alias("address"), *VOTER).union(pools.distinct()),
+    )
+
+
 def _attribute(attributes: DataFrame, name: str, column: str) -> DataFrame:
     return attributes.where((F.col("name") == name) & F.col("value").isNotNull()).select(
         "message_id", F.col("value").alias(column)

@@ -9,7 +9,7 @@ from fieldtally.campaign import Campaign, Source
 from fieldtally.operators.components import connected_components
 from fieldtally.operators.skew import find_crowded, salted_join
 from fieldtally.operators.spelling import nearest_spellings
-from fieldtally.operators.texting import RECIPIENT, contact_id_rows
+from fieldtally.operators.texting import RECIPIENT, contact_id_rows, with_attributes
 from fieldtally.settings import AUTUMN_2020, Settings
 
 # One-character prefixes that keep the two kinds of id apart and sort external ids first.
@@ -56,16 +56,9 @@ def near_name_matches(
 ) -> DataFrame:
     """For answers whose first name is on no message to their contact, the closest one that is."""
     campaign = Campaign(spark, source, settings)
-    contact_ids = contact_id_rows(campaign["message_attributes"], settings).distinct()
-    messaged = (
-        campaign["messages"]
-        .select("message_id", "first_name")
-        .where(F.col("first_name").isNotNull())
-        .distinct()
-        .join(contact_ids, "message_id")
-        .select(*RECIPIENT)
-        .distinct()
-    )
+    named = campaign["messages"].select("message_id", "first_name").dropna().distinct()
+    contact_ids = contact_id_rows(campaign["message_attributes"], settings)
+    messaged = with_attributes(named, contact_ids).select(*RECIPIENT).distinct()
     answered = campaign["message_surveys"].select(*RECIPIENT).dropna().distinct()
     lost = answered.join(messaged, RECIPIENT, "left_anti")
     return nearest_spellings(lost, messaged, "contact_id", max_distance).toDF(

@@ -15,6 +15,7 @@ from fieldtally.operators.skew import find_crowded, salted_join
 from fieldtally.operators.texting import RECIPIENT
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
+from fieldtally.sources.workspace import materialize
 
 
 def scope_messages(
@@ -33,9 +34,11 @@ def extract_attributes(
 ) -> DataFrame:
     """Every combination of external id and contact id on each message; null where it has none."""
     campaign = Campaign(spark, source, settings)
-    return texting.with_both_ids(
-        campaign["messages"].select("message_id"), campaign["message_attributes"], settings
-    )
+    attributes = campaign["message_attributes"]
+    rows = campaign["messages"].select("message_id").distinct()
+    for id_rows in (texting.external_id_rows, texting.contact_id_rows):
+        rows = texting.with_attributes(rows, id_rows(attributes, settings), "left")
+    return rows
 
 
 def resolve_identity(
@@ -43,9 +46,10 @@ def resolve_identity(
 ) -> DataFrame:
     """The voters that each message in scope went to, found through its external ids."""
     campaign = Campaign(spark, source, settings)
-    sent = campaign["messages"].where(texting.in_scope(settings)).select("message_id")
-    addressed = texting.with_external_ids(sent, campaign["message_attributes"], settings)
-    return campaign.join_on_external_id(addressed, campaign.crosswalk).select(
+    sent = campaign["messages"].where(texting.in_scope(settings)).select("message_id").distinct()
+    ids = texting.external_id_rows(campaign["message_attributes"], settings)
+    addressed, crowded = texting.with_attributes(sent, ids), find_crowded(ids, ["external_id"])
+    return salted_join(addressed, campaign.crosswalk, ["external_id"], "inner", crowded).select(
         "message_id", "external_id", *VOTER
     )
 
@@ -75,16 +79,14 @@ def import_list_yield(
 ) -> DataFrame:
     """Per uploaded list: its messages, those that reach a voter, and who answered and pledged."""
     campaign = Campaign(spark, source, settings)
-    sent = campaign["messages"].where(texting.in_scope(settings))
-    addressed = texting.with_external_ids(
-        sent.select("message_id", "import_source"), campaign["message_attributes"], settings, "left"
-    )
     messages = (
-        _with_resolved(addressed, campaign)
-        .groupBy("import_source", "message_id")
-        .agg(any_true("resolved").alias("resolved"))
+        campaign["messages"]
+        .where(texting.in_scope(settings))
+        .select("import_source", "message_id")
+        .distinct()
+        .join(_resolved_messages(campaign), "message_id", "left")
         .groupBy("import_source")
-        .agg(F.count("*").alias("messages"), F.count_if("resolved").alias("resolved_messages"))
+        .agg(F.count("*").alias("messages"), F.count("resolved").alias("resolved_messages"))
     )
     people = (
         campaign.platform_touches("import_source")
@@ -108,20 +110,20 @@ def unmatched_platform_answers(
 ) -> DataFrame:
     """The distinct platform answers that reach no voter, with the first link that fails."""
     campaign = Campaign(spark, source, settings)
-    sent = campaign["messages"].select(
-        "message_id", "first_name", is_true(texting.in_scope(settings)).alias("in_scope")
-    )
-    addressed = (
-        texting.with_both_ids(sent, campaign["message_attributes"], settings)
-        .where(F.col("contact_id").isNotNull())
-        .drop("message_id")
+    sent = (
+        campaign["messages"]
+        .select("message_id", "first_name", is_true(texting.in_scope(settings)).alias("in_scope"))
+        .distinct()
+        .join(_resolved_messages(campaign), "message_id", "left")
     )
-    contacts = addressed.groupBy("contact_id").agg(any_true("in_scope").alias("in_scope"))
-    recipients = (
-        _with_resolved(addressed.where("in_scope"), campaign)
-        .groupBy(*RECIPIENT)
+    contact_ids = texting.contact_id_rows(campaign["message_attributes"], settings)
+    messaged = materialize(
+        texting.with_attributes(sent, contact_ids)
+        .groupBy(*RECIPIENT, "in_scope")
         .agg(any_true("resolved").alias("resolved"))
     )
+    contacts = messaged.groupBy("contact_id").agg(F.bool_or("in_scope").alias("in_scope"))
+    recipients = messaged.where("in_scope").drop("in_scope")
     answers = campaign["message_surveys"]
     crowded = find_crowded(answers, ["contact_id"])
     traced = salted_join(answers.distinct(), contacts, ["contact_id"], "left", crowded)
@@ -194,26 +196,28 @@ def message_details(
 ) -> DataFrame:
     """Each message in scope, with when it was first sent, once per distinct attribute."""
     campaign = Campaign(spark, source, settings)
-    return (
+    sent = (
         campaign["messages"]
         .where(texting.in_scope(settings))
         .groupBy("message_id")
         .agg(F.min("sent_at").alias("sent_at"))
-        .join(campaign["message_attributes"].distinct(), "message_id", "left")
     )
+    return texting.with_attributes(sent, campaign["message_attributes"], "left")
 
 
 def attributes_by_external_id(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
 ) -> DataFrame:
-    """What else the platform holds on each external id: the other attributes of its messages."""
+    """What else the platform holds on people: other attributes, by their message's first id."""
     attributes = Campaign(spark, source, settings)["message_attributes"]
-    others = attributes.where(F.col("name") != settings.external_id_attribute)
-    return (
-        texting.with_external_ids(others, attributes, settings)
-        .select("external_id", "name", "value")
-        .distinct()
+    first_ids = (
+        texting.external_id_rows(attributes, settings)
+        .groupBy("message_id")
+        .agg(F.min("external_id").alias("external_id"))
     )
+    others = attributes.where(F.col("name") != settings.external_id_attribute)
+    filed = texting.with_attributes(first_ids, others)
+    return filed.select("external_id", "name", "value").distinct()
 
 
 def attribute_answer_counts(
@@ -245,10 +249,15 @@ def mangled_contact_ids(
     )
 
 
-def _with_resolved(addressed: DataFrame, campaign: Campaign) -> DataFrame:
-    """Add ``resolved``: true where the external id belongs to a voter, else null."""
-    known = campaign.crosswalk.select("external_id").distinct().withColumn("resolved", F.lit(True))
-    return campaign.join_on_external_id(addressed, known, "left")
+def _resolved_messages(campaign: Campaign) -> DataFrame:
+    """``(message_id, resolved)`` for the messages with an external id that belongs to a voter."""
+    ids = texting.external_id_rows(campaign["message_attributes"], campaign.settings)
+    known = campaign.crosswalk.select("external_id").distinct()
+    return (
+        salted_join(ids, known, ["external_id"], "inner", find_crowded(ids, ["external_id"]))
+        .select("message_id", F.lit(True).alias("resolved"))
+        .distinct()
+    )
 
 
 def _days_by_feed(campaign: Campaign) -> DataFrame:

@@ -127,9 +127,10 @@ GROUP BY ALL
 """
 
 ATTRIBUTES_BY_EXTERNAL_ID = f"""
-SELECT DISTINCT external_id, name, value
+SELECT DISTINCT min(external_id) AS external_id, name, value
 FROM message_attributes JOIN ({EXTERNAL_IDS}) USING (message_id)
 WHERE name <> 'voterbase_id'
+GROUP BY message_id, name, value
 """
 
 ATTRIBUTE_ANSWER_COUNTS = """

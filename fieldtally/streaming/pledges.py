@@ -38,21 +38,19 @@ class PledgeStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pledges = materialize(batch.groupBy(*texting.RECIPIENT).agg(*_date_range()))
-        self._pledged.merge_batch(batch_id, self._voters.join(pledges, texting.RECIPIENT))
+        # Each hop joins two stored tables, in which adaptive execution can split a crowded key.
+        by_recipient = materialize(batch.groupBy(*texting.RECIPIENT).agg(*_date_range()))
+        reached = self._links.recipients.join(by_recipient, texting.RECIPIENT)
+        by_address = materialize(reached.groupBy("address").agg(*_date_range()))
+        self._pledged.merge_batch(batch_id, self._links.voters.join(by_address, "address"))
 
     def result(self) -> DataFrame:
         return self._pledged.read()
 
     @cached_property
-    def _voters(self) -> DataFrame:
-        """The voters behind each recipient, worked out once per run and not in every batch."""
-        campaign = self.campaign
-        recipients = texting.recipients(
-            campaign["messages"], campaign["message_attributes"], self.settings
-        )
-        voters = campaign.join_on_external_id(recipients.dropna(), campaign.crosswalk)
-        return materialize(voters.drop("external_id"))
+    def _links(self) -> texting.Links:
+        """The way from recipients to voters, worked out once per run and not in every batch."""
+        return texting.Links(*map(materialize, self.campaign.platform_links()))
 
 
 def stream_platform_pledges(

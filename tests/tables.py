@@ -73,7 +73,8 @@ def write_tables(folder: Path, **rows) -> str:
 def tangled_tables(seed: int) -> dict[str, list[tuple]]:
     """Random rows over so few people and instants that every kind of coincidence occurs.
 
-    Any nullable column is sometimes null, rows repeat, and person 0 holds a third of each log.
+    Any nullable column is sometimes null, rows repeat, person 0 holds a third of each log and
+    message 0 has dozens of ids.
     """
     chance = random.Random(seed)
 
@@ -143,7 +144,7 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
     def attribute(_):
         name = pick(*["voterbase_id", "contact_id"] * 5, "VoterBase_ID", "notes")
         value = contact_id() if name == "contact_id" else pick(*[external_id()] * 9, "UNKNOWN", "")
-        return f"m{chance.randrange(130)}", name, value
+        return f"m{0 if chance.random() < 0.08 else chance.randrange(130)}", name, value
 
     def answer(number):
         question = pick(PLEDGE_QUESTION, PLEDGE_QUESTION, "Do you have a plan for voting?")
@@ -176,7 +177,7 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
         "voter_contacts": rows(900, lambda number: contact(number, state)),
         "voter_responses": rows(400, voter_response),
         "audience": rows(220, listing),
-        "messages": rows(120, message),
+        "messages": [("m0", at("10-06"), "Outreach/a", "Ana"), *rows(120, message)],
         "message_attributes": rows(420, attribute),
         "message_surveys": rows(150, answer),
         "crm_contacts": rows(350, lambda number: contact(number, lambda _: pick(*committees))),

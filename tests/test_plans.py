@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally import Campaign
 from fieldtally.jobs.reports import crm_report, voter_report
 from fieldtally.plans.attribution import last_touch_attribution
 from fieldtally.plans.contacts import voter_channel_touches
+from fieldtally.plans.texting import platform_touches
 from fieldtally.settings import AUTUMN_2020
+from fieldtally.sources.schemas import SCHEMAS
+from tests.compare import assert_rows
+from tests.tables import PLEDGE_QUESTION, at, frame
 
 
 @pytest.fixture
@@ -54,3 +59,20 @@ def test_naming_touches_needs_no_shuffle(spark, sample, plan_of):
 
 def test_an_uncrowded_timeline_needs_one_shuffle(spark, sample, plan_of):
     assert plan_of(last_touch_attribution(spark, sample)).count("hashpartitioning") == 1
+
+
+def test_a_message_crowded_with_ids_is_not_multiplied_out(spark):
+    """Pairing its 100,000 external ids with its 100,000 contact ids would never finish."""
+    people, number = spark.range(100_000), F.col("id").cast("string")
+    kind = F.explode(F.lit(["voterbase_id", "contact_id"]))
+    sent = [("m", at("10-01"), "Outreach", "Ana")]
+    answered = [("7", "Ana", PLEDGE_QUESTION, "Yes", at("10-01"))]
+    tables = {
+        "audience": people.select("id", F.lit("AZ"), F.lit("New"), F.lit(1), number),
+        "message_attributes": people.select(F.lit("m"), kind, number),
+        "messages": frame(spark, SCHEMAS["messages"], sent),
+        "message_surveys": frame(spark, SCHEMAS["message_surveys"], answered),
+    }
+    tables = {name: rows.toDF(*SCHEMAS[name].names) for name, rows in tables.items()}
+    counts = platform_touches(spark, tables).groupBy("result").count()
+    assert_rows(counts, [(None, 100_000), ("Pledge", 100_000)])
