@@ -21,7 +21,7 @@ from fieldtally.functions.measures import is_true
 from fieldtally.functions.times import before
 from fieldtally.models.logistic import ChanceModel, magnitude, traits
 from fieldtally.models.voters import voter_profiles
-from fieldtally.operators.contacts import attempts, is_call, is_text, opted_out
+from fieldtally.operators.contacts import attempts, is_call, is_text
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.workspace import materialize

@@ -24,7 +24,7 @@ from fieldtally.operators.responses import is_qualifying
 from fieldtally.settings import Settings
 from fieldtally.sources.schemas import VOTER
 
-# ``first_at`` and ``last_at`` span a voter's plain texts and the calls on which they stated support.
+# ``first_at`` and ``last_at`` span a voter's plain texts and the calls that met with support.
 PROGRESS_SCHEMA = (
     "person_id bigint, state string, signals int, first_at timestamp_ntz, last_at timestamp_ntz"
 )

@@ -113,6 +113,6 @@ def open_location(spark: SparkSession, location: str) -> Location:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes so many new files per micro-batch, or all of them."""
-    if files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark silently skips files stamped a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -24,8 +24,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows as plain tuples, in its own order."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns), strict=True))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
@@ -41,10 +40,14 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
     assert sorted(rows_of(actual), key=exact_part) == wanted
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> int:
     """The same columns, types and rows as the SQL gives. Returns the number of rows."""
-    found, expected = actual.toArrow(), run_sql(folder, sql)
+    found, expected = _as_arrow(actual), run_sql(folder, sql)
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_rows(found, rows_of(expected))
     return found.num_rows
+
+
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table

@@ -63,14 +63,17 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def large_data_settings() -> dict:
+    """Make small inputs take the paths of large ones: crowded keys, many slices, shuffle joins."""
+    return {
+        CROWDED_ROWS_SETTING: 8,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 4,
+    }
+
+
 @pytest.fixture
-def as_if_large(configure):
-    """Makes small inputs take the paths of large ones: crowded keys, many slices, shuffle joins."""
-    configure(
-        {
-            CROWDED_ROWS_SETTING: 8,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 4,
-        }
-    )
+def as_if_large(configure, large_data_settings):
+    configure(large_data_settings)

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from fieldtally.campaign_sql import ELIGIBLE_MEMBERS
 from fieldtally.plans.audience import holdout_assignment
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -15,10 +17,12 @@ def controls(arms) -> set[int]:
     return {row.person_id for row in arms.where("arm = 'control'").collect()}
 
 
-def test_a_tenth_of_every_stratum_is_held_out(spark, sample, as_if_large):
-    arms = holdout_assignment(spark, sample)
+@pytest.mark.parametrize("tables", ["sample", "tangled"])
+def test_a_tenth_of_every_stratum_is_held_out(spark, request, as_if_large, tables):
+    source = request.getfixturevalue(tables)
+    arms = holdout_assignment(spark, source)
     voters = f"SELECT person_id, state, min(segment) AS segment FROM ({ELIGIBLE_MEMBERS})"
-    assert_matches_sql(arms.drop("arm"), sample, f"{voters} GROUP BY ALL")
+    assert_matches_sql(arms.drop("arm"), source, f"{voters} GROUP BY ALL")
     rows = arms.collect()
     sizes = Counter((row.state, row.segment) for row in rows)
     held_out = Counter((row.state, row.segment) for row in rows if row.arm == "control")

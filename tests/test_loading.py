@@ -1,5 +1,6 @@
 """Loading exports: every value survives, every row is accounted for, nothing lands twice."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -93,6 +94,8 @@ def test_unreadable_lines_are_kept_and_only_new_files_are_added(
     assert load().contacts.read().count() == 1
 
     (files / "tuesday.csv").write_bytes(f"{CONTACT_HEADER}\r\n{good}\r\n".encode())
+    # A file restored from an archive keeps its old modification time.
+    os.utime(files / "tuesday.csv", (MADE.timestamp(), MADE.timestamp()))
     loader = load()
     assert loader.contacts.read().count() == 2
     set_aside = loader.quarantine.read().collect()

@@ -42,6 +42,11 @@ from tests.tables import (
 )
 
 
+@pytest.fixture(params=["sample", "tangled"])
+def source(request):
+    return request.getfixturevalue(request.param)
+
+
 def area_under_roc(outcomes, scores) -> float:
     outcomes = np.asarray(outcomes, dtype=bool)
     ranks, hits = pd.Series(list(scores)).rank()[outcomes], outcomes.sum()
@@ -64,15 +69,17 @@ def test_a_chance_model_recovers_each_groups_rate(spark):
     assert chances == pytest.approx(rates, abs=0.02)
 
 
-def test_call_scores_hold_up_on_later_calls(spark, sample):
-    scored = call_reach_model(spark, sample)
+def test_every_later_call_is_scored(spark, source):
+    scored = call_reach_model(spark, source).where(F.col("score").between(0, 1))
     later_calls = f"""
         SELECT person_id, state, touched_at AS contacted_at, reached FROM ({ATTEMPTS})
         WHERE channel = 'Phone' AND touched_at >= DATE '2020-10-20'
     """
-    assert_matches_sql(scored.drop("score"), sample, later_calls)
-    calls = scored.toArrow().to_pandas()
-    assert calls.score.between(0, 1).all()
+    assert_matches_sql(scored.drop("score"), source, later_calls)
+
+
+def test_call_scores_hold_up_on_later_calls(spark, sample):
+    calls = call_reach_model(spark, sample).toArrow().to_pandas()
     assert area_under_roc(calls.reached, calls.score) > 0.65
     assert calls.score.mean() == pytest.approx(calls.reached.mean(), abs=0.03)
 
@@ -89,8 +96,8 @@ def test_a_calls_score_ignores_its_own_and_later_outcomes(spark, tangled, as_if_
     assert_rows(scores(tables | {"voter_contacts": rewritten}), rows_of(scores(tables)))
 
 
-def test_supporter_scores_hold_up_on_people_asked_later(spark, sample):
-    scored = supporter_score_model(spark, sample)
+def test_everyone_in_the_audience_is_labelled_and_scored(spark, source):
+    scored = supporter_score_model(spark, source).where(F.col("score").between(0, 1))
     latest = "first(answer_id IN (1519015, 1519016) ORDER BY responded_at DESC, answer_id)"
     labels = f"""
         SELECT person_id, state,
@@ -99,9 +106,11 @@ def test_supporter_scores_hold_up_on_people_asked_later(spark, sample):
         FROM audience LEFT JOIN ({SUPPORT_ANSWERS}) USING (person_id, state)
         WHERE person_id IS NOT NULL AND state IS NOT NULL GROUP BY ALL
     """
-    assert_matches_sql(scored.drop("score"), sample, labels)
-    voters = scored.toArrow().to_pandas()
-    assert voters.score.between(0, 1).all()
+    assert_matches_sql(scored.drop("score"), source, labels)
+
+
+def test_supporter_scores_hold_up_on_people_asked_later(spark, sample):
+    voters = supporter_score_model(spark, sample).toArrow().to_pandas()
     unseen = voters[voters.known_label.isna() & voters.later_label.notna()]
     assert area_under_roc(unseen.later_label, unseen.score) > 0.7
 
@@ -143,6 +152,16 @@ def test_uplift_recovers_planted_effects(spark, tmp_path):
         assert row.best_channel == ("Phone" if truth[PHONE] > truth[SMS] else "SMS Text")
 
 
+def test_every_unidentified_voter_gets_an_uplift(spark, tangled):
+    scored = channel_uplift_model(spark, tangled).where(F.abs("text_uplift") < 1).dropna()
+    unidentified = f"""
+        SELECT person_id, state FROM audience WHERE person_id NOTNULL AND state NOTNULL
+        EXCEPT
+        SELECT person_id, state FROM ({SUPPORTER_ANSWERS}) WHERE responded_at < DATE '2020-11-04'
+    """
+    assert assert_matches_sql(scored.select("person_id", "state"), tangled, unidentified) > 0
+
+
 def test_uplift_chances_foretell_who_is_identified_by_later_calls(spark, sample):
     scored = channel_uplift_model(spark, sample, as_of=date(2020, 10, 13)).toArrow().to_pandas()
     called_later = f"""
@@ -154,32 +173,34 @@ def test_uplift_chances_foretell_who_is_identified_by_later_calls(spark, sample)
     assert area_under_roc(voters.identified, voters.chance_if_called) > 0.62
 
 
-def test_engagement_profiles_are_tight_and_all_in_use(spark, sample):
-    profiled = engagement_clusters(spark, sample)
+def test_engagement_profiles_are_tight_and_all_in_use(spark, source):
+    profiled = engagement_clusters(spark, source)
     counts = f"""
         SELECT person_id, state, count(*) FILTER (channel = 'SMS Text') AS texts,
             count(*) FILTER (channel = 'Phone') AS calls, count(*) FILTER (reached) AS reached
         FROM ({ATTEMPTS}) GROUP BY ALL
     """
-    assert_matches_sql(profiled.drop("cluster"), sample, counts)
+    assert_matches_sql(profiled.drop("cluster"), source, counts)
     voters = profiled.toArrow().to_pandas()
     assert sorted(voters.cluster.unique()) == [0, 1, 2, 3, 4]
-    assert voters.cluster.value_counts().min() > 1
     assert (voters.groupby(COUNTS).cluster.nunique() == 1).all()
     points = np.log1p(voters[COUNTS])
     within = ((points - points.groupby(voters.cluster).transform("mean")) ** 2).to_numpy().sum()
     assert within < 0.4 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+def test_the_catch_all_voter_does_not_use_up_a_profile(spark, sample):
+    sizes = engagement_clusters(spark, sample).groupBy("cluster").count()
+    assert min(size for _, size in rows_of(sizes)) > 1
+
+
 def test_fewer_distinct_voters_than_profiles(spark, tmp_path):
     contacts = [(n, n, "AZ", at("10-01"), SMS, NOT_HOME, at("10-01")) for n in range(3)]
     profiled = engagement_clusters(spark, write_tables(tmp_path, voter_contacts=contacts))
     assert [row.cluster for row in profiled.collect()] == [0, 0, 0]
 
 
-@pytest.mark.parametrize("tables", ["sample", "tangled"])
-def test_raking_matches_reweighting_each_respondent(spark, request, tables):
-    source = request.getfixturevalue(tables)
+def test_raking_matches_reweighting_each_respondent(spark, source):
     members = run_sql(
         source,
         f"""
@@ -210,9 +231,7 @@ def test_raking_gives_the_same_weights_when_cells_are_spread_out(spark, monkeypa
     assert_rows(raking.rake(cells, ["a", "b"], sweeps=3), in_one_partition)
 
 
-@pytest.mark.parametrize("tables", ["sample", "tangled"])
-def test_removal_effects_match_walking_the_chain(spark, request, as_if_large, tables):
-    source = request.getfixturevalue(tables)
+def test_removal_effects_match_walking_the_chain(spark, source, as_if_large):
     paths = f"""
         SELECT list(channel ORDER BY contacted_at, channel), first_at IS NOT NULL
         FROM (SELECT DISTINCT person_id, state, contacted_at, channel FROM ({NAMED_VOTER_CONTACTS}))

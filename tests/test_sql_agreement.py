@@ -1,5 +1,6 @@
 """Every query with an exact result agrees with its naive statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -52,22 +53,33 @@ STATEMENTS = {
     if query.__module__.startswith("fieldtally.plans") and name not in WITHOUT_STATEMENT
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-
-@each_query
-def test_on_the_sample_tables(spark, sample, query):
-    assert assert_matches_sql(query(spark, sample), sample, STATEMENTS[query]) > 0
-
-
-@each_query
-def test_on_tangled_tables_by_the_paths_for_large_ones(spark, tangled, as_if_large, query):
-    assert assert_matches_sql(query(spark, tangled), tangled, STATEMENTS[query]) > 0
-
-
-@each_query
-def test_on_empty_tables(spark, empty, query):
-    assert_matches_sql(query(spark, empty), empty, STATEMENTS[query])
+@pytest.fixture(scope="module", params=["sample", "tangled", "empty"])
+def run(spark, request, large_data_settings):
+    """Starts the selected queries on one set of tables, a few at a time to keep all cores busy."""
+    source, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "tangled":
+        for key, value in large_data_settings.items():
+            session.conf.set(key, value)
+    selected = dict.fromkeys(
+        test.callspec.params["query"]
+        for test in request.session.items
+        if test.function is test_query_matches_its_sql
+    )
+
+    def result_of(query):
+        return query(session, source).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield request.param, source, {query: pool.submit(result_of, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(run, query):
+    tables, source, results = run
+    rows = assert_matches_sql(results[query].result(), source, STATEMENTS[query])
+    assert rows > 0 or tables == "empty"
 
 
 @pytest.mark.parametrize(
