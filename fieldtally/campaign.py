@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from fieldtally.operators import (
     texting,
     voter_credit,
 )
+from fieldtally.session import map_concurrently
 from fieldtally.settings import Settings
 from fieldtally.sources.locations import open_location
 from fieldtally.sources.schemas import CRM_TABLES, VOTER, VOTER_TABLES, InputError, conform
@@ -46,7 +45,6 @@ class Campaign:
     def require(self, *names: str) -> None:
         """Check several input tables at once and raise one ``InputError`` with every problem."""
 
-        @inheritable_thread_target(self.spark)
         def problem(name: str) -> str | None:
             try:
                 self[name]
@@ -54,9 +52,8 @@ class Campaign:
                 return str(error)
             return None
 
-        with ThreadPoolExecutor() as pool:
-            problems = list(filter(None, pool.map(problem, sorted({*names} - {*self._tables}))))
-        if problems:
+        unopened = sorted(set(names) - self._tables.keys())
+        if problems := list(filter(None, map_concurrently(self.spark, problem, unopened))):
             raise InputError("\n".join(problems))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

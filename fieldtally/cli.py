@@ -60,10 +60,11 @@ def backfill(campaign: Campaign, args: Namespace) -> None:
 
 
 def merge_progress(campaign: Campaign, args: Namespace) -> None:
-    """Merge a delivery of voter contacts into stored progress and print the voter report."""
+    """Merge a delivery of either voter log into stored progress and print the voter report."""
     store = ProgressStore(campaign, args.output)
     store.merge_platform(args.platform_delivery)
-    store.merge_contacts(args.delivery, _delivered(campaign, args, "voter_contacts"))
+    merge = store.merge_contacts if args.kind == "contacts" else store.merge_responses
+    merge(f"{args.kind} {args.delivery}", _delivered(campaign, args, f"voter_{args.kind}"))
     store.report().orderBy(reading_order(campaign.settings)).show(args.rows, truncate=False)
 
 
@@ -133,6 +134,7 @@ def build_parser() -> ArgumentParser:
     )
 
     sub = add_delivery(add(merge_progress))
+    sub.add_argument("kind", choices=["contacts", "responses"])
     sub.add_argument(
         "--platform-delivery", default="platform", help="a new name rereads the platform's tables"
     )

@@ -20,11 +20,11 @@ DELIVERIES_BETWEEN_REWRITES = 7
 
 
 class ProgressStore:
-    """Stored progress per voter, into which deliveries of contacts are merged in any order.
+    """Stored progress per voter, into which deliveries are merged in any order.
 
     Credit that takes contacts from two deliveries is given, because a progress row keeps the
-    evidence and credit is only decided when the report is drawn. A delivery is matched with the
-    responses present when it is merged, so those must not lag behind their contacts.
+    evidence and credit is only decided when the report is drawn. A delivery of either log is
+    matched with the other log as it then stands. A store is tied to the settings it began with.
     """
 
     def __init__(self, campaign: Campaign, output: str) -> None:
@@ -46,10 +46,13 @@ class ProgressStore:
         """Merge one delivery of voter contacts, unless it is finished already."""
         campaign = self._campaign
         touches = campaign.touches_of(of_known_voters(contacts))
-        # Only answers of the delivery's own days can match it. The calendar bounds the broadcast.
-        days = F.broadcast(touches.select(F.to_date("touched_at").alias("day")).distinct())
-        on_those_days = F.to_date("responded_at") == F.col("day")
-        self._merge(delivery, touches, campaign.supporter_answers.join(days, on_those_days, "semi"))
+        answers = _on_days_of(campaign.supporter_answers, "responded_at", touches, "touched_at")
+        self._merge(delivery, touches, answers)
+
+    def merge_responses(self, delivery: str, responses: DataFrame) -> None:
+        """Merge one delivery of voter responses, which may have come after their contacts."""
+        touches = _on_days_of(self._campaign.all_touches, "touched_at", responses, "responded_at")
+        self._merge(delivery, touches, responses)
 
     def report(self) -> DataFrame:
         """The voter report's measures, drawn from the stored progress and the audience alone."""
@@ -75,3 +78,9 @@ def voter_progress_incremental(
     for name, contacts in by_load_date(campaign["voter_contacts"], delivery_starts).items():
         store.merge_contacts(name, contacts)
     return store.report()
+
+
+def _on_days_of(rows: DataFrame, time: str, delivered: DataFrame, delivered_time: str) -> DataFrame:
+    """The rows that could share an instant with a delivery. The calendar bounds the broadcast."""
+    days = delivered.select(F.to_date(delivered_time).alias("day")).distinct()
+    return rows.join(F.broadcast(days), F.to_date(time) == F.col("day"), "semi")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
 from fieldtally.operators import funnel
+from fieldtally.session import map_concurrently
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.locations import open_location
 from fieldtally.sources.schemas import CRM_TABLES, VOTER_TABLES
@@ -61,17 +62,19 @@ def refresh_reports(
     """Rebuild reports, replace their tables in ``output`` and return those, by report name.
 
     All reports get the same run instant: ``run_at``, else that of the settings, else now. Every
-    input is checked before any work starts, and a report is computed in full before its old table
-    is touched, so a run that fails leaves readers the previous numbers.
+    input is checked before any work starts, and all reports are computed in full before an old
+    table is touched, so a run that fails on the way leaves readers the previous numbers.
     """
     chosen = {name: REPORTS[name] for name in reports}
     campaign = Campaign(spark, source, (settings or Settings()).at(run_at))
     campaign.require(*(name for report in chosen.values() for name in report.inputs))
     destination = open_location(spark, output or new_work_folder(spark, "reports"))
-    for report in chosen.values():
+    computed = map_concurrently(
+        spark, lambda report: materialize(report.build(campaign)), chosen.values()
+    )
+    for report, rows in zip(chosen.values(), computed, strict=True):
         # A row per state and segment makes one small file, in which readers find them in order.
-        rows = materialize(report.build(campaign)).coalesce(1)
-        in_order = rows.sortWithinPartitions(funnel.reading_order(campaign.settings))
+        in_order = rows.coalesce(1).sortWithinPartitions(funnel.reading_order(campaign.settings))
         destination.replace(report.table, in_order)
     return {name: destination.read(report.table) for name, report in chosen.items()}
 

@@ -1,9 +1,11 @@
-"""A Spark session tuned for the library's jobs."""
+"""A Spark session tuned for the library's jobs, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONFIG = {
@@ -11,6 +13,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a join whose partitions are measured to be small enough for a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark drop a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs build many small expressions and stages; do not trace or recompile each of them.
@@ -29,3 +33,10 @@ def build_session(
     """
     settings = {**RECOMMENDED_CONFIG, **(config or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run an action that starts Spark jobs on all items at once, under the caller's job group."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in started]

@@ -79,7 +79,8 @@ def test_load_csv(run, campaign, tangled, output, tmp_path):
 
 
 def test_merge_progress_prints_the_report(run, tangled, capsys):
-    run("merge-progress", "--delivery", "all", "--files", f"{tangled}/voter_contacts.parquet")
+    files = f"{tangled}/voter_contacts.parquet"
+    run("merge-progress", "contacts", "--delivery", "all", "--files", files)
     assert "All States" in capsys.readouterr().out
 
 

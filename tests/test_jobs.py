@@ -129,6 +129,18 @@ def test_progress_ignores_the_order_and_repeats_of_deliveries(
     assert_matches_sql(store.report(), tangled, VOTER_FUNNEL)
 
 
+def test_responses_can_follow_their_contacts(spark, campaign, tangled, tmp_path):
+    unanswered = {name: campaign[name] for name in SCHEMAS}
+    unanswered["voter_responses"] = campaign["voter_responses"].limit(0)
+    earlier = ProgressStore(Campaign(spark, unanswered, AUTUMN_2020), str(tmp_path))
+    earlier.merge_platform()
+    earlier.merge_contacts("contacts", campaign["voter_contacts"])
+
+    store = ProgressStore(campaign, str(tmp_path))
+    store.merge_responses("responses", campaign["voter_responses"])
+    assert_matches_sql(store.report(), tangled, VOTER_FUNNEL)
+
+
 def test_corrections_ignore_the_order_and_repeats_of_deliveries(
     spark, deliveries, tangled, tmp_path
 ):

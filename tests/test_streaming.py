@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldtally import Campaign
+from fieldtally.jobs.deliveries import AUTUMN_2020_DELIVERY_STARTS, by_load_date
 from fieldtally.plans.attribution_sql import ANSWERED_ATTEMPTS
 from fieldtally.settings import AUTUMN_2020
 from fieldtally.sources.upsert_table import UpsertTable
@@ -89,6 +90,25 @@ def test_one_file_per_batch_with_rewrites_in_between(spark, tmp_path, monkeypatc
     assert_matches_sql(job.catch_up(files_per_batch=1), source, results_sql.CONTACT_BURSTS)
 
 
+def test_a_running_job_follows_a_catalog_table(spark, tangled, tmp_path):
+    tables = Campaign(spark, tangled, AUTUMN_2020)
+    spark.sql("CREATE DATABASE live")
+    for name in ("contact_types", "results"):
+        tables[name].write.saveAsTable(f"live.{name}")
+    first, *later = by_load_date(tables["voter_contacts"], AUTUMN_2020_DELIVERY_STARTS).values()
+    first.write.saveAsTable("live.voter_contacts")
+
+    job = hourly.HourlyActivityStream(Campaign(spark, "catalog:live", AUTUMN_2020), str(tmp_path))
+    query = job.start(every="100 milliseconds")
+    try:
+        for contacts in later:
+            contacts.write.insertInto("live.voter_contacts")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.catch_up(), tangled, results_sql.HOURLY_ACTIVITY)
+
+
 def test_a_stop_between_the_flags_and_the_counts_loses_nothing(arrivals, monkeypatch):
     def stop(*_):
         raise RuntimeError("power cut")
