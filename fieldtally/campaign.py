@@ -90,7 +90,7 @@ class Campaign:
     def with_names(self, contact_rows: DataFrame) -> DataFrame:
         return self.with_result(self.with_channel(contact_rows))
 
-    def touches_of(self, contact_rows: DataFrame) -> DataFrame:
+    def named_touches_of(self, contact_rows: DataFrame) -> DataFrame:
         """The texts and calls since the cutoff among contact rows, with channel and result."""
         touches = contacts.touches(contact_rows, self["contact_types"], self.settings)
         return self.with_result(touches)
@@ -108,6 +108,7 @@ class Campaign:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
+        """The distinct links from an external id to a voter."""
         return audience.crosswalk(self["audience"])
 
     @cached_property
@@ -192,8 +193,9 @@ class Campaign:
 
     @cached_property
     def crm_credit_sets(self) -> DataFrame:
-        """Every CRM person's sets of states, good for credit only: outcomes are not looked up."""
-        unnamed = self.with_channel(self["crm_contacts"]).withColumn("result", F.lit(None))
+        """CRM people's sets of states for credit alone, without results or other contacts."""
+        touches = self.with_channel(self["crm_contacts"]).where(contacts.is_touch(self.settings))
+        unnamed = touches.withColumn("result", F.lit(None))
         return crm_credit.state_sets(unnamed, self["crm_responses"], self.settings)
 
     @cached_property

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from fieldtally.campaign import Campaign
 from fieldtally.jobs.backfill import crm_progress_backfill
-from fieldtally.jobs.corrections import CurrentContacts
+from fieldtally.jobs.corrections import IDS_PER_RUN, CurrentContacts
 from fieldtally.jobs.incremental import ProgressStore
 from fieldtally.jobs.lists import freeze_audience, publish_targets
 from fieldtally.jobs.loading import ContactFileLoader, SurveyFileLoader, TargetListStore
@@ -21,7 +22,7 @@ from fieldtally.operators.funnel import reading_order
 from fieldtally.queries import QUERIES, summary
 from fieldtally.session import build_session
 from fieldtally.settings import Settings
-from fieldtally.sources.locations import open_location
+from fieldtally.sources.locations import CATALOG_PREFIX, open_location
 from fieldtally.sources.schemas import InputError, conform
 from fieldtally.streaming.bursts import ContactBurstStream
 from fieldtally.streaming.funnel import VoterFunnelStream
@@ -45,6 +46,8 @@ PUBLICATIONS = {
     "daily-reach": approx_reach_from_daily_summaries,
 }
 
+_ANY_LOCATION = f"a folder, or {CATALOG_PREFIX}<database>"
+
 Command = Callable[[Campaign, Namespace], None]
 
 
@@ -71,7 +74,7 @@ def merge_progress(campaign: Campaign, args: Namespace) -> None:
 def merge_contacts(campaign: Campaign, args: Namespace) -> None:
     """Merge a delivery of voter contacts into the table of their current versions."""
     contacts = _delivered(campaign, args, "voter_contacts")
-    CurrentContacts(campaign.spark, args.output).merge(args.delivery, contacts)
+    CurrentContacts(campaign.spark, args.output, args.ids_per_run).merge(args.delivery, contacts)
 
 
 def load_targets(campaign: Campaign, args: Namespace) -> None:
@@ -114,9 +117,12 @@ def build_parser() -> ArgumentParser:
         name = command.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(run=command, input={}, settings=None, run_at=None)
-        sub.add_argument("--output", required=command is not query, help="where results are kept")
+        if command in (refresh, publish, query):
+            sub.add_argument("--output", required=command is not query, help=_ANY_LOCATION)
+        else:
+            sub.add_argument("--output", required=True, type=_folder, help="the job's own folder")
         if needs_input:
-            sub.add_argument("--input", required=True, help="a folder, or catalog:<database>")
+            sub.add_argument("--input", required=True, help=_ANY_LOCATION)
             sub.add_argument("--settings", help="a TOML file with the drive's settings")
             sub.add_argument(
                 "--run-at", type=datetime.fromisoformat, help="as 2020-10-31T07:30Z; default now"
@@ -140,7 +146,9 @@ def build_parser() -> ArgumentParser:
     )
     sub.add_argument("--rows", type=int, default=200, help="how many rows to print")
 
-    add_delivery(add(merge_contacts, needs_input=False))
+    sub = add_delivery(add(merge_contacts, needs_input=False))
+    sub.add_argument("--ids-per-run", type=int, default=IDS_PER_RUN, help="about a day's worth")
+
     add_delivery(add(load_targets, needs_input=False))
 
     sub = add(load_csv)
@@ -183,4 +191,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _delivered(campaign: Campaign, args: Namespace, table: str) -> DataFrame:
-    return conform(campaign.spark.read.parquet(args.files), table)
+    try:
+        return conform(campaign.spark.read.parquet(args.files), table)
+    except AnalysisException as error:
+        raise InputError(f"{args.files} cannot be read ({error.getCondition()})") from error
+
+
+def _folder(location: str) -> str:
+    if location.startswith(CATALOG_PREFIX):
+        raise ArgumentTypeError("this job keeps its tables in a folder, not in a catalog")
+    return location

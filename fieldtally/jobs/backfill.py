@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldtally.campaign import Campaign, Source
 from fieldtally.functions.times import before
 from fieldtally.operators import funnel
-from fieldtally.operators.audience import daily_targets
+from fieldtally.operators.audience import target_rows
 from fieldtally.operators.crm_history import flags_by_day
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.daily_table import DailyTable
@@ -39,7 +39,7 @@ def crm_progress_backfill(
         exports = exports.where(F.col("export_date").isin(*days))
         contacts = contacts.where(before("loaded_at", max(days) + timedelta(days=1)))
     flags = flags_by_day(
-        daily_targets(exports, settings),
+        target_rows(exports, settings).distinct(),
         campaign.with_names(contacts),
         campaign["crm_responses"],
         settings,

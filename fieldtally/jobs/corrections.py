@@ -19,23 +19,26 @@ from fieldtally.sources.workspace import new_work_folder
 # the winner independent of the order in which versions arrive.
 PRECEDENCE = ["loaded_at", "result_id", "contacted_at", "contact_type_id", "person_id", "state"]
 
-# Contact ids are issued in rising order and corrections follow within days, so with runs of 2^22
-# ids dealt out to 4,096 buckets in turn, a delivery rewrites few of them. Other ids give the same
-# result with more rewriting. A stored table is tied to these two numbers.
-ID_RUN_BITS = 22
 BUCKETS = 4096
+IDS_PER_RUN = 1_000_000
 
 
 class CurrentContacts:
-    """One row per contact: its latest version, whole, and when it was first loaded."""
+    """One row per contact: its latest version, whole, and when it was first loaded.
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    Contact ids are issued in rising order and corrections follow within days. So runs of
+    ``ids_per_run`` consecutive ids are dealt out to the buckets in turn, and a delivery rewrites
+    only the few it falls into. Choose about a day's worth of ids, and keep to it for the table's
+    life. Ids in any other order give the same result with more rewriting.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, ids_per_run: int = IDS_PER_RUN) -> None:
         self.table = UpsertTable(
             spark,
             f"{output}/contacts",
             extended("voter_contacts", "first_loaded_at timestamp_ntz"),
             _latest_versions,
-            bucket=F.pmod(F.shiftright("contact_id", ID_RUN_BITS), F.lit(BUCKETS)),
+            bucket=f"pmod(contact_id div {ids_per_run:d}, {BUCKETS})",
         )
 
     def merge(self, delivery: str, contacts: DataFrame) -> None:

@@ -45,7 +45,7 @@ class ProgressStore:
     def merge_contacts(self, delivery: str, contacts: DataFrame) -> None:
         """Merge one delivery of voter contacts, unless it is finished already."""
         campaign = self._campaign
-        touches = campaign.touches_of(of_known_voters(contacts))
+        touches = campaign.named_touches_of(of_known_voters(contacts))
         answers = _on_days_of(campaign.supporter_answers, "responded_at", touches, "touched_at")
         self._merge(delivery, touches, answers)
 

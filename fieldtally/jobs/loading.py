@@ -76,7 +76,7 @@ class SurveyFileLoader(StreamJob):
             f"{self.output}/answers",
             extended("message_surveys", "copies bigint"),
             lambda rows: rows.groupBy(*columns).agg(F.sum("copies").alias("copies")),
-            bucket=F.coalesce(F.weekofyear("updated_at"), F.lit(0)),
+            bucket="coalesce(weekofyear(updated_at), 0)",
         )
         self.quarantine = BatchTable(
             self.spark,

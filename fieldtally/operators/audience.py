@@ -38,21 +38,13 @@ def crosswalk(audience: DataFrame) -> DataFrame:
     )
 
 
-def daily_targets(target_exports: DataFrame, settings: Settings) -> DataFrame:
-    """The distinct ``(person_id, export_date)`` of the subgroup that the CRM report follows."""
-    return (
-        target_exports.where(F.col("subgroup") == settings.target_subgroup)
-        .select("person_id", "export_date")
-        .dropna()
-        .distinct()
-    )
+def target_rows(target_exports: DataFrame, settings: Settings) -> DataFrame:
+    """``(person_id, export_date)`` in the subgroup that the CRM report follows, with repeats."""
+    followed = F.col("subgroup") == settings.target_subgroup
+    return target_exports.where(followed & F.col("person_id").isNotNull()).drop("subgroup")
 
 
 def targets_on(target_exports: DataFrame, day: Column, settings: Settings) -> DataFrame:
     """The distinct ``person_id`` of that subgroup in one day's export."""
-    return (
-        daily_targets(target_exports, settings)
-        .where(F.col("export_date") == day)
-        .select("person_id")
-        .distinct()
-    )
+    that_day = target_rows(target_exports, settings).where(F.col("export_date") == day)
+    return that_day.select("person_id").distinct()

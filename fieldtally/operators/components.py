@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.sources.workspace import materialize
+from fieldtally.sources.workspace import loop_tables, materialize
 
 # What remains of the graph is finished in one task once it has been counted to be this small.
 SINGLE_TASK_EDGES = 200_000
@@ -30,33 +30,34 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
     itself. The first pass uses the nodes' own order as tickets, so stars whose centre sorts first
     collapse at once.
     """
-    edges = materialize(edges.select("a", "b").distinct())
-    ticket = F.col("other")
-    passes = []
-    while True:
-        joined = materialize(_lowest_neighbours(edges, ticket))
-        passes.append(joined)
-        edges = materialize(_redraw(edges, joined))
-        remaining = edges.count()
-        if remaining <= single_task_edges:
-            break
-        ticket = F.xxhash64("other", F.lit(len(passes)))
-    if remaining:
-        passes.append(materialize(_finish_in_one_task(edges)))
-
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        labels = materialize(_follow(earlier, labels))
-    return labels
-
-
-def _lowest_neighbours(edges: DataFrame, ticket: Column) -> DataFrame:
-    ends = F.array("a", "b")
+    with loop_tables(edges.sparkSession) as store:
+        edges = store(edges.select("a", "b").distinct())
+        passes = []
+        while True:
+            passes.append(store(_lowest_neighbours(edges, len(passes))))
+            edges = store(_redraw(edges, passes[-1]))
+            remaining = edges.count()
+            if remaining <= single_task_edges:
+                break
+        if remaining:
+            passes.append(_finish_in_one_task(edges))
+
+        labels = passes.pop()
+        for earlier in reversed(passes):
+            labels = _follow(earlier, store(labels))
+        return materialize(labels)
+
+
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    def ticket(end: str) -> Column:
+        number = F.xxhash64(end, F.lit(pass_no)) if pass_no else F.lit(0)
+        return F.struct(number.alias("number"), F.col(end).alias("holder"))
+
+    lower = F.least(ticket("a"), ticket("b"))
     return (
-        edges.withColumn("node", F.explode(ends))
-        .withColumn("other", F.explode(ends))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("ticket"))
         .groupBy("node")
-        .agg(F.min(F.struct(ticket.alias("ticket"), "other"))["other"].alias("component"))
+        .agg(F.min("ticket")["holder"].alias("component"))
     )
 
 

@@ -61,11 +61,12 @@ def salted_join(
     how: str,
     crowded: Column | None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that shares each crowded key of ``rows`` among all tasks.
+    """A join that shares each crowded key of ``rows`` among all tasks.
 
     ``lookup`` should have few rows per key; those of crowded keys are copied once per shuffle
     partition. The salt is the number of the partition a row comes from, which, unlike a random
-    number, is the same when a lost task is run again.
+    number, is the same when a lost task is run again. Inner, left, semi and anti joins are exact;
+    a right join can also return copies that found no partner.
     """
     if crowded is None:
         return rows.join(lookup, list(keys), how)

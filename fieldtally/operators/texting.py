@@ -129,6 +129,8 @@ def platform_touches(links: Links, answers: DataFrame, settings: Settings) -> Da
         day_start("updated_at").alias("touched_at"),
     ).distinct()
     answer_and_blank = F.inline(F.array(F.struct("result", "touched_at"), F.lit(None)))
+    # A recipient or address has at most three outcomes per calendar day, and both joins shuffle
+    # both their sides afresh, which is the shape in which adaptive execution splits a large key.
     return (
         links.recipients.join(outcomes, RECIPIENT, "left")
         .select(*per, "address", answer_and_blank)

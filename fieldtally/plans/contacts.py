@@ -49,7 +49,7 @@ def voter_channel_touches(
 ) -> DataFrame:
     """Every logged text and call row since the cutoff, with channel and result names."""
     campaign = Campaign(spark, source, settings)
-    return campaign.touches_of(campaign["voter_contacts"]).select(
+    return campaign.named_touches_of(campaign["voter_contacts"]).select(
         "contact_id", *VOTER, "channel", "result", "touched_at"
     )
 

@@ -19,7 +19,7 @@ def crm_channel_touches(
     """Every CRM text and call row since the cutoff, placed in its committee's state."""
     campaign = Campaign(spark, source, settings)
     return (
-        campaign.touches_of(campaign["crm_contacts"])
+        campaign.named_touches_of(campaign["crm_contacts"])
         .withColumn("state", committee_state(settings))
         .select("contact_id", "person_id", "state", "channel", "result", "touched_at")
     )

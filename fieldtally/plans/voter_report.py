@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
@@ -116,25 +116,34 @@ def totals_reconciliation(
 def district_funnel_subtotals(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
 ) -> DataFrame:
-    """The voter funnel by state, district and segment, with subtotals at the levels in ``GRAINS``.
+    """The voter funnel by state, district and segment, with subtotals at every useful level.
 
-    A voter listed in two districts counts in both but once in their state. The rows are still
-    partitioned by voter when they are fanned out, so removing such repeats needs no shuffle,
-    where grouping sets with distinct counts would shuffle six copies of the audience.
+    A voter listed in two districts counts in both but once in their state. So each of a voter's
+    few listings is first marked with the levels at which it stands for them, which needs no
+    shuffle. Grouping sets with distinct counts would shuffle six copies of the audience.
     """
     campaign = Campaign(spark, source, settings)
-    members = funnel.flag_members(
-        campaign.eligible_voters("district", "segment"), campaign.voter_flags
-    )
+    listing = ["district", "segment"]
+    members = funnel.flag_members(campaign.eligible_voters(*listing), campaign.voter_flags)
+
+    def stands_for_voter(kept: tuple[str, ...]) -> Column:
+        collapsed = [column for column in listing if column not in kept]
+        if not collapsed:
+            return F.lit(True)
+        alike = Window.partitionBy(*VOTER, *(column for column in listing if column in kept))
+        return F.row_number().over(alike.orderBy(*collapsed)) == 1
 
-    def if_kept(column: str):
+    def if_kept(column: str) -> Column:
         grains = [grain for grain, kept in GRAINS.items() if column in kept]
         return F.when(F.col("grain").isin(grains), F.col(column)).alias(column)
 
+    marks = {f"in_{grain}": stands_for_voter(kept) for grain, kept in GRAINS.items()}
+    grains_counted_in = F.array(*(F.when(F.col(f"in_{grain}"), grain) for grain in GRAINS))
     return (
-        members.withColumn("grain", F.explode(F.lit(list(GRAINS))))
-        .select("grain", *VOTER, if_kept("district"), if_kept("segment"), *funnel.STAGES)
-        .distinct()
-        .groupBy("grain", if_kept("state"), "district", "segment")
+        members.withColumns(marks)
+        .groupBy("state", *listing, *marks)
         .agg(*funnel.head_counts(list(funnel.STAGES)))
+        .withColumn("grain", F.explode(F.array_compact(grains_counted_in)))
+        .groupBy("grain", *map(if_kept, ["state", *listing]))
+        .agg(*(F.sum(measure).alias(measure) for measure in ("universe", *funnel.STAGES)))
     )

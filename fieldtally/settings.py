@@ -95,7 +95,11 @@ class Settings:
     count_by_bare_id: bool = True
 
     def __post_init__(self) -> None:
-        if self.run_at is not None and self.run_at.utcoffset() is None:
+        for setting in fields(self):
+            value, kind = getattr(self, setting.name), type(setting.default)
+            if kind in (date, str, int, bool) and type(value) is not kind:
+                raise ValueError(f"{setting.name} must be of type {kind.__name__}, not {value!r}")
+        if self.run_at is not None and getattr(self.run_at, "tzinfo", None) is None:
             raise ValueError("run_at needs a time zone, as in 2020-10-31T07:30:00Z")
         if self.final_day < self.cutoff:
             raise ValueError(f"final_day {self.final_day} is before the cutoff {self.cutoff}")

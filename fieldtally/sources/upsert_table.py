@@ -11,7 +11,7 @@ import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,11 +20,12 @@ from fieldtally.sources.schemas import as_schema, no_rows
 
 _BUCKET = "bucket"
 # Every task writes a file per bucket. Beyond this many, rows are first gathered by bucket.
-_MAX_FILES_PER_TASK = 8
+_MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class _Commit:
+    bucketed_by: str | None
     number: int = 0
     deliveries: list[str] = field(default_factory=list)
     last_batch: int = -1
@@ -43,7 +44,7 @@ class UpsertTable:
     result whether it sees them all at once or in parts. There are two ways to keep a merge from
     rewriting the whole table:
 
-    * ``bucket``, a whole number with a fixed range computed from the key, divides the table so
+    * ``bucket``, SQL that turns the key into a whole number of a fixed range, divides the table so
       that only the buckets a delivery falls into are rewritten. It suits keys that arrive in runs.
     * ``max_pending`` lets that many deliveries be stored beside the table, and combined with it on
       reading, before all are folded in at once. It suits keys that arrive scattered.
@@ -55,7 +56,7 @@ class UpsertTable:
         path: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
-        bucket: Column | None = None,
+        bucket: str | None = None,
         max_pending: int = 0,
     ) -> None:
         self._spark = spark
@@ -66,7 +67,8 @@ class UpsertTable:
         self._bucket = bucket
         self._max_pending = max_pending
         self._own_folders: list[OwnFolder] = []
-        self._commits_seen = sum(name.endswith(".json") for name in self._commits.children())
+        numbers = (name.removesuffix(".json") for name in self._commits.children())
+        self._last_seen = max((int(number) for number in numbers if number.isdigit()), default=0)
 
     def deliveries(self) -> list[str]:
         """The names of the finished deliveries, oldest first."""
@@ -98,6 +100,8 @@ class UpsertTable:
         return [(self._root / name).uri for name in self._root.children() if name not in in_use]
 
     def _commit(self, base: _Commit, changes: DataFrame) -> None:
+        if base.bucketed_by != self._bucket:
+            raise ValueError(f"{self._root} is bucketed by {base.bucketed_by}, not {self._bucket}")
         number = base.number + 1
         folder = OwnFolder(self._root, f"{number:08d}")
         self._own_folders.append(folder)
@@ -117,7 +121,7 @@ class UpsertTable:
         if self._bucket is None:
             bucket, touched = F.lit(0), {"0"}
         else:
-            bucket = self._bucket
+            bucket = F.expr(self._bucket)
             touched = {str(number) for (number,) in changes.select(bucket).distinct().collect()}
         stored = self._read_buckets(commit, touched & commit.buckets.keys())
         merged = self._combine(stored.union(changes)).withColumn(_BUCKET, bucket)
@@ -132,11 +136,11 @@ class UpsertTable:
             self._own_folders.remove(folder)
 
     def _last_commit(self) -> _Commit:
-        while self._commit_file(self._commits_seen + 1).exists():
-            self._commits_seen += 1
-        if self._commits_seen == 0:
-            return _Commit()
-        return _Commit(**json.loads(self._commit_file(self._commits_seen).read_text()))
+        while self._commit_file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        if self._last_seen == 0:
+            return _Commit(bucketed_by=self._bucket)
+        return _Commit(**json.loads(self._commit_file(self._last_seen).read_text()))
 
     def _commit_file(self, number: int) -> SharedPath:
         return self._commits / f"{number:08d}.json"

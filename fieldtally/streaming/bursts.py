@@ -53,7 +53,7 @@ class ContactBurstStream(StreamJob):
         return self.campaign.stream("voter_contacts", files_per_batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touches = self.campaign.touches_of(of_known_voters(batch))
+        touches = self.campaign.named_touches_of(of_known_voters(batch))
         flags = {"seen": F.lit(True), "reached": was_reached(self.settings)}
         changed = self._attempts.raise_flags(batch_id, touches.withColumns(flags))
         spans = _hourly_spans(changed)

@@ -47,7 +47,7 @@ class VoterFunnelStream(StreamJob):
         return self.campaign.stream("voter_contacts", files_per_batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touches = self.campaign.touches_of(of_known_voters(batch))
+        touches = self.campaign.named_touches_of(of_known_voters(batch))
         changed = self._voters.raise_flags(
             batch_id, touches.withColumns(channel_flags(self.settings))
         )

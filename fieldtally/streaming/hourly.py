@@ -45,7 +45,7 @@ class HourlyActivityStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         timely = F.col("loaded_at") <= F.col("touched_at") + LATE_AFTER
-        sightings = self.campaign.touches_of(batch).withColumns(
+        sightings = self.campaign.named_touches_of(batch).withColumns(
             {
                 "hour_start": hour_start("touched_at"),
                 "seen": F.lit(True),

@@ -36,9 +36,9 @@ def nearest_by_brute_force(wanted, known, max_distance):
             yield group, name, nearest, distance
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 10_000], ids=["contraction", "union_find"])
+@pytest.mark.parametrize("single_task_edges", [0, 100_000], ids=["contraction", "union_find"])
 def test_components_of_chains_stars_rings_and_lone_nodes(spark, single_task_edges):
-    chain, star, ring, lone = range(100), range(100, 140), range(140, 150), range(150, 151)
+    chain, star, ring, lone = range(-20_000, 100), range(100, 140), range(140, 150), range(150, 151)
     edges = [
         *((node, node + 1) for node in chain[:-1]),
         *((node, star[-1]) for node in star),

@@ -36,6 +36,8 @@ def test_a_misspelt_setting_is_refused(tmp_path):
     [
         {"run_at": datetime(2020, 10, 31)},
         {"cutoff": date(2020, 11, 4)},
+        {"planning_day": "2020-10-20"},
+        {"count_by_bare_id": "false"},
         {"call_channel": "SMS Text"},
         {"state_committees": {number: str(number) for number in range(70)}},
     ],

@@ -25,8 +25,8 @@ def sums_table(spark, folder, **layout) -> UpsertTable:
 
 
 @pytest.fixture(params=["whole", "bucketed", "deferred", "both"])
-def layout(request, spark):
-    bucketed, deferred = {"bucket": F.col("key") % 10}, {"max_pending": 2}
+def layout(request):
+    bucketed, deferred = {"bucket": "key % 10"}, {"max_pending": 2}
     layouts = {"whole": {}, "bucketed": bucketed, "deferred": deferred, "both": bucketed | deferred}
     return layouts[request.param]
 
@@ -59,7 +59,7 @@ def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, layout, monke
 
 
 def test_only_the_touched_buckets_are_rewritten(spark, tmp_path):
-    table = sums_table(spark, tmp_path, bucket=F.col("key") % 10)
+    table = sums_table(spark, tmp_path, bucket="key % 10")
     table.merge("a", frame(spark, SUMS, [(1, 1), (2, 1)]))
     files_before = set(table.read().inputFiles())
     table.merge("b", frame(spark, SUMS, [(12, 1)]))
@@ -67,6 +67,13 @@ def test_only_the_touched_buckets_are_rewritten(spark, tmp_path):
     assert [Path(file).parent.name for file in kept] == ["bucket=1"]
 
 
+def test_a_table_cannot_be_continued_with_other_buckets(spark, tmp_path):
+    rows = frame(spark, SUMS, [(7, 1)])
+    sums_table(spark, tmp_path, bucket="key % 10").merge("a", rows)
+    with pytest.raises(ValueError, match="is bucketed by key % 10"):
+        sums_table(spark, tmp_path, bucket="key % 3").merge("b", rows)
+
+
 def test_a_run_tidies_its_own_folders_and_no_others(spark, tmp_path):
     rows = frame(spark, SUMS, [(1, 1)])
     sums_table(spark, tmp_path).merge("earlier run", rows)
