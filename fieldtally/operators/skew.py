@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 CROWDED_ROWS_SETTING = "spark.fieldtally.crowdedKeyRows"
 DEFAULT_CROWDED_ROWS = 50_000
-BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 4 * 1024 * 1024
+BROADCAST_ROWS = 500_000
 
 # The probe looks at so small a share of the rows that a barely crowded key shows up this often.
 _SIGHTINGS_OF_CROWDED_KEY = 50
@@ -81,7 +82,7 @@ def salted_join(
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored or cached table for broadcast if Spark's statistics show it to be small.
+    """Mark a stored table for broadcast if Spark's statistics show it to be small.
 
     A larger table, or one of unknown size, is returned as it is and so joined by shuffle.
     """
@@ -89,6 +90,11 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     return F.broadcast(table) if size <= max_bytes else table
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The same for narrow rows that compress too well for their stored size to be a guide."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session's shuffles start with."""
     conf = rows.sparkSession.conf

@@ -69,10 +69,10 @@ def with_attributes(
     ``messages`` should be distinct. A message that is crowded with attributes is spread out.
     """
     crowded = find_crowded(attribute_rows, ["message_id"])
-    distinct_rows = attribute_rows.distinct()
     if crowded is None:
-        return messages.join(distinct_rows, "message_id", how)
-    matched = salted_join(distinct_rows, messages, ["message_id"], "inner", crowded)
+        # One shuffle serves both to remove the repeats and to join.
+        return messages.join(attribute_rows.repartition("message_id").distinct(), "message_id", how)
+    matched = salted_join(attribute_rows.distinct(), messages, ["message_id"], "inner", crowded)
     if how == "inner":
         return matched
     bare = messages.join(attribute_rows.select("message_id").distinct(), "message_id", "anti")
@@ -104,12 +104,14 @@ def link_recipients(
     """
     sent = messages.where(in_scope(settings)).select("message_id", "first_name", *per).distinct()
     addresses = external_id_rows(attributes, settings).toDF("message_id", "address")
+    contact_ids = contact_id_rows(attributes, settings)
     voters = crosswalk.withColumnRenamed("external_id", "address")
+    # The few repeats on an ordinary message are cheaper to join than to remove beforehand.
     crowded = find_crowded(attributes, ["message_id"], CROWDED_MESSAGE_ATTRIBUTES)
     if crowded is not None:
         addresses, voters = _pool_addresses(addresses, voters, crowded)
-    contact_ids = contact_id_rows(attributes, settings).distinct()
-    addressed = sent.join(addresses.distinct(), "message_id")
+        addresses, contact_ids = addresses.distinct(), contact_ids.distinct()
+    addressed = sent.join(addresses, "message_id")
     # Salting can leave a crowded message an extra row with no contact id, which answers nothing.
     recipients = salted_join(contact_ids, addressed, ["message_id"], "right", crowded)
     return Links(recipients.drop("message_id").distinct(), voters)

@@ -12,7 +12,7 @@ from fieldtally.campaign import Campaign, Source
 from fieldtally.functions.measures import is_true
 from fieldtally.functions.times import hour_start
 from fieldtally.operators.contacts import of_known_voters, was_reached
-from fieldtally.operators.skew import broadcast_if_small
+from fieldtally.operators.skew import broadcast_if_few
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.upsert_table import UpsertTable
@@ -68,7 +68,7 @@ class ContactBurstStream(StreamJob):
         """What changed attempts can link to: their voters' bursts and nearby lone attempts."""
         at = F.col("touched_at")
         days = changed.select(F.explode(F.array(F.to_date(at - GAP), F.to_date(at + GAP))))
-        voters = broadcast_if_small(changed.select(*VOTER).distinct())
+        voters = broadcast_if_few(changed.select(*VOTER).distinct())
         nearby = _hourly_spans(self._attempts.rows.earlier(batch_id, days))
         known = self._bursts.read().unionByName(nearby)
         return _absorb_covered(known.join(voters, VOTER, "semi"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.campaign import Campaign, Source
 from fieldtally.operators.contacts import channel_flags, of_known_voters
 from fieldtally.operators.funnel import CONTACT_FLAGS, STAGES
-from fieldtally.operators.skew import broadcast_if_small
+from fieldtally.operators.skew import broadcast_if_few
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.upsert_table import UpsertTable
@@ -52,7 +52,7 @@ class VoterFunnelStream(StreamJob):
             batch_id, touches.withColumns(channel_flags(self.settings))
         )
         gains = {flag: newly(*STAGES.get(flag, [flag])).cast("int") for flag in CONTACT_FLAGS}
-        members = self._members.read().join(broadcast_if_small(changed), VOTER)
+        members = self._members.read().join(broadcast_if_few(changed), VOTER)
         self._counts.merge_batch(batch_id, members.withColumns({"universe": F.lit(0), **gains}))
 
     def result(self) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators import ordering
 from fieldtally.operators.ordering import earlier_max, earlier_sum, group_sum
-from fieldtally.operators.skew import broadcast_if_small, find_crowded, salted_join
+from fieldtally.operators.skew import (
+    broadcast_if_few,
+    broadcast_if_small,
+    find_crowded,
+    salted_join,
+)
 from tests.compare import assert_rows, rows_of
 from tests.tables import frame
 
@@ -59,6 +64,8 @@ def test_only_tables_known_to_be_small_are_broadcast(spark):
     assert broadcast_if_small(small) is not small
     assert broadcast_if_small(large) is large
     assert broadcast_if_small(of_unknown_size) is of_unknown_size
+    assert broadcast_if_few(small, max_rows=10) is not small
+    assert broadcast_if_few(small, max_rows=9) is small
 
 
 @settings(

@@ -1,5 +1,6 @@
 """Every query with an exact result agrees with its naive statement in SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -68,7 +69,10 @@ def run(spark, request, large_data_settings):
     )
 
     def result_of(query):
-        return query(session, source).toArrow()
+        result = query(session, source)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield request.param, source, {query: pool.submit(result_of, query) for query in selected}
