@@ -74,13 +74,13 @@ class UpsertTable:
         """The names of the finished deliveries, oldest first."""
         return self._last_commit().deliveries
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished delivery."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of the last finished delivery. ``only`` picks keys before any combining."""
         commit = self._last_commit()
         settled = self._read_buckets(commit, commit.buckets)
         if not commit.pending:
-            return settled
-        return self._combine(settled.union(self._read(commit.pending)))
+            return only(settled)
+        return self._combine(only(settled.union(self._read(commit.pending))))
 
     def merge(self, delivery: str, changes: DataFrame) -> None:
         """Merge a delivery's rows into the table, unless one of that name is in it already."""

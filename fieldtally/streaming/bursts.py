@@ -69,9 +69,12 @@ class ContactBurstStream(StreamJob):
         at = F.col("touched_at")
         days = changed.select(F.explode(F.array(F.to_date(at - GAP), F.to_date(at + GAP))))
         voters = broadcast_if_few(changed.select(*VOTER).distinct())
-        nearby = _hourly_spans(self._attempts.rows.earlier(batch_id, days))
-        known = self._bursts.read().unionByName(nearby)
-        return _absorb_covered(known.join(voters, VOTER, "semi"))
+
+        def theirs(rows: DataFrame) -> DataFrame:
+            return rows.join(voters, VOTER, "semi")
+
+        nearby = _hourly_spans(theirs(self._attempts.rows.earlier(batch_id, days)))
+        return _absorb_covered(self._bursts.read(only=theirs).unionByName(nearby))
 
 
 def stream_contact_bursts(

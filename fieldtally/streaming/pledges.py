@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
 from fieldtally.operators import texting
+from fieldtally.operators.skew import broadcast_if_few
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.upsert_table import UpsertTable
@@ -38,11 +39,8 @@ class PledgeStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Each hop joins two stored tables, in which adaptive execution can split a crowded key.
-        by_recipient = materialize(batch.groupBy(*texting.RECIPIENT).agg(*_date_range()))
-        reached = self._links.recipients.join(by_recipient, texting.RECIPIENT)
-        by_address = materialize(reached.groupBy("address").agg(*_date_range()))
-        self._pledged.merge_batch(batch_id, self._links.voters.join(by_address, "address"))
+        by_address = _hand_on(batch, self._links.recipients, texting.RECIPIENT)
+        self._pledged.merge_batch(batch_id, _hand_on(by_address, self._links.voters, ["address"]))
 
     def result(self) -> DataFrame:
         return self._pledged.read()
@@ -60,6 +58,16 @@ def stream_platform_pledges(
     return PledgeStream(Campaign(spark, source, settings), output).catch_up()
 
 
+def _hand_on(pledges: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """Pass each key's pledge dates along its links.
+
+    A small batch is broadcast. A large one is stored, as the links are, which is the shape in which
+    adaptive execution splits a key with very many links.
+    """
+    per_key = materialize(pledges.groupBy(*keys).agg(*_date_range()))
+    return links.join(broadcast_if_few(per_key), keys)
+
+
 def _date_range() -> list[Column]:
     return [
         F.min("first_pledged_on").alias("first_pledged_on"),

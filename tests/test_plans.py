@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally import Campaign
+from fieldtally.functions.times import wall_clock
 from fieldtally.jobs.reports import crm_report, voter_report
 from fieldtally.plans.attribution import last_touch_attribution
 from fieldtally.plans.contacts import voter_channel_touches
@@ -29,6 +30,10 @@ def plan_of(configure, capsys):
     return explain
 
 
+def as_inputs(**tables) -> dict:
+    return {name: rows.toDF(*SCHEMAS[name].names) for name, rows in tables.items()}
+
+
 def scans(plan: str, table: str) -> list[str]:
     return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
@@ -67,12 +72,38 @@ def test_a_message_crowded_with_ids_is_not_multiplied_out(spark):
     kind = F.explode(F.lit(["voterbase_id", "contact_id"]))
     sent = [("m", at("10-01"), "Outreach", "Ana")]
     answered = [("7", "Ana", PLEDGE_QUESTION, "Yes", at("10-01"))]
-    tables = {
-        "audience": people.select("id", F.lit("AZ"), F.lit("New"), F.lit(1), number),
-        "message_attributes": people.select(F.lit("m"), kind, number),
-        "messages": frame(spark, SCHEMAS["messages"], sent),
-        "message_surveys": frame(spark, SCHEMAS["message_surveys"], answered),
-    }
-    tables = {name: rows.toDF(*SCHEMAS[name].names) for name, rows in tables.items()}
+    tables = as_inputs(
+        audience=people.select("id", F.lit("AZ"), F.lit("New"), F.lit(1), number),
+        message_attributes=people.select(F.lit("m"), kind, number),
+        messages=frame(spark, SCHEMAS["messages"], sent),
+        message_surveys=frame(spark, SCHEMAS["message_surveys"], answered),
+    )
     counts = platform_touches(spark, tables).groupBy("result").count()
     assert_rows(counts, [(None, 100_000), ("Pledge", 100_000)])
+
+
+def test_adaptive_execution_splits_a_contact_shared_by_a_third_of_voters(spark, configure, plan_of):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        }
+    )
+    people, number = spark.range(30_000), F.col("id").cast("string")
+    contact = F.when(F.col("id") % 3 == 0, "test").otherwise(number)
+    ids = F.explode(F.create_map(F.lit("voterbase_id"), number, F.lit("contact_id"), contact))
+    time, name = wall_clock(at("10-01")), F.lit("Ana")
+    touches = platform_touches(
+        spark,
+        as_inputs(
+            audience=people.select("id", F.lit("AZ"), F.lit("New"), F.lit(1), number),
+            message_attributes=people.select(number, ids),
+            messages=people.select(number, time, F.lit("Outreach"), name),
+            message_surveys=people.select(contact, name, F.lit("Why?"), F.lit("No"), time),
+        ),
+    )
+    assert touches.toArrow().num_rows == 60_000
+    assert re.search(r"Join\(skew=true\) \[contact_id", plan_of(touches))
