@@ -117,6 +117,9 @@ def build_parser() -> ArgumentParser:
         name = command.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(run=command, input={}, settings=None, run_at=None)
+        sub.add_argument(
+            "--conf", action="append", default=[], type=_spark_setting, help="a Spark key=value"
+        )
         if command in (refresh, publish, query):
             sub.add_argument("--output", required=command is not query, help=_ANY_LOCATION)
         else:
@@ -181,7 +184,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = settings.at(args.run_at)
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"cannot use these settings: {error}")
-    spark = build_session(f"fieldtally {args.command}")
+    spark = build_session(f"fieldtally {args.command}", dict(args.conf))
     try:
         args.run(Campaign(spark, args.input, settings), args)
     except InputError as error:
@@ -197,6 +200,13 @@ def _delivered(campaign: Campaign, args: Namespace, table: str) -> DataFrame:
         raise InputError(f"{args.files} cannot be read ({error.getCondition()})") from error
 
 
+def _spark_setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form key=value")
+    return key, value
+
+
 def _folder(location: str) -> str:
     if location.startswith(CATALOG_PREFIX):
         raise ArgumentTypeError("this job keeps its tables in a folder, not in a catalog")

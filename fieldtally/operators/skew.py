@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 CROWDED_ROWS_SETTING = "spark.fieldtally.crowdedKeyRows"
 DEFAULT_CROWDED_ROWS = 50_000
-BROADCAST_BYTES = 4 * 1024 * 1024
-BROADCAST_ROWS = 500_000
+
+TINY_TABLE_BYTES = 256 * 1024
+MAX_BROADCAST_ROWS = 500_000
 
 # The probe looks at so small a share of the rows that a barely crowded key shows up this often.
 _SIGHTINGS_OF_CROWDED_KEY = 50
@@ -81,18 +82,13 @@ def salted_join(
     )
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if Spark's statistics show it to be small.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if they prove small; others are left to a shuffle join.
 
-    A larger table, or one of unknown size, is returned as it is and so joined by shuffle.
+    Spark's statistics settle it for tiny tables. Anything larger or of unknown size is counted.
     """
-    size = _estimated_bytes(table._jdf.queryExecution().optimizedPlan())
-    return F.broadcast(table) if size <= max_bytes else table
-
-
-def broadcast_if_few(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The same for narrow rows that compress too well for their stored size to be a guide."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    tiny = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= TINY_TABLE_BYTES
+    return F.broadcast(rows) if tiny or rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -47,9 +47,11 @@ FROM message_surveys
 
 TOUCHES_BY_LIST = f"""
 SELECT import_source, person_id, state, result, answered_on::TIMESTAMP AS touched_at
-FROM ({RESOLVED_MESSAGES})
-JOIN ({CONTACT_IDS}) USING (message_id)
-JOIN ({CLASSIFY_ANSWERS}) USING (contact_id, first_name)
+FROM (
+    SELECT DISTINCT import_source, person_id, state, contact_id, first_name
+    FROM ({RESOLVED_MESSAGES}) JOIN ({CONTACT_IDS}) USING (message_id)
+)
+JOIN (SELECT DISTINCT * FROM ({CLASSIFY_ANSWERS})) USING (contact_id, first_name)
 UNION
 SELECT import_source, person_id, state, NULL, NULL FROM ({RESOLVED_MESSAGES})
 """

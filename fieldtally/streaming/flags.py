@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ class FlagTable:
         """
         arrived = self._per_key(batch, self._flags)
         before = [f"was_{flag}" for flag in self._flags]
-        changed = F.array_contains(F.array(*map(newly, self._flags)), True)
+        changed = _any_of(map(newly, self._flags))
         if self.rows.has_batches_before(batch_id):
             with cached(arrived):
                 known = self.rows.earlier_like(batch_id, arrived, self._keys)
@@ -57,9 +59,7 @@ class FlagTable:
 
 def newly(*flags: str) -> Column:
     """Whether a changed key now has any of the flags and had none of them before."""
-    now = F.array_contains(F.array(*flags), True)
-    before = F.array_contains(F.array(*(f"was_{flag}" for flag in flags)), True)
-    return now & ~before
+    return _any_of(map(F.col, flags)) & ~_any_of(F.col(f"was_{flag}") for flag in flags)
 
 
 def counter_table(
@@ -73,3 +73,7 @@ def counter_table(
         ", ".join([key_schema, *(f"{count} bigint" for count in counts)]),
         lambda rows: rows.groupBy(*keys).agg(*(total(count).alias(count) for count in counts)),
     )
+
+
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
 from fieldtally.operators import texting
-from fieldtally.operators.skew import broadcast_if_few
+from fieldtally.operators.skew import broadcast_if_small
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.upsert_table import UpsertTable
@@ -65,7 +65,7 @@ def _hand_on(pledges: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame
     adaptive execution splits a key with very many links.
     """
     per_key = materialize(pledges.groupBy(*keys).agg(*_date_range()))
-    return links.join(broadcast_if_few(per_key), keys)
+    return links.join(broadcast_if_small(per_key), keys)
 
 
 def _date_range() -> list[Column]:

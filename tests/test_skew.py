@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators import ordering
 from fieldtally.operators.ordering import earlier_max, earlier_sum, group_sum
-from fieldtally.operators.skew import (
-    broadcast_if_few,
-    broadcast_if_small,
-    find_crowded,
-    salted_join,
-)
+from fieldtally.operators.skew import broadcast_if_small, find_crowded, salted_join
 from tests.compare import assert_rows, rows_of
 from tests.tables import frame
 
@@ -58,14 +53,10 @@ def test_a_salted_join_spreads_the_crowded_key(spark, as_if_large):
     assert largest_share(joined) < 0.6
 
 
-def test_only_tables_known_to_be_small_are_broadcast(spark):
-    small, large = spark.range(10), spark.range(10**9)
-    of_unknown_size = spark.createDataFrame([(1,)], "id bigint")
-    assert broadcast_if_small(small) is not small
-    assert broadcast_if_small(large) is large
-    assert broadcast_if_small(of_unknown_size) is of_unknown_size
-    assert broadcast_if_few(small, max_rows=10) is not small
-    assert broadcast_if_few(small, max_rows=9) is small
+@pytest.mark.parametrize(("size", "marked"), [(10, True), (500_000, True), (500_001, False)])
+def test_only_rows_that_prove_small_are_broadcast(spark, size, marked):
+    rows = spark.range(size)
+    assert (broadcast_if_small(rows) is not rows) == marked
 
 
 @settings(
