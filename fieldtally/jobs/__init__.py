@@ -1,4 +1,4 @@
-"""Jobs that store their results. Each can be stopped at any point and simply run again.
+"""Jobs that store their results. They are built to be stopped and simply run again.
 
 A job writes under the ``output`` it is given. Without one it uses a new folder in the shared work
 folder, which suits a one-off look at the result.
