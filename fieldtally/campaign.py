@@ -157,16 +157,17 @@ class Campaign:
             self["messages"], self["message_attributes"], self.crosswalk, self.settings, per
         )
 
-    def platform_touches(self, *per: str) -> DataFrame:
-        """Texts from the texting platform, kept apart by the message columns given."""
-        links = self.platform_links(*per)
+    @cached_property
+    def platform_touches(self) -> DataFrame:
+        """Texts from the texting platform, in the columns of logged ones."""
+        links = self.platform_links()
         touches = texting.platform_touches(links, self["message_surveys"], self.settings)
         return touches.withColumn("channel", F.lit(self.settings.text_channel))
 
     @cached_property
     def all_touches(self) -> DataFrame:
         """Logged texts and calls together with platform texts, repeats included."""
-        platform = self.platform_touches()
+        platform = self.platform_touches
         return self.named_touches.select(platform.columns).union(platform)
 
     @cached_property

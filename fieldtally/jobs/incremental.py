@@ -40,7 +40,7 @@ class ProgressStore:
     def merge_platform(self, delivery: str = "platform") -> None:
         """Merge what does not come from the contact log: platform texts and who has answered."""
         campaign = self._campaign
-        self._merge(delivery, campaign.platform_touches(), campaign["voter_responses"])
+        self._merge(delivery, campaign.platform_touches, campaign["voter_responses"])
 
     def merge_contacts(self, delivery: str, contacts: DataFrame) -> None:
         """Merge one delivery of voter contacts, unless it is finished already."""

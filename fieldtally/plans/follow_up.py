@@ -59,5 +59,5 @@ def pledge_consistency(
 
 
 def _pledged_voters(campaign: Campaign) -> DataFrame:
-    pledges = campaign.platform_touches().where(F.col("result") == campaign.settings.pledge_result)
+    pledges = campaign.platform_touches.where(F.col("result") == campaign.settings.pledge_result)
     return pledges.select(*VOTER).distinct()

@@ -71,7 +71,7 @@ def platform_touches(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
 ) -> DataFrame:
     """The distinct text touches that platform messages and their answers give to voters."""
-    return Campaign(spark, source, settings).platform_touches().drop("channel").distinct()
+    return Campaign(spark, source, settings).platform_touches.drop("channel").distinct()
 
 
 def import_list_yield(
@@ -88,8 +88,10 @@ def import_list_yield(
         .groupBy("import_source")
         .agg(F.count("*").alias("messages"), F.count("resolved").alias("resolved_messages"))
     )
+    # Without their days, a test contact's answers are three touches per list and not hundreds.
+    undated = campaign["message_surveys"].withColumn("updated_at", F.lit(None))
     people = (
-        campaign.platform_touches("import_source")
+        texting.platform_touches(campaign.platform_links("import_source"), undated, settings)
         .groupBy("import_source", *VOTER)
         .agg(
             any_true(F.col("result").isNotNull()).alias("canvassed"),

@@ -105,3 +105,15 @@ def test_a_run_instant_needs_a_zone(tangled, capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "eligible_audience", "--input", tangled, "--run-at", "2020-10-31T07:30"])
     assert "needs a time zone" in capsys.readouterr().err
+
+
+def test_a_missing_delivery_is_reported_without_a_traceback(spark, tmp_path, output, capsys):
+    delivery = ["--delivery", "a", "--files", str(tmp_path / "nowhere")]
+    assert cli.main(["merge-contacts", *delivery, "--output", output]) == 1
+    assert "nowhere cannot be read" in capsys.readouterr().err
+
+
+def test_streams_refuse_a_catalog_as_output(tangled, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["stream", "hourly", "--input", tangled, "--output", "catalog:reports"])
+    assert "not in a catalog" in capsys.readouterr().err

@@ -144,7 +144,7 @@ def test_responses_can_follow_their_contacts(spark, campaign, tangled, tmp_path)
 def test_corrections_ignore_the_order_and_repeats_of_deliveries(
     spark, deliveries, tangled, tmp_path
 ):
-    current = CurrentContacts(spark, str(tmp_path))
+    current = CurrentContacts(spark, str(tmp_path), ids_per_run=40)
     first, second, third = deliveries.values()
     for number, contacts in enumerate([third, first, second, first]):
         current.merge(str(number), contacts)

@@ -106,6 +106,16 @@ def test_a_mass_of_identical_rows_is_numbered_by_many_tasks(spark, as_if_large):
     assert largest_share(numbered) < 0.5
 
 
+def test_numbering_survives_the_loss_of_everything_an_executor_holds(spark, as_if_large):
+    numbered = ordering.number_rows(lopsided(spark, 3000), ["key"], ["id"], "number")
+    before = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for blocks in spark._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert_rows(numbered, before)
+
+
 def test_a_long_range_is_counted_out_by_many_tasks(spark):
     ranges = frame(spark, "name string, lo bigint, hi bigint", [("a", 3, MILLION), ("b", 7, 7)])
     numbers = ordering.expand_range(ranges, F.col("lo"), F.col("hi"), "n")

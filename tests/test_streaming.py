@@ -12,7 +12,7 @@ from fieldtally.settings import AUTUMN_2020
 from fieldtally.sources.upsert_table import UpsertTable
 from fieldtally.streaming import bursts, funnel, hourly, landing, matches, pledges, results_sql
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import CANVASSED, SMS, TEXTED, add_file, at, tangled_tables, write_tables
+from tests.tables import CANVASSED, PHONE, SMS, TEXTED, add_file, at, tangled_tables, write_tables
 
 ONE_SHOT_RUNS = {
     funnel.stream_voter_funnel: results_sql.LOGGED_FUNNEL,
@@ -120,6 +120,14 @@ def test_a_stop_between_the_flags_and_the_counts_loses_nothing(arrivals, monkeyp
     assert_rows(counts, [("AZ", "SMS Text", at("10-01 10:00"), 1, 0, 0)])
 
 
+def test_a_voter_counts_once_however_many_batches_touch_them(arrivals):
+    job, group = funnel.VoterFunnelStream, ("AZ", "New", 1)
+    assert_rows(arrivals(job), [(*group, 0, 0, 0, 0, 0, 0)])
+    assert_rows(arrivals(job, text("10-01 10:00")), [(*group, 1, 0, 1, 0, 0, 0)])
+    call = (2, 1, "AZ", at("09-11"), PHONE, CANVASSED, at("11-15"))
+    assert_rows(arrivals(job, text("10-02 10:00"), call), [(*group, 1, 1, 1, 0, 1, 1)])
+
+
 def test_a_timely_row_takes_its_contact_out_of_the_late_ones(arrivals):
     hour = ("AZ", "SMS Text", at("10-01 10:00"))
     late = text("10-01 10:30", CANVASSED, loaded="10-02 10:30:00.000001")
