@@ -7,9 +7,9 @@ and row-level joins do not, so they ask ``find_crowded`` which keys need spreadi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CROWDED_ROWS_SETTING = "spark.fieldtally.crowdedKeyRows"
@@ -82,6 +82,28 @@ def salted_join(
     )
 
 
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without any task holding a group.
+
+    A total is ``name=(function, value)`` for a function that can merge its own results: ``min``,
+    ``max`` or ``sum``. Groups are salted by a hash of ``spread_by``, columns that vary within them,
+    and only one subtotal per salt meets in one place. Rows with a null key are left out.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows))))
+    group = Window.partitionBy(*keys)
+    merged = (
+        salted.groupBy(*keys, _SALT)
+        .agg(*(function(value).alias(name) for name, (function, value) in totals.items()))
+        .withColumns({name: function(name).over(group) for name, (function, _) in totals.items()})
+    )
+    return salted.join(merged, [*keys, _SALT]).drop(_SALT)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if they prove small; others are left to a shuffle join.
 
