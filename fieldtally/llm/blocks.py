@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from fieldtally.llm.columns import utf8
+
 # Small enough that arrays with an entry per byte or word stay in the processor's cache.
 BLOCK_BYTES = 256 * 1024
 
@@ -57,16 +59,6 @@ class TextBlock:
             first = end
 
 
-def text_or_empty(text: Column | str) -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(text, F.lit(""))
-
-
-def utf8(text: Column | str) -> Column:
-    """The bytes of a text column; none for null."""
-    return text_or_empty(text).cast("binary")
-
-
 def with_computed(
     rows: DataFrame,
     text: Column | str,

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.blocks import TextBlock, offsets_of, unfold, utf8, with_computed
-from fieldtally.llm.hashing import Words, hash_runs
+from fieldtally.llm.blocks import TextBlock, offsets_of, unfold, with_computed
+from fieldtally.llm.columns import utf8
+from fieldtally.llm.hashing import NOT_ALPHANUMERIC, Words, hash_runs
 from fieldtally.llm.spans import SPANS, between_spans, covered_length, merge_spans
 from fieldtally.sources.workspace import materialize
 
@@ -24,9 +25,7 @@ WINDOW_WORDS = 10
 # The benchmark text behind one broadcast, whose index is about seven times as large.
 MAX_BENCHMARK_BYTES = 16 * 1024 * 1024
 
-# Every ASCII character but the letters and digits.
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_BLANK_SEPARATORS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_BLANK_SEPARATORS = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 _BYTES_PER_ITEM = 16
 
 
@@ -120,7 +119,7 @@ class _WindowIndex:
 
     @classmethod
     def of(cls, items: TextBlock, window_words: int) -> _WindowIndex:
-        words = Words.of(items, _SEPARATORS)
+        words = Words.of(items, NOT_ALPHANUMERIC)
         widths = np.minimum(words.counts, window_words)
         item, place = unfold(np.where(widths > 0, words.counts - widths + 1, 0))
         first, width = words.offsets[item] + place, widths[item]
@@ -152,7 +151,7 @@ class _WindowIndex:
 
 
 def _hits(block: TextBlock, index: _WindowIndex, item_ids: pa.Array) -> tuple:
-    words = Words.of(block, _SEPARATORS)
+    words = Words.of(block, NOT_ALPHANUMERIC)
     word_hashes = words.hashes()
     word_spans, byte_spans = [[] for _ in range(len(block))], [[] for _ in range(len(block))]
     items = [set() for _ in range(len(block))]

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from fieldtally.llm.blocks import TextBlock, offsets_of, run_starts, unfold
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+# Every ASCII character but the letters and digits.
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 SHINGLE_WORDS = 5
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -82,6 +85,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(np.frombuffer(self.lowered, np.uint8), self.starts, self.ends)
 
+    def to_arrow(self) -> pa.Array:
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.lowered))
+        words_and_gaps = TextBlock(np.frombuffer(self.lowered, np.uint8), edges).to_arrow()
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
 
 def shingle_hashes(block: TextBlock, width: int) -> Iterator[np.ndarray]:
     """For each text, the distinct hashes of its shingles in ascending order.

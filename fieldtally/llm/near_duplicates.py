@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.blocks import utf8, with_computed
+from fieldtally.llm.blocks import with_computed
+from fieldtally.llm.columns import utf8
 from fieldtally.llm.minhash import MinHash
 from fieldtally.llm.star_components import star_components
 from fieldtally.operators.skew import broadcast_if_small, with_group_totals

@@ -9,10 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.llm import bpe
+from fieldtally.llm.columns import utf8
 from fieldtally.llm.decontamination import find_contamination
+from fieldtally.llm.language import identify_language, train_language_model
 from fieldtally.llm.near_duplicates import near_duplicate_groups
 from fieldtally.llm.repeats import remove_repeats
+from fieldtally.llm.secrets import BASE_RULES, find_secrets
+from fieldtally.llm.sharding import assign_shards, rebalance, record_size
+from fieldtally.llm.toxicity import score_toxicity, train_toxicity_model
+from fieldtally.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, weak_labels
 from fieldtally.sources.locations import open_location
+from fieldtally.sources.workspace import new_work_folder
+
+TOXIC_SCORE = 0.7
+SHARDS = 16
+LISTED_URL_RULES = (
+    ListedRule(BLOCK, "net"),
+    ListedRule(ALLOW, "example.net", "/en/"),
+    ListedRule(BLOCK, "example.com", "/de/"),
+    ListedRule(ALLOW, "org", "/fr/"),
+)
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
@@ -28,11 +45,52 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability of being toxic. A third are held out of training, to test it."""
+    held_out = _fold(3) == 1
+    texts = _texts(spark, source)
+    model = train_toxicity_model(texts, read_table(spark, source, "labels").where(~held_out))
+    return score_toxicity(texts, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's predicted language. A quarter are held out of training, to test it."""
+    held_out = _fold(4) == 2
+    docs = read_table(spark, source, "documents")
+    identified = identify_language(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether to allow or block each page, by the listed rules or else by rules mined from all."""
+    pages = read_table(spark, source, "pages").select("page_id", "url")
+    judged = judge_urls(pages, LISTED_URL_RULES, mine_rules(weak_labels(pages, LISTED_URL_RULES)))
+    mined_rule = F.array_join("mined_rule", " ").alias("mined_rule")
+    return judged.select("page_id", "host", "path", "rule", "verdict", mined_rule)
+
+
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(_texts(spark, source))
 
 
+def token_digests(spark: SparkSession, source: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
+    vocabulary = bpe.Vocabulary.load(vocabulary_path)
+    token_ids = F.col("token_ids")
+    return bpe.encode(_texts(spark, source), vocabulary).select(
+        "doc_id",
+        _count(token_ids).alias("n_tokens"),
+        _list_digest(token_ids).alias("ids_sha256"),
+        F.sha2(bpe.decode(token_ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
 def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred before."""
     return remove_repeats(_texts(spark, source)).select(
@@ -44,6 +102,45 @@ def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def shard_layout(spark: SparkSession, source: str, map_folder: str | None = None) -> DataFrame:
+    """Each document's shard, of 16 with near equal bytes, and as ``slot`` its place in that shard.
+
+    The slot map is stored as the next version in ``map_folder``, by default a new working folder.
+    """
+    texts = _texts(spark, source)
+    slot_map = rebalance(texts, SHARDS, map_folder or new_work_folder(spark, "slot-maps"))
+    measured = texts.withColumns({"size": record_size("text"), "text_crc32": F.crc32(utf8("text"))})
+    return assign_shards(measured, slot_map).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(slot_map.version).alias("map_version"),
+    )
+
+
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def written(secrets: Column) -> Column:
+        return F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(_texts(spark, source)).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base_kinds),
+        _list_digest(written(of_kinds(*base_kinds))).alias("base_sha256"),
+        F.array_join(written(F.col("secrets")), ",").alias("spans"),
+    )
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table of a corpus folder, or of a database given as ``catalog:<name>``."""
     return open_location(spark, source).read(name)
@@ -53,6 +150,11 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone; the first for a null id."""
+    return F.crc32(utf8(F.col("doc_id").cast("string"))) % folds
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 

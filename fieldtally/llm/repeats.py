@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.llm.blocks import BLOCK_BYTES, TextBlock, run_starts, unfold, utf8
+from fieldtally.llm.blocks import BLOCK_BYTES, TextBlock, run_starts, unfold
+from fieldtally.llm.columns import utf8
 from fieldtally.llm.hashing import hash_spans, hash_windows, mix
 from fieldtally.llm.spans import SPANS, between_spans, covered_length, let, merge_spans, span
 from fieldtally.llm.suffix_array import SuffixArray
