@@ -13,6 +13,8 @@ from fieldtally.sources.paths import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and cut their lineage."""
@@ -25,13 +27,15 @@ def loop_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
     """A function that stores rows as a Parquet table, which lasts until the block ends.
 
     A checkpoint keeps its plan's estimated size. In a loop of joins those estimates multiply until
-    planning itself takes hours, whereas a written table has its true size.
+    planning itself takes hours, whereas a written table has its true size. The shuffle files behind
+    a table are released as soon as it is written, so the disk holds only one step's at a time.
     """
     folder, numbers = OwnFolder(SharedPath(spark, _shared_folder(spark)), "loop"), count()
 
     def store(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{next(numbers)}"
-        rows.write.parquet(path)
+        with _switched_on(spark, _SHUFFLE_CLEANUP_SETTING):
+            rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
@@ -54,6 +58,16 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(SharedPath(spark, _shared_folder(spark)), label).uri
 
 
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
