@@ -1,13 +1,12 @@
 """Finding and removing the byte strings that a corpus repeats, with a partitioned suffix array.
 
-A *window* is ``min_length`` bytes of a text, and its *anchor* is the smallest hash among its
-substrings of a third of that length. Consecutive windows with one anchor form a *piece*. Equal
-windows have equal anchors, so the suffix array falls into independent parts, one per anchor:
+Texts are cut into overlapping *pieces* in such a way that equal strings of the minimum length, the
+*windows*, lie in pieces with the same *anchor* (see ``pieces``). The suffix array then falls into
+independent parts, one per anchor:
 
 1. Only hashes and places are shuffled to find the anchors that occur twice.
-2. Of equal pieces only the earliest is fetched from its text.
+2. Of equal pieces only the earliest is fetched from its text; it stands for all of them.
 3. Each task builds the suffix arrays of its anchors and scans them for maximal repeats.
-4. The repeats are joined back to every place at which their pieces occur.
 
 A repeat is maximal within its pieces, so a long passage comes out as a chain of overlapping
 repeats. The bytes that they cover are exactly those of one suffix array over the whole corpus.
@@ -15,39 +14,24 @@ repeats. The bytes that they cover are exactly those of one suffix array over th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.llm.blocks import BLOCK_BYTES, TextBlock, run_starts, unfold
+from fieldtally.llm import pieces
 from fieldtally.llm.columns import utf8
-from fieldtally.llm.hashing import hash_spans, hash_windows, mix
+from fieldtally.llm.pieces import DOCUMENT, PIECE, PLACE
 from fieldtally.llm.spans import SPANS, between_spans, covered_length, let, merge_spans, span
-from fieldtally.llm.suffix_array import SuffixArray
-from fieldtally.operators.skew import with_group_totals
+from fieldtally.operators.skew import broadcast_if_small, with_group_totals
 from fieldtally.sources.workspace import loop_tables, materialize
 
 MIN_LENGTH = 100
 # The distinct pieces of one anchor that a task sorts. Anchors with more are grouped by Spark.
 MAX_ANCHOR_PIECES = 10_000
 
-_PIECES_AT_ONCE = 2_000
 _NO_ID = 2**63 - 1
-# A document is its id and a hash of its text, which tells apart rows that share an id.
-_DOCUMENT = ["doc", "variant"]
-# Pieces count as equal if both their anchors and the hashes of all their bytes are.
-_PIECE = ["anchor", "digest"]
-_CUT_FIELDS = (
-    "doc long, variant int, start int, size int, anchor long, digest long, salt int, seen boolean"
-)
-_REPEAT_FIELDS = (
-    "anchor long, digest long, offset long, length long, "
-    "first_doc long, first_variant int, first_start long"
-)
 
 
 def find_repeats(
@@ -64,16 +48,17 @@ def find_repeats(
     """
     texts = _texts(docs, id_col, text_col)
     with loop_tables(docs.sparkSession) as store:
-        found = _occurrences(texts, min_length, max_anchor_pieces, store)
-        return materialize(
-            found.distinct().select(
-                F.nullif("first_doc", F.lit(_NO_ID)).alias(f"first_{id_col}"),
-                "first_start",
-                "length",
-                F.nullif("doc", F.lit(_NO_ID)).alias(id_col),
-                "start",
-            )
+        parts = _Parts(texts, min_length, max_anchor_pieces, store)
+        scanned = parts.scan(pieces.list_repeats, pieces.REPEAT_FIELDS)
+        repeats = store(scanned.unionByName(parts.crowded_repeats().drop(*PLACE)))
+        occurrences = parts.places.join(repeats, PIECE).select(
+            F.nullif("first_doc", F.lit(_NO_ID)).alias(f"first_{id_col}"),
+            "first_start",
+            "length",
+            F.nullif("doc", F.lit(_NO_ID)).alias(id_col),
+            (F.col("start") + F.col("offset")).alias("start"),
         )
+        return materialize(occurrences.distinct())
 
 
 def remove_repeats(
@@ -95,14 +80,10 @@ def remove_repeats(
     """
     texts = _texts(docs, id_col, text_col)
     with loop_tables(docs.sparkSession) as store:
-        later = _occurrences(texts, min_length, max_anchor_pieces, store).where(
-            _place() != _place("first_")
-        )
-        spans = F.collect_list(span(F.col("start"), F.col("start") + F.col("length")))
-        cuts = materialize(later.groupBy(*_DOCUMENT).agg(merge_spans(spans).alias("spans")))
+        cuts = materialize(_Parts(texts, min_length, max_anchor_pieces, store).later_spans())
     removed = F.coalesce("spans", F.array().cast(SPANS))
     remaining = between_spans(F.col("text"), removed).cast("array<string>")
-    return texts.join(cuts, _DOCUMENT, "left").select(
+    return texts.join(cuts, DOCUMENT, "left").select(
         F.col("id").alias(id_col),
         F.length("text").cast("long").alias("n_bytes"),
         covered_length(removed).alias("n_removed"),
@@ -111,6 +92,69 @@ def remove_repeats(
     )
 
 
+class _Parts:
+    """The pieces whose anchor occurs twice: all their ``places``, and the bytes of ``distinct`` ones."""
+
+    def __init__(
+        self,
+        texts: DataFrame,
+        min_length: int,
+        max_anchor_pieces: int,
+        store: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.min_length = min_length
+        self.places = store(_pieces_of_shared_anchors(texts, min_length))
+        self.distinct = store(_with_bytes(store(_earliest_pieces(self.places)), texts))
+        counts = self.distinct.groupBy("anchor").count()
+        crowded = counts.where(F.col("count") > max_anchor_pieces).select("anchor")
+        self.crowded = broadcast_if_small(store(crowded))
+
+    def scan(self, function: Callable, fields: str) -> DataFrame:
+        """Apply a function of ``pieces`` to the distinct pieces of all anchors that fit a task."""
+        return (
+            self.distinct.join(self.crowded, "anchor", "left_anti")
+            .repartition("anchor")
+            .sortWithinPartitions("anchor")
+            .mapInArrow(partial(function, min_length=self.min_length), fields)
+        )
+
+    def crowded_repeats(self) -> DataFrame:
+        """The repeats of the other anchors: only the top intervals, one per repeated window."""
+        offset = F.col("offset")
+        windows = (
+            self.distinct.join(self.crowded, "anchor", "left_semi")
+            .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("size") - self.min_length)))
+            .withColumn("start", F.col("start") + offset)
+            .withColumn("bytes", F.unhex(F.md5(F.substring("bytes", offset + 1, self.min_length))))
+        )
+        totals = {"first": (F.min, _place()), "times": (F.sum, 1 + F.col("has_copies").cast("int"))}
+        return (
+            with_group_totals(windows, ["bytes"], ["digest"], **totals)
+            .where(F.col("times") > 1)
+            .select(
+                *PIECE,
+                *PLACE,
+                "offset",
+                F.lit(self.min_length).alias("length"),
+                *(F.col("first")[name].alias(f"first_{name}") for name in PLACE),
+            )
+        )
+
+    def later_spans(self) -> DataFrame:
+        """Each document's merged ``spans`` of occurrences that are not their repeat's earliest.
+
+        They are the later occurrences within distinct pieces, and all other places of those pieces.
+        """
+        in_crowds = self.crowded_repeats().where(_place() != _place("first_"))
+        later = (
+            self.scan(pieces.later_occurrences, pieces.EXTENT_FIELDS)
+            .union(in_crowds.select(*PLACE, "length"))
+            .union(self.places.join(self.distinct, PLACE, "left_anti").select(*PLACE, "size"))
+        )
+        spans = F.collect_set(span(F.col("start"), F.col("start") + F.col("size")))
+        return later.groupBy(*DOCUMENT).agg(merge_spans(spans).alias("spans"))
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
     return texts.withColumns({"doc": F.coalesce("id", F.lit(_NO_ID)), "variant": F.hash("text")})
@@ -118,181 +162,33 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _place(prefix: str = "") -> Column:
     """A position in the corpus; earlier ones sort first."""
-    return F.struct(*(F.col(prefix + name).alias(name) for name in (*_DOCUMENT, "start")))
-
-
-def _occurrences(
-    texts: DataFrame,
-    min_length: int,
-    max_anchor_pieces: int,
-    store: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    places = store(_pieces_of_shared_anchors(texts, min_length))
-    pieces = store(_with_bytes(store(_distinct_pieces(places)), texts))
-    crowded = F.col("anchor_pieces") > max_anchor_pieces
-    scanned = (
-        pieces.where(~crowded)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_scan_anchors, min_length=min_length), _REPEAT_FIELDS)
-    )
-    repeats = store(scanned.unionByName(_equal_windows(pieces.where(crowded), min_length)))
-    return places.join(repeats, _PIECE).select(
-        *(f"first_{name}" for name in (*_DOCUMENT, "start")),
-        "length",
-        *_DOCUMENT,
-        (F.col("start") + F.col("offset")).alias("start"),
-    )
+    return F.struct(*(F.col(prefix + name).alias(name) for name in PLACE))
 
 
 def _pieces_of_shared_anchors(texts: DataFrame, min_length: int) -> DataFrame:
-    cut = texts.drop("id").mapInArrow(partial(_cut_texts, min_length=min_length), _CUT_FIELDS)
+    cut_texts = partial(pieces.cut_texts, min_length=min_length)
+    cut = texts.drop("id").mapInArrow(cut_texts, pieces.PIECE_FIELDS)
     shared = F.col("seen") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
     return cut.withColumn("seen", shared).where("seen").drop("salt", "seen")
 
 
-def _distinct_pieces(places: DataFrame) -> DataFrame:
-    """Each piece at its earliest place, whether it has others, and how many share its anchor."""
-    distinct = (
-        places.groupBy(*_PIECE, "size")
-        .agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"))
-        .select(*_PIECE, "size", "first.*", F.expr("first != last").alias("has_copies"))
-    )
-    return with_group_totals(distinct, ["anchor"], ["digest"], anchor_pieces=(F.sum, F.lit(1)))
-
-
-def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    fields = [name for name in pieces.columns if name not in _DOCUMENT]
-    wanted = pieces.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*fields)).alias("pieces"))
+def _earliest_pieces(places: DataFrame) -> DataFrame:
     return (
-        texts.dropDuplicates(_DOCUMENT)
-        .join(wanted, _DOCUMENT)
-        .select(*_DOCUMENT, F.inline(_filled(F.col("pieces"), F.col("text"))))
+        places.groupBy(*PIECE, "size")
+        .agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"))
+        .select(*PIECE, "size", "first.*", (F.col("first") != F.col("last")).alias("has_copies"))
     )
 
 
-def _filled(pieces: Column, text: Column) -> Column:
-    def fill(data: Column) -> Column:
+def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    def cut_from(text: Column) -> Column:
         return F.transform(
-            pieces, lambda p: p.withField("bytes", F.substring(data, p["start"] + 1, p["size"]))
+            "pieces", lambda p: p.withField("bytes", F.substring(text, p["start"] + 1, p["size"]))
         )
 
-    return let(text, fill)
-
-
-def _equal_windows(pieces: DataFrame, min_length: int) -> DataFrame:
-    """The repeats of crowded anchors: the top intervals only, one for each repeated window."""
-    offsets = F.sequence(F.lit(0), F.col("size") - min_length)
-    windows = pieces.withColumn("offset", F.explode(offsets)).select(
-        F.unhex(F.md5(F.substring("bytes", F.col("offset") + 1, min_length))).alias("content"),
-        *_PIECE,
-        "offset",
-        "has_copies",
-        _place().withField("start", F.col("start") + F.col("offset")).alias("place"),
-    )
-    totals = {"first": (F.min, "place"), "times": (F.sum, 1 + F.col("has_copies").cast("int"))}
+    piece = F.struct(*(name for name in wanted.columns if name not in DOCUMENT))
     return (
-        with_group_totals(windows, ["content"], ["digest"], **totals)
-        .where(F.col("times") > 1)
-        .select(
-            *_PIECE,
-            "offset",
-            F.lit(min_length).alias("length"),
-            *(F.col("first")[name].alias(f"first_{name}") for name in (*_DOCUMENT, "start")),
-        )
+        texts.dropDuplicates(DOCUMENT)
+        .join(wanted.groupBy(*DOCUMENT).agg(F.collect_list(piece).alias("pieces")), DOCUMENT)
+        .select(*DOCUMENT, F.inline(let(F.col("text"), cut_from)))
     )
-
-
-def _cut_texts(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """The pieces of all texts.
-
-    An anchor that a batch holds twice is marked ``seen``. One of its pieces still has to meet those
-    of other batches; the rest get a salt, so that a frequent anchor does not crowd one task.
-    """
-    for batch in batches:
-        texts = TextBlock.of(batch["text"])
-        parts = [_cut_block(block, min_length) for block in texts.split(BLOCK_BYTES // 4)]
-        counts, start, size, anchor, digest = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(anchor)
-        opens = run_starts(anchor[order])
-        salt, seen = np.zeros(len(order), np.int32), np.ones(len(order), bool)
-        salt[order[~opens]] = 1 + order[~opens]
-        seen[order[opens & np.roll(opens, -1)]] = False
-        yield pa.record_batch(
-            {
-                **{name: np.repeat(batch[name].to_numpy(), counts) for name in _DOCUMENT},
-                "start": start.astype(np.int32),
-                "size": size.astype(np.int32),
-                "anchor": anchor.view(np.int64),
-                "digest": digest.view(np.int64),
-                "salt": salt,
-                "seen": seen,
-            }
-        )
-
-
-def _cut_block(block: TextBlock, min_length: int) -> tuple[np.ndarray, ...]:
-    """The number of pieces in each text, and their starts, sizes, anchors and digests."""
-    width = max(min_length // 3, 1)
-    reach = min_length - width + 1
-    least = _sliding_minimum(mix(hash_windows(block.data, width)), reach)
-    text, start = unfold(np.maximum(block.sizes - min_length + 1, 0))
-    anchors = least[block.offsets[text] + start]
-
-    # Periodic text keeps one anchor for ever, so runs are cut at the length that others can have.
-    runs = np.flatnonzero(run_starts(anchors) | (start == 0))
-    run, part = unfold(-(-np.diff(runs, append=len(anchors)) // reach))
-    first = runs[run] + part * reach
-    size = np.diff(first, append=len(anchors)) + min_length - 1
-    begin = block.offsets[text[first]] + start[first]
-    digest = hash_spans(block.data, begin, begin + size)
-    return np.bincount(text[first], minlength=len(block)), start[first], size, anchors[first], digest
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _scan_anchors(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """Each occurrence of a maximal repeat in a piece, with the repeat's earliest place."""
-    for pieces in _whole_anchors(batches):
-        doc, variant, start = (pieces[name].to_numpy() for name in (*_DOCUMENT, "start"))
-        has_copies = pieces["has_copies"].to_numpy(zero_copy_only=False)
-        array = SuffixArray.of(TextBlock.of(pieces["bytes"]), has_copies, min_length)
-        length, first, end = np.array(list(array.maximal_repeats()), np.int64).reshape(-1, 3).T
-
-        repeat, place = unfold(end - first)
-        suffix = first[repeat] + place
-        repeat, suffix = repeat[~array.twin[suffix]], suffix[~array.twin[suffix]]
-        piece, offset = array.string[suffix], array.offset[suffix]
-        position = start[piece] + offset
-        by_age = np.lexsort((position, variant[piece], doc[piece], repeat))
-        earliest = by_age[run_starts(repeat)][repeat]
-        yield pa.record_batch(
-            {
-                **{name: pieces[name].take(piece) for name in _PIECE},
-                "offset": offset,
-                "length": length[repeat],
-                "first_doc": doc[piece[earliest]],
-                "first_variant": variant[piece[earliest]],
-                "first_start": position[earliest],
-            }
-        )
-
-
-def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows sorted by anchor into small batches, none of which divides an anchor."""
-    held = []
-    for batch in batches:
-        for first in range(0, len(batch), _PIECES_AT_ONCE):
-            rows = pa.concat_batches([*held, batch.slice(first, _PIECES_AT_ONCE)])
-            anchors = rows["anchor"].to_numpy()
-            finished = np.searchsorted(anchors, anchors[-1])
-            if finished:
-                yield rows.slice(0, finished)
-            held = [rows.slice(finished)]
-    yield from held

@@ -25,13 +25,14 @@ _ROWS_AT_ONCE = 16_384
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """Suffixes in lexicographic order, as the number of their string and their offset in it.
+    """Suffixes in lexicographic order: their position in the block, their string and offset in it.
 
     ``common[i]`` is the length of the prefix that suffix ``i`` shares with the next one, and
     ``before[i]`` the byte to its left. A suffix of a string that has copies is entered twice, which
     makes it a repeat; the second entry is marked in ``twin``.
     """
 
+    position: np.ndarray
     string: np.ndarray
     offset: np.ndarray
     twin: np.ndarray
@@ -53,20 +54,26 @@ class SuffixArray:
         order = np.repeat(order, 1 + has_copies[string[order]])
         common = _common_prefixes(strings.data, starts[order], ends[order])
         common[common < min_length] = 0
-        return cls(string[order], offset[order], ~run_starts(order), common, before[order])
-
-    def maximal_repeats(self) -> Iterator[tuple[int, int, int]]:
-        """``(length, first, end)`` of each maximal repeat; it starts suffixes ``first`` to ``end``."""
-        open_intervals = [(0, 0, _DIVERSE)]
-        entries = zip(self.common.tolist(), self.before.tolist(), strict=True)
-        for place, (common, before) in enumerate(entries):
-            first = place
+        twin = ~run_starts(order)
+        return cls(starts[order], string[order], offset[order], twin, common, before[order])
+
+    def maximal_repeats(self) -> Iterator[tuple[int, int, int, int]]:
+        """``(length, first, end, earliest)`` of each maximal repeat, nested ones before their parent.
+
+        Its occurrences are the suffixes ``first`` to ``end``; ``earliest`` has the least position.
+        """
+        open_intervals = []
+        entries = zip(self.common.tolist(), self.before.tolist(), self.position.tolist(), strict=True)
+        for suffix, (common, before, position) in enumerate(entries):
+            first, earliest = suffix, (position, suffix)
             while open_intervals and common <= open_intervals[-1][0]:
-                length, first, before_others = open_intervals.pop()
+                length, first, before_others, earliest_other = open_intervals.pop()
                 before = before if before == before_others else _DIVERSE
+                earliest = min(earliest, earliest_other)
                 if length > common and before == _DIVERSE:
-                    yield length, first, place + 1
-            open_intervals.append((common, first, before))
+                    yield length, first, suffix + 1, earliest[1]
+            if common:
+                open_intervals.append((common, first, before, earliest))
 
 
 def _in_diverse_buckets(prefixes: np.ndarray, before: np.ndarray) -> np.ndarray:
