@@ -1,23 +1,27 @@
 """Running totals and row numbers over ordered groups of any size.
 
 A window function sorts each group inside one task. That suits an ordinary person, but not a
-catch-all record or a whole state. Large groups are therefore cut into slices of consecutive rows
-by a range shuffle. Each slice is opened by one extra row that carries the totals of the slices
-before it, and an ordinary window over the slice then gives exact results for the whole group.
+catch-all record or a whole state. So every group is cut into slices of consecutive rows: timelines
+by the hour, other orders by a range shuffle. A window runs within each slice, and the totals of the
+slices before it are carried over, which gives exact results for the whole group.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fieldtally.operators.skew import find_crowded, shuffle_partitions
+from fieldtally.functions.times import hour_start
+from fieldtally.operators.skew import shuffle_partitions
 from fieldtally.sources.workspace import materialize
 
 _SLICE = "_slice"
+_PERIOD = "_period"
+_CARRIED = "_carried"
 _ORIGIN = "_origin"
 _OPENS_SLICE = "_opens_slice"
 _BLOCK = "_block"
@@ -29,13 +33,14 @@ class Running(NamedTuple):
 
     value: Column
     aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
     when_empty: int | None = None
     whole_group: bool = False
 
 
 def earlier_sum(value: Column) -> Running:
     """The sum over the rows before this one; 0 on the first."""
-    return Running(value.cast("bigint"), F.sum, when_empty=0)
+    return Running(value.cast("bigint"), F.sum, operator.add, when_empty=0)
 
 
 def earlier_count(condition: Column) -> Running:
@@ -45,12 +50,12 @@ def earlier_count(condition: Column) -> Running:
 
 def earlier_max(value: Column) -> Running:
     """The greatest non-null value before this row; null if there is none."""
-    return Running(value, F.max)
+    return Running(value, F.max, F.greatest)
 
 
 def group_sum(value: Column) -> Running:
     """The sum over all rows of this row's group."""
-    return Running(value.cast("bigint"), F.sum, when_empty=0, whole_group=True)
+    return Running(value.cast("bigint"), F.sum, operator.add, when_empty=0, whole_group=True)
 
 
 def look_back(
@@ -59,36 +64,49 @@ def look_back(
     order: Sequence[str],
     running: Mapping[str, Running],
     fold: Sequence[Column] = (),
+    period: Column | None = None,
 ) -> DataFrame:
     """One row per distinct step of each group's timeline, with what came before that step.
 
     Events equal in ``group`` and ``order`` are one step, whose other columns are the aggregates
-    in ``fold``. Ordinary groups cost one shuffle in all; crowded ones are sliced.
+    in ``fold``. Timelines are sliced by ``period``, which must rise with ``order`` and is by default
+    the hour of its first column. The events are read and shuffled once.
     """
+    sliced = _sliced(events, group, hour_start(order[0]) if period is None else period)
+    steps = (
+        sliced.groupBy(_SLICE, *order).agg(*fold)
+        if fold
+        else sliced.select(_SLICE, *order).distinct()
+    )
+    values = steps.withColumns(_values(running))
+    totals = values.groupBy(_SLICE).agg(*_totals(running))
 
-    def steps(rows: DataFrame) -> DataFrame:
-        if fold:
-            return rows.groupBy(*group, *order).agg(*fold)
-        return rows.select(*group, *order).distinct()
+    def overall(name: str, spec: Running) -> Column:
+        carried = F.col(_CARRIED)[name]
+        return (carried if spec.whole_group else spec.combine(carried, F.col(name))).alias(name)
 
-    return _by_group_size(
-        events,
-        group,
-        ordinary=lambda rows: _in_one_task(steps(rows.repartition(*group)), group, order, running),
-        large=lambda rows: across_tasks(steps(rows), group, order, running),
+    return (
+        values.withColumns(_over(Window.partitionBy(_SLICE).orderBy(*order), running))
+        .join(_carried(totals, group, running), _SLICE)
+        .select(
+            *_group_of_slice(group),
+            *steps.drop(_SLICE, *running).columns,
+            *(overall(name, spec) for name, spec in running.items()),
+        )
     )
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, period: Column
 ) -> DataFrame:
-    """Number each group's rows from 1, where most groups are small and a few may be crowded."""
-    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
-    return _by_group_size(
-        rows,
-        group,
-        ordinary=lambda part: part.withColumn(name, number),
-        large=lambda part: number_across_tasks(part, group, order, name),
+    """Number each group's rows from 1, in slices by a ``period`` that rises with ``order``."""
+    in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    numbered = _sliced(rows, group, period).withColumn(name, in_slice)
+    sizes = numbered.groupBy(_SLICE).agg(F.max(name).alias(name))
+    return (
+        numbered.join(_carried(sizes, group, {name: earlier_sum(F.col(name))}), _SLICE)
+        .select("*", *_group_of_slice(group))
+        .select(*rows.columns, (F.col(_CARRIED)[name] + F.col(name)).alias(name))
     )
 
 
@@ -120,7 +138,7 @@ def across_tasks(
     )
     openers = (
         slices.groupBy(*group, _SLICE)
-        .agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
+        .agg(*_totals(running))
         .withColumns(_over(Window.partitionBy(*group).orderBy(_SLICE), running))
     )
     # An opener holds the whole of a whole-group total, so the slice's own rows must not add to it.
@@ -152,23 +170,26 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     )
 
 
-def _by_group_size(
-    rows: DataFrame,
-    group: Sequence[str],
-    ordinary: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    crowded = find_crowded(rows, group)
-    if crowded is None:
-        return ordinary(rows)
-    return ordinary(rows.where(~crowded)).unionByName(large(rows.where(crowded)))
+def _sliced(rows: DataFrame, group: Sequence[str], period: Column) -> DataFrame:
+    """Shuffle rows by slice. The group moves into the slice's key, in which nulls compare equal."""
+    key = F.struct(*group, period.alias(_PERIOD))
+    return rows.withColumn(_SLICE, key).drop(*group).repartition(_SLICE)
 
 
-def _in_one_task(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
-) -> DataFrame:
-    window = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumns(_values(running)).withColumns(_over(window, running))
+def _group_of_slice(group: Sequence[str]) -> list[Column]:
+    return [F.col(_SLICE)[name].alias(name) for name in group]
+
+
+def _carried(totals: DataFrame, group: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
+    """From each slice's own totals, those that it takes over from the other slices of its group."""
+    key = F.col(_SLICE)
+    slices = Window.partitionBy(*(key[name] for name in group)).orderBy(key[_PERIOD])
+    carried = totals.withColumns(_over(slices, running))
+    return carried.select(_SLICE, F.struct(*running).alias(_CARRIED)).hint("merge")
+
+
+def _totals(running: Mapping[str, Running]) -> list[Column]:
+    return [spec.aggregate(name).alias(name) for name, spec in running.items()]
 
 
 def _values(running: Mapping[str, Running]) -> dict[str, Column]:

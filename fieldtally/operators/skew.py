@@ -7,53 +7,60 @@ and row-level joins do not, so they ask ``find_crowded`` which keys need spreadi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.sources.workspace import materialize
+
 CROWDED_ROWS_SETTING = "spark.fieldtally.crowdedKeyRows"
 DEFAULT_CROWDED_ROWS = 50_000
+IS_CROWDED = "_crowded"
 
 TINY_TABLE_BYTES = 256 * 1024
 MAX_BROADCAST_ROWS = 500_000
 
 # The probe looks at so small a share of the rows that a barely crowded key shows up this often.
 _SIGHTINGS_OF_CROWDED_KEY = 50
-_MAX_CROWDED_KEYS = 10_000
-# Inputs under this many bytes per row of the threshold, 6.4 MB by default, suit one task whole.
-_BYTES_PER_CROWDED_ROW = 128
 _SALT = "_salt"
 
 
+@dataclass(frozen=True)
+class Crowded:
+    """The crowded values of some key columns, as a table of their hashes."""
+
+    keys: Sequence[str]
+    hashes: DataFrame
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the boolean column ``IS_CROWDED`` to any rows that have the key columns."""
+        found = rows.join(self.hashes, F.xxhash64(*self.keys) == F.col(IS_CROWDED), "left")
+        return found.withColumn(IS_CROWDED, F.col(IS_CROWDED).isNotNull())
+
+
 def find_crowded(
     rows: DataFrame, keys: Sequence[str], threshold: int | None = None
-) -> Column | None:
-    """A condition on ``keys`` that is true for the crowded ones; None if no key is crowded.
+) -> Crowded | None:
+    """All crowded keys, however many there are; None if there is none.
 
     A key is crowded from about ``spark.fieldtally.crowdedKeyRows`` rows on, or from a lower
-    ``threshold``. Of more than 10,000 such keys the largest are named, so that each other one holds
-    under 0.01% of the rows. The answer only chooses between two exact ways of doing the work, so it
-    is read from a sample. This runs a job: pass rows that are cheap to compute, such as a scan.
+    ``threshold``. The answer only chooses between two exact ways of doing the work, so it is read
+    from a sample. This runs a job: pass rows that are cheap to compute, such as a scan.
     """
-    configured = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    threshold = min(configured, threshold or configured)
-    if _input_bytes(rows) < threshold * _BYTES_PER_CROWDED_ROW:
-        return None
+    threshold = min(_crowded_rows(rows), threshold or math.inf)
     sightings = min(_SIGHTINGS_OF_CROWDED_KEY, threshold)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    crowded = (
+    hashes = materialize(
         rows.select(*keys)
         .sample(sightings / threshold, seed=0)
-        .groupBy(F.expr(key_hash).alias("key_hash"))
+        .groupBy(F.xxhash64(*keys).alias(IS_CROWDED))
         .count()
         .where(F.col("count") >= sightings)
-        .orderBy(F.desc("count"))
-        .take(_MAX_CROWDED_KEYS)
+        .drop("count")
     )
-    if not crowded:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in crowded)})")
+    return None if hashes.isEmpty() else Crowded(keys, broadcast_if_small(hashes))
 
 
 def salted_join(
@@ -61,24 +68,59 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    crowded: Column | None,
+    crowded: Crowded | None,
 ) -> DataFrame:
     """A join that shares each crowded key of ``rows`` among all tasks.
 
     ``lookup`` should have few rows per key; those of crowded keys are copied once per shuffle
-    partition. The salt is the number of the partition a row comes from, which, unlike a random
-    number, is the same when a lost task is run again. Inner, left, semi and anti joins are exact;
-    a right join can also return copies that found no partner.
+    partition. The salt is a hash of the row and of the partition it comes from, which, unlike a
+    random number, is the same when a lost task is run again. Inner, left, semi and anti joins are
+    exact; a right join can also return copies that found no partner.
     """
     if crowded is None:
         return rows.join(lookup, list(keys), how)
-    salts = shuffle_partitions(rows)
-    salt = F.when(crowded, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0)))
+    salts = F.when(F.col(IS_CROWDED), shuffle_partitions(rows)).otherwise(1).cast("long")
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    salted = crowded.mark(rows).withColumn(_SALT, salt).drop(IS_CROWDED)
+    copied = crowded.mark(lookup).withColumn(_SALT, _each_below(salts)).drop(IS_CROWDED)
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def multiplying_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of the distinct rows of two sides that can both have many rows for a key.
+
+    A key is crowded by the product of its two counts. Its result is then cut into a grid of tiles:
+    each left row fills one row of tiles and each right row one column, so every pair meets once.
+    """
+    limit, tile = _crowded_rows(left), ["_tile_row", "_tile_column"]
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.count_if("_left").alias("_lefts"), F.count_if(~F.col("_left")).alias("_rights")
+    )
+    product = F.greatest("_lefts", F.lit(1.0)) * F.greatest("_rights", F.lit(1.0))
+    crowded = broadcast_if_small(materialize(counts.where(product > limit)))
+    height, width = (
+        F.greatest(F.ceil(F.col(count) / math.sqrt(limit)), F.lit(1))
+        for count in ("_lefts", "_rights")
+    )
+
+    def tiled(side: DataFrame, own: str, own_count: Column, other: str, count: Column) -> DataFrame:
+        return (
+            side.distinct()
+            .join(crowded, list(keys), "left")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own_count))
+            .withColumn(other, _each_below(count))
+            # A fixed number of partitions, as adaptive execution would merge tiles by their input.
+            .repartition(shuffle_partitions(side), *keys, *tile)
+        )
+
+    partners = tiled(right, tile[1], width, tile[0], height).drop("_lefts", "_rights")
+    partners = partners.withColumn("_matched", F.lit(True))
     return (
-        rows.withColumn(_SALT, salt)
-        .join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-        .drop(_SALT)
+        tiled(left, tile[0], height, tile[1], width)
+        .join(partners, [*keys, *tile], "left")
+        .where(F.col("_matched") | (F.coalesce("_rights", F.lit(0)) == 0))
+        .drop(*tile, "_lefts", "_rights", "_matched")
     )
 
 
@@ -120,9 +162,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(place)) for place in range(inputs.size()))
+def _crowded_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def _estimated_bytes(plan) -> int:

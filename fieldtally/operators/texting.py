@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.text import equals_ignoring_case, first_folder
 from fieldtally.functions.times import day_start, since
-from fieldtally.operators.skew import find_crowded, salted_join
+from fieldtally.operators.skew import IS_CROWDED, Crowded, find_crowded, salted_join
 from fieldtally.settings import Settings
 from fieldtally.sources.schemas import VOTER
 
@@ -107,7 +107,8 @@ def link_recipients(
     contact_ids = contact_id_rows(attributes, settings)
     voters = crosswalk.withColumnRenamed("external_id", "address")
     # The few repeats on an ordinary message are cheaper to join than to remove beforehand.
-    crowded = find_crowded(attributes, ["message_id"], CROWDED_MESSAGE_ATTRIBUTES)
+    holds_id = F.col("name").isin(settings.external_id_attribute, settings.contact_id_attribute)
+    crowded = find_crowded(attributes.where(holds_id), ["message_id"], CROWDED_MESSAGE_ATTRIBUTES)
     if crowded is not None:
         addresses, voters = _pool_addresses(addresses, voters, crowded)
         addresses, contact_ids = addresses.distinct(), contact_ids.distinct()
@@ -159,12 +160,13 @@ def days_messaged(
 
 
 def _pool_addresses(
-    addresses: DataFrame, voters: DataFrame, crowded: Column
+    addresses: DataFrame, voters: DataFrame, crowded: Crowded
 ) -> tuple[DataFrame, DataFrame]:
     pooled, own = F.concat(F.lit("message "), "message_id"), F.concat(F.lit("id "), "address")
-    pools = addresses.where(crowded).distinct().join(voters, "address").select(pooled, *VOTER)
+    marked = crowded.mark(addresses)
+    pools = marked.where(IS_CROWDED).distinct().join(voters, "address").select(pooled, *VOTER)
     return (
-        addresses.withColumn("address", F.when(crowded, pooled).otherwise(own)),
+        marked.select("message_id", F.when(F.col(IS_CROWDED), pooled).otherwise(own).alias("address")),
         voters.select(own.alias("address"), *VOTER).union(pools.distinct()),
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
 from fieldtally.functions.measures import any_true
-from fieldtally.functions.times import wall_clock
+from fieldtally.functions.times import hour_start, wall_clock
 from fieldtally.operators import funnel
 from fieldtally.operators.contacts import channel_flags, committee_state, is_text
 from fieldtally.operators.ordering import number_rows
@@ -71,7 +71,8 @@ def rank_touches(
         *(F.asc_nulls_last(column) for column in ("result", "contact_id", "state")),
     ]
     touches = voter_channel_touches(spark, source, settings)
-    return number_rows(touches, ["channel", "person_id"], newest_first, "touch_rank").select(
+    age = wall_clock(settings.cutoff) - hour_start("touched_at")
+    return number_rows(touches, ["channel", "person_id"], newest_first, "touch_rank", age).select(
         "channel", "person_id", "touch_rank", "contact_id", "state", "result", "touched_at"
     )
 

@@ -11,7 +11,7 @@ from fieldtally.functions.text import first_folder, whole_number
 from fieldtally.functions.times import parse_day
 from fieldtally.operators import texting
 from fieldtally.operators.contacts import is_text
-from fieldtally.operators.skew import find_crowded, salted_join
+from fieldtally.operators.skew import find_crowded, multiplying_left_join, salted_join
 from fieldtally.operators.texting import RECIPIENT
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
@@ -35,10 +35,11 @@ def extract_attributes(
     """Every combination of external id and contact id on each message; null where it has none."""
     campaign = Campaign(spark, source, settings)
     attributes = campaign["message_attributes"]
-    rows = campaign["messages"].select("message_id").distinct()
-    for id_rows in (texting.external_id_rows, texting.contact_id_rows):
-        rows = texting.with_attributes(rows, id_rows(attributes, settings), "left")
-    return rows
+    messages = campaign["messages"].select("message_id").distinct()
+    external_ids = texting.external_id_rows(attributes, settings)
+    addressed = materialize(texting.with_attributes(messages, external_ids, "left"))
+    contact_ids = texting.contact_id_rows(attributes, settings)
+    return multiplying_left_join(addressed, contact_ids, ["message_id"])
 
 
 def resolve_identity(
@@ -210,16 +211,10 @@ def message_details(
 def attributes_by_external_id(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
 ) -> DataFrame:
-    """What else the platform holds on people: other attributes, by their message's first id."""
+    """Each distinct attribute beside every external id on its message; null if there is none."""
     attributes = Campaign(spark, source, settings)["message_attributes"]
-    first_ids = (
-        texting.external_id_rows(attributes, settings)
-        .groupBy("message_id")
-        .agg(F.min("external_id").alias("external_id"))
-    )
-    others = attributes.where(F.col("name") != settings.external_id_attribute)
-    filed = texting.with_attributes(first_ids, others)
-    return filed.select("external_id", "name", "value").distinct()
+    external_ids = texting.external_id_rows(attributes, settings)
+    return multiplying_left_join(attributes, external_ids, ["message_id"])
 
 
 def attribute_answer_counts(
@@ -227,11 +222,12 @@ def attribute_answer_counts(
 ) -> DataFrame:
     """Every attribute row; one that holds a contact id also shows that contact's answer rows."""
     campaign = Campaign(spark, source, settings)
-    contact_id = F.when(F.col("name") == settings.contact_id_attribute, F.col("value"))
-    attributes = campaign["message_attributes"].withColumn("contact_id", contact_id)
-    answers = campaign["message_surveys"].groupBy("contact_id").agg(F.count("*").alias("answers"))
-    crowded = find_crowded(attributes, ["contact_id"])
-    return salted_join(attributes, answers, ["contact_id"], "left", crowded).drop("contact_id")
+    attributes = campaign["message_attributes"]
+    holds_contact = F.col("name").eqNullSafe(settings.contact_id_attribute)
+    contacts = attributes.where(holds_contact)
+    answers = campaign["message_surveys"].groupBy("contact_id").count().toDF("value", "answers")
+    counted = salted_join(contacts, answers, ["value"], "left", find_crowded(contacts, ["value"]))
+    return attributes.where(~holds_contact).unionByName(counted, allowMissingColumns=True)
 
 
 def mangled_contact_ids(

@@ -129,10 +129,8 @@ GROUP BY ALL
 """
 
 ATTRIBUTES_BY_EXTERNAL_ID = f"""
-SELECT DISTINCT min(external_id) AS external_id, name, value
-FROM message_attributes JOIN ({EXTERNAL_IDS}) USING (message_id)
-WHERE name <> 'voterbase_id'
-GROUP BY message_id, name, value
+SELECT DISTINCT message_id, name, value, external_id
+FROM message_attributes LEFT JOIN ({EXTERNAL_IDS}) USING (message_id)
 """
 
 ATTRIBUTE_ANSWER_COUNTS = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -49,5 +50,12 @@ def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> i
     return found.num_rows
 
 
+def scans_run(result: DataFrame, table: str) -> int:
+    """How often computing a result reads a table."""
+    result.toArrow()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    return len(re.findall(rf"FileScan .*/{table}\.parquet", plan))
+
+
 def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table

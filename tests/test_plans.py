@@ -9,11 +9,11 @@ from fieldtally import Campaign
 from fieldtally.functions.times import wall_clock
 from fieldtally.jobs.reports import crm_report, voter_report
 from fieldtally.plans.attribution import last_touch_attribution
-from fieldtally.plans.contacts import voter_channel_touches
+from fieldtally.plans.contacts import rank_touches, voter_channel_touches
 from fieldtally.plans.texting import platform_touches
 from fieldtally.settings import AUTUMN_2020
 from fieldtally.sources.schemas import SCHEMAS
-from tests.compare import assert_rows
+from tests.compare import assert_rows, scans_run
 from tests.tables import PLEDGE_QUESTION, at, frame
 
 
@@ -62,8 +62,9 @@ def test_naming_touches_needs_no_shuffle(spark, sample, plan_of):
     assert "hashpartitioning" not in plan_of(voter_channel_touches(spark, sample))
 
 
-def test_an_uncrowded_timeline_needs_one_shuffle(spark, sample, plan_of):
-    assert plan_of(last_touch_attribution(spark, sample)).count("hashpartitioning") == 1
+@pytest.mark.parametrize("query", [rank_touches, last_touch_attribution])
+def test_timelines_read_the_log_once(spark, sample, as_if_large, query):
+    assert scans_run(query(spark, sample), "voter_contacts") == 1
 
 
 def test_a_message_crowded_with_ids_is_not_multiplied_out(spark):

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators import ordering
 from fieldtally.operators.ordering import earlier_max, earlier_sum, group_sum
-from fieldtally.operators.skew import broadcast_if_small, find_crowded, salted_join
+from fieldtally.operators.skew import (
+    IS_CROWDED,
+    broadcast_if_small,
+    find_crowded,
+    multiplying_left_join,
+    salted_join,
+    with_group_totals,
+)
+from fieldtally.plans.texting import extract_attributes
+from fieldtally.sources.schemas import SCHEMAS
 from tests.compare import assert_rows, rows_of
 from tests.tables import frame
 
@@ -27,15 +36,59 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def crowded_keys(rows) -> list[tuple]:
+    return rows_of(find_crowded(rows, ["key"]).mark(rows).where(IS_CROWDED).select("key").distinct())
+
+
 def test_only_the_crowded_key_is_found(spark):
     rows = lopsided(spark)
-    assert rows_of(rows.where(find_crowded(rows, ["key"])).select("key").distinct()) == [(0,)]
+    assert crowded_keys(rows) == [(0,)]
     assert find_crowded(rows, ["id"]) is None
 
 
 def test_null_can_be_a_crowded_key(spark):
     rows = lopsided(spark).withColumn("key", F.nullif("key", F.lit(0)))
-    assert rows_of(rows.where(find_crowded(rows, ["key"])).select("key").distinct()) == [(None,)]
+    assert crowded_keys(rows) == [(None,)]
+
+
+def test_a_key_is_crowded_however_well_it_compresses(spark, tmp_path):
+    spark.range(MILLION).select(F.lit(7).alias("key")).write.parquet(str(tmp_path / "rows"))
+    assert crowded_keys(spark.read.parquet(str(tmp_path / "rows"))) == [(7,)]
+
+
+def test_any_number_of_keys_can_be_crowded(spark, as_if_large):
+    assert len(crowded_keys(spark.range(300_000).withColumn("key", F.col("id") % 30_000))) == 30_000
+
+
+def test_group_totals_reach_every_row_without_gathering_a_group(spark, as_if_large):
+    rows = spark.range(6000).withColumn("key", F.col("id") < 10)
+    totalled = with_group_totals(rows, ["key"], ["id"], low=(F.min, "id"), n=(F.sum, F.lit(1)))
+    expected = [(True, 0, 10, 10), (False, 10, 5990, 5990)]
+    assert_rows(totalled.groupBy("key", "low", "n").count(), expected)
+    assert largest_share(totalled) < 0.8
+
+
+def test_a_multiplying_join_gives_the_rows_of_a_plain_one(spark, as_if_large):
+    def side(name, sizes):
+        rows = [(key, n) for key, size in sizes.items() for n in range(size)]
+        return frame(spark, f"key bigint, {name} bigint", rows * 2)
+
+    left = side("a", {1: 20, 2: 20, 3: 1, 4: 1, 5: 1, None: 20})
+    right = side("b", {1: 20, 3: 20, 4: 1, 6: 20, None: 20})
+    plain = left.distinct().join(right.distinct(), "key", "left")
+    assert_rows(multiplying_left_join(left, right, ["key"]), rows_of(plain))
+
+
+def test_the_id_pairs_of_one_message_are_made_by_many_tasks(spark):
+    kind = F.explode(F.lit(["voterbase_id", "contact_id"]))
+    attributes = spark.range(3000, numPartitions=1).select(F.lit("m"), kind, F.hex("id"))
+    tables = {
+        "messages": frame(spark, SCHEMAS["messages"], [("m", None, None, None)]),
+        "message_attributes": attributes.toDF(*SCHEMAS["message_attributes"].names),
+    }
+    pairs = extract_attributes(spark, tables)
+    assert pairs.count() == 3000 * 3000
+    assert largest_share(pairs) < 0.3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -47,7 +100,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, how):
 
 
 def test_a_salted_join_spreads_the_crowded_key(spark, as_if_large):
-    rows = lopsided(spark, 6000)
+    rows = lopsided(spark, 6000).coalesce(1)
     lookup = spark.range(1).toDF("key")
     joined = salted_join(rows, lookup, ["key"], "inner", find_crowded(rows, ["key"]))
     assert largest_share(joined) < 0.6
@@ -95,19 +148,27 @@ def test_looking_back_matches_a_plain_loop(spark, as_if_large, events):
         ["step"],
         running={"sum": earlier_sum(value), "max": earlier_max(value), "all": group_sum(value)},
         fold=[F.max(value).alias("value")],
+        period=F.floor(F.col("step") / 4),
     )
     assert_rows(found, expected)
 
 
+def test_one_long_timeline_is_numbered_by_many_tasks(spark, as_if_large):
+    rows = spark.range(8000).withColumn("key", F.lit(None).cast("string"))
+    numbered = ordering.number_rows(rows, ["key"], ["id"], "number", F.floor(F.col("id") / 100))
+    assert_rows(numbered, [(n, None, n + 1) for n in range(8000)])
+    assert largest_share(numbered) < 0.5
+
+
 def test_a_mass_of_identical_rows_is_numbered_by_many_tasks(spark, as_if_large):
     copies = spark.range(8000, numPartitions=8).select(F.lit("a").alias("key"), F.lit(1).alias("v"))
-    numbered = ordering.number_rows(copies, ["key"], ["v"], "number")
+    numbered = ordering.number_across_tasks(copies, ["key"], ["v"], "number")
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 8001))
     assert largest_share(numbered) < 0.5
 
 
 def test_numbering_survives_the_loss_of_everything_an_executor_holds(spark, as_if_large):
-    numbered = ordering.number_rows(lopsided(spark, 3000), ["key"], ["id"], "number")
+    numbered = ordering.number_across_tasks(lopsided(spark, 3000), ["key"], ["id"], "number")
     before = rows_of(numbered)
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
