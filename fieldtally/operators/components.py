@@ -11,19 +11,13 @@ adaptive execution splits the partition of a hub node or a giant component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.sources.workspace import loop_tables, materialize
 
-# What remains of the graph is finished in one task once it has been counted to be this small.
-SINGLE_TASK_EDGES = 200_000
-
 
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected edges ``(a, b)``.
 
     A component is named after an arbitrary one of its nodes. A lone node is given as an edge to
@@ -36,11 +30,8 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
         while True:
             passes.append(store(_lowest_neighbours(edges, len(passes))))
             edges = store(_redraw(edges, passes[-1]))
-            remaining = edges.count()
-            if remaining <= single_task_edges:
+            if edges.isEmpty():
                 break
-        if remaining:
-            passes.append(_finish_in_one_task(edges))
 
         labels = passes.pop()
         for earlier in reversed(passes):
@@ -76,23 +67,3 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return earlier.join(later.toDF("component", "final"), "component", "left").select(
         "node", F.coalesce("final", "component").alias("component")
     )
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        ends = pa.Table.from_batches(batches)
-        for a, b in zip(*(column.to_pylist() for column in ends.columns), strict=True):
-            parent[root(a)] = root(b)
-        nodes = list(parent)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=ends.schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")

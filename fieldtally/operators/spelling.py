@@ -1,8 +1,12 @@
 """Finding the closest spelling of a name without comparing it with every other.
 
-Cut a name into ``k + 1`` pieces: ``k`` edits leave at least one of them intact, and can move it
-only a little. So names need only be compared if they share such a piece, which is an equi-join, and
-no match within the distance is missed (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+Names at most ``k`` edits apart become equal once up to ``k`` characters are deleted from each, and
+the places of the deletions bound their distance (Bocek, Hunt and Stiller, "Fast Similarity Search
+in Large Dictionaries", 2007). Of the known names that agree in both the remainder and the places,
+only the first can be the answer. So a name meets few others, however many resemble it.
+
+A long text has too many such variants. It is cut into ``k + 1`` pieces instead, of which ``k`` edits
+leave one intact (Li, Deng, Wang and Feng, "Pass-Join", 2011). Neither way misses a match.
 """
 
 from __future__ import annotations
@@ -10,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LONGEST_SHORT_NAME = 40
+
 
 def nearest_spellings(
     wanted: DataFrame, known: DataFrame, within: str, max_distance: int
@@ -20,37 +26,78 @@ def nearest_spellings(
     distance is the edit distance after trimming spaces and lower-casing. Of equally close names
     the first in code point order is taken.
     """
-    pieces = max_distance + 1
+    wanted, known = _folded(wanted, within, "wanted"), _folded(known, within, "known")
+    is_short, wanted_length = F.length("known_folded") <= LONGEST_SHORT_NAME, F.length("wanted_folded")
+    maybe_short = wanted.where(wanted_length <= LONGEST_SHORT_NAME + max_distance)
+    maybe_long = wanted.where(wanted_length > LONGEST_SHORT_NAME - max_distance)
+    pairs = _sharing_a_variant(maybe_short, known.where(is_short), within, max_distance).union(
+        _sharing_a_piece(maybe_long, known.where(~is_short), within, max_distance)
+    )
+    return (
+        pairs.distinct()
+        .withColumn("distance", F.levenshtein(_fold("wanted"), _fold("known"), max_distance))
+        .where(F.col("distance") >= 0)
+        .groupBy(within, "wanted")
+        .agg(F.min(F.struct("distance", "known")).alias("best"))
+        .select(within, "wanted", "best.known", "best.distance")
+    )
+
+
+def _sharing_a_variant(wanted: DataFrame, known: DataFrame, within: str, edits: int) -> DataFrame:
+    first_known = (
+        _deletion_variants(known, "known", edits)
+        .groupBy(within, "variant", "places")
+        .agg(F.min("known").alias("known"))
+    )
+    variants = _deletion_variants(wanted, "wanted", edits)
+    return variants.join(first_known, [within, "variant"]).select(within, "wanted", "known")
+
+
+def _deletion_variants(names: DataFrame, side: str, edits: int) -> DataFrame:
+    """Every ``variant`` that up to ``edits`` deletions leave, with their ``places``, left to right."""
+    variant, place = F.col("variant"), F.col("place")
+    start = {"variant": F.col(f"{side}_folded"), "place": F.lit(1), "places": F.lit("")}
+    further = F.when(place <= F.length(variant), F.sequence(place, F.length(variant)))
+    deleted = {
+        "variant": F.coalesce(F.overlay(variant, F.lit(""), place, 1), variant),
+        "places": F.concat_ws(" ", "places", place),
+    }
+    # A null place deletes nothing, now or later.
+    next_places = F.explode_outer(F.array_append(further, F.lit(None)))
+    names = names.withColumns(start)
+    for _ in range(edits):
+        names = names.withColumn("place", next_places).withColumns(deleted)
+    return names
+
+
+def _sharing_a_piece(wanted: DataFrame, known: DataFrame, within: str, edits: int) -> DataFrame:
+    pieces = edits + 1
     piece, length = F.col("piece"), F.col("known_length")
     start = F.floor(piece * length / pieces).cast("int")
     size = F.floor((piece + 1) * length / pieces).cast("int") - start
 
     known_pieces = (
-        _folded(known, within, "known")
-        .withColumn("known_length", F.length("known_folded"))
+        known.withColumn("known_length", F.length("known_folded"))
         .withColumn("piece", F.explode(F.lit(list(range(pieces)))))
         .withColumn("text", F.substring("known_folded", start + 1, size))
     )
     shifted_start, wanted_length = start + F.col("shift"), F.length("wanted_folded")
     wanted_pieces = (
-        _folded(wanted, within, "wanted")
-        .select("*", F.inline(_placements(max_distance)))
+        wanted.select("*", F.inline(_placements(edits)))
         .withColumn("known_length", wanted_length - F.col("growth"))
         .where((length >= 0) & (shifted_start >= 0) & (shifted_start + size <= wanted_length))
         .withColumn("text", F.substring("wanted_folded", shifted_start + 1, size))
     )
-    distance = F.levenshtein("wanted_folded", "known_folded")
-    return (
-        wanted_pieces.join(known_pieces, [within, "known_length", "piece", "text"])
-        .groupBy(within, "wanted")
-        .agg(F.min(F.struct(distance.alias("distance"), "known")).alias("best"))
-        .select(within, "wanted", "best.known", "best.distance")
-        .where(F.col("distance") <= max_distance)
-    )
+    shared = [within, "known_length", "piece", "text"]
+    return wanted_pieces.join(known_pieces, shared).select(within, "wanted", "known")
 
 
 def _folded(names: DataFrame, within: str, side: str) -> DataFrame:
-    return names.toDF(within, side).withColumn(f"{side}_folded", F.lower(F.trim(side)))
+    return names.toDF(within, side).withColumn(f"{side}_folded", _fold(side))
+
+
+def _fold(name: str) -> Column:
+    return F.lower(F.trim(name))
 
 
 def _placements(edits: int) -> Column:

@@ -4,7 +4,9 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
+from fieldtally.operators import spelling
 from fieldtally.operators.components import connected_components
 from fieldtally.operators.spelling import nearest_spellings
 from fieldtally.plans.identity import near_name_matches
@@ -36,8 +38,7 @@ def nearest_by_brute_force(wanted, known, max_distance):
             yield group, name, nearest, distance
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 100_000], ids=["contraction", "union_find"])
-def test_components_of_chains_stars_rings_and_lone_nodes(spark, single_task_edges):
+def test_components_of_chains_stars_rings_and_lone_nodes(spark):
     chain, star, ring, lone = range(-20_000, 100), range(100, 140), range(140, 150), range(150, 151)
     edges = [
         *((node, node + 1) for node in chain[:-1]),
@@ -45,7 +46,7 @@ def test_components_of_chains_stars_rings_and_lone_nodes(spark, single_task_edge
         *((node, ring[(place + 1) % len(ring)]) for place, node in enumerate(ring)),
         (lone[0], lone[0]),
     ]
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges * 2), single_task_edges)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges * 2))
     members = {}
     for node, component in rows_of(labels):
         members.setdefault(component, []).append(node)
@@ -53,7 +54,9 @@ def test_components_of_chains_stars_rings_and_lone_nodes(spark, single_task_edge
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
-def test_no_close_spelling_is_missed(spark, max_distance):
+@pytest.mark.parametrize("longest_short_name", [3, spelling.LONGEST_SHORT_NAME])
+def test_no_close_spelling_is_missed(spark, monkeypatch, max_distance, longest_short_name):
+    monkeypatch.setattr(spelling, "LONGEST_SHORT_NAME", longest_short_name)
     chance = random.Random(max_distance)
 
     def names():
@@ -68,6 +71,15 @@ def test_no_close_spelling_is_missed(spark, max_distance):
     assert_rows(found, nearest_by_brute_force(wanted, known, max_distance))
 
 
+def test_names_with_a_shared_beginning_are_not_all_compared(spark):
+    """Comparing 20,000 such names a side with each other would take a quarter of an hour."""
+    names = spark.range(20_000).select(
+        F.lit(1), F.concat(F.lit("mari"), F.left(F.md5(F.hex("id")), F.lit(10))).alias("name")
+    )
+    found = nearest_spellings(names.withColumn("name", F.concat("name", F.lit("z"))), names, "grp", 2)
+    assert found.where("wanted = known || 'z' AND distance = 1").count() == 20_000
+
+
 @pytest.mark.parametrize("tables", ["sample", "tangled", "empty"])
 def test_near_name_matches(spark, request, tables):
     source = request.getfixturevalue(tables)
