@@ -14,9 +14,6 @@ from fieldtally.operators.ordering import earlier_count, earlier_max, look_back
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 
-# The chain is solved in memory, so it is refused if the code table ever names more channels.
-MAX_CHANNELS = 500
-
 
 def channel_removal_effects(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
@@ -25,12 +22,9 @@ def channel_removal_effects(
 
     A voter's path runs through their contacts by any channel. It ends in success at their first
     supporter answer, or in failure if they gave none. Spark counts the steps of all paths; what is
-    left to solve is a linear system with one unknown per channel.
+    left is to invert one matrix with a row per channel of the code table.
     """
-    most_steps = (MAX_CHANNELS + 1) ** 2
-    steps = step_counts(Campaign(spark, source, settings)).take(most_steps + 1)
-    if len(steps) > most_steps:
-        raise ValueError(f"contact paths use more than {MAX_CHANNELS} channels")
+    steps = step_counts(Campaign(spark, source, settings)).collect()
     return spark.createDataFrame(_success_chances(steps)).withColumn(
         "removal_effect", 1 - ratio("chance_without", "base_chance")
     )
@@ -74,17 +68,18 @@ def _success_chances(steps: list[Row]) -> pa.Table:
         counts[place[step.origin], place[step.channel]] = step.steps
     touches, starts = counts.sum(axis=0)[:size], counts[size, :size]
 
-    def chance(usable: np.ndarray) -> float:
-        """With h the chance of success from a channel: touches * h = moves @ h + successes."""
-        moves = counts[:size, :size] * usable
-        from_channel = np.linalg.solve(np.diag(touches) - moves, counts[:size, size])
-        return float((starts * usable) @ from_channel / starts.sum())
-
+    # With h the chance of success from each channel, touches * h = moves @ h + successes.
+    visits = np.linalg.inv(np.diag(touches) - counts[:size, :size])
+    first = starts / max(starts.sum(), 1)
+    from_channel = visits @ counts[:size, size]
+    base = first @ from_channel
+    # Removing a channel loses the paths that ever reach it and would have succeeded from there.
+    ever_reached = first @ visits / np.diag(visits)
     return pa.table(
         {
             "channel": pa.array(channels, pa.string()),
             "touches": touches,
-            "base_chance": np.full(size, chance(np.ones(size)) if size else 0.0),
-            "chance_without": np.array([chance(usable) for usable in 1 - np.eye(size)], float),
+            "base_chance": np.full(size, base),
+            "chance_without": np.maximum(base - ever_reached * from_channel, 0),
         }
     )

@@ -5,6 +5,10 @@ puts each in an arm by their *first* attempt since (text, call or none), and lea
 chance of a supporter answer from what was known of the voter beforehand. Using only the first
 attempt keeps the follow-ups that a promising voter attracts out of the comparison.
 
+An attempt cannot have caused an earlier answer, so voters identified before theirs are left out.
+Untouched voters are dealt starting times like those of the attempts and are treated in the same
+way, which gives all arms equally long to answer.
+
 Staff chose whom to contact, so the differences are adjusted for the traits used here but are not
 the result of an experiment. ``holdout_assignment`` draws a control group to confirm them with.
 """
@@ -13,15 +17,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
 from fieldtally.functions.measures import is_true
-from fieldtally.functions.times import before
+from fieldtally.functions.times import before, hour_start, since, wall_clock
 from fieldtally.models.logistic import ChanceModel, magnitude, traits
 from fieldtally.models.voters import voter_profiles
-from fieldtally.operators.contacts import attempts, is_call, is_text
+from fieldtally.operators.contacts import attempts, is_call, is_text, opted_out
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.workspace import materialize
@@ -29,6 +34,8 @@ from fieldtally.sources.workspace import materialize
 # Each arm, and the column for its predicted chance.
 CHANCES = {"none": "chance_untouched", "text": "chance_if_texted", "call": "chance_if_called"}
 
+_STARTING_TIMES = 100
+
 
 def channel_uplift_model(
     spark: SparkSession,
@@ -40,8 +47,9 @@ def channel_uplift_model(
     """For each audience voter without a supporter answer, what a text or a call would add.
 
     Only what happened before ``as_of`` is used, by default everything through the final day. The
-    chances are of a supporter answer within ``window``, and each uplift is a chance minus the one
-    without any attempt. ``opted_out`` marks those who must not be contacted all the same.
+    chances are of a supporter answer between an attempt and the end of a ``window`` like the last.
+    Each uplift is a chance minus the one without any attempt, and ``best_channel`` is null unless
+    one is positive. ``opted_out`` marks those who must not be contacted all the same.
     """
     as_of = as_of or settings.final_day + timedelta(days=1)
     window_start = as_of - window
@@ -55,14 +63,18 @@ def channel_uplift_model(
         .when(first_attempt == first_call, "call")
         .otherwise("none")
     )
-    open_at_start = voters.where(~is_true(before("identified_at", window_start)))
+    attempted = voters.where(~is_true(before("identified_at", window_start))).select(first_attempt)
+    start = F.coalesce(first_attempt, _time_like(attempted, window_start))
+    open_at_start = voters.where(~is_true(F.col("identified_at") < start))
     model = ChanceModel.fit(open_at_start, _traits(arm, "then"), identified)
 
     scored = voters.where(~identified).withColumns(
         {chance: model.chance(_traits(F.lit(name), "now")) for name, chance in CHANCES.items()}
     )
     by_text, by_call, untouched = (F.col(CHANCES[name]) for name in ("text", "call", "none"))
-    best = F.when(by_call > by_text, settings.call_channel).otherwise(settings.text_channel)
+    best = F.when(by_call > F.greatest(by_text, untouched), settings.call_channel).when(
+        by_text > untouched, settings.text_channel
+    )
     return scored.select(
         *VOTER,
         *CHANCES.values(),
@@ -73,15 +85,25 @@ def channel_uplift_model(
     )
 
 
+def _time_like(times: DataFrame, default: date) -> Column:
+    """For each voter, a time drawn by their hash from those given. One row per hour is collected."""
+    hours = times.toDF("at").dropna().groupBy(hour_start("at")).agg(F.min("at"), F.count("*"))
+    counted = sorted(hours.collect()) or [(None, default, 1)]
+    reached = np.cumsum([count for _, _, count in counted])
+    quantiles = np.searchsorted(reached / reached[-1], (np.arange(_STARTING_TIMES) + 0.5) / _STARTING_TIMES)
+    choices = F.array(*(wall_clock(counted[place][1]) for place in quantiles))
+    return choices[F.pmod(F.hash(*VOTER), F.lit(_STARTING_TIMES))]
+
+
 def _traits(arm: Column, moment: str) -> Column:
-    """Each trait once shared by all arms and once for this arm, which lets the effects differ."""
+    """Each trait once for all arms and once more for a channel, whose effect is 0 until seen."""
     shared = {
         "segment": F.col("segment"),
         "state": F.col("state"),
         **{count: magnitude(f"{count}_{moment}") for count in ("texts", "calls", "reached")},
     }
     own = {f"arm/{name}": F.struct(arm, value) for name, value in shared.items()}
-    return traits({"arm": arm, **shared, **own})
+    return F.when(arm == "none", traits(shared)).otherwise(traits({"arm": arm, **shared, **own}))
 
 
 def _voter_histories(campaign: Campaign, window_start: date, as_of: date) -> DataFrame:
@@ -103,7 +125,12 @@ def _voter_histories(campaign: Campaign, window_start: date, as_of: date) -> Dat
         .groupBy(*VOTER)
         .agg(F.min("responded_at").alias("identified_at"))
     )
-    opt_outs = campaign.opt_outs.withColumn("opted_out", F.lit(True))
+    opt_outs = (
+        campaign.with_result(campaign.known_contacts)
+        .where(opted_out(settings) & ~is_true(since("contacted_at", as_of)))
+        .select(*VOTER, F.lit(True).alias("opted_out"))
+        .distinct()
+    )
     return (
         voter_profiles(campaign["audience"])
         .join(effort, VOTER, "left")

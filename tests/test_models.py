@@ -32,12 +32,15 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import (
     CANVASSED,
     NOT_HOME,
+    OPTED_OUT,
     PHONE,
     SMS,
     STRONG,
     SUPPORT_QUESTION,
+    add_file,
     at,
     frame,
+    tangled_tables,
     write_tables,
 )
 
@@ -152,8 +155,29 @@ def test_uplift_recovers_planted_effects(spark, tmp_path):
         assert row.best_channel == ("Phone" if truth[PHONE] > truth[SMS] else "SMS Text")
 
 
+def test_texts_that_come_after_the_answers_have_no_uplift(spark, tmp_path):
+    tables, answered, texted = defaultdict(list), at("10-20 18:00"), at("10-28 18:00")
+    for person in range(3000):
+        tables["audience"].append((person, "AZ", "New", 1, None))
+        if person % 3 == 0:
+            tables["voter_responses"].append((person, "AZ", answered, SUPPORT_QUESTION, STRONG))
+        if person % 3 == 0 or person % 10 == 0:
+            tables["voter_contacts"].append((person, person, "AZ", texted, SMS, NOT_HOME, texted))
+    for row in channel_uplift_model(spark, write_tables(tmp_path, **tables)).collect():
+        assert row.text_uplift <= 0 and row.call_uplift == 0 and row.best_channel is None
+
+
+def test_uplift_knows_nothing_of_later_days(spark, tmp_path):
+    source, as_of, later = write_tables(tmp_path, **tangled_tables(1)), date(2020, 10, 13), at("10-13")
+    before_news = rows_of(channel_uplift_model(spark, source, as_of=as_of))
+    voters = [row[:2] for row in before_news]
+    add_file(source, "voter_contacts", [(1, *voter, later, SMS, OPTED_OUT, later) for voter in voters])
+    add_file(source, "voter_responses", [(*voter, later, SUPPORT_QUESTION, STRONG) for voter in voters])
+    assert_rows(channel_uplift_model(spark, source, as_of=as_of), before_news)
+
+
 def test_every_unidentified_voter_gets_an_uplift(spark, tangled):
-    scored = channel_uplift_model(spark, tangled).where(F.abs("text_uplift") < 1).dropna()
+    scored = channel_uplift_model(spark, tangled).drop("best_channel").where("abs(text_uplift) < 1").dropna()
     unidentified = f"""
         SELECT person_id, state FROM audience WHERE person_id NOTNULL AND state NOTNULL
         EXCEPT
