@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.times import since
 from fieldtally.operators.contacts import of_known_voters
 from fieldtally.settings import Settings
+from fieldtally.sources.schemas import VOTER
 
 
 def shows_support(answer: Column, settings: Settings) -> Column:
@@ -24,12 +25,23 @@ def is_qualifying(settings: Settings) -> Column:
     )
 
 
-def support_answers(voter_responses: DataFrame, settings: Settings) -> DataFrame:
-    """Known voters' answers to the support question since the cutoff, favourable or not."""
+def all_support_answers(voter_responses: DataFrame, settings: Settings) -> DataFrame:
+    """Known voters' answers to the support question, favourable or not, of any date or none."""
     return of_known_voters(voter_responses).where(
-        (F.col("question_id") == settings.support_question)
-        & F.col("answer_id").isNotNull()
-        & since("responded_at", settings.cutoff)
+        (F.col("question_id") == settings.support_question) & F.col("answer_id").isNotNull()
+    )
+
+
+def support_answers(voter_responses: DataFrame, settings: Settings) -> DataFrame:
+    """The same since the cutoff."""
+    answers = all_support_answers(voter_responses, settings)
+    return answers.where(since("responded_at", settings.cutoff))
+
+
+def latest_answers(answers: DataFrame) -> DataFrame:
+    """Each voter's latest ``answer_id`` and ``responded_at``. An undated answer is the oldest."""
+    return answers.groupBy(*VOTER).agg(
+        latest_answer().alias("answer_id"), F.max("responded_at").alias("responded_at")
     )
 
 

@@ -18,11 +18,13 @@ def turnout_chase_list(
     """The eligible supporters to remind to vote, with the channel that last reached each.
 
     A voter's latest answer on support decides, and a pledge counts for those who have given none.
-    Anyone who has opted out is left off. ``reached_by`` is null if no logged attempt got through.
+    Anyone who has opted out is left off. A logged conversation reaches a voter, and so does any
+    answer or pledge on the texting platform; ``reached_by`` is null if there was neither.
     """
     campaign = Campaign(spark, source, settings)
-    last_success = F.max(F.when(was_reached(settings), F.struct("touched_at", "channel")))
-    history = campaign.named_touches.groupBy(*VOTER).agg(
+    reached = F.col("result").isin(settings.reached_result, settings.pledge_result)
+    last_success = F.max(F.when(reached, F.struct("touched_at", "channel")))
+    history = campaign.all_touches.groupBy(*VOTER).agg(
         last_success["channel"].alias("reached_by"), F.max("touched_at").alias("last_attempt_at")
     )
     basis = F.when(F.col("supports"), "answer").otherwise("pledge")

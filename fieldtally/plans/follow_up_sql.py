@@ -14,12 +14,16 @@ supporters AS (
     SELECT person_id, state, 'pledge' FROM ({PLEDGERS}) ANTI JOIN latest USING (person_id, state)
 )
 SELECT person_id, state, basis,
-    first(channel ORDER BY touched_at DESC, channel DESC) FILTER (reached) AS reached_by,
+    first(channel ORDER BY touched_at DESC NULLS LAST, channel DESC) FILTER (reached) AS reached_by,
     max(touched_at) AS last_attempt_at
 FROM supporters
 JOIN ({ELIGIBLE_VOTERS}) USING (person_id, state)
 ANTI JOIN ({OPT_OUTS}) USING (person_id, state)
-LEFT JOIN ({ATTEMPTS}) USING (person_id, state)
+LEFT JOIN (
+    {ATTEMPTS}
+    UNION ALL
+    SELECT person_id, state, 'SMS Text', touched_at, result IS NOT NULL FROM ({PLATFORM_TOUCHES})
+) USING (person_id, state)
 GROUP BY ALL
 """
 

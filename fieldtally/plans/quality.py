@@ -104,19 +104,24 @@ def state_spelling_losses(
 ) -> DataFrame:
     """Eligible voters with touches that the report misses because their state is misspelt.
 
-    A misspelling differs in letter case or outer blanks. The ``uncounted`` have no other logged
-    touch, so repairing the log would add them to the logged attempts.
+    A misspelling differs in letter case or outer blanks, and may be in the log or in the audience.
+    Voters are counted under the repaired state. The ``uncounted`` have no other logged touch, so a
+    repair would add them to the logged attempts.
     """
     campaign = Campaign(spark, source, settings)
-    repaired = F.upper(F.trim("state"))
-    misspelt = F.col("state") != repaired
+    repaired = F.upper(F.trim("state")).alias("repaired")
+    logged = campaign.touches.groupBy("person_id", repaired).agg(
+        F.collect_set("state").alias("spellings")
+    )
+    counted = F.array_contains("spellings", F.col("state"))
     return (
-        campaign.touches.groupBy("person_id", repaired.alias("state"))
-        .agg(F.bool_or(misspelt).alias("affected"), F.bool_and(misspelt).alias("uncounted"))
-        .where("affected")
-        .join(campaign.eligible_voters(), VOTER)
-        .groupBy("state")
-        .agg(F.count("*").alias("affected"), F.count_if("uncounted").alias("uncounted"))
+        campaign.eligible_voters()
+        .select(*VOTER, repaired)
+        .join(logged, ["person_id", "repaired"])
+        .where(F.size("spellings") > counted.cast("int"))
+        .groupBy("repaired")
+        .agg(F.count("*").alias("affected"), F.count_if(~counted).alias("uncounted"))
+        .withColumnRenamed("repaired", "state")
     )
 
 

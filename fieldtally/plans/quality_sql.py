@@ -63,13 +63,14 @@ GROUP BY origin
 
 STATE_SPELLING_LOSSES = f"""
 WITH attempts AS ({ATTEMPTS})
-SELECT state, count(*) AS affected,
+SELECT upper(trim(v.state)) AS state, count(*) AS affected,
     count(*) FILTER (NOT EXISTS (FROM attempts WHERE person_id = v.person_id AND state = v.state))
         AS uncounted
 FROM ({ELIGIBLE_VOTERS}) v
 WHERE EXISTS (
     FROM attempts
-    WHERE person_id = v.person_id AND state <> v.state AND upper(trim(state)) = v.state
+    WHERE person_id = v.person_id AND state <> v.state
+        AND upper(trim(state)) = upper(trim(v.state))
 )
-GROUP BY state
+GROUP BY 1
 """

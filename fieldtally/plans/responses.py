@@ -9,9 +9,11 @@ from fieldtally.campaign import Campaign, Source
 from fieldtally.functions.measures import any_true
 from fieldtally.functions.times import before, since
 from fieldtally.operators.responses import (
+    all_support_answers,
     first_answer,
     is_qualifying,
     latest_answer,
+    latest_answers,
     shows_support,
     support_answers,
 )
@@ -63,10 +65,10 @@ def supporter_counts(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020
 ) -> DataFrame:
     """Voters per state who were asked about support, and those who ever stated it."""
-    answers = support_answers(Campaign(spark, source, settings)["voter_responses"], settings)
+    answers = all_support_answers(Campaign(spark, source, settings)["voter_responses"], settings)
     return (
         answers.groupBy(*VOTER)
-        .agg(any_true(is_qualifying(settings)).alias("supports"))
+        .agg(any_true(shows_support(F.col("answer_id"), settings)).alias("supports"))
         .groupBy("state")
         .agg(F.count("*").alias("asked"), F.count_if("supports").alias("supporters"))
     )
@@ -77,7 +79,8 @@ def audience_latest_answers(
 ) -> DataFrame:
     """Every eligible voter with their latest answer on support; null if they have given none."""
     campaign = Campaign(spark, source, settings)
-    return campaign.eligible_voters().join(campaign.latest_views, VOTER, "left").drop("supports")
+    answers = all_support_answers(campaign["voter_responses"], settings)
+    return campaign.eligible_voters().join(latest_answers(answers), VOTER, "left")
 
 
 def support_shifts(

@@ -1,11 +1,6 @@
 """The response queries stated in DuckDB SQL."""
 
-from fieldtally.campaign_sql import (
-    ELIGIBLE_VOTERS,
-    LATEST_SUPPORT_ANSWERS,
-    QUALIFIES,
-    SUPPORT_ANSWERS,
-)
+from fieldtally.campaign_sql import ELIGIBLE_VOTERS, QUALIFIES, SUPPORT_ANSWERS
 
 RECENT_RESPONSES = "SELECT * FROM voter_responses WHERE responded_at >= DATE '2020-09-11'"
 
@@ -28,14 +23,24 @@ SELECT state,
 FROM voter_responses GROUP BY ALL
 """
 
+ALL_SUPPORT_ANSWERS = """
+SELECT * FROM voter_responses
+WHERE COLUMNS(* EXCLUDE responded_at) IS NOT NULL AND question_id = 369282
+"""
+
 SUPPORTER_COUNTS = f"""
 SELECT state, count(DISTINCT person_id) AS asked,
-    count(DISTINCT person_id) FILTER ({QUALIFIES}) AS supporters
-FROM ({SUPPORT_ANSWERS}) GROUP BY state
+    count(DISTINCT person_id) FILTER (answer_id IN (1519015, 1519016)) AS supporters
+FROM ({ALL_SUPPORT_ANSWERS}) GROUP BY state
 """
 
 AUDIENCE_LATEST_ANSWERS = f"""
-SELECT * FROM ({ELIGIBLE_VOTERS}) LEFT JOIN ({LATEST_SUPPORT_ANSWERS}) USING (person_id, state)
+SELECT * FROM ({ELIGIBLE_VOTERS})
+LEFT JOIN (
+    SELECT DISTINCT ON (person_id, state) person_id, state, answer_id, responded_at
+    FROM ({ALL_SUPPORT_ANSWERS})
+    ORDER BY responded_at DESC NULLS LAST, answer_id
+) USING (person_id, state)
 """
 
 SUPPORT_SHIFTS = f"""
