@@ -15,7 +15,7 @@ from fieldtally.campaign import Campaign
 from fieldtally.operators.validation import OK, with_contact_status
 from fieldtally.sources.batch_table import BatchTable
 from fieldtally.sources.daily_table import DailyTable
-from fieldtally.sources.delimited import PROVENANCE, stream_csv
+from fieldtally.sources.delimited import PROVENANCE, csv_records, stream_lines
 from fieldtally.sources.schemas import SCHEMAS, conform, extended
 from fieldtally.sources.upsert_table import UpsertTable
 from fieldtally.sources.workspace import cached
@@ -30,12 +30,9 @@ class ContactFileLoader(StreamJob):
     The campaign supplies the code tables that rows are checked against.
     """
 
-    def __init__(
-        self, campaign: Campaign, files: str, output: str | None = None, multiline: bool = True
-    ) -> None:
+    def __init__(self, campaign: Campaign, files: str, output: str | None = None) -> None:
         super().__init__(campaign, output)
         self._files = files
-        self._multiline = multiline
         self.contacts = BatchTable(self.spark, f"{self.output}/contacts", SCHEMAS["voter_contacts"])
         self.quarantine = BatchTable(
             self.spark,
@@ -44,16 +41,15 @@ class ContactFileLoader(StreamJob):
         )
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return stream_csv(
-            self.spark, self._files, "voter_contacts", files_per_batch, self._multiline
-        )
+        return stream_lines(self.spark, self._files, files_per_batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         status = F.when(F.col("unreadable_line").isNull(), F.col("status")).otherwise(UNREADABLE)
-        checked = with_contact_status(
-            batch, self.campaign["contact_types"], self.campaign["results"]
-        ).withColumn("status", status)
-        with cached(checked):
+        codes = self.campaign["contact_types"], self.campaign["results"]
+        with (
+            csv_records(batch, "voter_contacts") as rows,
+            cached(with_contact_status(rows, *codes).withColumn("status", status)) as checked,
+        ):
             self.contacts.write(batch_id, checked.where(F.col("status") == OK))
             self.quarantine.write(batch_id, checked.where(F.col("status") != OK))
 
@@ -85,13 +81,16 @@ class SurveyFileLoader(StreamJob):
         )
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return stream_csv(self.spark, self._files, "message_surveys", files_per_batch)
+        return stream_lines(self.spark, self._files, files_per_batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reason = F.when(F.col("unreadable_line").isNotNull(), UNREADABLE).when(
             F.coalesce("contact_id", F.lit("")) == "", "no_contact"
         )
-        with cached(batch.withColumn("reason", reason)) as checked:
+        with (
+            csv_records(batch, "message_surveys") as rows,
+            cached(rows.withColumn("reason", reason)) as checked,
+        ):
             self.quarantine.write(batch_id, checked.where(F.col("reason").isNotNull()))
             usable = checked.where(F.col("reason").isNull())
             self.answers.merge_batch(batch_id, usable.withColumn("copies", F.lit(1)))

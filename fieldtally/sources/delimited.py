@@ -2,15 +2,26 @@
 
 A bare empty field is null and ``""`` is empty text. Spark's defaults would trim blanks, treat
 backslashes as escapes, cut times to milliseconds and confuse the two kinds of nothing.
+
+Spark's reader for fields with line breaks gives each file to one task, and lets a single unclosed
+quote swallow the rest of it. So exports are read as lines, by many tasks, and only those lines are
+joined again that together form a well-made record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fieldtally.operators.ordering import expand_range
+from fieldtally.operators.skew import broadcast_if_small
 from fieldtally.sources.locations import file_stream
-from fieldtally.sources.schemas import extended
+from fieldtally.sources.schemas import SCHEMAS, extended
+from fieldtally.sources.workspace import cached, materialize
 
 # Added to each row read: the file it came from, and its text if it does not fit the schema.
 PROVENANCE = "source_file string, unreadable_line string"
@@ -19,12 +30,16 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 # Spark turns any field equal to its null token into null, quoted or not, and the default token is
 # empty text. A Unicode noncharacter cannot occur in exported text.
-_UNUSED_NULL_TOKEN = "\uffff"
+_READING = {**_DIALECT, "nullValue": "￿"}
+
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_WHOLE_FIELDS = rf'\A(?:{_QUOTED}|[^",]*+)(?:,(?:{_QUOTED}|[^",]*+))*+\r?\z'
+_LINE = ["source_file", "number"]
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows as CSV files into a new folder."""
-    rows.write.options(
+def write_csv(rows: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> None:
+    """Write rows as CSV files into a new folder, with subfolders in place of some columns."""
+    rows.write.partitionBy(*divided_by).options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -32,28 +47,98 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def stream_csv(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    files_per_batch: int | None = None,
-    multiline: bool = True,
-) -> DataFrame:
-    """A folder's CSV files as a stream with an input table's schema and ``PROVENANCE``.
+def read_own_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All that ``write_csv`` has written under a folder. A damaged record fails the read."""
+    reader = spark.read.options(**_READING, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(folder, schema, mode="FAILFAST")
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A folder's files as a stream of lines, for ``csv_records``."""
+    lines = file_stream(spark, files_per_batch).text(folder, lineSep="\n")
+    origin = "_metadata.file_path", "_metadata.file_block_start"
+    return lines.select("value", *origin).toDF("text", "source_file", "block")
+
+
+@contextmanager
+def csv_records(lines: DataFrame, table: str) -> Iterator[DataFrame]:
+    """The records of one batch of ``stream_lines``, with an input table's schema and ``PROVENANCE``.
+
+    Blank lines are skipped. A file whose header names other columns fails the read.
+    """
+    names = SCHEMAS[table].names
+    with cached(lines.withColumn("number", F.monotonically_increasing_id())) as in_read_order:
+        numbered = _numbered_within_files(in_read_order)
+        joined = materialize(_records_of_several_lines(numbered, len(names)))
+        single = numbered.join(_lines_of(joined), _LINE, "left_anti")
+        yield _parsed(single.unionByName(joined.select(*single.columns)), table)
+
+
+def _numbered_within_files(lines: DataFrame) -> DataFrame:
+    """Turn numbers that are consecutive within a block of a file into line numbers from 0."""
+    ends = F.sum("lines").over(Window.partitionBy("source_file").orderBy("block"))
+    shifts = materialize(
+        lines.groupBy("source_file", "block")
+        .agg(F.count("*").alias("lines"), F.max("number").alias("last"))
+        .select("source_file", "block", (ends - 1 - F.col("last")).alias("shift"))
+    )
+    return lines.join(broadcast_if_small(shifts), ["source_file", "block"]).select(
+        "source_file", (F.col("number") + F.col("shift")).alias("number"), "text"
+    )
+
+
+def _records_of_several_lines(lines: DataFrame, n_fields: int) -> DataFrame:
+    """``(source_file, number, last, text)`` of the records that have a line break in a field.
 
-    A file whose header names other columns fails the read. Fields may hold line breaks, at the
-    price of one task per file; without ``multiline`` large files are split among tasks.
+    Such a record runs from one line with an odd number of quotes to the next. Where two would share
+    a line, the earlier one gets it, as it would from a reader that starts at the top.
     """
+    text, quote = F.col("text"), F.lit('"')
+    in_file = Window.partitionBy("source_file").orderBy("number")
+    odd = lines.where(F.regexp_count(text, quote) % 2 == 1).select(
+        *_LINE,
+        F.concat(text, quote).rlike(_WHOLE_FIELDS).alias("opens"),
+        F.concat(quote, text).rlike(_WHOLE_FIELDS).alias("closes"),
+    )
+    last = F.lead(F.when(F.col("closes"), F.col("number"))).over(in_file)
+    spans = materialize(odd.withColumn("last", last).where("opens").dropna())
+
+    in_order = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
+    commas = F.regexp_count(F.regexp_replace(text, _QUOTED, ""), F.lit(","))
+    follows_on = F.lag("last").over(in_file).eqNullSafe(F.col("number"))
+    return (
+        lines.join(_lines_of(spans), _LINE)
+        .groupBy("source_file", "last")
+        .agg(F.min("number").alias("number"), F.array_join(in_order, "\n").alias("text"))
+        .where(text.rlike(_WHOLE_FIELDS) & (commas == n_fields - 1))
+        .withColumn("place", F.row_number().over(in_file))
+        .withColumn("chain_start", F.when(~follows_on, F.col("place")))
+        .withColumn("chain_start", F.max("chain_start").over(in_file))
+        .where((F.col("place") - F.col("chain_start")) % 2 == 0)
+    )
+
+
+def _lines_of(spans: DataFrame) -> DataFrame:
+    """``(source_file, last, number)`` for every line from each span's ``number`` to its ``last``."""
+    bounds = spans.select("source_file", F.col("number").alias("first"), "last")
+    lines = expand_range(bounds, F.col("first"), F.col("last"), "number")
+    return broadcast_if_small(lines.drop("first"))
+
+
+def _parsed(records: DataFrame, table: str) -> DataFrame:
+    names, text = SCHEMAS[table].names, F.col("text")
+    header_fits = F.lower(F.translate(text, '"', "")) == ",".join(names)
+    complaint = F.concat(F.lit(f"CSV header does not conform to {table} in "), "source_file")
+    is_data = F.when(F.col("number") > 0, text != "").otherwise(
+        F.assert_true(header_fits, complaint).isNotNull()
+    )
+    options = {**_READING, "header": False, "columnNameOfCorruptRecord": "unreadable_line"}
+    row = F.from_csv(text, extended(table, "unreadable_line string").toDDL(), options)
+    unclosed = text.contains('"') & F.concat(text, F.lit('"')).rlike(_WHOLE_FIELDS)
+    unreadable = F.when(unclosed | F.col("row.unreadable_line").isNotNull(), text)
     return (
-        file_stream(spark, files_per_batch)
-        .schema(extended(table, "unreadable_line string"))
-        .options(
-            **_DIALECT,
-            multiLine=multiline,
-            nullValue=_UNUSED_NULL_TOKEN,
-            enforceSchema=False,
-            columnNameOfCorruptRecord="unreadable_line",
-        )
-        .csv(folder)
-        .withColumn("source_file", F.col("_metadata.file_path"))
+        records.withColumn("text", F.left(text, F.length(text) - text.endswith("\r").cast("int")))
+        .where(is_data)
+        .withColumn("row", row)
+        .select(*(f"row.{name}" for name in names), "source_file", unreadable.alias("unreadable_line"))
     )

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fieldtally import Campaign
 from fieldtally.jobs.loading import ContactFileLoader, SurveyFileLoader, TargetListStore
@@ -33,6 +34,7 @@ AWKWARD_TEXTS = [
     "windows\r\nline",
     "lone\rreturn",
     "\n",
+    "looks like a record:\n7,Ana,Why?,No,\n\nbut is not",
     "\ttab",
     "#hash",
     "null",
@@ -76,12 +78,9 @@ def test_contacts_get_the_first_status_that_applies(spark, campaign, files):
     assert_rows(loader.contacts.read(), [row[:-1] for row in expected[:3]])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_unreadable_lines_are_kept_and_only_new_files_are_added(
-    campaign, files, tmp_path, multiline
-):
+def test_unreadable_lines_are_kept_and_only_new_files_are_added(campaign, files, tmp_path):
     def load():
-        loader = ContactFileLoader(campaign, str(files), str(tmp_path / "out"), multiline)
+        loader = ContactFileLoader(campaign, str(files), str(tmp_path / "out"))
         loader.catch_up()
         return loader
 
@@ -104,6 +103,42 @@ def test_unreadable_lines_are_kept_and_only_new_files_are_added(
     assert all(row.source_file.endswith("monday.csv") for row in set_aside)
 
 
+def test_an_unclosed_quote_costs_one_line_of_a_file_that_many_tasks_read(campaign, files, configure):
+    class CountsTasks(ContactFileLoader):
+        def process(self, batch, batch_id):
+            self.tasks = batch.select(F.spark_partition_id()).distinct().count()
+            super().process(batch, batch_id)
+
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+    lines = [f"{number},1,AZ,{MADE},1,3,{LOADED}" for number in range(50_000)]
+    # Made-up damage, and further on a sound record with a line break.
+    damaged = f'1,1,"AZ,{MADE},1,3,{LOADED}'
+    lines.insert(10, damaged)
+    lines.insert(40_000, f'2,1,"A\nZ",{MADE},1,3,{LOADED}')
+    files.mkdir()
+    (files / "a.csv").write_text("\n".join([CONTACT_HEADER, *lines]))
+    loader = CountsTasks(campaign, str(files))
+    loader.catch_up()
+    assert loader.contacts.read().count() == 50_000
+    set_aside = loader.quarantine.read().select("status", "unreadable_line")
+    assert_rows(set_aside, [("unreadable", damaged), ("bad_state", None)])
+    assert loader.tasks >= 8
+
+
+def test_answers_around_an_unclosed_quote_survive_across_tasks(campaign, files, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 500})
+    responses = [f"line\n{number}\n" * 5 for number in range(60)]
+    lines = [f'7,Ana,Why?,"{response}",' for response in responses]
+    # Made-up damage.
+    lines.insert(3, '7,Ana,Why?,"Never closed,')
+    files.mkdir()
+    header = ",".join(SCHEMAS["message_surveys"].names)
+    (files / "a.csv").write_text("\n".join([header, *lines, ""]))
+    loader = SurveyFileLoader(campaign, str(files))
+    assert_rows(loader.catch_up(), [("7", "Ana", "Why?", text, None, 1) for text in responses])
+    assert_rows(loader.quarantine.read().select("unreadable_line"), [(lines[3],)])
+
+
 def test_a_file_with_other_columns_is_refused(campaign, files):
     files.mkdir()
     swapped = CONTACT_HEADER.replace("contact_id,person_id", "person_id,contact_id")
