@@ -19,11 +19,12 @@ from fieldtally.operators import (
     voter_credit,
 )
 from fieldtally.session import map_concurrently
-from fieldtally.settings import Settings
-from fieldtally.sources.locations import open_location
+from fieldtally.settings import Settings, StoredAs
+from fieldtally.sources.locations import Location, open_location
 from fieldtally.sources.schemas import CRM_TABLES, VOTER, VOTER_TABLES, InputError, conform
 
-# A folder of Parquet tables, ``catalog:<database>``, or DataFrames by table name.
+# A folder of Parquet tables, ``catalog:<database>``, or DataFrames by table name. The settings
+# can name another place for any table.
 Source = str | Mapping[str, DataFrame]
 
 
@@ -58,16 +59,23 @@ class Campaign:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of the files it has now and those added later."""
-        if isinstance(self.source, Mapping):
+        stored, location = self._whereabouts(name)
+        if location is None:
             raise InputError(f"input table {name} must be stored to be read as a stream")
-        return open_location(self.spark, self.source).stream_input(name, files_per_batch)
+        return location.stream_input(name, stored, files_per_batch)
 
     def _open(self, name: str) -> DataFrame:
-        if not isinstance(self.source, Mapping):
-            return open_location(self.spark, self.source).read_input(name)
+        stored, location = self._whereabouts(name)
+        if location is not None:
+            return location.read_input(name, stored)
         if name not in self.source:
             raise InputError(f"input table {name} was not given")
-        return conform(self.source[name], name)
+        return conform(self.source[name], name, stored.columns)
+
+    def _whereabouts(self, name: str) -> tuple[StoredAs, Location | None]:
+        stored = self.settings.stored_as(name)
+        place = stored.location or self.source
+        return stored, None if isinstance(place, Mapping) else open_location(self.spark, place)
 
     @property
     def update_time(self) -> Column:
@@ -141,15 +149,9 @@ class Campaign:
     @cached_property
     def latest_views(self) -> DataFrame:
         """Each asked voter's latest answer on support, its time, and whether it ``supports``."""
-        return (
-            responses.support_answers(self["voter_responses"], self.settings)
-            .groupBy(*VOTER)
-            .agg(
-                responses.latest_answer().alias("answer_id"),
-                F.max("responded_at").alias("responded_at"),
-            )
-            .withColumn("supports", responses.shows_support(F.col("answer_id"), self.settings))
-        )
+        answers = responses.support_answers(self["voter_responses"], self.settings)
+        supports = responses.shows_support(F.col("answer_id"), self.settings)
+        return responses.latest_answers(answers).withColumn("supports", supports)
 
     def platform_links(self, *per: str) -> texting.Links:
         """The way from platform recipients to voters, kept apart by the message columns given."""

@@ -1,15 +1,17 @@
-"""Literal code maps, and small sets held as the bits of an integer."""
+"""Literal code maps, and small sets held as the bits of integers."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BITS_PER_WORD = 63
 
-def map_codes(code: Column, labels: Mapping, default: str | int) -> Column:
+
+def map_codes(code: Column, labels: Mapping, default: Column | str | int) -> Column:
     """The label of a code; ``default`` for a null or unlisted one."""
     if not labels:
         return F.lit(default)
@@ -29,3 +31,31 @@ def bits_where(conditions: Mapping[int, Column]) -> Column:
 def has_any(bits: str, wanted: int | Column) -> Column:
     """Whether any of the wanted bits is set in a column."""
     return F.col(bits).bitwiseAND(wanted if isinstance(wanted, Column) else int(wanted)) != 0
+
+
+class LabelSets:
+    """Sets over a fixed list of labels, each held as an array of as many integers as it takes."""
+
+    def __init__(self, labels: Sequence[str]) -> None:
+        self._places = {label: place for place, label in enumerate(labels)}
+        self._words = range(len(labels) // _BITS_PER_WORD + 1)
+
+    def of(self, *labels: str) -> Column:
+        """A constant set."""
+        bits = sum(1 << self._places[label] for label in set(labels))
+        words = ((bits >> _BITS_PER_WORD * word) % (1 << _BITS_PER_WORD) for word in self._words)
+        return F.expr(f"array({', '.join(f'{word}L' for word in words)})")
+
+    def union(self, sets: Column) -> Column:
+        """Aggregate: the labels that are in any of the sets. A null set counts as empty."""
+        return F.array(*(F.coalesce(F.bit_or(sets[word]), F.lit(0)) for word in self._words))
+
+    def place(self, label: Column) -> Column:
+        """The number by which ``has`` knows one of the labels."""
+        return map_codes(label, self._places, 0)
+
+    @staticmethod
+    def has(labels: str, place: Column) -> Column:
+        """Whether the set in a column has the label with this number."""
+        word = F.col(labels)[(place / _BITS_PER_WORD).cast("int")]
+        return F.getbit(word, place % _BITS_PER_WORD) == 1

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fieldtally.operators import funnel
 from fieldtally.session import map_concurrently
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.locations import open_location
+from fieldtally.sources.paths import SharedPath
 from fieldtally.sources.schemas import CRM_TABLES, VOTER_TABLES
 from fieldtally.sources.workspace import materialize, new_work_folder
 
@@ -63,7 +65,8 @@ def refresh_reports(
 
     All reports get the same run instant: ``run_at``, else that of the settings, else now. Every
     input is checked before any work starts, and all reports are computed in full before an old
-    table is touched, so a run that fails on the way leaves readers the previous numbers.
+    table is touched, so a run that fails until then leaves readers the previous numbers. Replacing
+    a table takes a moment and is not atomic: a stop just then leaves it empty until the next run.
     """
     chosen = {name: REPORTS[name] for name in reports}
     campaign = Campaign(spark, source, (settings or Settings()).at(run_at))
@@ -79,6 +82,23 @@ def refresh_reports(
     return {name: destination.read(report.table) for name, report in chosen.items()}
 
 
+def refresh_from_settings_file(
+    spark: SparkSession, settings_file: str, output: str, run_at: datetime | None = None
+) -> dict[str, DataFrame]:
+    """``refresh_reports`` from the tables that a TOML file names under ``inputs``.
+
+    The file may be on any file system that Spark reads.
+    """
+    settings = Settings.from_toml_text(SharedPath(spark, settings_file).read_text())
+    return refresh_reports(spark, {}, output, run_at, settings)
+
+
+def stacked(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several reports in one table, with each one's name in ``report``."""
+    named = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def voter_progress(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020, output: str | None = None
 ) -> DataFrame:
@@ -98,8 +118,7 @@ def refresh_progress_reports(
 ) -> DataFrame:
     """Refresh both reports and list their stored rows, each report numbered in reading order."""
     stored = refresh_reports(spark, source, output, settings=settings)
-    voter, crm = (stored[name].withColumn("report", F.lit(name)) for name in ("voter", "crm"))
     in_order = Window.partitionBy("report").orderBy(*funnel.reading_order(settings))
-    return voter.unionByName(crm, allowMissingColumns=True).select(
+    return stacked(stored).select(
         "report", F.row_number().over(in_order).alias("position"), *stored["voter"].columns
     )

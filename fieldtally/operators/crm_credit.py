@@ -8,8 +8,8 @@ credit can move between states:
 * Support stated at the instant of a call earns call credit in that call's state, provided that the
   person was texted, from anywhere, at some other instant.
 
-States come from the settings, so a set of them fits into the bits of one integer. That turns both
-rules into two aggregations with no join, however many contacts a person has.
+States come from the settings, so a set of them fits into the bits of a few integers. That turns
+both rules into two aggregations with no join, however many contacts a person has.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.codes import has_any, map_codes
+from fieldtally.functions.codes import LabelSets, map_codes
 from fieldtally.functions.measures import any_true
 from fieldtally.operators.contacts import channel_flags, is_touch
 from fieldtally.operators.funnel import CHANNEL_FLAGS, FLAGS, with_overall_flags
@@ -33,7 +33,9 @@ def state_sets(named_contacts: DataFrame, responses: DataFrame, settings: Settin
     The sets are the six per-channel funnel flags, ``contacted`` (at any date, by any channel) and
     ``support_on_text`` (the states whose text coincided with a supporter's answer).
     """
-    state = _committee_bit(settings)
+    states = _label_sets(settings)
+    listed = {committee: states.of(label) for committee, label in settings.committees.items()}
+    state = map_codes(F.col("committee_id"), listed, states.of(settings.other_committee_label))
     touch_flags = channel_flags(settings)
     contacts = named_contacts.select(
         "person_id",
@@ -47,7 +49,7 @@ def state_sets(named_contacts: DataFrame, responses: DataFrame, settings: Settin
     support = responses.where(is_qualifying(settings)).select(
         "person_id", F.col("responded_at").alias("at"), F.lit(True).alias("support")
     )
-    merged_sets = [_union_of(F.col(name)).alias(name) for name in ("contacted", *touch_flags)]
+    merged_sets = [states.union(F.col(name)).alias(name) for name in ("contacted", *touch_flags)]
     texted, called, supports = F.col("texted"), F.col("called"), F.col("support")
     people = (
         contacts.unionByName(support, allowMissingColumns=True)
@@ -57,10 +59,10 @@ def state_sets(named_contacts: DataFrame, responses: DataFrame, settings: Settin
         .groupBy("person_id")
         .agg(
             *merged_sets,
-            F.count_if(texted != 0).alias("text_instants"),
-            _union_of(F.when(supports, texted)).alias("support_on_text"),
-            _union_of(F.when(supports, called)).alias("support_on_call"),
-            _union_of(F.when(supports & (texted == 0), called)).alias("support_on_call_alone"),
+            F.count_if(texted != states.of()).alias("text_instants"),
+            states.union(F.when(supports, texted)).alias("support_on_text"),
+            states.union(F.when(supports, called)).alias("support_on_call"),
+            states.union(F.when(supports & (texted == states.of()), called)).alias("support_on_call_alone"),
         )
     )
     text_credit = F.when(_goes_to_callers(settings), called).otherwise(F.col("support_on_text"))
@@ -71,7 +73,7 @@ def state_sets(named_contacts: DataFrame, responses: DataFrame, settings: Settin
 
 def flags_by_state(sets: DataFrame, labels: Sequence[str], settings: Settings) -> DataFrame:
     """One row of funnel flags per person and each of ``labels`` that has ever contacted them."""
-    flags = {flag: has_any(flag, F.col("state_bit")) for flag in CHANNEL_FLAGS}
+    flags = {flag: LabelSets.has(flag, F.col("state_place")) for flag in CHANNEL_FLAGS}
     placed = _members(sets, "contacted", labels, "state", settings).withColumns(flags)
     return with_overall_flags(placed).select("person_id", "state", *FLAGS)
 
@@ -82,7 +84,7 @@ def text_credit_moves(sets: DataFrame, targets: DataFrame, settings: Settings) -
     ``reported`` counts those whom the report shows: targets credited to a real state.
     """
     patterns = (
-        sets.where(F.col("support_on_text") != 0)
+        sets.where(F.col("support_on_text") != _label_sets(settings).of())
         .join(targets.withColumn("targeted", F.lit(True)), "person_id", "left")
         .groupBy("support_on_text", "called", "t_ids")
         .agg(F.count("*").alias("people"), F.count("targeted").alias("targets"))
@@ -99,7 +101,8 @@ def text_credit_moves(sets: DataFrame, targets: DataFrame, settings: Settings) -
 
 
 def _goes_to_callers(settings: Settings) -> Column:
-    earned_and_called = (F.col("support_on_text") != 0) & (F.col("called") != 0)
+    nowhere = _label_sets(settings).of()
+    earned_and_called = (F.col("support_on_text") != nowhere) & (F.col("called") != nowhere)
     return earned_and_called & F.lit(settings.calling_states_take_text_credit)
 
 
@@ -110,31 +113,20 @@ def _call_credit(settings: Settings) -> Column:
     return (
         F.when(F.col("text_instants") > 1, F.col("support_on_call"))
         .when(F.col("text_instants") == 1, F.col("support_on_call_alone"))
-        .otherwise(0)
+        .otherwise(_label_sets(settings).of())
     )
 
 
-def _state_bits(settings: Settings) -> dict[str, int]:
-    return {label: 1 << place for place, label in enumerate(settings.committee_labels)}
-
-
-def _committee_bit(settings: Settings) -> Column:
-    bits = _state_bits(settings)
-    listed = {committee: bits[label] for committee, label in settings.committees.items()}
-    return map_codes(F.col("committee_id"), listed, bits[settings.other_committee_label])
-
-
-def _union_of(states: Column) -> Column:
-    return F.coalesce(F.bit_or(states), F.lit(0))
+def _label_sets(settings: Settings) -> LabelSets:
+    return LabelSets(settings.committee_labels)
 
 
 def _members(
     rows: DataFrame, states: str, labels: Sequence[str], name: str, settings: Settings
 ) -> DataFrame:
-    """Rows repeated for each label in their set ``states``, as ``name`` and ``<name>_bit``."""
-    bit = map_codes(F.col(name), _state_bits(settings), 0)
+    """Rows repeated for each label in their set ``states``, as ``name`` and ``<name>_place``."""
     return (
         rows.withColumn(name, F.explode(F.lit(list(labels)).cast("array<string>")))
-        .withColumn(f"{name}_bit", bit)
-        .where(has_any(states, F.col(f"{name}_bit")))
+        .withColumn(f"{name}_place", _label_sets(settings).place(F.col(name)))
+        .where(LabelSets.has(states, F.col(f"{name}_place")))
     )

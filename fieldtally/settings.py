@@ -8,6 +8,8 @@ from dataclasses import dataclass, field, fields, replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from fieldtally.sources.schemas import SCHEMAS
+
 # The CRM committee that runs outreach in each state.
 STATE_COMMITTEES = {
     56350: "IA",
@@ -26,9 +28,6 @@ STATE_COMMITTEES = {
 # CRM committees that have a label of their own but belong to no state.
 STATELESS_COMMITTEES = {85292: "DIST"}
 
-# A CRM person's states are kept as the bits of one positive 64-bit integer.
-MAX_COMMITTEE_LABELS = 63
-
 
 @dataclass(frozen=True)
 class CarveOut:
@@ -39,6 +38,18 @@ class CarveOut:
     districts: tuple[int, ...]
 
 
+@dataclass(frozen=True)
+class StoredAs:
+    """Where an input table is kept and what it and its columns are called there, if not as usual.
+
+    ``location`` is a folder or ``catalog:<database>``. ``columns`` maps usual names to stored ones.
+    """
+
+    location: str | None = None
+    table: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Settings:
     """The dates, code names and counting rules of a drive.
@@ -94,6 +105,9 @@ class Settings:
     old_pledges_earn_credit: bool = True
     count_by_bare_id: bool = True
 
+    # The input tables that are kept elsewhere or under other names.
+    inputs: Mapping[str, StoredAs] = field(default_factory=dict)
+
     def __post_init__(self) -> None:
         for setting in fields(self):
             value, kind = getattr(self, setting.name), type(setting.default)
@@ -105,8 +119,11 @@ class Settings:
             raise ValueError(f"final_day {self.final_day} is before the cutoff {self.cutoff}")
         if self.text_channel == self.call_channel:
             raise ValueError("text_channel and call_channel must differ")
-        if len(self.committee_labels) > MAX_COMMITTEE_LABELS:
-            raise ValueError(f"committees may have at most {MAX_COMMITTEE_LABELS} distinct labels")
+        for name, stored in self.inputs.items():
+            if name not in SCHEMAS:
+                raise ValueError(f"inputs: there is no input table {name}")
+            if unknown := sorted(stored.columns.keys() - set(SCHEMAS[name].names)):
+                raise ValueError(f"inputs: {name} has no column {', '.join(unknown)}")
 
     @property
     def states(self) -> list[str]:
@@ -123,6 +140,10 @@ class Settings:
         """Every state, and every label that a CRM contact can be given in place of one."""
         return sorted({*self.committees.values(), self.other_committee_label})
 
+    def stored_as(self, table: str) -> StoredAs:
+        """Where and under which names an input table is kept."""
+        return self.inputs.get(table, StoredAs())
+
     def at(self, run_at: datetime | None = None) -> Settings:
         """These settings with the run instant fixed: as given, else as already set, else now."""
         return replace(self, run_at=run_at or self.run_at or datetime.now(UTC))
@@ -140,16 +161,23 @@ class Settings:
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
         """Settings from a TOML file whose keys are field names; ``carve_out = false`` lifts it."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        return cls.from_toml_text(Path(path).read_text(encoding="utf-8"))
+
+    @classmethod
+    def from_toml_text(cls, text: str) -> Settings:
+        """Settings from the content of such a file."""
+        values = tomllib.loads(text)
         unknown = sorted(values.keys() - {setting.name for setting in fields(cls)})
         if unknown:
-            raise ValueError(f"{path}: unknown settings: {', '.join(unknown)}")
+            raise ValueError(f"unknown settings: {', '.join(unknown)}")
         return cls(**{name: _setting_from_toml(name, value) for name, value in values.items()})
 
 
 def _setting_from_toml(name: str, value):
     if name == "carve_out":
         return CarveOut(**{**value, "districts": tuple(value["districts"])}) if value else None
+    if name == "inputs":
+        return {table: StoredAs(**stored) for table, stored in value.items()}
     if isinstance(value, dict):
         return {int(committee): label for committee, label in value.items()}
     return tuple(value) if isinstance(value, list) else value

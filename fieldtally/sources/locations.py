@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from fieldtally.settings import StoredAs
 from fieldtally.sources.paths import SharedPath
-from fieldtally.sources.schemas import SCHEMAS, InputError, conform
+from fieldtally.sources.schemas import InputError, conform
 
 CATALOG_PREFIX = "catalog:"
 
@@ -20,21 +21,22 @@ class Location(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
-    def read_input(self, name: str) -> DataFrame:
+    def read_input(self, name: str, stored: StoredAs) -> DataFrame:
         """An input table with its declared schema; ``InputError`` if it is absent or differs."""
         try:
-            table = self.read(name)
+            table = self.read(stored.table or name)
         except AnalysisException as error:
             raise InputError(
-                f"input table {name} cannot be read at {self.address(name)} "
+                f"input table {name} cannot be read at {self.address(stored.table or name)} "
                 f"({error.getCondition()})"
             ) from error
-        return conform(table, name)
+        return conform(table, name, stored.columns)
 
-    def stream_input(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream_input(self, name: str, stored: StoredAs, files_per_batch: int | None) -> DataFrame:
         """An input table as a stream of the files it has now and those added later."""
-        self.read_input(name)
-        return conform(self._stream(file_stream(self.spark, files_per_batch), name), name)
+        self.read_input(name, stored)
+        table = self._stream(file_stream(self.spark, files_per_batch), stored.table or name)
+        return conform(table, name, stored.columns)
 
     def create(self, name: str, rows: DataFrame) -> None:
         """Store rows as a new table; fail if there is one already."""
@@ -77,7 +79,7 @@ class ParquetFolder(Location):
         if SharedPath(self.spark, path).is_file():
             # A file stream watches folders and patterns only, so name the file by a pattern.
             path = f"{self.folder}/{{{name}}}.parquet"
-        return reader.schema(SCHEMAS[name]).parquet(path)
+        return reader.schema(self.read(name).schema).parquet(path)
 
     def _save(self, writer: DataFrameWriter, name: str) -> None:
         writer.parquet(self.address(name))

@@ -1,8 +1,10 @@
-"""The eleven input tables, and the check that a table is what it should be."""
+"""The input tables, and the check that a table is what it should be."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +56,9 @@ SCHEMAS = {
     ),
     "crm_responses": _table(person_id=_ID, responded_at=_TIME, question_id=_ID, answer_id=_ID),
     "target_exports": _table(person_id=_ID, subgroup=_TEXT, export_date=T.DateType()),
+    "channel_trial": _table(
+        person_id=_ID, state=_TEXT, assigned_on=T.DateType(), arm=_TEXT, answer_id=_ID
+    ),
     "results": _table(result_id=_ID, result=_TEXT),
     "contact_types": _table(contact_type_id=_ID, channel=_TEXT),
 }
@@ -64,29 +69,36 @@ VOTER_TABLES = ("voter_contacts", "voter_responses", "audience", *PLATFORM_TABLE
 CRM_TABLES = ("crm_contacts", "crm_responses", "target_exports", *CODE_TABLES)
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
+def conform(table: DataFrame, name: str, stored_as: Mapping[str, str] | None = None) -> DataFrame:
     """The table with exactly the columns and types declared for ``name``.
 
-    Extra columns are dropped, integers of any width are accepted, and a timestamp with a zone is
-    read as wall-clock time in the session's zone. Any other difference raises ``InputError``,
-    because Spark would otherwise read a missing column as nulls and report zeros.
+    ``stored_as`` gives the table's own names for some of the columns. Extra columns are dropped. An
+    id may be an integer of any width or its digits as text. A date stands for its midnight, a time
+    for its day, and a timestamp with a zone for the wall-clock time in the session's zone. Any other
+    difference raises ``InputError``, because Spark would read a missing column as nulls.
     """
     declared = SCHEMAS[name]
+    if table.schema == declared and not stored_as:
+        return table
     found = {column.name.lower(): column.dataType for column in table.schema}
-    problems = []
+    columns, problems = [], []
     for column in declared:
-        if column.name not in found:
-            problems.append(f"column {column.name} is missing")
-        elif not _readable_as(found[column.name], column.dataType):
+        own_name = (stored_as or {}).get(column.name, column.name)
+        kind = found.get(own_name.lower())
+        if kind is None:
+            problems.append(f"column {own_name} is missing")
+        elif not _readable_as(kind, column.dataType):
             problems.append(
-                f"column {column.name} is {found[column.name].simpleString()}, "
-                f"not {column.dataType.simpleString()}"
+                f"column {own_name} is {kind.simpleString()}, not {column.dataType.simpleString()}"
             )
+        else:
+            value = F.col(f"`{own_name}`")
+            if isinstance(kind, T.StringType) and isinstance(column.dataType, T.IntegralType):
+                value = _digits(value, f"input table {name}: column {own_name}")
+            columns.append(value.cast(column.dataType).alias(column.name))
     if problems:
         raise InputError(f"input table {name}: {'; '.join(problems)}")
-    if table.schema == declared:
-        return table
-    return table.select(*(table[c.name].cast(c.dataType).alias(c.name) for c in declared))
+    return table.select(*columns)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -106,7 +118,14 @@ def extended(name: str, more_columns: str) -> T.StructType:
 
 
 def _readable_as(found: T.DataType, declared: T.DataType) -> bool:
-    families = (T.IntegralType, T.StringType, (T.TimestampType, T.TimestampNTZType), T.DateType)
-    return isinstance(found, T.NullType) or any(
-        isinstance(found, family) and isinstance(declared, family) for family in families
-    )
+    times = (T.TimestampType, T.TimestampNTZType, T.DateType)
+    if isinstance(declared, T.IntegralType):
+        whole_decimal = isinstance(found, T.DecimalType) and found.scale == 0
+        return whole_decimal or isinstance(found, (T.NullType, T.IntegralType, T.StringType))
+    return isinstance(found, (T.NullType, times if isinstance(declared, times) else T.StringType))
+
+
+def _digits(text: Column, where: str) -> Column:
+    """Text as an exact integer. Blank text is null; any other that is no integer fails the job."""
+    complaint = F.raise_error(F.concat(F.lit(f"{where} holds something other than an id: "), text))
+    return F.when(F.trim(text) != "", F.coalesce(text.try_cast("bigint"), complaint))

@@ -64,7 +64,7 @@ def add_file(folder: Path | str, name: str, rows) -> None:
 
 
 def write_tables(folder: Path, **rows) -> str:
-    """Write all eleven inputs. Code tables default to the usual codes and others to no rows."""
+    """Write all inputs. Code tables default to the usual codes and others to no rows."""
     for name in SCHEMAS:
         add_file(folder, name, rows.get(name, CODE_TABLES.get(name, [])))
     return str(folder)
@@ -155,6 +155,11 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
         days = [date(2020, 10, day) for day in (5, 6, 19, 21, 30, 30, 30, 31)]
         return pick(*range(50)), pick(GOTV, GOTV, GOTV, "Tier 1", "Tier 5: gotv"), pick(*days)
 
+    def enrolment(_):
+        who = pick(*range(45))
+        arm = pick("none", "text", "call", "TEXT")
+        return who, state(who), pick(date(2020, 10, 5)), arm, pick(STRONG, LEANING, OPPOSED, None)
+
     # Neighbours lie on or just beside the limits of an hour, a day, three days and a week.
     instants = [
         at("08-20 09:00"),
@@ -183,6 +188,7 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
         "crm_contacts": rows(350, lambda number: contact(number, lambda _: pick(*committees))),
         "crm_responses": rows(200, crm_response),
         "target_exports": rows(500, export),
+        "channel_trial": rows(150, enrolment),
     }
 
 

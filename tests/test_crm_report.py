@@ -10,7 +10,7 @@ from fieldtally.jobs.backfill import crm_progress_backfill
 from fieldtally.jobs.reports import crm_progress
 from fieldtally.operators.funnel import CHANNEL_FLAGS
 from fieldtally.plans.crm_report import crm_credit_movement, crm_person_flags, unplaced_targets
-from fieldtally.settings import AUTUMN_2020, MAX_COMMITTEE_LABELS
+from fieldtally.settings import AUTUMN_2020
 from tests.compare import assert_rows, rows_of
 from tests.tables import (
     CANVASSED,
@@ -110,15 +110,15 @@ def test_who_is_left_out(spark, worked_example):
     )
 
 
-def test_as_many_states_as_the_settings_allow(spark, tmp_path):
-    states = {number: f"S{number:02d}" for number in range(MAX_COMMITTEE_LABELS - 2)}
+def test_more_states_than_an_integer_has_bits(spark, tmp_path):
+    states = {number: f"S{number:02d}" for number in range(100)}
     tables = defaultdict(list)
     target = Target(tables, 1).contact(DIST, SMS, TEXTED, T1).answer(T1)
-    for committee in (0, 31, max(states)):
+    for committee in (0, 31, 60, 61, 99):
         target.contact(committee, PHONE, NOT_HOME, T2)
     settings = replace(SETTINGS, state_committees=states)
     flags = crm_person_flags(spark, write_tables(tmp_path, **tables), settings)
-    assert_rows(flags.select("state", "t_ids"), [("S00", True), ("S31", True), ("S60", True)])
+    assert_rows(flags.select("state", "t_ids"), [(states[n], True) for n in (0, 31, 60, 61, 99)])
 
 
 def test_history_follows_contacts_as_they_are_loaded(spark, tmp_path):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from fieldtally.settings import PARTNER_DOORS_2020, Settings
+from fieldtally.settings import PARTNER_DOORS_2020, Settings, StoredAs
 
 EXAMPLE = Path(__file__).parent.parent / "examples" / "partner_doors.toml"
 
@@ -19,6 +19,12 @@ def test_the_example_file_describes_the_partners_drive():
     assert Settings.from_toml(EXAMPLE).at(PARTNER_DOORS_2020.run_at) == PARTNER_DOORS_2020
 
 
+def test_the_example_warehouse_maps_only_what_it_lists():
+    settings = Settings.from_toml(EXAMPLE.with_name("own_warehouse.toml"))
+    assert settings.stored_as("audience").columns["person_id"] == "file_id"
+    assert settings.stored_as("results") == StoredAs()
+
+
 def test_committees_and_a_lifted_carve_out(tmp_path):
     settings = from_text(tmp_path, 'carve_out = false\n[state_committees]\n7 = "GA"\n8 = "GA"')
     assert settings.carve_out is None
@@ -39,7 +45,8 @@ def test_a_misspelt_setting_is_refused(tmp_path):
         {"planning_day": "2020-10-20"},
         {"count_by_bare_id": "false"},
         {"call_channel": "SMS Text"},
-        {"state_committees": {number: str(number) for number in range(70)}},
+        {"inputs": {"voters": StoredAs()}},
+        {"inputs": {"audience": StoredAs(columns={"voter_id": "id"})}},
     ],
 )
 def test_impossible_settings_are_refused(values):
