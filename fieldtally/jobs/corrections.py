@@ -53,10 +53,10 @@ def merge_contact_corrections(
     output: str | None = None,
     delivery_starts: Iterable[date] = AUTUMN_2020_DELIVERY_STARTS,
 ) -> DataFrame:
-    """Merge the contact log's unfinished deliveries into the current contacts and return them."""
+    """Merge all that the contact log has gained into the current contacts and return them."""
     log = Campaign(spark, source, settings)["voter_contacts"]
     current = CurrentContacts(spark, output or new_work_folder(spark, "corrections"))
-    for name, contacts in by_load_date(log, delivery_starts).items():
+    for name, contacts in by_load_date(log, delivery_starts, current.table.deliveries()).items():
         current.merge(name, contacts)
     return current.table.read()
 

@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
-from datetime import date
-from itertools import pairwise
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fieldtally.functions.times import before, since
+from fieldtally.functions.times import since, wall_clock
 
 # The autumn 2020 log came in three parts: up to September, October, and the rest.
 AUTUMN_2020_DELIVERY_STARTS = (date(2020, 10, 1), date(2020, 11, 1))
 
+_NAME = re.compile(r"through row \d+ of the sync of (\S+)")
 
-def by_load_date(log: DataFrame, starts: Iterable[date]) -> dict[str, DataFrame]:
-    """The whole log as named deliveries, oldest first, a new one beginning on each of ``starts``.
 
-    A stored table takes each name only once. The last delivery has no end, so this suits a log
-    that is complete; deliveries that are still to come should be merged under names of their own.
+def by_load_date(
+    log: DataFrame, starts: Iterable[date], finished: Iterable[str] = ()
+) -> dict[str, DataFrame]:
+    """What a log holds beyond the ``finished`` deliveries, as named deliveries, oldest first.
+
+    A new delivery begins on each of ``starts``. Its name records how far it really reaches: its last
+    load time, and how many rows had that time, since that sync may still have been running. So rows
+    appended later make a delivery of another name. Rows backdated to before the last finished load
+    time are not noticed; merge those under a name of your own.
     """
-    deliveries = {}
-    for start, end in pairwise([None, *sorted(set(starts)), None]):
-        rows = log if start is None else log.where(since("loaded_at", start))
-        rows = rows if end is None else rows.where(before("loaded_at", end))
-        deliveries[f"{start or ''}..{end or ''}"] = rows
-    return deliveries
+    if merged := [datetime.fromisoformat(m[1]) for m in map(_NAME.fullmatch, finished) if m]:
+        log = log.where(since("loaded_at", max(merged)))
+    ranges = (
+        log.groupBy("loaded_at")
+        .agg(F.count("loaded_at").alias("rows"))
+        .groupBy(*(since("loaded_at", start) for start in starts))
+        .agg(F.min("loaded_at"), F.max("loaded_at"), F.max_by("rows", "loaded_at"))
+        .collect()
+    )
+    return {
+        f"through row {rows} of the sync of {last.isoformat()}": log.where(
+            F.col("loaded_at").between(wall_clock(first), wall_clock(last))
+        )
+        for first, last, rows in sorted(row[-3:] for row in ranges if row[-1])
+    }

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from fieldtally.campaign import Campaign, Source
 from fieldtally.jobs.deliveries import AUTUMN_2020_DELIVERY_STARTS, by_load_date
 from fieldtally.operators import voter_credit
-from fieldtally.operators.contacts import of_known_voters
+from fieldtally.operators.voter_credit import INSTANT, answer_signals, touch_signals
 from fieldtally.settings import AUTUMN_2020, Settings
-from fieldtally.sources.upsert_table import UpsertTable
-from fieldtally.sources.workspace import new_work_folder
+from fieldtally.sources.upsert_table import UpsertTable, day_bucket
+from fieldtally.sources.workspace import materialize, new_work_folder
 
 DELIVERIES_BETWEEN_REWRITES = 7
 
@@ -22,9 +22,10 @@ DELIVERIES_BETWEEN_REWRITES = 7
 class ProgressStore:
     """Stored progress per voter, into which deliveries are merged in any order.
 
-    Credit that takes contacts from two deliveries is given, because a progress row keeps the
-    evidence and credit is only decided when the report is drawn. A delivery of either log is
-    matched with the other log as it then stands. A store is tied to the settings it began with.
+    Beside it lies what has happened to each voter at each instant, divided by day. A delivery is
+    read once and matched with the stored instants of its own days, so a contact and its answer earn
+    credit whichever comes first. A progress row keeps the evidence, and credit is only decided when
+    the report is drawn. A store is tied to the settings it began with.
     """
 
     def __init__(self, campaign: Campaign, output: str) -> None:
@@ -36,32 +37,57 @@ class ProgressStore:
             voter_credit.merge_progress,
             max_pending=DELIVERIES_BETWEEN_REWRITES,
         )
+        self.instants = UpsertTable(
+            campaign.spark,
+            f"{output}/instants",
+            voter_credit.SIGNAL_SCHEMA,
+            voter_credit.merge_signals,
+            bucket=day_bucket("at"),
+            max_pending=DELIVERIES_BETWEEN_REWRITES,
+        )
+
+    def deliveries(self) -> list[str]:
+        """The names of the finished deliveries, oldest first."""
+        return self.instants.deliveries()
 
-    def merge_platform(self, delivery: str = "platform") -> None:
-        """Merge what does not come from the contact log: platform texts and who has answered."""
-        campaign = self._campaign
-        self._merge(delivery, campaign.platform_touches, campaign["voter_responses"])
+    def merge_platform(self) -> None:
+        """Merge whatever is new in the inputs other than the contact log: the platform and answers.
+
+        These tables have no load time, so they are read whole and compared with the store.
+        """
+        campaign, settings = self._campaign, self._campaign.settings
+        texts = touch_signals(campaign.platform_touches, settings)
+        self._merge("platform", texts.union(answer_signals(campaign["voter_responses"], settings)))
 
     def merge_contacts(self, delivery: str, contacts: DataFrame) -> None:
         """Merge one delivery of voter contacts, unless it is finished already."""
-        campaign = self._campaign
-        touches = campaign.named_touches_of(of_known_voters(contacts))
-        answers = _on_days_of(campaign.supporter_answers, "responded_at", touches, "touched_at")
-        self._merge(delivery, touches, answers)
+        if delivery not in self.deliveries():
+            touches = self._campaign.named_touches_of(contacts)
+            self._merge(delivery, touch_signals(touches, self._campaign.settings))
 
     def merge_responses(self, delivery: str, responses: DataFrame) -> None:
-        """Merge one delivery of voter responses, which may have come after their contacts."""
-        touches = _on_days_of(self._campaign.all_touches, "touched_at", responses, "responded_at")
-        self._merge(delivery, touches, responses)
+        """Merge one delivery of voter responses, unless it is finished already."""
+        if delivery not in self.deliveries():
+            self._merge(delivery, answer_signals(responses, self._campaign.settings))
 
     def report(self) -> DataFrame:
         """The voter report's measures, drawn from the stored progress and the audience alone."""
         flags = voter_credit.progress_flags(self.table.read(), self._campaign.settings)
         return self._campaign.voter_funnel(flags)
 
-    def _merge(self, delivery: str, touches: DataFrame, responses: DataFrame) -> None:
-        changes = voter_credit.instants(touches, responses, self._campaign.settings)
-        self.table.merge(delivery, changes)
+    def _merge(self, delivery: str, signals: DataFrame) -> None:
+        changed = materialize(voter_credit.merge_signals(signals))
+        if not self.instants.is_empty():
+            known = self.instants.like(changed, INSTANT).withColumn("before", F.col("signals"))
+            changed = materialize(
+                known.unionByName(changed, allowMissingColumns=True)
+                .groupBy(*INSTANT)
+                .agg(F.bit_or("signals").alias("signals"), F.bit_or("before").alias("before"))
+                .where(~F.col("signals").eqNullSafe(F.col("before")))
+            )
+        # In this order, a stop in between only repeats a merge of progress, which changes nothing.
+        self.table.merge(delivery, voter_credit.as_progress(changed), again=True)
+        self.instants.merge(delivery, changed, again=True)
 
 
 def voter_progress_incremental(
@@ -71,16 +97,11 @@ def voter_progress_incremental(
     output: str | None = None,
     delivery_starts: Iterable[date] = AUTUMN_2020_DELIVERY_STARTS,
 ) -> DataFrame:
-    """Merge the contact log's unfinished deliveries into stored progress and draw the report."""
+    """Merge all that the inputs have gained into stored progress and draw the report."""
     campaign = Campaign(spark, source, settings)
     store = ProgressStore(campaign, output or new_work_folder(spark, "progress"))
     store.merge_platform()
-    for name, contacts in by_load_date(campaign["voter_contacts"], delivery_starts).items():
+    waiting = by_load_date(campaign["voter_contacts"], delivery_starts, store.deliveries())
+    for name, contacts in waiting.items():
         store.merge_contacts(name, contacts)
     return store.report()
-
-
-def _on_days_of(rows: DataFrame, time: str, delivered: DataFrame, delivered_time: str) -> DataFrame:
-    """The rows that could share an instant with a delivery. The calendar bounds the broadcast."""
-    days = delivered.select(F.to_date(delivered_time).alias("day")).distinct()
-    return rows.join(F.broadcast(days), F.to_date(time) == F.col("day"), "semi")

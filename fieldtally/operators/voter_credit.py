@@ -24,10 +24,14 @@ from fieldtally.operators.responses import is_qualifying
 from fieldtally.settings import Settings
 from fieldtally.sources.schemas import VOTER
 
+INSTANT = [*VOTER, "at"]
+SIGNAL_SCHEMA = "person_id bigint, state string, at timestamp_ntz, signals int"
+
 # ``first_at`` and ``last_at`` span a voter's plain texts and the calls that met with support.
 PROGRESS_SCHEMA = (
     "person_id bigint, state string, signals int, first_at timestamp_ntz, last_at timestamp_ntz"
 )
+PROGRESS_MERGES = {"signals": F.bit_or, "first_at": F.min, "last_at": F.max}
 
 
 class Signal(IntFlag):
@@ -56,8 +60,8 @@ def has(signal: Signal) -> Column:
     return has_any("signals", signal)
 
 
-def touch_signals(touches: DataFrame, settings: Settings) -> DataFrame:
-    """``(person_id, state, at, signals)`` for touches with ``channel`` and ``result``."""
+def touch_signals(touches: DataFrame, settings: Settings, *kept: Column) -> DataFrame:
+    """``(person_id, state, at, signals, *kept)`` for touches with ``channel`` and ``result``."""
     pledge = is_text(settings) & F.col("result").eqNullSafe(settings.pledge_result)
     plain_text = is_text(settings) & ~pledge
     signals = {
@@ -69,37 +73,37 @@ def touch_signals(touches: DataFrame, settings: Settings) -> DataFrame:
         Signal.CALL: is_call(settings),
         Signal.CALL_REACHED: is_call(settings) & was_reached(settings),
     }
-    return _signal_rows(touches, "touched_at", signals)
+    return _signal_rows(touches, "touched_at", signals, *kept)
 
 
-def answer_signals(responses: DataFrame, settings: Settings) -> DataFrame:
-    """``(person_id, state, at, signals)`` for the responses since the cutoff."""
+def answer_signals(responses: DataFrame, settings: Settings, *kept: Column) -> DataFrame:
+    """``(person_id, state, at, signals, *kept)`` for the responses since the cutoff."""
     signals = {Signal.ANY_ANSWER: F.lit(True), Signal.SUPPORT: is_qualifying(settings)}
     recent = responses.where(since("responded_at", settings.cutoff))
-    return _signal_rows(recent, "responded_at", signals)
+    return _signal_rows(recent, "responded_at", signals, *kept)
 
 
 def instants(touches: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:
     """One progress row for each voter and instant ``at`` which anything happened."""
+    signals = touch_signals(touches, settings).unionByName(answer_signals(responses, settings))
+    return as_progress(merge_signals(signals))
+
+
+def merge_signals(signals: DataFrame) -> DataFrame:
+    """Combine any number of signal rows into one per voter and instant."""
+    return signals.groupBy(*INSTANT).agg(F.bit_or("signals").alias("signals"))
+
+
+def as_progress(instant_signals: DataFrame) -> DataFrame:
+    """Turn the merged signals of instants into progress rows, by noting what coincides."""
     support_on_call = has(Signal.SUPPORT) & has(Signal.CALL)
     coincidences = {
         Signal.SUPPORT_ON_TEXT: has(Signal.SUPPORT) & has(Signal.TEXT),
         Signal.SUPPORT_ON_CALL: support_on_call,
     }
     spanned = F.when(has(Signal.PLAIN_TEXT) | support_on_call, F.col("at"))
-    return (
-        touch_signals(touches, settings)
-        .unionByName(answer_signals(responses, settings))
-        .groupBy(*VOTER, "at")
-        .agg(F.bit_or("signals").alias("signals"))
-        .select(
-            *VOTER,
-            "at",
-            F.col("signals").bitwiseOR(bits_where(coincidences)).alias("signals"),
-            spanned.alias("first_at"),
-            spanned.alias("last_at"),
-        )
-    )
+    signals = F.col("signals").bitwiseOR(bits_where(coincidences))
+    return instant_signals.withColumns({"signals": signals, "first_at": spanned, "last_at": spanned})
 
 
 def progress(touches: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:
@@ -114,11 +118,7 @@ def merge_progress(rows: DataFrame) -> DataFrame:
 
 def progress_aggregates() -> list[Column]:
     """The aggregates that merge progress rows."""
-    return [
-        F.bit_or("signals").alias("signals"),
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-    ]
+    return [merge(name).alias(name) for name, merge in PROGRESS_MERGES.items()]
 
 
 def text_credit(settings: Settings) -> Column:
@@ -144,10 +144,11 @@ def call_credit(settings: Settings) -> Column:
     return has(Signal.SUPPORT_ON_CALL) & has(Signal.PLAIN_TEXT) & times_differ
 
 
-def progress_flags(progress_rows: DataFrame, settings: Settings) -> DataFrame:
-    """The per-channel funnel flags of each voter's progress."""
+def progress_flags(progress_rows: DataFrame, settings: Settings, *kept: str) -> DataFrame:
+    """The per-channel funnel flags of each voter's progress, after any ``kept`` columns."""
     return progress_rows.select(
         *VOTER,
+        *kept,
         has(Signal.TEXT).alias("texted"),
         has(Signal.TEXT_REACHED).alias("t_canvassed"),
         has(Signal.CALL).alias("called"),
@@ -157,7 +158,9 @@ def progress_flags(progress_rows: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _signal_rows(rows: DataFrame, time: str, signals: dict[Signal, Column]) -> DataFrame:
+def _signal_rows(
+    rows: DataFrame, time: str, signals: dict[Signal, Column], *kept: Column
+) -> DataFrame:
     return of_known_voters(rows).select(
-        *VOTER, F.col(time).alias("at"), bits_where(signals).alias("signals")
+        *VOTER, F.col(time).alias("at"), bits_where(signals).alias("signals"), *kept
     )

@@ -14,6 +14,19 @@ from fieldtally.sources.schemas import as_schema, no_rows
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def with_keys_like(stored: DataFrame, rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose ``keys`` hash like those of any of ``rows``, of which there are ``count``.
+
+    That is all with the same keys, nulls included, and very rarely another. The hashes of few rows
+    are broadcast, so that the stored rows are not shuffled.
+    """
+    key_hash = F.xxhash64(*keys)
+    wanted = rows.select(key_hash.alias("wanted_hash"))
+    if count <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return stored.join(wanted, key_hash == F.col("wanted_hash"), "semi")
+
+
 class BatchTable:
     """Rows under ``batch=<id>``. A replayed batch replaces its own folder, so it lands once.
 
@@ -65,17 +78,9 @@ class BatchTable:
         return stored.select(self._schema.names)
 
     def earlier_like(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The earlier rows whose ``keys`` hash like those of any of the cached ``rows``.
-
-        That is all with the same keys, nulls included, and very rarely another. The hashes of a
-        batch that is counted to be small are broadcast, so that the stored rows are not shuffled.
-        """
-        key_hash = F.xxhash64(*keys)
-        wanted = rows.select(key_hash.alias("wanted_hash"))
-        if rows.count() <= MAX_BROADCAST_KEYS:
-            wanted = F.broadcast(wanted)
+        """The earlier rows whose ``keys`` hash like those of any of the cached ``rows``."""
         days = None if self._dated_by is None else rows.select(F.to_date(self._dated_by))
-        return self.earlier(batch_id, days).join(wanted, key_hash == F.col("wanted_hash"), "semi")
+        return with_keys_like(self.earlier(batch_id, days), rows, rows.count(), keys)
 
     def _batch_ids(self) -> list[int]:
         return [int(value) for value in self._root.partition_values("batch")]

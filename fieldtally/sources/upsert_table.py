@@ -8,13 +8,14 @@ make up the table and the deliveries it holds. Until that file appears, nothing
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldtally.sources.batch_table import with_keys_like
 from fieldtally.sources.paths import OwnFolder, SharedPath
 from fieldtally.sources.schemas import as_schema, no_rows
 
@@ -37,6 +38,11 @@ class _Commit:
         return {*self.buckets.values(), *self.pending}
 
 
+def day_bucket(time: str) -> str:
+    """A ``bucket`` for each calendar day of a date or time column. Null shares that of 1970-01-01."""
+    return f"coalesce(unix_date(to_date(`{time}`)), 0)"
+
+
 class UpsertTable:
     """A table with one writer, whose old and new rows are reconciled by ``combine``.
 
@@ -74,19 +80,36 @@ class UpsertTable:
         """The names of the finished deliveries, oldest first."""
         return self._last_commit().deliveries
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table as of the last finished delivery. ``only`` picks keys before any combining."""
+    def is_empty(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return not self._last_commit().folders
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished delivery."""
         commit = self._last_commit()
         settled = self._read_buckets(commit, commit.buckets)
         if not commit.pending:
-            return only(settled)
-        return self._combine(only(settled.union(self._read(commit.pending))))
+            return settled
+        return self._combine(settled.union(self._read(commit.pending)))
 
-    def merge(self, delivery: str, changes: DataFrame) -> None:
-        """Merge a delivery's rows into the table, unless one of that name is in it already."""
+    def like(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows, not yet combined, whose ``keys`` hash like those of any of ``rows``.
+
+        Only the buckets that ``rows`` fall into are read. They are read twice, so store them first.
+        """
+        commit = self._last_commit()
+        sizes = dict(rows.groupBy(self._bucket_number()).count().collect())
+        settled = self._read_buckets(commit, set(map(str, sizes)) & commit.buckets.keys())
+        pending = self._read(commit.pending, F.col(_BUCKET).isin(list(sizes)))
+        return with_keys_like(settled.union(pending), rows, sum(sizes.values()), keys)
+
+    def merge(self, delivery: str, changes: DataFrame, again: bool = False) -> None:
+        """Merge a delivery's rows, unless one of that name is in already and not wanted ``again``."""
         last = self._last_commit()
         if delivery not in last.deliveries:
             self._commit(replace(last, deliveries=[*last.deliveries, delivery]), changes)
+        elif again:
+            self._commit(last, changes)
 
     def merge_batch(self, batch_id: int, changes: DataFrame) -> None:
         """Merge a stream's micro-batch, unless it is being replayed and is in the table already."""
@@ -107,7 +130,7 @@ class UpsertTable:
         self._own_folders.append(folder)
         changes = changes.select(self._schema.names)
         if len(base.pending) < self._max_pending:
-            self._combine(changes).write.parquet(folder.uri)
+            self._in_bucket_order(self._combine(changes)).write.parquet(folder.uri)
             commit = replace(base, number=number, pending=[*base.pending, folder.name])
         else:
             self._rewrite(base, changes.union(self._read(base.pending)), folder)
@@ -118,10 +141,8 @@ class UpsertTable:
 
     def _rewrite(self, commit: _Commit, changes: DataFrame, folder: SharedPath) -> None:
         """Write the buckets that the changes fall into, old and new rows combined."""
-        if self._bucket is None:
-            bucket, touched = F.lit(0), {"0"}
-        else:
-            bucket = F.expr(self._bucket)
+        bucket, touched = self._bucket_number(), {"0"}
+        if self._bucket is not None:
             touched = {str(number) for (number,) in changes.select(bucket).distinct().collect()}
         stored = self._read_buckets(commit, touched & commit.buckets.keys())
         merged = self._combine(stored.union(changes)).withColumn(_BUCKET, bucket)
@@ -129,6 +150,14 @@ class UpsertTable:
             merged = merged.hint("rebalance", _BUCKET)
         merged.write.partitionBy(_BUCKET).parquet(folder.uri)
 
+    def _bucket_number(self) -> Column:
+        return F.expr(self._bucket or "0").cast("long")
+
+    def _in_bucket_order(self, rows: DataFrame) -> DataFrame:
+        """Pending rows as they are stored, so that a scan can skip those of other buckets."""
+        numbered = rows.withColumn(_BUCKET, self._bucket_number())
+        return numbered if self._bucket is None else numbered.sortWithinPartitions(_BUCKET)
+
     def _remove_own_folders(self, keep: set[str]) -> None:
         """Tidy what this run wrote and has replaced, sparing readers of the previous commit."""
         for folder in [folder for folder in self._own_folders if folder.name not in keep]:
@@ -148,8 +177,9 @@ class UpsertTable:
     def _read_buckets(self, commit: _Commit, buckets: Iterable[str]) -> DataFrame:
         return self._read(f"{commit.buckets[bucket]}/{_BUCKET}={bucket}" for bucket in buckets)
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
+    def _read(self, folders: Iterable[str], where: Column | str = "true") -> DataFrame:
         paths = [(self._root / folder).uri for folder in folders]
         if not paths:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        stored = StructType([*self._schema]).add(_BUCKET, "long")
+        return self._spark.read.schema(stored).parquet(*paths).where(where).drop(_BUCKET)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldtally import Campaign, InputError
 from fieldtally.campaign_sql import ELIGIBLE_MEMBERS, TARGETS
-from fieldtally.jobs import reports_sql
-from fieldtally.jobs.corrections import CurrentContacts
+from fieldtally.jobs import incremental, reports_sql
+from fieldtally.jobs.corrections import CurrentContacts, merge_contact_corrections
 from fieldtally.jobs.corrections_sql import CURRENT_CONTACTS
 from fieldtally.jobs.deliveries import AUTUMN_2020_DELIVERY_STARTS, by_load_date
 from fieldtally.jobs.incremental import ProgressStore, voter_progress_incremental
@@ -20,9 +20,19 @@ from fieldtally.jobs.reports import REPORTS, crm_progress, refresh_progress_repo
 from fieldtally.plans.voter_report_sql import VOTER_FUNNEL
 from fieldtally.settings import AUTUMN_2020
 from fieldtally.sources.schemas import SCHEMAS, conform
-from fieldtally.sources.workspace import CHECKPOINT_SETTING, new_work_folder
-from tests.compare import assert_matches_sql
-from tests.tables import add_file, frame, write_tables
+from fieldtally.sources.workspace import CHECKPOINT_SETTING, materialize, new_work_folder
+from tests.compare import assert_matches_sql, assert_rows
+from tests.tables import (
+    SMS,
+    STRONG,
+    SUPPORT_QUESTION,
+    TEXTED,
+    add_file,
+    at,
+    frame,
+    tangled_tables,
+    write_tables,
+)
 
 EARLIER_RUN = AUTUMN_2020.at(datetime(2020, 10, 20, tzinfo=UTC))
 
@@ -68,13 +78,13 @@ def test_every_input_problem_is_named_before_anything_is_written(spark, tmp_path
     source = tmp_path / "in"
     for name in SCHEMAS.keys() - {"messages", "audience"}:
         add_file(source, name, [])
-    odd_audience = "person_id string, state string, segment string, district int"
+    odd_audience = "person_id double, state string, segment string, district int"
     frame(spark, odd_audience, []).write.parquet(str(source / "audience.parquet"))
 
     with pytest.raises(InputError) as failure:
         refresh_reports(spark, str(source), str(tmp_path / "out"))
     assert "messages cannot be read" in str(failure.value)
-    assert "column person_id is string, not bigint" in str(failure.value)
+    assert "column person_id is double, not bigint" in str(failure.value)
     assert "column external_id is missing" in str(failure.value)
     assert not (tmp_path / "out").exists()
 
@@ -141,6 +151,47 @@ def test_responses_can_follow_their_contacts(spark, campaign, tangled, tmp_path)
     assert_matches_sql(store.report(), tangled, VOTER_FUNNEL)
 
 
+def test_a_rerun_takes_in_all_that_the_inputs_have_gained(spark, tmp_path):
+    tables = tangled_tables(seed=4)
+    tables["voter_contacts"].sort(key=lambda row: row[-1])
+    source, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    for start, end in [(0, 0.4), (0.4, 0.9), (0.9, 1)]:
+        for name, rows in tables.items():
+            add_file(source, name, rows[int(start * len(rows)) : int(end * len(rows))])
+        report = voter_progress_incremental(spark, source, output=output)
+        assert_matches_sql(report, source, VOTER_FUNNEL)
+        contacts = merge_contact_corrections(spark, source, output=output)
+        assert_matches_sql(contacts, source, CURRENT_CONTACTS)
+
+
+def test_a_text_and_its_answer_earn_credit_as_deliveries_in_either_order(spark, tmp_path):
+    source = write_tables(tmp_path / "in", audience=[(n, "AZ", "New", 1, None) for n in (1, 2)])
+    store, time = ProgressStore(Campaign(spark, source, AUTUMN_2020), str(tmp_path)), at("10-01 10:00")
+    texts = frame(spark, SCHEMAS["voter_contacts"], [(n, n, "AZ", time, SMS, TEXTED, time) for n in (1, 2)])
+    answers = [(n, "AZ", time, SUPPORT_QUESTION, STRONG) for n in (1, 2)]
+    store.merge_contacts("before", texts.where("person_id = 1"))
+    store.merge_responses("answers", frame(spark, SCHEMAS["voter_responses"], answers))
+    store.merge_contacts("after", texts.where("person_id = 2"))
+    assert_rows(store.report().select("texted", "t_ids"), [(2, 2)] * 2)
+
+
+def test_a_delivery_reads_only_its_own_load_times_and_days(
+    campaign, deliveries, tmp_path, monkeypatch, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    _, october, _ = deliveries.values()
+    plan = october._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(loaded_at,2020-10-01" in plan
+    assert "LessThanOrEqual(loaded_at,2020-10-31" in plan
+
+    monkeypatch.setattr(incremental, "DELIVERIES_BETWEEN_REWRITES", 0)
+    store = ProgressStore(campaign, str(tmp_path))
+    store.merge_contacts("october", october)
+    one_instant = store.instants.read().where("to_date(at) = '2020-10-06'").limit(1)
+    files = store.instants.like(materialize(one_instant), ["person_id"]).inputFiles()
+    assert len(files) == 1 < len(store.instants.read().inputFiles())
+
+
 def test_corrections_ignore_the_order_and_repeats_of_deliveries(
     spark, deliveries, tangled, tmp_path
 ):
