@@ -1,8 +1,7 @@
 """Jobs that keep stored results current while input files arrive.
 
-No contact is ever too late to count, so a watermark could never retire any state, and Spark's state
-store would have to hold the whole log on the executors. These jobs keep what they have seen in
-Parquet tables under their output folder instead. Each micro-batch is aggregated, looks up only its
-own keys there, and writes only what it changes. Every write is keyed by the batch's number, so a
-batch that is replayed after a stop has no second effect.
+No contact is ever too late to count, so no watermark can retire any state. What is kept per voter
+is bounded all the same and lives in Spark's state store. What is kept per contact grows with the
+log, so it lives in Parquet tables divided by day, of which a batch reads only its own days. Every
+write is keyed by the batch's number, so a batch that is replayed after a stop has no second effect.
 """

@@ -12,12 +12,12 @@ from fieldtally.campaign import Campaign, Source
 from fieldtally.functions.measures import is_true
 from fieldtally.functions.times import hour_start
 from fieldtally.operators.contacts import of_known_voters, was_reached
-from fieldtally.operators.skew import broadcast_if_small
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
-from fieldtally.sources.upsert_table import UpsertTable
+from fieldtally.sources.upsert_table import UpsertTable, day_bucket
+from fieldtally.sources.workspace import materialize
 from fieldtally.streaming.flags import FlagTable, newly
-from fieldtally.streaming.job import BATCHES_BETWEEN_REWRITES, StreamJob
+from fieldtally.streaming.job import StreamJob
 
 # The longest pause inside a burst. All attempts of one clock hour are therefore in the same burst.
 GAP = timedelta(hours=1)
@@ -28,7 +28,8 @@ class ContactBurstStream(StreamJob):
 
     Attempts are summed up by clock hour before they are chained, so even a catch-all voter brings
     only one row per hour to the window. Bursts can only grow, so a newer one simply absorbs the
-    stored ones that it covers.
+    stored ones that it covers. A burst is stored under each day that it spans, so that a batch reads
+    and rewrites only the days around its own attempts.
     """
 
     def __init__(self, campaign: Campaign, output: str | None = None) -> None:
@@ -39,14 +40,16 @@ class ContactBurstStream(StreamJob):
             "person_id bigint, state string, channel string, touched_at timestamp_ntz",
             ["seen", "reached"],
             dated_by="touched_at",
+            max_pending=self.batches_between_rewrites,
         )
         self._bursts = UpsertTable(
             self.spark,
             f"{self.output}/bursts",
             "person_id bigint, state string, started_at timestamp_ntz, ended_at timestamp_ntz, "
-            "attempts bigint, reached boolean",
-            _absorb_covered,
-            max_pending=BATCHES_BETWEEN_REWRITES,
+            "attempts bigint, reached boolean, day date",
+            lambda spans: _absorb_covered(spans, "day"),
+            day_bucket("day"),
+            self.batches_between_rewrites,
         )
 
     def source(self, files_per_batch: int | None) -> DataFrame:
@@ -55,26 +58,26 @@ class ContactBurstStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         touches = self.campaign.named_touches_of(of_known_voters(batch))
         flags = {"seen": F.lit(True), "reached": was_reached(self.settings)}
-        changed = self._attempts.raise_flags(batch_id, touches.withColumns(flags))
-        spans = _hourly_spans(changed)
-        if self._attempts.rows.has_batches_before(batch_id):
-            spans = spans.unionByName(self._earlier_spans(batch_id, changed))
-        self._bursts.merge_batch(batch_id, _chain(spans, GAP, F.sum).where(F.col("attempts") > 1))
+        with self._attempts.raising(batch_id, touches.withColumns(flags)) as changed:
+            spans = _hourly_spans(changed, F.count_if(newly("seen")))
+            if not self._attempts.rows.is_empty():
+                spans = spans.unionByName(self._earlier_spans(changed))
+            bursts = _chain(spans, GAP, F.sum).where(F.col("attempts") > 1)
+            days = F.sequence(*(F.unix_date(F.to_date(end)) for end in ("started_at", "ended_at")))
+            dated = bursts.withColumn("day", F.explode(F.transform(days, F.date_from_unix_date)))
+            self._bursts.merge_batch(batch_id, dated)
 
     def result(self) -> DataFrame:
-        return self._bursts.read()
+        return self._bursts.read().where(F.col("day") == F.to_date("started_at")).drop("day")
 
-    def _earlier_spans(self, batch_id: int, changed: DataFrame) -> DataFrame:
-        """What changed attempts can link to: their voters' bursts and nearby lone attempts."""
+    def _earlier_spans(self, changed: DataFrame) -> DataFrame:
+        """What changed attempts can link to: their voters' nearby bursts and lone attempts."""
         at = F.col("touched_at")
-        days = changed.select(F.explode(F.array(F.to_date(at - GAP), F.to_date(at + GAP))))
-        voters = broadcast_if_small(changed.select(*VOTER).distinct())
-
-        def theirs(rows: DataFrame) -> DataFrame:
-            return rows.join(voters, VOTER, "semi")
-
-        nearby = _hourly_spans(theirs(self._attempts.rows.earlier(batch_id, days)))
-        return _absorb_covered(self._bursts.read(only=theirs).unionByName(nearby))
+        days = F.explode(F.array(F.to_date(at - GAP), F.to_date(at + GAP))).alias("day")
+        around = materialize(changed.select(*VOTER, days).distinct())
+        attempts = self._attempts.rows.like(around.withColumn("touched_at", F.col("day")), VOTER)
+        bursts = self._bursts.like(around, VOTER).drop("day")
+        return _absorb_covered(bursts.unionByName(_hourly_spans(attempts, F.count_distinct(at))))
 
 
 def stream_contact_bursts(
@@ -84,32 +87,34 @@ def stream_contact_bursts(
     return ContactBurstStream(Campaign(spark, source, settings), output).catch_up()
 
 
-def _hourly_spans(attempt_changes: DataFrame) -> DataFrame:
+def _hourly_spans(attempts: DataFrame, counted: Column) -> DataFrame:
     return (
-        attempt_changes.groupBy(*VOTER, hour_start("touched_at").alias("hour"))
+        attempts.groupBy(*VOTER, hour_start("touched_at").alias("hour"))
         .agg(
             F.min("touched_at").alias("started_at"),
             F.max("touched_at").alias("ended_at"),
-            F.count_if(newly("seen")).alias("attempts"),
+            counted.alias("attempts"),
             F.bool_or("reached").alias("reached"),
         )
         .drop("hour")
     )
 
 
-def _absorb_covered(spans: DataFrame) -> DataFrame:
+def _absorb_covered(spans: DataFrame, *per: str) -> DataFrame:
     """Of spans that are nested or apart, keep the outermost."""
-    return _chain(spans, timedelta(0), F.max)
+    return _chain(spans, timedelta(0), F.max, *per)
 
 
-def _chain(spans: DataFrame, gap: timedelta, attempts: Callable[[str], Column]) -> DataFrame:
+def _chain(
+    spans: DataFrame, gap: timedelta, attempts: Callable[[str], Column], *per: str
+) -> DataFrame:
     """Merge each voter's spans that overlap or lie at most ``gap`` apart."""
-    in_order = Window.partitionBy(*VOTER).orderBy("started_at", "ended_at")
+    in_order = Window.partitionBy(*VOTER, *per).orderBy("started_at", "ended_at")
     last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", ~is_true(F.col("started_at") <= last_end + gap))
         .withColumn("burst", F.count_if("opens").over(in_order))
-        .groupBy(*VOTER, "burst")
+        .groupBy(*VOTER, *per, "burst")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),

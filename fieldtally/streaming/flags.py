@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -10,14 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.functions.measures import any_true, total
-from fieldtally.sources.batch_table import BatchTable
 from fieldtally.sources.schemas import as_schema
-from fieldtally.sources.upsert_table import UpsertTable
-from fieldtally.sources.workspace import cached
+from fieldtally.sources.upsert_table import UpsertTable, day_bucket
+from fieldtally.sources.workspace import materialize
 
 
 class FlagTable:
-    """Flags that only ever go up. A key is stored again only when it raises a new one."""
+    """Flags that only ever go up, stored by the day of the key's column ``dated_by``."""
 
     def __init__(
         self,
@@ -25,33 +25,36 @@ class FlagTable:
         path: str,
         key_schema: str,
         flags: Sequence[str],
-        dated_by: str | None = None,
+        dated_by: str,
+        max_pending: int,
     ) -> None:
         self._keys = as_schema(key_schema).names
         self._flags = list(flags)
-        flag_schema = ", ".join(f"{flag} boolean, was_{flag} boolean" for flag in flags)
-        self.rows = BatchTable(spark, path, f"{key_schema}, {flag_schema}", dated_by)
-
-    def raise_flags(self, batch_id: int, batch: DataFrame) -> DataFrame:
-        """Record a batch of keys and flags, and return one row for each key that it changed.
-
-        The row has every flag as it is now, and as ``was_<flag>`` before the batch.
+        self.rows = UpsertTable(
+            spark,
+            path,
+            ", ".join([key_schema, *(f"{flag} boolean" for flag in flags)]),
+            lambda rows: self._per_key(rows, flags),
+            day_bucket(dated_by),
+            max_pending,
+        )
+
+    @contextmanager
+    def raising(self, batch_id: int, batch: DataFrame) -> Iterator[DataFrame]:
+        """Give one row for each key whose flags a batch changes, and record them afterwards.
+
+        The row has every flag as it is now, and as ``was_<flag>`` before the batch. A batch that is
+        replayed gets the same rows until it has been recorded, and none from then on.
         """
-        arrived = self._per_key(batch, self._flags)
         before = [f"was_{flag}" for flag in self._flags]
-        changed = _any_of(map(newly, self._flags))
-        if self.rows.has_batches_before(batch_id):
-            with cached(arrived):
-                known = self.rows.earlier_like(batch_id, arrived, self._keys)
-                known = known.select(*self._keys, *self._flags).toDF(*self._keys, *before)
-                both = arrived.unionByName(known, allowMissingColumns=True)
-                merged = self._per_key(both, [*self._flags, *before]).where(changed)
-                now = {flag: F.col(flag) | F.col(f"was_{flag}") for flag in self._flags}
-                self.rows.write(batch_id, merged.withColumns(now))
-        else:
-            first_seen = arrived.withColumns(dict.fromkeys(before, F.lit(False)))
-            self.rows.write(batch_id, first_seen.where(changed))
-        return self.rows.read_batch(batch_id)
+        keys = self._per_key(batch, self._flags).withColumns(dict.fromkeys(before, F.lit(False)))
+        if not self.rows.is_empty():
+            keys = materialize(keys)
+            known = self.rows.like(keys, self._keys).select("*", *self._flags)
+            keys = self._per_key(keys.union(known), [*self._flags, *before])
+        changed = materialize(keys.where(_any_of(map(newly, self._flags))))
+        yield changed
+        self.rows.merge_batch(batch_id, changed)
 
     def _per_key(self, rows: DataFrame, flags: Sequence[str]) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*(any_true(flag).alias(flag) for flag in flags))

@@ -2,58 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
+from fieldtally.operators.audience import is_eligible
 from fieldtally.operators.contacts import channel_flags, of_known_voters
 from fieldtally.operators.funnel import CONTACT_FLAGS, STAGES
-from fieldtally.operators.skew import broadcast_if_small
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
-from fieldtally.sources.upsert_table import UpsertTable
-from fieldtally.streaming.flags import FlagTable, counter_table, newly
+from fieldtally.sources.workspace import materialize
+from fieldtally.streaming.flags import counter_table
 from fieldtally.streaming.job import StreamJob
 
-_COUNTS = ["universe", *CONTACT_FLAGS]
-
 
 class VoterFunnelStream(StreamJob):
     """Adds a voter to a count in the batch in which they first earn its flag.
 
-    The audience is stored when the job first starts and stays as it was, since counts built up
-    against one audience cannot be continued against another.
+    Spark's state store holds one small row per voter: their segments and flags, each with the time
+    of the batch that brought it. A batch reads and writes only its own voters' rows. Voters added
+    to the audience later are counted with all their earlier contacts; nobody ever leaves it.
     """
 
     def __init__(self, campaign: Campaign, output: str | None = None) -> None:
         super().__init__(campaign, output)
-        voter = "person_id bigint, state string"
-        self._members = UpsertTable(
-            self.spark, f"{self.output}/members", f"{voter}, segment string", lambda rows: rows
-        )
-        self._voters = FlagTable(
-            self.spark, f"{self.output}/voters", voter, list(channel_flags(self.settings))
-        )
         self._counts = counter_table(
-            self.spark, f"{self.output}/funnel", "state string, segment string", _COUNTS
+            self.spark,
+            f"{self.output}/funnel",
+            "state string, segment string",
+            ["universe", *CONTACT_FLAGS],
         )
 
-    def prepare(self) -> None:
-        self._members.merge("audience", self.campaign.eligible_voters("segment"))
-        untouched = {"universe": F.lit(1), **dict.fromkeys(CONTACT_FLAGS, F.lit(0))}
-        self._counts.merge("audience", self._members.read().withColumns(untouched))
-
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return self.campaign.stream("voter_contacts", files_per_batch)
+        # In a stream this is the time of the batch, which stays the same if that is replayed.
+        now = F.current_timestamp()
+        campaign, flags = self.campaign, channel_flags(self.settings)
+        touches = campaign.named_touches_of(campaign.stream("voter_contacts", files_per_batch))
+        raised = touches.select(*VOTER, *(F.when(flags[flag], now).alias(flag) for flag in flags))
+        listed = (
+            campaign.stream("audience")
+            .where(is_eligible(self.settings))
+            .select(*VOTER, F.struct("segment", now.alias("listed")).alias("listing"))
+        )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        touches = self.campaign.named_touches_of(of_known_voters(batch))
-        changed = self._voters.raise_flags(
-            batch_id, touches.withColumns(channel_flags(self.settings))
+        def listed_earlier(other: Column) -> Column:
+            return other["segment"].eqNullSafe(F.col("segment")) & (other["listed"] < F.col("listed"))
+
+        def gained(flag: str) -> Column:
+            first = F.least(*STAGES[flag]) if flag in STAGES else F.col(flag)
+            return (first.isNotNull() & (F.greatest(first, "listed") == now)).alias(flag)
+
+        return (
+            of_known_voters(raised.unionByName(listed, allowMissingColumns=True))
+            .groupBy(*VOTER)
+            .agg(F.collect_set("listing").alias("listings"), *(F.min(f).alias(f) for f in flags))
+            .select("*", F.inline("listings"))
+            .where(~F.exists("listings", listed_earlier))
+            .select(
+                "state",
+                "segment",
+                (F.col("listed") == now).alias("universe"),
+                *map(gained, CONTACT_FLAGS),
+            )
         )
-        gains = {flag: newly(*STAGES.get(flag, [flag])).cast("int") for flag in CONTACT_FLAGS}
-        members = self._members.read().join(broadcast_if_small(changed), VOTER)
-        self._counts.merge_batch(batch_id, members.withColumns({"universe": F.lit(0), **gains}))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        counts = (F.count_if(name).alias(name) for name in ("universe", *CONTACT_FLAGS))
+        # Computed even for a batch that is merged already, since that is what advances the state.
+        gains = materialize(batch.groupBy("state", "segment").agg(*counts))
+        self._counts.merge_batch(batch_id, gains)
 
     def result(self) -> DataFrame:
         return self._counts.read()

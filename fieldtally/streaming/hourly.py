@@ -34,6 +34,7 @@ class HourlyActivityStream(StreamJob):
             f"{_HOUR}, contact_id bigint",
             ["seen", "timely", "reached"],
             dated_by="hour_start",
+            max_pending=self.batches_between_rewrites,
         )
         self._counts = counter_table(
             self.spark, f"{self.output}/hours", _HOUR, ["contacts", "reached", "late_contacts"]
@@ -53,14 +54,14 @@ class HourlyActivityStream(StreamJob):
                 "reached": timely & was_reached(self.settings),
             }
         )
-        changed = self._contacts.raise_flags(batch_id, sightings)
         now_timely = newly("timely").cast("int")
         gains = {
             "contacts": now_timely,
             "reached": newly("reached").cast("int"),
             "late_contacts": newly("seen").cast("int") - now_timely,
         }
-        self._counts.merge_batch(batch_id, changed.withColumns(gains))
+        with self._contacts.raising(batch_id, sightings) as changed:
+            self._counts.merge_batch(batch_id, changed.withColumns(gains))
 
     def result(self) -> DataFrame:
         return self._counts.read()

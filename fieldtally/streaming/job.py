@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldtally.campaign import Campaign
 from fieldtally.sources.workspace import new_work_folder
 
-# How many batches a table keyed by voter stores on the side before it is rewritten.
-BATCHES_BETWEEN_REWRITES = 15
-
 
 class StreamJob(ABC):
     """A stream, what to do with each of its batches, and the stored result.
@@ -21,6 +18,9 @@ class StreamJob(ABC):
     carries on where the last one stopped; without one it starts afresh in the shared work folder.
     """
 
+    # How many batches a large table stores on the side before they are folded into it.
+    batches_between_rewrites = 15
+
     def __init__(self, campaign: Campaign, output: str | None = None) -> None:
         self.campaign = campaign
         self.spark = campaign.spark
@@ -49,6 +49,7 @@ class StreamJob(ABC):
         return (
             self.source(files_per_batch)
             .writeStream.foreachBatch(self.process)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.output}/offsets")
             .trigger(**trigger)
             .start()

@@ -10,7 +10,7 @@ from fieldtally.operators.contacts import by_channel, is_call, is_text, of_known
 from fieldtally.operators.responses import is_qualifying
 from fieldtally.operators.timeline import events
 from fieldtally.settings import AUTUMN_2020, Settings
-from fieldtally.sources.batch_table import BatchTable
+from fieldtally.sources.upsert_table import UpsertTable, day_bucket
 from fieldtally.streaming.flags import FlagTable
 from fieldtally.streaming.job import StreamJob
 
@@ -30,11 +30,15 @@ class AnswerMatchStream(StreamJob):
             "person_id bigint, state string, at timestamp_ntz",
             ["texted", "called", "supports"],
             dated_by="at",
+            max_pending=self.batches_between_rewrites,
         )
-        self._matches = BatchTable(
+        self._matches = UpsertTable(
             self.spark,
             f"{self.output}/matches",
             "person_id bigint, state string, channel string, matched_at timestamp_ntz",
+            lambda rows: rows,
+            day_bucket("matched_at"),
+            self.batches_between_rewrites,
         )
 
     def source(self, files_per_batch: int | None) -> DataFrame:
@@ -58,9 +62,9 @@ class AnswerMatchStream(StreamJob):
             return F.col(attempted) & F.col("supports") & ~before
 
         is_new = by_channel("is_new", *map(newly_matched, ("texted", "called")), self.settings)
-        changed = self._instants.raise_flags(batch_id, batch).where("supports")
-        matches = changed.select("*", is_new).where("is_new").withColumnRenamed("at", "matched_at")
-        self._matches.write(batch_id, matches)
+        with self._instants.raising(batch_id, batch) as changed:
+            matches = changed.where("supports").select("*", is_new).where("is_new")
+            self._matches.merge_batch(batch_id, matches.withColumnRenamed("at", "matched_at"))
 
     def result(self) -> DataFrame:
         return self._matches.read()

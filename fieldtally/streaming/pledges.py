@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +14,54 @@ from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.upsert_table import UpsertTable
 from fieldtally.sources.workspace import materialize
-from fieldtally.streaming.job import BATCHES_BETWEEN_REWRITES, StreamJob
+from fieldtally.streaming.job import StreamJob
+
+LINK_BUCKETS = 64
+
+_LINK_INPUTS = ("messages", "message_attributes", "audience")
 
 
 class PledgeStream(StreamJob):
-    """Keeps the first and last day on which each voter pledged. Nothing cancels a pledge."""
+    """Keeps the first and last day on which each voter pledged. Nothing cancels a pledge.
 
-    def __init__(self, campaign: Campaign, output: str | None = None) -> None:
+    The way from recipients to voters is stored under ``output``, and is worked out again only when
+    the stream starts and finds other input files. Ids are issued in runs, upload by upload, so runs
+    are dealt out to ``link_buckets`` buckets and a batch reads only those of its own ids. Choose
+    about one bucket per million messages, and keep to it for the output's life.
+    """
+
+    def __init__(
+        self, campaign: Campaign, output: str | None = None, link_buckets: int = LINK_BUCKETS
+    ) -> None:
         super().__init__(campaign, output)
         self._pledged = UpsertTable(
             self.spark,
             f"{self.output}/pledged",
             "person_id bigint, state string, first_pledged_on date, last_pledged_on date",
             lambda rows: rows.groupBy(*VOTER).agg(*_date_range()),
-            max_pending=BATCHES_BETWEEN_REWRITES,
+            max_pending=self.batches_between_rewrites,
+        )
+
+        def link_table(name: str, schema: str, key: str) -> UpsertTable:
+            bucket = f"pmod(hash(left({key}, length({key}) - 3)), {link_buckets:d})"
+            path = f"{self.output}/{name}"
+            return UpsertTable(self.spark, path, schema, lambda rows: rows.distinct(), bucket)
+
+        self._recipients = link_table(
+            "recipients", "contact_id string, first_name string, address string", "contact_id"
+        )
+        self._voters = link_table(
+            "voters", "address string, person_id bigint, state string", "address"
         )
 
+    def prepare(self) -> None:
+        files = sorted(file for name in _LINK_INPUTS for file in self.campaign[name].inputFiles())
+        inputs = sha256("\n".join(files).encode()).hexdigest()
+        if not files or inputs not in self._voters.deliveries():
+            links = self.campaign.platform_links()
+            self._recipients.merge(inputs, links.recipients.dropna(), again=True)
+            self._voters.merge(inputs, links.voters, again=True)
+
     def source(self, files_per_batch: int | None) -> DataFrame:
         day = F.to_date("updated_at")
         return (
@@ -39,17 +71,12 @@ class PledgeStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        by_address = _hand_on(batch, self._links.recipients, texting.RECIPIENT)
-        self._pledged.merge_batch(batch_id, _hand_on(by_address, self._links.voters, ["address"]))
+        by_address = _hand_on(batch, self._recipients, texting.RECIPIENT)
+        self._pledged.merge_batch(batch_id, _hand_on(by_address, self._voters, ["address"]))
 
     def result(self) -> DataFrame:
         return self._pledged.read()
 
-    @cached_property
-    def _links(self) -> texting.Links:
-        """The way from recipients to voters, worked out once per run and not in every batch."""
-        return texting.Links(*map(materialize, self.campaign.platform_links()))
-
 
 def stream_platform_pledges(
     spark: SparkSession, source: Source, settings: Settings = AUTUMN_2020, output: str | None = None
@@ -58,14 +85,14 @@ def stream_platform_pledges(
     return PledgeStream(Campaign(spark, source, settings), output).catch_up()
 
 
-def _hand_on(pledges: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+def _hand_on(pledges: DataFrame, links: UpsertTable, keys: list[str]) -> DataFrame:
     """Pass each key's pledge dates along its links.
 
     A small batch is broadcast. A large one is stored, as the links are, which is the shape in which
     adaptive execution splits a key with very many links.
     """
     per_key = materialize(pledges.groupBy(*keys).agg(*_date_range()))
-    return links.join(broadcast_if_small(per_key), keys)
+    return links.like(per_key, keys).join(broadcast_if_small(per_key), keys)
 
 
 def _date_range() -> list[Column]:

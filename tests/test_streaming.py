@@ -1,6 +1,7 @@
 """Streams end up with the batch answer, however their input arrives and wherever they stop."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,8 +12,19 @@ from fieldtally.plans.attribution_sql import ANSWERED_ATTEMPTS
 from fieldtally.settings import AUTUMN_2020
 from fieldtally.sources.upsert_table import UpsertTable
 from fieldtally.streaming import bursts, funnel, hourly, landing, matches, pledges, results_sql
+from fieldtally.streaming.job import StreamJob
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import CANVASSED, PHONE, SMS, TEXTED, add_file, at, tangled_tables, write_tables
+from tests.tables import (
+    CANVASSED,
+    PHONE,
+    PLEDGE_QUESTION,
+    SMS,
+    TEXTED,
+    add_file,
+    at,
+    tangled_tables,
+    write_tables,
+)
 
 ONE_SHOT_RUNS = {
     funnel.stream_voter_funnel: results_sql.LOGGED_FUNNEL,
@@ -37,6 +49,14 @@ def text(time, result=TEXTED, loaded=None):
     return 1, 1, "AZ", at(time), SMS, result, at(loaded or time)
 
 
+def damage(files) -> None:
+    """Make Parquet files unreadable on purpose, to show that a job does not open them."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 @pytest.fixture
 def arrivals(spark, tmp_path):
     """Delivers voter contacts to a job and returns its result afterwards."""
@@ -81,7 +101,7 @@ def test_shuffled_arrivals_with_a_replayed_batch(spark, tmp_path, job_type):
 
 
 def test_one_file_per_batch_with_rewrites_in_between(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(bursts, "BATCHES_BETWEEN_REWRITES", 1)
+    monkeypatch.setattr(StreamJob, "batches_between_rewrites", 1)
     contacts = tangled_tables(seed=3)["voter_contacts"]
     source = write_tables(tmp_path)
     for part in range(4):
@@ -145,3 +165,64 @@ def test_a_late_attempt_joins_a_burst_and_a_lone_attempt_across_midnight(arrival
     whole = (1, "AZ", at("09-30 22:00"), at("10-01 00:30"), 4)
     assert_rows(arrivals(job, text("09-30 23:30")), [(*whole, False)])
     assert_rows(arrivals(job, text("09-30 22:00", CANVASSED)), [(*whole, True)])
+
+
+def test_a_voter_added_to_the_audience_brings_their_earlier_contacts(arrivals, tmp_path):
+    arrivals(funnel.VoterFunnelStream, text("10-01 10:00"))
+    add_file(tmp_path / "in", "audience", [(1, "AZ", "New", 1, None), (1, "AZ", None, 1, None)])
+    counts = (1, 1, 0, 1, 0, 0, 0)
+    assert_rows(arrivals(funnel.VoterFunnelStream), [("AZ", "New", *counts), ("AZ", None, *counts)])
+
+
+def test_a_small_funnel_batch_touches_only_its_own_voters(spark, tmp_path):
+    source = write_tables(tmp_path, **tangled_tables(seed=3))
+    job = funnel.VoterFunnelStream(Campaign(spark, source, AUTUMN_2020))
+    job.catch_up()
+    add_file(source, "voter_contacts", [text("10-01 10:00"), text("10-02 10:00")])
+    query = job.start()
+    query.awaitTermination()
+    (batch,) = query.recentProgress
+    (state,) = batch.stateOperators
+    assert (batch.numInputRows, state.numRowsUpdated) == (2, 1)
+    assert state.numRowsTotal > 100
+
+
+def test_burst_batches_leave_other_days_alone_and_keep_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StreamJob, "batches_between_rewrites", 1)
+    source, output = write_tables(tmp_path / "in"), tmp_path / "out"
+    job = bursts.ContactBurstStream(Campaign(spark, source, AUTUMN_2020), str(output))
+    add_file(source, "voter_contacts", [text("09-20 10:00"), text("09-20 10:30")])
+    job.catch_up(files_per_batch=1)
+    september = {file: file.read_bytes() for file in output.glob("*/*/bucket=*/*.parquet")}
+    damage(september)
+
+    for minute in range(6):
+        add_file(source, "voter_contacts", [text(f"10-20 10:0{minute}")])
+    found = job.catch_up(files_per_batch=1)
+    for file, content in september.items():
+        file.write_bytes(content)
+    assert sorted(row.attempts for row in found.collect()) == [2, 6]
+    assert all(len(list(output.glob(f"{table}/0*"))) <= 4 for table in ("attempts", "bursts"))
+
+
+def test_pledge_links_are_built_again_only_for_new_messages(spark, tmp_path):
+    source, output, day = write_tables(tmp_path / "in"), tmp_path / "out", date(2020, 10, 2)
+
+    def message(person: int) -> None:
+        ids = [(f"m{person}", name, f"{person}000") for name in ("voterbase_id", "contact_id")]
+        add_file(source, "audience", [(person, "AZ", "New", 1, f"{person}000")])
+        add_file(source, "messages", [(f"m{person}", at("10-01"), "Outreach", "Ana")])
+        add_file(source, "message_attributes", ids)
+
+    def pledge(person: int):
+        answer = (f"{person}000", "Ana", PLEDGE_QUESTION, "Yes", at("10-02"))
+        add_file(source, "message_surveys", [answer])
+        return pledges.stream_platform_pledges(spark, source, output=str(output))
+
+    message(1)
+    pledge(1)
+    message(2)
+    pledge(3)
+    links = set(output.glob("recipients/0*"))
+    assert_rows(pledge(2), [(1, "AZ", day, day), (2, "AZ", day, day)])
+    assert set(output.glob("recipients/0*")) == links
