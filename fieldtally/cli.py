@@ -11,13 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from fieldtally.campaign import Campaign
-from fieldtally.jobs.backfill import crm_progress_backfill
+from fieldtally.jobs.backfill import crm_progress_backfill, voter_progress_backfill
 from fieldtally.jobs.corrections import IDS_PER_RUN, CurrentContacts
 from fieldtally.jobs.incremental import ProgressStore
 from fieldtally.jobs.lists import freeze_audience, publish_targets
 from fieldtally.jobs.loading import ContactFileLoader, SurveyFileLoader, TargetListStore
 from fieldtally.jobs.reports import REPORTS, refresh_reports
 from fieldtally.jobs.summaries import approx_reach_from_daily_summaries
+from fieldtally.jobs.writeback import platform_writeback
 from fieldtally.operators.funnel import reading_order
 from fieldtally.queries import QUERIES, summary
 from fieldtally.session import build_session
@@ -39,6 +40,7 @@ STREAMS = {
     "pledges": PledgeStream,
     "landing": ContactLandingStream,
 }
+BACKFILLS = {"voter": voter_progress_backfill, "crm": crm_progress_backfill}
 CSV_LOADERS = {"contacts": ContactFileLoader, "answers": SurveyFileLoader}
 PUBLICATIONS = {
     "audience": freeze_audience,
@@ -58,14 +60,20 @@ def refresh(campaign: Campaign, args: Namespace) -> None:
 
 
 def backfill(campaign: Campaign, args: Namespace) -> None:
-    """Rebuild the CRM report's history for some or all export days."""
-    crm_progress_backfill(campaign.spark, args.input, campaign.settings, args.output, args.day)
+    """Rebuild the reports' histories for some or all days."""
+    for report in args.report or BACKFILLS:
+        BACKFILLS[report](campaign.spark, args.input, campaign.settings, args.output, args.day)
+
+
+def writeback(campaign: Campaign, args: Namespace) -> None:
+    """Export the platform's conversations and pledges that the voter file lacks, each once."""
+    platform_writeback(campaign.spark, args.input, campaign.settings, args.output)
 
 
 def merge_progress(campaign: Campaign, args: Namespace) -> None:
-    """Merge a delivery of either voter log into stored progress and print the voter report."""
+    """Merge a delivery of either voter log, and any new platform rows, and print the report."""
     store = ProgressStore(campaign, args.output)
-    store.merge_platform(args.platform_delivery)
+    store.merge_platform()
     merge = store.merge_contacts if args.kind == "contacts" else store.merge_responses
     merge(f"{args.kind} {args.delivery}", _delivered(campaign, args, f"voter_{args.kind}"))
     store.report().orderBy(reading_order(campaign.settings)).show(args.rows, truncate=False)
@@ -124,9 +132,9 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--output", required=command is not query, help=_ANY_LOCATION)
         else:
             sub.add_argument("--output", required=True, type=_folder, help="the job's own folder")
+        sub.add_argument("--settings", help="a TOML file with the drive's settings")
         if needs_input:
-            sub.add_argument("--input", required=True, help=_ANY_LOCATION)
-            sub.add_argument("--settings", help="a TOML file with the drive's settings")
+            sub.add_argument("--input", help=f"{_ANY_LOCATION}; the settings can name others")
             sub.add_argument(
                 "--run-at", type=datetime.fromisoformat, help="as 2020-10-31T07:30Z; default now"
             )
@@ -138,15 +146,17 @@ def build_parser() -> ArgumentParser:
         return sub
 
     add(refresh).add_argument("--report", action="append", choices=REPORTS, help="default both")
-    add(backfill).add_argument(
+
+    sub = add(backfill)
+    sub.add_argument("--report", action="append", choices=BACKFILLS, help="default both")
+    sub.add_argument(
         "--day", action="append", default=[], type=date.fromisoformat, help="default all"
     )
 
+    add(writeback)
+
     sub = add_delivery(add(merge_progress))
     sub.add_argument("kind", choices=["contacts", "responses"])
-    sub.add_argument(
-        "--platform-delivery", default="platform", help="a new name rereads the platform's tables"
-    )
     sub.add_argument("--rows", type=int, default=200, help="how many rows to print")
 
     sub = add_delivery(add(merge_contacts, needs_input=False))
@@ -194,8 +204,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _delivered(campaign: Campaign, args: Namespace, table: str) -> DataFrame:
+    columns = campaign.settings.stored_as(table).columns
     try:
-        return conform(campaign.spark.read.parquet(args.files), table)
+        return conform(campaign.spark.read.parquet(args.files), table, columns)
     except AnalysisException as error:
         raise InputError(f"{args.files} cannot be read ({error.getCondition()})") from error
 

@@ -1,4 +1,4 @@
-"""The CRM report's history: how it stood at the end of each export day."""
+"""The reports' histories: how each stood at the end of past days."""
 
 from __future__ import annotations
 
@@ -9,17 +9,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
-from fieldtally.functions.times import before
-from fieldtally.operators import funnel
+from fieldtally.functions.times import before, since
+from fieldtally.operators import funnel, texting, voter_history
 from fieldtally.operators.audience import target_rows
 from fieldtally.operators.crm_history import flags_by_day
+from fieldtally.operators.voter_credit import answer_signals, touch_signals
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.daily_table import DailyTable
+from fieldtally.sources.schemas import VOTER
 from fieldtally.sources.workspace import materialize, new_work_folder
 
-HISTORY_SCHEMA = ", ".join(
-    ["export_date date", "state string", *(f"{measure} bigint" for measure in funnel.MEASURES)]
-)
+_MEASURES = ", ".join(f"{measure} bigint" for measure in funnel.MEASURES)
+VOTER_HISTORY_SCHEMA = f"report_date date, state string, segment string, {_MEASURES}"
+CRM_HISTORY_SCHEMA = f"export_date date, state string, {_MEASURES}"
+
+
+def voter_progress_backfill(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = AUTUMN_2020,
+    output: str | None = None,
+    days: Collection[date] = (),
+) -> DataFrame:
+    """Rebuild the voter report for the given days, and return the history.
+
+    By default those are all days since the cutoff on which contacts were loaded. A day's report
+    knows the contacts loaded, the messages sent and the answers given by then, and today's audience.
+    Each rebuilt day replaces its own stored rows, even with none, and no other day's.
+    """
+    campaign = Campaign(spark, source, settings)
+    if not days:
+        recent = campaign["voter_contacts"].where(since("loaded_at", settings.cutoff))
+        days = [day for (day,) in recent.select(F.to_date("loaded_at")).distinct().collect()]
+    rows = materialize(
+        voter_history.funnel_by_day(
+            campaign.eligible_rows.select(*VOTER, "segment"),
+            voter_history.first_days(_dated_signals(campaign), settings),
+            sorted(set(days)),
+            settings,
+        )
+    )
+    output = output or new_work_folder(spark, "backfill")
+    history = DailyTable(spark, f"{output}/voter_history", VOTER_HISTORY_SCHEMA, "report_date")
+    if rows.isEmpty():
+        history.empty_days(set(history.days()) & set(days))
+    history.replace_days(rows)
+    return history.read()
 
 
 def crm_progress_backfill(
@@ -47,7 +82,7 @@ def crm_progress_backfill(
     rows = funnel.by_state_and_total(flags, ["export_date"], funnel.head_counts(), settings)
 
     output = output or new_work_folder(spark, "backfill")
-    history = DailyTable(spark, f"{output}/crm_history", HISTORY_SCHEMA, "export_date")
+    history = DailyTable(spark, f"{output}/crm_history", CRM_HISTORY_SCHEMA, "export_date")
     if stored_days := set(history.days()):
         rows = materialize(rows)
         rebuilt_days = set(days) or _export_days(exports)
@@ -56,5 +91,22 @@ def crm_progress_backfill(
     return history.read()
 
 
+def _dated_signals(campaign: Campaign) -> DataFrame:
+    """All that has happened to voters, with the ``day`` since which it has been known."""
+    settings = campaign.settings
+    messages = campaign["messages"].withColumn("sent_on", F.to_date("sent_at"))
+    links = texting.link_recipients(
+        messages, campaign["message_attributes"], campaign.crosswalk, settings, ["sent_on"]
+    )
+    texts = texting.platform_touches(links, campaign["message_surveys"], settings)
+    texts = texts.withColumn("channel", F.lit(settings.text_channel))
+    both_known = F.greatest("sent_on", F.to_date("touched_at"))
+    return (
+        touch_signals(campaign.named_touches, settings, F.to_date("loaded_at").alias("day"))
+        .union(touch_signals(texts, settings, both_known))
+        .union(answer_signals(campaign["voter_responses"], settings, F.to_date("responded_at")))
+    )
+
+
 def _export_days(rows: DataFrame) -> set[date]:
     return {day for (day,) in rows.select("export_date").distinct().collect()}

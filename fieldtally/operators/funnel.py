@@ -79,7 +79,7 @@ def voter_funnel(members: DataFrame, settings: Settings) -> DataFrame:
     two states use counts once in a total, except under ``attempted``, where it counts twice.
     """
     in_total, state = F.col("in_total"), F.col("state")
-    label = F.when(in_total, settings.total_label).otherwise(clip(state, settings.state_width))
+    label = state_label(in_total, settings)
     # Only a total or a clipped label covers several states, so only there can an id occur twice.
     # Other rows are counted without their id and are combined before the shuffle.
     covers_states = in_total | (F.length(state) >= settings.state_width)
@@ -100,6 +100,12 @@ def voter_funnel(members: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def state_label(in_total: Column, settings: Settings) -> Column:
+    """What a voter's state is shown as: in a total row, or clipped to the report's width."""
+    clipped = clip(F.col("state"), settings.state_width)
+    return F.when(in_total, settings.total_label).otherwise(clipped)
+
+
 def crm_funnel(members: DataFrame, settings: Settings) -> DataFrame:
     """The ten measures per state, and their sum, from one row of flags per person and state."""
     labelled = members.withColumn("segment", F.lit(settings.crm_segment))

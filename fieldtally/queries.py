@@ -22,6 +22,7 @@ from fieldtally.plans import (
     targets,
     texting,
     trends,
+    trial,
     voter_report,
 )
 
@@ -38,6 +39,7 @@ _MODULES = (
     effort,
     follow_up,
     attribution,
+    trial,
     quality,
     estimates,
     paths,

@@ -10,11 +10,13 @@ from fieldtally.jobs.corrections_sql import CURRENT_CONTACTS
 from fieldtally.jobs.loading import TargetListStore
 from fieldtally.jobs.reports_sql import CRM_PROGRESS
 from fieldtally.plans.texting_sql import SCOPE_MESSAGES
+from fieldtally.plans.voter_report_sql import VOTER_FUNNEL
 from fieldtally.queries import QUERIES
 from fieldtally.settings import AUTUMN_2020
 from fieldtally.sources.delimited import write_csv
 from fieldtally.streaming.results_sql import HOURLY_ACTIVITY
 from tests.compare import assert_matches_sql
+from tests.tables import add_file, tangled_tables, write_tables
 
 
 @pytest.fixture
@@ -78,10 +80,23 @@ def test_load_csv(run, campaign, tangled, output, tmp_path):
     assert_matches_sql(loaded.drop("status"), tangled, "FROM voter_contacts")
 
 
-def test_merge_progress_prints_the_report(run, tangled, capsys):
-    files = f"{tangled}/voter_contacts.parquet"
-    run("merge-progress", "contacts", "--delivery", "all", "--files", files)
+def test_merge_progress_prints_the_report_with_new_platform_rows(spark, output, tmp_path, capsys):
+    tables = tangled_tables(seed=1)
+    messages = tables.pop("messages")
+    source = write_tables(tmp_path / "in", **tables)
+    delivery = ["--delivery", "all", "--files", f"{source}/voter_contacts.parquet"]
+    command = ["merge-progress", "contacts", *delivery, "--input", source, "--output", output]
+    assert cli.main(command) == 0
     assert "All States" in capsys.readouterr().out
+    add_file(source, "messages", messages)
+    assert cli.main(command) == 0
+    report = cli.ProgressStore(Campaign(spark, source, AUTUMN_2020), output).report()
+    assert_matches_sql(report, source, VOTER_FUNNEL)
+
+
+def test_writeback(run, tmp_path):
+    run("writeback")
+    assert list(tmp_path.glob("out/uploads/run=1/for_state=PA/*.csv"))
 
 
 def test_deliveries_need_no_other_input(spark, tangled, output):
