@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from fieldtally.llm.blocks import BLOCK_BYTES, TextBlock, run_starts, unfold
 from fieldtally.llm.hashing import hash_spans, hash_windows, mix
@@ -39,18 +40,19 @@ Batches = Iterator[pa.RecordBatch]
 def cut_texts(batches: Batches, min_length: int) -> Batches:
     """The pieces of ``(doc, variant, text)`` rows.
 
-    An anchor that a batch holds twice is marked ``seen``. One of its pieces still has to meet those
-    of other batches; the rest get a salt, so that a frequent anchor does not crowd one task.
+    An anchor that a batch holds twice, if only within one piece, is marked ``seen``. One of its
+    pieces still has to meet those of other batches; the rest get a salt, so that a frequent anchor
+    does not crowd one task.
     """
     for batch in batches:
         texts = TextBlock.of(batch["text"])
         parts = [_cut_block(block, min_length) for block in texts.split(BLOCK_BYTES // 4)]
-        counts, start, size, anchor, digest = map(np.concatenate, zip(*parts, strict=True))
+        counts, start, size, anchor, digest, seen = map(np.concatenate, zip(*parts, strict=True))
         order = np.argsort(anchor)
         opens = run_starts(anchor[order])
-        salt, seen = np.zeros(len(order), np.int32), np.ones(len(order), bool)
+        salt = np.zeros(len(order), np.int32)
         salt[order[~opens]] = 1 + order[~opens]
-        seen[order[opens & np.roll(opens, -1)]] = False
+        seen[order[~(opens & np.roll(opens, -1))]] = True
         yield pa.record_batch(
             {
                 **{name: np.repeat(batch[name].to_numpy(), counts) for name in DOCUMENT},
@@ -99,10 +101,11 @@ def later_occurrences(batches: Batches, min_length: int) -> Batches:
 
 
 def _cut_block(block: TextBlock, min_length: int) -> tuple[np.ndarray, ...]:
-    """The number of pieces in each text, and their starts, sizes, anchors and digests."""
+    """Each text's number of pieces; each piece's start, size, anchor, digest and ``seen``."""
     width = max(min_length // 3, 1)
     reach = min_length - width + 1
-    least = _sliding_minimum(mix(hash_windows(block.data, width)), reach)
+    hashes = mix(hash_windows(block.data, width))
+    least = _sliding_minimum(hashes, reach)
     text, start = unfold(np.maximum(block.sizes - min_length + 1, 0))
     anchors = least[block.offsets[text] + start]
 
@@ -113,7 +116,10 @@ def _cut_block(block: TextBlock, min_length: int) -> tuple[np.ndarray, ...]:
     size = np.diff(first, append=len(anchors)) + min_length - 1
     begin = block.offsets[text[first]] + start[first]
     counts = np.bincount(text[first], minlength=len(block))
-    return counts, start[first], size, anchors[first], hash_spans(block.data, begin, begin + size)
+    digest = hash_spans(block.data, begin, begin + size)
+    ahead = sliding_window_view(np.pad(hashes, (0, 2 * reach)), 2 * reach)[begin]
+    recurs = np.count_nonzero(ahead == anchors[first, None], axis=1) > 1
+    return counts, start[first], size, anchors[first], digest, recurs
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
