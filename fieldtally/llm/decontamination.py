@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.blocks import TextBlock, offsets_of, unfold, with_computed
-from fieldtally.llm.columns import utf8
+from fieldtally.llm.columns import spare_name, utf8
 from fieldtally.llm.hashing import NOT_ALPHANUMERIC, Words, hash_runs
 from fieldtally.llm.spans import SPANS, between_spans, covered_length, merge_spans
 from fieldtally.sources.workspace import materialize
@@ -50,23 +50,24 @@ def find_contamination(
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + _BYTES_PER_ITEM)).first()[0] or 1
     parts = math.ceil(size / max_benchmark_bytes)
-    found = ("n_hit", "hit_spans", "item_ids")
+    word_spans, earlier = spare_name(docs, "word_spans"), spare_name(docs, "earlier")
+    hits = (word_spans, "hit_spans", "item_ids")
     for part in range(parts):
-        if part:
-            docs = materialize(docs.withColumn("contaminated", F.struct(*found)))
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        docs = _scan(docs, text_col, chosen, window_words)
-        if part:
-            earlier = F.col("contaminated")
-            docs = docs.withColumns({name: F.concat(name, earlier[name]) for name in found})
+        if part == 0:
+            docs = _scan(docs, text_col, chosen, window_words, word_spans)
+        else:
+            docs = materialize(docs.withColumn(earlier, F.struct(*hits)))
+            docs = _scan(docs, text_col, chosen, window_words, word_spans)
+            docs = docs.withColumns({name: F.concat(name, F.col(earlier)[name]) for name in hits})
     return docs.withColumns(
         {
-            "n_hit": covered_length(merge_spans(F.col("n_hit"))),
+            "n_hit": covered_length(merge_spans(F.col(word_spans))),
             "hit_spans": merge_spans(F.col("hit_spans")),
             "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
             "contaminated": F.size("hit_spans") > 0,
         }
-    )
+    ).drop(word_spans, earlier)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
@@ -87,8 +88,10 @@ def _judged_rows(docs: DataFrame, benchmark: DataFrame, text_col: str) -> DataFr
     return find_contamination(packed, benchmark)
 
 
-def _scan(docs: DataFrame, text_col: str, items: DataFrame, window_words: int) -> DataFrame:
-    """Add the hits on some items, with ``n_hit`` still as ranges of word numbers."""
+def _scan(
+    docs: DataFrame, text_col: str, items: DataFrame, window_words: int, word_spans: str
+) -> DataFrame:
+    """Add the hits on some items, with their ranges of word numbers in the column ``word_spans``."""
     table = items.toArrow()
     index = _WindowIndex.of(TextBlock.of(table["text"].combine_chunks()), window_words)
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -100,7 +103,7 @@ def _scan(docs: DataFrame, text_col: str, items: DataFrame, window_words: int) -
         return _hits(block, _WindowIndex(**arrays), item_ids)
 
     id_type = items.schema["item_id"].dataType.simpleString()
-    fields = f"n_words long, n_hit {SPANS}, hit_spans {SPANS}, item_ids array<{id_type}>"
+    fields = f"n_words long, {word_spans} {SPANS}, hit_spans {SPANS}, item_ids array<{id_type}>"
     return with_computed(docs, text_col, scan, fields)
 
 
