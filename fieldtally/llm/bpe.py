@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.blocks import BLOCK_BYTES, TextBlock, with_computed
+from fieldtally.llm.columns import long_array
 from fieldtally.llm.pretokens import character_classes, split_words
+from fieldtally.llm.spans import let
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -74,10 +77,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD.
     """
-    classes = character_classes()
+    encoder, classes = TrieEncoder(vocabulary), character_classes()
 
     def tokenize(texts: TextBlock) -> list[pa.Array]:
-        return [TrieEncoder(vocabulary).encode_texts(texts, classes)]
+        return [encoder.encode_texts(texts, classes)]
 
     valid = F.make_valid_utf8(text_col)
     return with_computed(docs, valid, tokenize, "token_ids array<int>", _SHARING_BYTES)
@@ -88,14 +91,19 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
     Null and unknown ids are skipped, and bytes that do not form a character become U+FFFD.
     """
-    written = ", ".join(f"X'{token.hex()}'" for token in vocabulary.tokens)
-    table = F.expr(f"cast(array({written}) as array<string>)")
-    pieces = F.transform(token_ids, lambda number: F.get(table, number))
+    all_bytes = F.lit(b"".join(vocabulary.tokens))
+    offsets = long_array(accumulate(map(len, vocabulary.tokens), initial=0))
+
+    def token(starts: Column, number: Column) -> Column:
+        start, end = F.get(starts, number), F.get(starts, F.try_add(number, F.lit(1)))
+        return F.substring(all_bytes, start + 1, end - start).cast("string")
+
+    pieces = let(offsets, lambda starts: F.transform(token_ids, lambda number: token(starts, number)))
     return F.make_valid_utf8(F.array_join(pieces, ""))
 
 
 class TrieEncoder:
-    """Encodes one block of texts. It remembers every step, so it should not outlive that."""
+    """Encodes blocks of texts. What it remembers of one block is dropped before the next."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.specials = vocabulary.specials
@@ -130,8 +138,7 @@ class TrieEncoder:
             neighbours = words[first : first + _SUBTRIE_WORDS].to_pylist()
             encodings = dict(self._walk(_trie(neighbours), advance, stay_apart))
             encodings.update((text, [number]) for text, number in self.specials.items())
-            parts.append([encodings[word] for word in neighbours])
-            parts[-1] = pa.array(parts[-1], pa.list_(pa.int32()))
+            parts.append(pa.array([encodings[word] for word in neighbours], pa.list_(pa.int32())))
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
     def _walk(self, trie: dict, advance, stay_apart) -> Iterator[tuple[bytes, list[int]]]:

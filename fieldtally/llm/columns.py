@@ -28,4 +28,4 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def long_array(values: Iterable[int]) -> Column:
     """A constant array of thousands of integers, sent to Spark in one call rather than one each."""
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<long>")
+    return F.regexp_extract_all(F.lit(str(list(values))), F.lit(r"-?\d+"), 0).cast("array<long>")
