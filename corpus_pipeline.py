@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm import bpe
+from fieldtally.llm.columns import text_or_empty
 from fieldtally.llm.decontamination import drop_contaminated
 from fieldtally.llm.language import keep_identified, train_language_model
 from fieldtally.llm.near_duplicates import drop_near_duplicates
@@ -46,9 +47,18 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by its ``token_ids`` and their number. A null or empty text has none."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.load())
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace ``text`` by its ``token_ids``; ``lossless`` says that they decode to it again.
+
+    A null or empty text has no tokens.
+    """
+    vocabulary = bpe.Vocabulary.load()
+    token_ids = F.col("token_ids")
+    return (
+        bpe.encode(docs, vocabulary)
+        .withColumn("n_tokens", F.size(token_ids).cast("long"))
+        .withColumn("lossless", bpe.decode(token_ids, vocabulary) == text_or_empty("text"))
+        .drop("text")
+    )
 
 
 STAGES = [
