@@ -41,7 +41,7 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token id, the ``(left, right, result)`` merges by rank, and special tokens."""
+    """The bytes of each id, the ``(left, right, result)`` merges by rank, and special tokens."""
 
     tokens: Sequence[bytes]
     merges: Sequence[tuple[int, int, int]]
@@ -51,7 +51,7 @@ class Vocabulary:
     def load(cls, path: str | Path | None = None) -> Vocabulary:
         """Read a file of the ``tokenizers`` library; by default the one in ``$TOKENIZER_DIR``.
 
-        Raises ``ValueError`` unless it is a plain byte-level BPE. Truncation and padding are unused.
+        Raises ``ValueError`` unless it is plain byte-level BPE. Truncation and padding are unused.
         """
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         spec = json.loads(path.read_text(encoding="utf-8"))
@@ -65,7 +65,7 @@ class Vocabulary:
         for text, number in ids.items():
             if number not in tokens:
                 tokens[number] = text.translate(unescape).encode("latin-1")
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = (p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         if len({result for _, _, result in merges}) < len(merges):
             raise ValueError(f"{path} makes some token by more than one merge")
@@ -98,7 +98,7 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
         start, end = F.get(starts, number), F.get(starts, F.try_add(number, F.lit(1)))
         return F.substring(all_bytes, start + 1, end - start).cast("string")
 
-    pieces = let(offsets, lambda starts: F.transform(token_ids, lambda number: token(starts, number)))
+    pieces = let(offsets, lambda starts: F.transform(token_ids, lambda n: token(starts, n)))
     return F.make_valid_utf8(F.array_join(pieces, ""))
 
 
@@ -142,7 +142,7 @@ class TrieEncoder:
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
     def _walk(self, trie: dict, advance, stay_apart) -> Iterator[tuple[bytes, list[int]]]:
-        """Each word of the trie with its tokens. ``last[n]`` ends the current path's first n bytes."""
+        """Each word of the trie with its tokens. ``last[n]`` ends the path's first n bytes."""
         last = {}
         waiting = [(byte, node, b"", 0) for byte, node in trie.items()]
         while waiting:
@@ -167,7 +167,7 @@ class TrieEncoder:
         return tokens[::-1]
 
     def _advance(self, tail: bytes, byte: int) -> tuple[bytes, list[tuple[int, int]]]:
-        """After one more byte: the longest end that could begin a token, and the tokens ending here."""
+        """After one more byte: the longest end that can begin a token, and those that end here."""
         tail += bytes([byte])
         while tail not in self.prefixes:
             tail = tail[1:]

@@ -91,7 +91,7 @@ def _judged_rows(docs: DataFrame, benchmark: DataFrame, text_col: str) -> DataFr
 def _scan(
     docs: DataFrame, text_col: str, items: DataFrame, window_words: int, word_spans: str
 ) -> DataFrame:
-    """Add the hits on some items, with their ranges of word numbers in the column ``word_spans``."""
+    """Add the hits on some items; their ranges of word numbers go in the column ``word_spans``."""
     table = items.toArrow()
     index = _WindowIndex.of(TextBlock.of(table["text"].combine_chunks()), window_words)
     shared = docs.sparkSession.sparkContext.broadcast(

@@ -58,7 +58,7 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a block. Those of text ``i`` are numbered ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of a block. Text ``i`` has the numbers ``offsets[i]`` to ``offsets[i + 1]``."""
 
     lowered: bytes
     starts: np.ndarray

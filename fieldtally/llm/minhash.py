@@ -46,7 +46,7 @@ class MinHash:
         return math.floor(self.size * share - _TOLERATED_DEVIATIONS * deviation)
 
     def sign(self, block: TextBlock) -> tuple[list[int], list[np.ndarray]]:
-        """Each text's number of shingles, and its minima under multiply-add-shift hash functions."""
+        """Each text's number of shingles, and its minima under multiply-add-shift hashes."""
         factors, addends = mix(np.arange(2 * self.size)).reshape(2, -1, 1)
         counts, signatures = [], []
         for shingles in shingle_hashes(block, self.shingle_words):
@@ -82,7 +82,7 @@ class MinHash:
             return frozenset(numbers[b" ".join(shingle)] for shingle in zip(*shifted, strict=False))
 
         for row in range(1, len(component)):
-            smaller, larger = np.minimum(sizes[:row], sizes[row]), np.maximum(sizes[:row], sizes[row])
+            smaller, larger = (pick(sizes[:row], sizes[row]) for pick in (np.minimum, np.maximum))
             near_in_size = 100 * smaller >= self.threshold_percent * larger
             others = np.flatnonzero(near_in_size & (component[:row] != component[row]))
             agreement = np.count_nonzero(signatures[others] == signatures[row], axis=1)

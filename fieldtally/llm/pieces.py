@@ -130,7 +130,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _suffix_arrays(batches: Batches, min_length: int) -> Iterator[tuple[pa.RecordBatch, SuffixArray]]:
+def _suffix_arrays(
+    batches: Batches, min_length: int
+) -> Iterator[tuple[pa.RecordBatch, SuffixArray]]:
     """Groups of pieces in corpus order, so that earlier in the array is earlier in the corpus."""
     for rows in _whole_anchors(batches):
         rows = rows.sort_by([(name, "ascending") for name in PLACE])
@@ -152,6 +154,6 @@ def _whole_anchors(batches: Batches) -> Batches:
     yield from held
 
 
-def _places(rows: pa.RecordBatch, array: SuffixArray, suffixes: np.ndarray) -> dict[str, np.ndarray]:
+def _places(rows: pa.RecordBatch, array: SuffixArray, suffixes: np.ndarray) -> dict:
     places = {name: rows[name].to_numpy()[array.string[suffixes]] for name in PLACE}
     return {**places, "start": places["start"] + array.offset[suffixes]}

@@ -33,7 +33,7 @@ LISTED_URL_RULES = (
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of each document lie in a ten-word window of the benchmark, and of which items."""
+    """How many words of each document lie in a ten-word benchmark window, and of which items."""
     found = find_contamination(_texts(spark, source), read_table(spark, source, "benchmark"))
     return found.select(
         "doc_id",
@@ -79,7 +79,9 @@ def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, source))
 
 
-def token_digests(spark: SparkSession, source: str, vocabulary_path: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, source: str, vocabulary_path: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
     vocabulary = bpe.Vocabulary.load(vocabulary_path)
     token_ids = F.col("token_ids")

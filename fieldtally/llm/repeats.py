@@ -93,7 +93,7 @@ def remove_repeats(
 
 
 class _Parts:
-    """The pieces whose anchor occurs twice: all their ``places``, and the bytes of ``distinct`` ones."""
+    """The pieces whose anchor occurs twice: all ``places``, and ``distinct`` ones with bytes."""
 
     def __init__(
         self,

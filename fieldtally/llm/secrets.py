@@ -40,7 +40,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=12,
         group=2,
     ),
@@ -52,7 +53,7 @@ DEFAULT_RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END \1PRIVATE KEY-----",
     ),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)authorization: bearer [\w.~+/=-]{16,}"),
@@ -70,7 +71,7 @@ def find_secrets(
 
     ``start`` and the exclusive ``end`` count code points and cover the whole match, ``bytes`` is
     the same span in UTF-8, and ``rule`` is the rule's place in ``rules``. Spans of different kinds
-    may overlap. A null or empty text has none. Ids only spread the work: they may be null or repeat.
+    may overlap. A null or empty text has none. Ids only spread the work and may be null or repeat.
     """
     queries = {rule.kind: trigrams.query_for(rule.pattern) for rule in rules}
     if not rules or len(queries) < len(rules):

@@ -106,7 +106,7 @@ def assign_shards(
         .withColumn("shard", long_array(slot_map.shard_of_slot)[F.col("virtual_slot")].cast("int"))
         .withColumn(cell, F.struct("shard", lane))
     )
-    # A shard is numbered in lanes, each starting where those before it end, so no task holds it all.
+    # A shard is numbered in lanes, each starting where the one before ends, so no task holds it.
     earlier = Window.partitionBy(f"{cell}.shard").orderBy(f"{cell}.lane")
     offsets = (
         placed.groupBy(cell)
@@ -136,7 +136,7 @@ def _virtual_slot(id_col: str, text_col: str, slots: int, overflowing: list[int]
 
 
 def _balance(sizes: Mapping[int, int], shard_of_slot: list[int], shards: int) -> list[int]:
-    """Place homeless slots, heaviest first, then move slots from the fullest shards to the emptiest."""
+    """Place homeless slots, heaviest first, then move slots from full shards to the emptiest."""
     weight = [sizes.get(slot, 0) for slot in range(len(shard_of_slot))]
     placed, members, load = list(shard_of_slot), [set() for _ in range(shards)], [0] * shards
 

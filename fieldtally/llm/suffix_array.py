@@ -41,7 +41,7 @@ class SuffixArray:
 
     @classmethod
     def of(cls, strings: TextBlock, has_copies: np.ndarray, min_length: int) -> SuffixArray:
-        """The part of the array in which maximal repeats of ``min_length`` bytes or more can lie."""
+        """The part of the array in which maximal repeats of ``min_length`` or more can lie."""
         string, offset = unfold(np.maximum(strings.sizes - min_length + 1, 0))
         starts = strings.offsets[string] + offset
         before = np.where(offset > 0, strings.data[starts - 1].astype(np.int16), _DIVERSE)
@@ -58,12 +58,12 @@ class SuffixArray:
         return cls(starts[order], string[order], offset[order], twin, common, before[order])
 
     def maximal_repeats(self) -> Iterator[tuple[int, int, int, int]]:
-        """``(length, first, end, earliest)`` of each maximal repeat, nested ones before their parent.
+        """``(length, first, end, earliest)`` of each maximal repeat, children before parents.
 
         Its occurrences are the suffixes ``first`` to ``end``; ``earliest`` has the least position.
         """
         open_intervals = []
-        entries = zip(self.common.tolist(), self.before.tolist(), self.position.tolist(), strict=True)
+        entries = np.column_stack([self.common, self.before, self.position]).tolist()
         for suffix, (common, before, position) in enumerate(entries):
             first, earliest = suffix, (position, suffix)
             while open_intervals and common <= open_intervals[-1][0]:

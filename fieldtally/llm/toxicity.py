@@ -102,7 +102,7 @@ class Dictionaries:
         return cls(content(votes), content(np.where(votes > 0, 0, in_ordinary)))
 
     def compare(self, windows: _Windows) -> np.ndarray:
-        """Rows ``(text, length, saving)`` for the windows that the toxic dictionary compresses better."""
+        """Rows ``(text, length, saving)`` for the windows that the toxic one compresses better."""
         used = np.flatnonzero(np.bincount(windows.window))
         inputs = [_OPEN + w + _CLOSE + _FILLER for w in windows.distinct.take(used).to_pylist()]
         length, saving = np.zeros((2, len(windows.distinct)), np.int32)
@@ -206,7 +206,9 @@ def _sample(
 def _lengths(inputs: list[bytes], content: bytes) -> np.ndarray:
     """The compressed bytes that each input takes beyond those of the filler alone."""
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    options = zstandard.ZstdCompressionParameters.from_level(5, dict_size=len(content), **_COMPRESSION)
+    options = zstandard.ZstdCompressionParameters.from_level(
+        5, dict_size=len(content), **_COMPRESSION
+    )
     dictionary.precompute_compress(compression_params=options)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=options).compress
     lengths = np.fromiter(map(len, map(compress, inputs)), np.int64, len(inputs))
@@ -216,7 +218,8 @@ def _lengths(inputs: list[bytes], content: bytes) -> np.ndarray:
 def _evidence(compared: np.ndarray, counts: np.ndarray, thresholds: tuple[int, int]) -> np.ndarray:
     """Per text: 1, and the logarithms of the number and smoothed percentage of toxic windows."""
     (text, length, saving), (max_length, min_saving) = compared.T, thresholds
-    toxic = np.bincount(text[(length <= max_length) & (saving >= min_saving)], minlength=len(counts))
+    flagged = (length <= max_length) & (saving >= min_saving)
+    toxic = np.bincount(text[flagged], minlength=len(counts))
     percentage = 100 * toxic / (counts + 20)
     return np.column_stack([np.ones(len(counts)), np.log1p(toxic), np.log1p(percentage)])
 

@@ -47,7 +47,7 @@ EVERY_TEXT = Query(True, frozenset())
 
 
 def query_for(pattern: str) -> Query:
-    """What the trigrams of a text must satisfy for the pattern to match; at worst ``EVERY_TEXT``."""
+    """What a text's trigrams must satisfy for the pattern to match; at worst ``EVERY_TEXT``."""
     return _as_query(_sequence(regex_parser.parse(pattern)))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +42,19 @@ ODD_ROWS = [
 
 def docs_of(spark: SparkSession, rows: list[tuple], *clashing: str) -> DataFrame:
     """``(doc_id, text)`` rows in several partitions, with extra columns of the given names."""
-    return frame(spark, DOCS, rows).repartition(3).withColumns(dict.fromkeys(clashing, F.lit("own")))
+    extra = dict.fromkeys(clashing, F.lit("own"))
+    return frame(spark, DOCS, rows).repartition(3).withColumns(extra)
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    found: pa.Table = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    found = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
     return list(zip(*found.to_pydict().values(), strict=True))
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def runs_python(result: DataFrame) -> bool:
     plan = result._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Pandas", "Arrow"))

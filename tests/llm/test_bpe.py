@@ -1,7 +1,6 @@
 """Encoding and decoding against the ``tokenizers`` library."""
 
 import os
-from hashlib import sha256
 from pathlib import Path
 from random import Random
 
@@ -16,10 +15,10 @@ from fieldtally.llm.blocks import TextBlock
 from fieldtally.llm.pretokens import character_classes
 from fieldtally.llm.queries import token_digests
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_ROWS, docs_of, stored_rows
+from tests.llm.corpus import ODD_ROWS, digest, docs_of, stored_rows
 from tests.tables import frame
 
-TRICKY = [*"' \n\t\x1c\x85\u00a0sS1²é中!=a", "'re", "'ll", "ve", "the", "<|endoftext|>", "<|", "\u0301"]
+TRICKY = [*"' \n\t\x1c\x85 ́sS1²é中!=a", "'re", "'ll", "ve", "the", "<|endoftext|>", "<|"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(TRICKY)).map("".join))
 
 
@@ -56,7 +55,8 @@ def test_any_texts_get_the_librarys_ids(library, encode_block, texts):
 
 def test_every_token_and_random_neighbours_get_the_librarys_ids(library, vocabulary, encode_block):
     tokens, random = [token.decode(errors="ignore") for token in vocabulary.tokens], Random(0)
-    texts = [*tokens, *("".join(random.choices(tokens, k=3)).replace(" ", "") for _ in range(20_000))]
+    neighbours = ("".join(random.choices(tokens, k=3)).replace(" ", "") for _ in range(20_000))
+    texts = [*tokens, *neighbours]
     assert encode_block(texts) == library_ids(library, texts)
 
 
@@ -86,9 +86,6 @@ def test_other_kinds_of_tokenizer_are_refused(folder):
 
 
 def test_the_report_on_the_sample(spark, library, sample):
-    def digest(text: str) -> str:
-        return sha256(text.encode()).hexdigest()
-
     rows = stored_rows(sample, "documents", "doc_id", "text")
     expected = [
         (doc_id, len(ids), digest(",".join(map(str, ids))), digest(text))

@@ -35,7 +35,8 @@ def test_shingle_hashes_are_equal_just_when_shingles_are(texts):
     split = [text.lower().split() for text in texts]
     plain = [{tuple(w[i : i + 3]) for i in range(max(len(w) - 2, bool(w)))} for w in split]
     hashed = [set(own.tolist()) for own in shingle_hashes(TextBlock.of(texts), 3)]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    for own_hashes, own_shingles in zip(hashed, plain, strict=True):
+        assert [len(own_hashes & h) for h in hashed] == [len(own_shingles & s) for s in plain]
 
 
 @given(st.text("ab\0", max_size=60).map(str.encode), st.integers(1, 20))

@@ -1,7 +1,6 @@
 """Benchmark hits against a search of every window at every position."""
 
 import re
-from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -10,7 +9,7 @@ from fieldtally.llm import decontamination
 from fieldtally.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from fieldtally.llm.queries import benchmark_contamination
 from tests.compare import assert_rows
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, docs_of, prose, stored_rows, words
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, digest, docs_of, prose, stored_rows, words
 from tests.tables import frame
 
 ITEMS = "item_id long, text string"
@@ -64,7 +63,8 @@ def findings(spark, rows, benchmark, **options):
 @pytest.mark.parametrize("options", [{}, {"max_benchmark_bytes": 150}], ids=["whole", "in parts"])
 def test_hits_equal_brute_force(spark, options):
     expected = list(brute_force(ROWS, BENCHMARK))
-    assert [row[2:4] for row in expected[:5]] == [(25, [2, 10]), (0, []), (10, [2]), (5, [3]), (2, [])]
+    by_hand = [(25, [2, 10]), (0, []), (10, [2]), (5, [3]), (2, [])]
+    assert [row[2:4] for row in expected[:5]] == by_hand
     assert_rows(findings(spark, ROWS, BENCHMARK, **options), expected)
 
 
@@ -90,7 +90,7 @@ def test_documents_or_only_their_passages_can_be_removed(spark):
 def test_the_report_on_the_sample(spark, sample):
     rows = stored_rows(sample, "documents", "doc_id", "text")
     expected = [
-        (*row[:3], len(row[3]), sha256(",".join(sorted(map(str, row[3]))).encode()).hexdigest(), row[4])
+        (*row[:3], len(row[3]), digest(",".join(sorted(map(str, row[3])))), row[4])
         for row in brute_force(rows, stored_rows(sample, "benchmark", "item_id", "text"))
     ]
     assert_rows(benchmark_contamination(spark, sample), expected)

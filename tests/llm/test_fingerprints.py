@@ -25,7 +25,8 @@ def estimates(spark, pairs: list[tuple]) -> list[tuple]:
 
 def test_small_sets_are_compared_exactly(spark):
     text = words(1, 24)
-    pairs = [(" ".join(text[:14]), " ".join(text)), ("A b", "a  B"), (None, " "), ("", "a"), ("a", "")]
+    pairs = [(" ".join(text[:14]), " ".join(text)), ("A b", "a  B")]
+    pairs += [(None, " "), ("", "a"), ("a", "")]
     assert estimates(spark, pairs) == [(0.5, 1, 10), (1, 1, 1), (1, 1, 0), (0, 1, 0), (0, 0, 1)]
 
 

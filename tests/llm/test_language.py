@@ -64,7 +64,7 @@ def test_odd_rows(spark, model):
 
 
 def test_only_texts_in_wanted_languages_stay(spark, model):
-    rows = [(1, prose(1, 20)), (2, prose(2, 20, "bb")), (3, "другое письмо " * 9), (4, "42"), (5, None)]
+    rows = list(enumerate([prose(1, 20), prose(2, 20, "bb"), "другое письмо " * 9, "42", None]))
     docs = docs_of(spark, rows, "score")
     assert_rows(keep_identified(docs, model), [(*row, "own") for row in rows[:2]])
     assert_rows(keep_identified(docs, model, languages=["bb"]), [(*rows[1], "own")])

@@ -42,7 +42,7 @@ def brute_force(rows):
 
 def edited(original: list[str], seed: int, edits: int) -> str:
     places = Random(seed).sample(range(len(original)), edits)
-    return " ".join(f"new{seed}" if place in places else word for place, word in enumerate(original))
+    return " ".join(f"new{seed}" if at in places else word for at, word in enumerate(original))
 
 
 def test_thresholds_chains_and_odd_rows(spark):
@@ -95,7 +95,7 @@ def test_star_components_of_a_long_path_and_a_hub(spark):
     links = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(400, 600)), (7, 7)]
     with loop_tables(spark) as store:
         found = star_components(frame(spark, "a long, b long", links), store)
-        assert_rows(found, [pair for pair in smallest_reachable(links).items() if pair[0] != pair[1]])
+        assert_rows(found, [(a, b) for a, b in smallest_reachable(links).items() if a != b])
 
 
 def test_the_report_on_the_sample(spark, sample):

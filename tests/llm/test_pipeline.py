@@ -43,7 +43,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_continues(spark, tmp_path, mo
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stop)])
     with pytest.raises(InterruptedError):
         corpus_pipeline.run(spark, corpus, output)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stop) for name, _ in stages[:2]] + stages[2:])
+    finished = [(name, stop) for name, _ in stages[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + stages[2:])
     tokens = corpus_pipeline.run(spark, corpus, output)
 
     decoded = bpe.decode(F.col("token_ids"), bpe.Vocabulary.load())

@@ -90,7 +90,8 @@ def test_borders_overlaps_and_odd_rows(spark):
 @pytest.mark.parametrize("max_anchor_pieces", [10_000, 40], ids=["scanned", "crowded"])
 def test_dense_repeats(spark, max_anchor_pieces):
     rows = two_letter_rows()
-    removed = remove_repeats(docs_of(spark, rows), min_length=14, max_anchor_pieces=max_anchor_pieces)
+    docs = docs_of(spark, rows)
+    removed = remove_repeats(docs, min_length=14, max_anchor_pieces=max_anchor_pieces)
     assert_rows(removed.selectExpr(*SUMMARY), brute_force(rows, 14))
 
 
