@@ -34,7 +34,7 @@ def voter_progress_backfill(
     """Rebuild the voter report for the given days, and return the history.
 
     By default those are all days since the cutoff on which contacts were loaded. A day's report
-    knows the contacts loaded, the messages sent and the answers given by then, and today's audience.
+    knows the contacts loaded, messages sent and answers given by then, and today's audience.
     Each rebuilt day replaces its own stored rows, even with none, and no other day's.
     """
     campaign = Campaign(spark, source, settings)

@@ -22,7 +22,7 @@ def by_load_date(
 ) -> dict[str, DataFrame]:
     """What a log holds beyond the ``finished`` deliveries, as named deliveries, oldest first.
 
-    A new delivery begins on each of ``starts``. Its name records how far it really reaches: its last
+    A new delivery begins on each of ``starts``. Its name records how far it reaches: its last
     load time, and how many rows had that time, since that sync may still have been running. So rows
     appended later make a delivery of another name. Rows backdated to before the last finished load
     time are not noticed; merge those under a name of your own.

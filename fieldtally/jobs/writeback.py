@@ -38,7 +38,7 @@ def platform_writeback(
 
 
 def missing_records(campaign: Campaign) -> DataFrame:
-    """The distinct ``(person_id, state, day, kind)`` that the platform has and the voter file lacks.
+    """The distinct ``(person_id, state, day, kind)`` that only the platform knows of.
 
     Any dated answer, however old, calls for a text conversation on its day in the contact log. A
     pledge also calls for a supporter's answer on that day.

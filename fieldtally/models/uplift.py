@@ -86,11 +86,12 @@ def channel_uplift_model(
 
 
 def _time_like(times: DataFrame, default: date) -> Column:
-    """For each voter, a time drawn by their hash from those given. One row per hour is collected."""
+    """For each voter, a time drawn by their hash from those given. Collects one row per hour."""
     hours = times.toDF("at").dropna().groupBy(hour_start("at")).agg(F.min("at"), F.count("*"))
     counted = sorted(hours.collect()) or [(None, default, 1)]
     reached = np.cumsum([count for _, _, count in counted])
-    quantiles = np.searchsorted(reached / reached[-1], (np.arange(_STARTING_TIMES) + 0.5) / _STARTING_TIMES)
+    shares = (np.arange(_STARTING_TIMES) + 0.5) / _STARTING_TIMES
+    quantiles = np.searchsorted(reached / reached[-1], shares)
     choices = F.array(*(wall_clock(counted[place][1]) for place in quantiles))
     return choices[F.pmod(F.hash(*VOTER), F.lit(_STARTING_TIMES))]
 

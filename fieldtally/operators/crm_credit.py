@@ -51,6 +51,7 @@ def state_sets(named_contacts: DataFrame, responses: DataFrame, settings: Settin
     )
     merged_sets = [states.union(F.col(name)).alias(name) for name in ("contacted", *touch_flags)]
     texted, called, supports = F.col("texted"), F.col("called"), F.col("support")
+    untexted = texted == states.of()
     people = (
         contacts.unionByName(support, allowMissingColumns=True)
         .where(F.col("person_id").isNotNull())
@@ -62,7 +63,7 @@ def state_sets(named_contacts: DataFrame, responses: DataFrame, settings: Settin
             F.count_if(texted != states.of()).alias("text_instants"),
             states.union(F.when(supports, texted)).alias("support_on_text"),
             states.union(F.when(supports, called)).alias("support_on_call"),
-            states.union(F.when(supports & (texted == states.of()), called)).alias("support_on_call_alone"),
+            states.union(F.when(supports & untexted, called)).alias("support_on_call_alone"),
         )
     )
     text_credit = F.when(_goes_to_callers(settings), called).otherwise(F.col("support_on_text"))

@@ -69,7 +69,7 @@ def look_back(
     """One row per distinct step of each group's timeline, with what came before that step.
 
     Events equal in ``group`` and ``order`` are one step, whose other columns are the aggregates
-    in ``fold``. Timelines are sliced by ``period``, which must rise with ``order`` and is by default
+    in ``fold``. Timelines are sliced by ``period``, which must rise with ``order`` and defaults to
     the hour of its first column. The events are read and shuffled once.
     """
     sliced = _sliced(events, group, hour_start(order[0]) if period is None else period)

@@ -5,7 +5,7 @@ the places of the deletions bound their distance (Bocek, Hunt and Stiller, "Fast
 in Large Dictionaries", 2007). Of the known names that agree in both the remainder and the places,
 only the first can be the answer. So a name meets few others, however many resemble it.
 
-A long text has too many such variants. It is cut into ``k + 1`` pieces instead, of which ``k`` edits
+A long text has too many variants. It is cut into ``k + 1`` pieces instead, of which ``k`` edits
 leave one intact (Li, Deng, Wang and Feng, "Pass-Join", 2011). Neither way misses a match.
 """
 
@@ -27,7 +27,8 @@ def nearest_spellings(
     the first in code point order is taken.
     """
     wanted, known = _folded(wanted, within, "wanted"), _folded(known, within, "known")
-    is_short, wanted_length = F.length("known_folded") <= LONGEST_SHORT_NAME, F.length("wanted_folded")
+    is_short = F.length("known_folded") <= LONGEST_SHORT_NAME
+    wanted_length = F.length("wanted_folded")
     maybe_short = wanted.where(wanted_length <= LONGEST_SHORT_NAME + max_distance)
     maybe_long = wanted.where(wanted_length > LONGEST_SHORT_NAME - max_distance)
     pairs = _sharing_a_variant(maybe_short, known.where(is_short), within, max_distance).union(
@@ -54,7 +55,7 @@ def _sharing_a_variant(wanted: DataFrame, known: DataFrame, within: str, edits:
 
 
 def _deletion_variants(names: DataFrame, side: str, edits: int) -> DataFrame:
-    """Every ``variant`` that up to ``edits`` deletions leave, with their ``places``, left to right."""
+    """Every ``variant`` that up to ``edits`` deletions leave, with the deletions' ``places``."""
     variant, place = F.col("variant"), F.col("place")
     start = {"variant": F.col(f"{side}_folded"), "place": F.lit(1), "places": F.lit("")}
     further = F.when(place <= F.length(variant), F.sequence(place, F.length(variant)))

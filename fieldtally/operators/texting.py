@@ -163,10 +163,10 @@ def _pool_addresses(
     addresses: DataFrame, voters: DataFrame, crowded: Crowded
 ) -> tuple[DataFrame, DataFrame]:
     pooled, own = F.concat(F.lit("message "), "message_id"), F.concat(F.lit("id "), "address")
-    marked = crowded.mark(addresses)
+    marked, address = crowded.mark(addresses), F.when(F.col(IS_CROWDED), pooled).otherwise(own)
     pools = marked.where(IS_CROWDED).distinct().join(voters, "address").select(pooled, *VOTER)
     return (
-        marked.select("message_id", F.when(F.col(IS_CROWDED), pooled).otherwise(own).alias("address")),
+        marked.withColumn("address", address).drop(IS_CROWDED),
         voters.select(own.alias("address"), *VOTER).union(pools.distinct()),
     )
 

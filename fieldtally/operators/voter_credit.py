@@ -103,7 +103,8 @@ def as_progress(instant_signals: DataFrame) -> DataFrame:
     }
     spanned = F.when(has(Signal.PLAIN_TEXT) | support_on_call, F.col("at"))
     signals = F.col("signals").bitwiseOR(bits_where(coincidences))
-    return instant_signals.withColumns({"signals": signals, "first_at": spanned, "last_at": spanned})
+    span = {"first_at": spanned, "last_at": spanned}
+    return instant_signals.withColumns({"signals": signals, **span})
 
 
 def progress(touches: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:

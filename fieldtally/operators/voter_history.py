@@ -23,7 +23,7 @@ _CELL = ["in_total", "label", "segment"]
 
 
 def first_days(signals: DataFrame, settings: Settings) -> DataFrame:
-    """Per voter, the first day of each funnel flag, from signals with the ``day`` they were known."""
+    """Per voter, the first day of each flag, from signals with the ``day`` they became known."""
     instants = (
         signals.groupBy(*INSTANT, "day")
         .agg(F.bit_or("signals").alias("signals"))
@@ -57,7 +57,7 @@ def funnel_by_day(
     gains = (
         members.distinct()
         .join(flag_days, VOTER, "left")
-        .withColumn("universe", F.when(person.isNotNull(), F.lit(min(days, default=settings.cutoff))))
+        .withColumn("universe", F.when(person.isNotNull(), min(days, default=settings.cutoff)))
         .withColumn("in_total", F.explode(F.lit([False, True])))
         .withColumn("label", funnel.state_label(F.col("in_total"), settings))
         .groupBy(*_CELL, person, own_state)

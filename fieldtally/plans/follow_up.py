@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldtally.campaign import Campaign, Source
 from fieldtally.functions.measures import ratio
-from fieldtally.operators.contacts import was_reached
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.schemas import VOTER
 

@@ -14,8 +14,10 @@ from fieldtally.sources.schemas import as_schema, no_rows
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def with_keys_like(stored: DataFrame, rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose ``keys`` hash like those of any of ``rows``, of which there are ``count``.
+def with_keys_like(
+    stored: DataFrame, rows: DataFrame, count: int, keys: Sequence[str]
+) -> DataFrame:
+    """The stored rows whose ``keys`` hash like those of any of the ``count`` given ``rows``.
 
     That is all with the same keys, nulls included, and very rarely another. The hashes of few rows
     are broadcast, so that the stored rows are not shuffled.

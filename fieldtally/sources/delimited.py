@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,7 +30,7 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 # Spark turns any field equal to its null token into null, quoted or not, and the default token is
 # empty text. A Unicode noncharacter cannot occur in exported text.
-_READING = {**_DIALECT, "nullValue": "￿"}
+_READING = {**_DIALECT, "nullValue": "\uffff"}
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _WHOLE_FIELDS = rf'\A(?:{_QUOTED}|[^",]*+)(?:,(?:{_QUOTED}|[^",]*+))*+\r?\z'
@@ -62,7 +62,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 @contextmanager
 def csv_records(lines: DataFrame, table: str) -> Iterator[DataFrame]:
-    """The records of one batch of ``stream_lines``, with an input table's schema and ``PROVENANCE``.
+    """The records of a batch of ``stream_lines``, with an input table's schema and ``PROVENANCE``.
 
     Blank lines are skipped. A file whose header names other columns fails the read.
     """
@@ -119,7 +119,7 @@ def _records_of_several_lines(lines: DataFrame, n_fields: int) -> DataFrame:
 
 
 def _lines_of(spans: DataFrame) -> DataFrame:
-    """``(source_file, last, number)`` for every line from each span's ``number`` to its ``last``."""
+    """``(source_file, last, number)`` for every line from a span's ``number`` to its ``last``."""
     bounds = spans.select("source_file", F.col("number").alias("first"), "last")
     lines = expand_range(bounds, F.col("first"), F.col("last"), "number")
     return broadcast_if_small(lines.drop("first"))
@@ -140,5 +140,6 @@ def _parsed(records: DataFrame, table: str) -> DataFrame:
         records.withColumn("text", F.left(text, F.length(text) - text.endswith("\r").cast("int")))
         .where(is_data)
         .withColumn("row", row)
-        .select(*(f"row.{name}" for name in names), "source_file", unreadable.alias("unreadable_line"))
+        .withColumn("unreadable_line", unreadable)
+        .select(*(f"row.{name}" for name in names), "source_file", "unreadable_line")
     )

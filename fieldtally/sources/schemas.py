@@ -74,7 +74,7 @@ def conform(table: DataFrame, name: str, stored_as: Mapping[str, str] | None = N
 
     ``stored_as`` gives the table's own names for some of the columns. Extra columns are dropped. An
     id may be an integer of any width or its digits as text. A date stands for its midnight, a time
-    for its day, and a timestamp with a zone for the wall-clock time in the session's zone. Any other
+    for its day, and a timestamp with a zone for wall-clock time in the session's zone. Any other
     difference raises ``InputError``, because Spark would read a missing column as nulls.
     """
     declared = SCHEMAS[name]

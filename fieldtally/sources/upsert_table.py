@@ -39,7 +39,7 @@ class _Commit:
 
 
 def day_bucket(time: str) -> str:
-    """A ``bucket`` for each calendar day of a date or time column. Null shares that of 1970-01-01."""
+    """A ``bucket`` for each day of a date or time column. Null shares that of 1970-01-01."""
     return f"coalesce(unix_date(to_date(`{time}`)), 0)"
 
 
@@ -104,7 +104,7 @@ class UpsertTable:
         return with_keys_like(settled.union(pending), rows, sum(sizes.values()), keys)
 
     def merge(self, delivery: str, changes: DataFrame, again: bool = False) -> None:
-        """Merge a delivery's rows, unless one of that name is in already and not wanted ``again``."""
+        """Merge a delivery's rows, unless one of that name is in and is not wanted ``again``."""
         last = self._last_commit()
         if delivery not in last.deliveries:
             self._commit(replace(last, deliveries=[*last.deliveries, delivery]), changes)

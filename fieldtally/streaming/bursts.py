@@ -28,7 +28,7 @@ class ContactBurstStream(StreamJob):
 
     Attempts are summed up by clock hour before they are chained, so even a catch-all voter brings
     only one row per hour to the window. Bursts can only grow, so a newer one simply absorbs the
-    stored ones that it covers. A burst is stored under each day that it spans, so that a batch reads
+    stored ones that it covers. A burst is stored under each day that it spans, so a batch reads
     and rewrites only the days around its own attempts.
     """
 

@@ -46,7 +46,8 @@ class VoterFunnelStream(StreamJob):
         )
 
         def listed_earlier(other: Column) -> Column:
-            return other["segment"].eqNullSafe(F.col("segment")) & (other["listed"] < F.col("listed"))
+            same_segment = other["segment"].eqNullSafe(F.col("segment"))
+            return same_segment & (other["listed"] < F.col("listed"))
 
         def gained(flag: str) -> Column:
             first = F.least(*STAGES[flag]) if flag in STAGES else F.col(flag)

@@ -76,7 +76,8 @@ def test_names_with_a_shared_beginning_are_not_all_compared(spark):
     names = spark.range(20_000).select(
         F.lit(1), F.concat(F.lit("mari"), F.left(F.md5(F.hex("id")), F.lit(10))).alias("name")
     )
-    found = nearest_spellings(names.withColumn("name", F.concat("name", F.lit("z"))), names, "grp", 2)
+    misspelt = names.withColumn("name", F.concat("name", F.lit("z")))
+    found = nearest_spellings(misspelt, names, "grp", 2)
     assert found.where("wanted = known || 'z' AND distance = 1").count() == 20_000
 
 

@@ -166,8 +166,9 @@ def test_a_rerun_takes_in_all_that_the_inputs_have_gained(spark, tmp_path):
 
 def test_a_text_and_its_answer_earn_credit_as_deliveries_in_either_order(spark, tmp_path):
     source = write_tables(tmp_path / "in", audience=[(n, "AZ", "New", 1, None) for n in (1, 2)])
-    store, time = ProgressStore(Campaign(spark, source, AUTUMN_2020), str(tmp_path)), at("10-01 10:00")
-    texts = frame(spark, SCHEMAS["voter_contacts"], [(n, n, "AZ", time, SMS, TEXTED, time) for n in (1, 2)])
+    store, time = ProgressStore(Campaign(spark, source, AUTUMN_2020), str(tmp_path)), at("10-01")
+    contacts = [(n, n, "AZ", time, SMS, TEXTED, time) for n in (1, 2)]
+    texts = frame(spark, SCHEMAS["voter_contacts"], contacts)
     answers = [(n, "AZ", time, SUPPORT_QUESTION, STRONG) for n in (1, 2)]
     store.merge_contacts("before", texts.where("person_id = 1"))
     store.merge_responses("answers", frame(spark, SCHEMAS["voter_responses"], answers))

@@ -103,7 +103,7 @@ def test_unreadable_lines_are_kept_and_only_new_files_are_added(campaign, files,
     assert all(row.source_file.endswith("monday.csv") for row in set_aside)
 
 
-def test_an_unclosed_quote_costs_one_line_of_a_file_that_many_tasks_read(campaign, files, configure):
+def test_an_unclosed_quote_costs_one_line_of_a_file_read_by_many_tasks(campaign, files, configure):
     class CountsTasks(ContactFileLoader):
         def process(self, batch, batch_id):
             self.tasks = batch.select(F.spark_partition_id()).distinct().count()

@@ -8,7 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from fieldtally import Campaign, InputError, Settings, cli
-from fieldtally.jobs.reports import REPORTS, refresh_from_settings_file, refresh_reports, voter_report
+from fieldtally.jobs.reports import (
+    REPORTS,
+    refresh_from_settings_file,
+    refresh_reports,
+    voter_report,
+)
 from fieldtally.settings import AUTUMN_2020, StoredAs
 from fieldtally.sources.schemas import SCHEMAS, conform
 from tests import test_crm_report, test_voter_report
@@ -27,7 +32,7 @@ def store_renamed(spark, source: str, tables, folder) -> str:
     retyped, lines = {"bigint": "string", "date": "timestamp_ntz"}, []
     for number, name in enumerate(tables):
         table, database = spark.read.parquet(f"{source}/{name}.parquet"), databases[number % 2]
-        columns = [F.col(c).cast(retyped.get(kind, kind)).alias(f"x_{c}") for c, kind in table.dtypes]
+        columns = [F.col(c).cast(retyped.get(t, t)).alias(f"x_{c}") for c, t in table.dtypes]
         table.select(columns).write.saveAsTable(f"{database}.t{number}")
         lines += [f"[inputs.{name}]", f'location = "catalog:{database}"', f'table = "t{number}"']
         lines += [f'columns.{column} = "x_{column}"' for column in table.columns]

@@ -168,16 +168,18 @@ def test_texts_that_come_after_the_answers_have_no_uplift(spark, tmp_path):
 
 
 def test_uplift_knows_nothing_of_later_days(spark, tmp_path):
-    source, as_of, later = write_tables(tmp_path, **tangled_tables(1)), date(2020, 10, 13), at("10-13")
+    source = write_tables(tmp_path, **tangled_tables(seed=1))
+    as_of, later = date(2020, 10, 13), at("10-13")
     before_news = rows_of(channel_uplift_model(spark, source, as_of=as_of))
     voters = [row[:2] for row in before_news]
-    add_file(source, "voter_contacts", [(1, *voter, later, SMS, OPTED_OUT, later) for voter in voters])
-    add_file(source, "voter_responses", [(*voter, later, SUPPORT_QUESTION, STRONG) for voter in voters])
+    add_file(source, "voter_contacts", [(1, *v, later, SMS, OPTED_OUT, later) for v in voters])
+    add_file(source, "voter_responses", [(*v, later, SUPPORT_QUESTION, STRONG) for v in voters])
     assert_rows(channel_uplift_model(spark, source, as_of=as_of), before_news)
 
 
 def test_every_unidentified_voter_gets_an_uplift(spark, tangled):
-    scored = channel_uplift_model(spark, tangled).drop("best_channel").where("abs(text_uplift) < 1").dropna()
+    uplifts = channel_uplift_model(spark, tangled).drop("best_channel")
+    scored = uplifts.where(F.abs("text_uplift") < 1).dropna()
     unidentified = f"""
         SELECT person_id, state FROM audience WHERE person_id NOTNULL AND state NOTNULL
         EXCEPT

@@ -37,7 +37,8 @@ def largest_share(rows) -> float:
 
 
 def crowded_keys(rows) -> list[tuple]:
-    return rows_of(find_crowded(rows, ["key"]).mark(rows).where(IS_CROWDED).select("key").distinct())
+    marked = find_crowded(rows, ["key"]).mark(rows)
+    return rows_of(marked.where(IS_CROWDED).select("key").distinct())
 
 
 def test_only_the_crowded_key_is_found(spark):

@@ -23,7 +23,7 @@ def known_by(tables: dict, day: date) -> dict:
     known = dict(tables)
     for name, time in KNOWN_SINCE.items():
         place = SCHEMAS[name].names.index(time)
-        known[name] = [row for row in tables[name] if row[place] is None or row[place].date() <= day]
+        known[name] = [r for r in tables[name] if r[place] is None or r[place].date() <= day]
     return known
 
 
@@ -52,12 +52,14 @@ def test_rebuilding_one_day_leaves_the_others(spark, tmp_path):
         return person, person, "AZ", at("10-01"), SMS, TEXTED, at(loaded)
 
     audience = [(person, "AZ", "New", 1, None) for person in (1, 2, 3)]
-    source = write_tables(tmp_path, audience=audience, voter_contacts=[text(1, "10-01"), text(2, "10-02")])
+    texts = [text(1, "10-01"), text(2, "10-02")]
+    source = write_tables(tmp_path, audience=audience, voter_contacts=texts)
     output, first, second = str(tmp_path / "out"), date(2020, 10, 1), date(2020, 10, 2)
     voter_progress_backfill(spark, source, output=output)
     add_file(source, "voter_contacts", [text(3, "10-01")])
     history = voter_progress_backfill(spark, source, output=output, days=[second])
-    assert_rows(history.where("state = 'AZ'").select("report_date", "texted"), [(first, 1), (second, 3)])
+    texted = history.where("state = 'AZ'").select("report_date", "texted")
+    assert_rows(texted, [(first, 1), (second, 3)])
 
 
 def test_empty_inputs_have_no_history(spark, empty):
