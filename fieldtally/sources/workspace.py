@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -74,5 +76,11 @@ def _shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fieldtally-"))
+        context.setCheckpointDir(folder or _folder_for_this_process())
     return context.getCheckpointDir()
+
+
+def _folder_for_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="fieldtally-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
