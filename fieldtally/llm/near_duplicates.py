@@ -25,9 +25,12 @@ from fieldtally.operators.skew import broadcast_if_small, with_group_totals
 from fieldtally.sources.workspace import loop_tables, materialize
 
 DEFAULT_MINHASH = MinHash()
-# The shingles and minima in a tile, on average. Their sets take a task up to about 50 MB.
+# The shingles in a tile, on average. Their sets take a task up to about 50 MB.
 TILE_WEIGHT = 250_000
 
+# A short text weighs this much all the same, as comparisons can grow with the square of the texts.
+_MIN_TEXT_WEIGHT = 2_000
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -52,13 +55,12 @@ def near_duplicate_groups(
         linkable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
         originals = store(_distinct_texts(linkable))
         banded = store(_neighbourhoods(originals, minhash))
-        members = store(_plausible_members(banded, originals, minhash, tile_weight))
-        candidates = store(_candidate_texts(members, originals, texts))
+        colliding = store(originals.join(banded, "member", "left_semi"))
+        members = store(_plausible_members(banded, colliding, minhash, tile_weight))
+        candidates = store(_candidate_texts(members, colliding, texts))
 
-        links = store(
-            _compare(_first_tiles(members), candidates, minhash).union(_copies(linkable, originals))
-        )
-        components = star_components(links, store)
+        links = store(_compare(_first_tiles(members), candidates, minhash))
+        components = star_components(links.union(store(_copies(linkable, originals))), store)
         divided = members.where(F.col("tiles") > 1)
         if not divided.isEmpty():
             placed = store(_mark_strays(divided, components))
@@ -138,7 +140,7 @@ def _plausible_members(
         .where(F.col("count") > minhash.size - minhash.min_agreement)
     )
     plausible = signed.join(unlike_all, ["pivot", "member"], "left_anti").select(
-        "pivot", "member", "id", (F.col("n_shingles") + minhash.size).alias("weight")
+        "pivot", "member", "id", F.greatest("n_shingles", F.lit(_MIN_TEXT_WEIGHT)).alias("weight")
     )
     totals = {"tiles": (F.sum, "weight"), "anchor": (F.min, "member")}
     return with_group_totals(plausible, ["pivot"], ["member"], **totals).withColumn(
