@@ -10,11 +10,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.blocks import TextBlock, unfold, with_computed
 from fieldtally.llm.gru import PADDING, ByteGru, train
+from fieldtally.operators.skew import broadcast_if_small
+from fieldtally.sources.workspace import materialize
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 20_000
@@ -60,26 +62,25 @@ def train_language_model(
 ) -> LanguageModel | None:
     """Fit a model on a bounded sample of the rows that have a language and a letter.
 
-    The sample holds a 512-character excerpt, from anywhere in the text, of at most
-    ``sample_rows_per_language`` rows per language and ``sample_rows`` in all. It is drawn by the
-    texts' hashes, so row order and partitioning do not matter. Returns None if no row qualifies.
+    The sample holds a 512-character excerpt, from anywhere in the text, of about
+    ``sample_rows_per_language`` rows per language and at most ``sample_rows`` in all. It is drawn by
+    the texts' hashes, so row order and partitioning do not matter. Returns None if no row qualifies.
     Eight ``units`` tell a handful of languages apart; give more, and more ``steps``, for dozens.
     """
-    text, ticket = F.col(text_col), F.xxhash64(text_col)
-    offset = F.pmod(ticket, F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(0)) + 1)
-    excerpts = labelled.where(F.col(lang_col).isNotNull() & _has_letter(text)).select(
-        F.col(lang_col).cast("string").alias("lang"),
-        ticket.alias("ticket"),
-        F.substring(text, offset + 1, _EXCERPT_CHARS).alias("excerpt"),
-    )
+    known = labelled.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
+    known = known.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    ticket = F.xxhash64("text")
+    offset = F.pmod(ticket, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1)
     sample = (
-        excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("ticket")))
-        .where(F.col("rank") <= sample_rows_per_language)
-        .orderBy("rank", "lang")
-        .limit(sample_rows)
-        .toArrow()
+        known.join(broadcast_if_small(materialize(known.groupBy("lang").count())), "lang")
+        .withColumn("rank", F.pmod(ticket, "count"))
+        .where(F.col("rank") < sample_rows_per_language)
+        .select("rank", "lang", F.substring("text", offset + 1, _EXCERPT_CHARS).cast("binary"))
+        .distinct()
+        .orderBy(1, 2, 3)
+        .take(sample_rows)
     )
-    distinct = sorted({*zip(sample["lang"].to_pylist(), sample["excerpt"].cast("binary").to_pylist())})
+    distinct = sorted({(lang, bytes(excerpt)) for _, lang, excerpt in sample})
     if not distinct:
         return None
     languages, labels = np.unique([lang for lang, _ in distinct], return_inverse=True)
