@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.llm.blocks import TextBlock, with_computed
+from fieldtally.llm.blocks import BLOCK_BYTES, TextBlock
+from fieldtally.llm.columns import utf8
 from fieldtally.llm.hashing import SHINGLE_WORDS, shingle_hashes
 from fieldtally.llm.spans import let
 
@@ -25,23 +27,25 @@ SKETCH_SIZE = 128
 _LARGEST_HASH = 2**63 - 1
 
 
-def with_fingerprint(
-    docs: DataFrame,
-    text_col: str = "text",
-    k: int = SKETCH_SIZE,
-    shingle_words: int = SHINGLE_WORDS,
-) -> DataFrame:
-    """Add ``fingerprint``, an ascending array of at most ``k`` non-negative hashes.
+def fingerprint(
+    text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
+) -> Column:
+    """A text's fingerprint: an ascending array of at most ``k`` non-negative hashes.
 
     Shingles are consecutive words between white space, with A to Z lower-cased; a shorter text is
-    one shingle. A null or wordless text has the empty fingerprint.
+    one shingle. A null or wordless text has the empty fingerprint, and equal texts have equal ones.
     """
 
-    def sketch(block: TextBlock) -> list:
-        hashes = shingle_hashes(block, shingle_words)
-        return [[(own[:k] >> 1).astype(np.int64) for own in hashes]]
+    @F.arrow_udf("array<long>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        smallest = [
+            (hashes[:k] >> 1).astype(np.int64)
+            for block in TextBlock.of(texts).split(BLOCK_BYTES)
+            for hashes in shingle_hashes(block, shingle_words)
+        ]
+        return pa.array(smallest, pa.list_(pa.int64()))
 
-    return with_computed(docs, text_col, sketch, "fingerprint array<long>")
+    return sketch(utf8(text))
 
 
 def merged(one: Column, other: Column, k: int = SKETCH_SIZE) -> Column:
@@ -57,7 +61,7 @@ def merge_fingerprints(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SI
 
     Every task keeps only its ``k`` smallest hashes of a group, so groups may have any size.
     """
-    hashes = parts.select(F.struct(*keys).alias("key"), F.explode_outer("fingerprint").alias("hash"))
+    hashes = parts.select(F.struct(*keys), F.explode_outer("fingerprint")).toDF("key", "hash")
     return (
         hashes.distinct()
         .withColumn(
@@ -92,15 +96,15 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     return F.when(F.size(part) == 0, 1.0).otherwise(F.try_divide(found, comparable))
 
 
-def distinct_shingles(fingerprint: Column, k: int = SKETCH_SIZE) -> Column:
+def distinct_shingles(sketch: Column, k: int = SKETCH_SIZE) -> Column:
     """The estimated number of distinct shingles, from how small the k-th smallest hash is."""
-    estimate = (k - 1) / (F.get(fingerprint, k - 1) / float(_LARGEST_HASH))
-    return F.coalesce(F.round(estimate), F.size(fingerprint)).cast("long")
+    estimate = (k - 1) / (F.get(sketch, k - 1) / float(_LARGEST_HASH))
+    return F.coalesce(F.round(estimate), F.size(sketch)).cast("long")
 
 
-def to_hex(fingerprint: Column) -> Column:
+def to_hex(sketch: Column) -> Column:
     """A fingerprint as text: 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(fingerprint, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+    return F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
 
 
 def from_hex(text: Column) -> Column:
