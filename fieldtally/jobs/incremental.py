@@ -14,7 +14,7 @@ from fieldtally.operators import voter_credit
 from fieldtally.operators.voter_credit import INSTANT, answer_signals, touch_signals
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.upsert_table import UpsertTable, day_bucket
-from fieldtally.sources.workspace import materialize, new_work_folder
+from fieldtally.sources.workspace import cached, materialize, new_work_folder
 
 DELIVERIES_BETWEEN_REWRITES = 7
 
@@ -57,7 +57,8 @@ class ProgressStore:
         """
         campaign, settings = self._campaign, self._campaign.settings
         texts = touch_signals(campaign.platform_touches, settings)
-        self._merge("platform", texts.union(answer_signals(campaign["voter_responses"], settings)))
+        signals = texts.union(answer_signals(campaign["voter_responses"], settings))
+        self._merge("platform", signals if self.instants.is_empty() else self._news_in(signals))
 
     def merge_contacts(self, delivery: str, contacts: DataFrame) -> None:
         """Merge one delivery of voter contacts, unless it is finished already."""
@@ -76,18 +77,23 @@ class ProgressStore:
         return self._campaign.voter_funnel(flags)
 
     def _merge(self, delivery: str, signals: DataFrame) -> None:
-        changed = materialize(voter_credit.merge_signals(signals))
-        if not self.instants.is_empty():
-            known = self.instants.like(changed, INSTANT).withColumn("before", F.col("signals"))
-            changed = materialize(
-                known.unionByName(changed, allowMissingColumns=True)
-                .groupBy(*INSTANT)
-                .agg(F.bit_or("signals").alias("signals"), F.bit_or("before").alias("before"))
-                .where(~F.col("signals").eqNullSafe(F.col("before")))
-            )
-        # In this order, a stop in between only repeats a merge of progress, which changes nothing.
-        self.table.merge(delivery, voter_credit.as_progress(changed), again=True)
-        self.instants.merge(delivery, changed, again=True)
+        with cached(voter_credit.merge_signals(signals)) as arrived:
+            whole = voter_credit.merge_signals(arrived.union(self.instants.like(arrived, INSTANT)))
+            # In this order, a stop in between only repeats a merge of progress, which is harmless.
+            self.table.merge(delivery, voter_credit.as_progress(whole), again=True)
+            self.instants.merge(delivery, arrived, again=True)
+
+    def _news_in(self, signals: DataFrame) -> DataFrame:
+        signals = materialize(signals)
+        return (
+            self.instants.like(signals, INSTANT)
+            .withColumn("known", F.col("signals"))
+            .unionByName(signals, allowMissingColumns=True)
+            .groupBy(*INSTANT)
+            .agg(F.bit_or("signals").alias("signals"), F.bit_or("known").alias("known"))
+            .where(~F.col("signals").eqNullSafe(F.col("known")))
+            .drop("known")
+        )
 
 
 def voter_progress_incremental(

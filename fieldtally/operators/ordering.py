@@ -21,6 +21,7 @@ from fieldtally.sources.workspace import materialize
 
 _SLICE = "_slice"
 _PERIOD = "_period"
+_OWNER = "_owner"
 _CARRIED = "_carried"
 _ORIGIN = "_origin"
 _OPENS_SLICE = "_opens_slice"
@@ -73,41 +74,25 @@ def look_back(
     the hour of its first column. The events are read and shuffled once.
     """
     sliced = _sliced(events, group, hour_start(order[0]) if period is None else period)
-    steps = (
-        sliced.groupBy(_SLICE, *order).agg(*fold)
-        if fold
-        else sliced.select(_SLICE, *order).distinct()
-    )
+    key = [_SLICE, _PERIOD, *group]
+    if fold:
+        steps = sliced.groupBy(*key, *order).agg(*fold)
+    else:
+        steps = sliced.select(*key, *order).distinct()
     values = steps.withColumns(_values(running))
-    totals = values.groupBy(_SLICE).agg(*_totals(running))
-
-    def overall(name: str, spec: Running) -> Column:
-        carried = F.col(_CARRIED)[name]
-        return (carried if spec.whole_group else spec.combine(carried, F.col(name))).alias(name)
-
-    return (
-        values.withColumns(_over(Window.partitionBy(_SLICE).orderBy(*order), running))
-        .join(_carried(totals, group, running), _SLICE)
-        .select(
-            *_group_of_slice(group),
-            *steps.drop(_SLICE, *running).columns,
-            *(overall(name, spec) for name, spec in running.items()),
-        )
-    )
+    in_slice = values.withColumns(_over(Window.partitionBy(*key).orderBy(*order), running))
+    return _carry_over(in_slice, values.groupBy(*key).agg(*_totals(running)), group, running)
 
 
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, period: Column
 ) -> DataFrame:
     """Number each group's rows from 1, in slices by a ``period`` that rises with ``order``."""
-    in_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
+    key = [_SLICE, _PERIOD, *group]
+    in_slice = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     numbered = _sliced(rows, group, period).withColumn(name, in_slice)
-    sizes = numbered.groupBy(_SLICE).agg(F.max(name).alias(name))
-    return (
-        numbered.join(_carried(sizes, group, {name: earlier_sum(F.col(name))}), _SLICE)
-        .select("*", *_group_of_slice(group))
-        .select(*rows.columns, (F.col(_CARRIED)[name] + F.col(name)).alias(name))
-    )
+    sizes = numbered.groupBy(*key).agg(F.max(name).alias(name))
+    return _carry_over(numbered, sizes, group, {name: earlier_sum(F.col(name))})
 
 
 def number_across_tasks(
@@ -171,21 +156,33 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], period: Column) -> DataFrame:
-    """Shuffle rows by slice. The group moves into the slice's key, in which nulls compare equal."""
-    key = F.struct(*group, period.alias(_PERIOD))
-    return rows.withColumn(_SLICE, key).drop(*group).repartition(_SLICE)
+    """Shuffle rows by a hash of their group and period, which is quick to sort and never null."""
+    hashed = rows.withColumn(_PERIOD, period).withColumn(_SLICE, F.xxhash64(_PERIOD, *group))
+    return hashed.repartition(_SLICE)
 
 
-def _group_of_slice(group: Sequence[str]) -> list[Column]:
-    return [F.col(_SLICE)[name].alias(name) for name in group]
+def _carry_over(
+    in_slice: DataFrame, totals: DataFrame, group: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    """Complete aggregates that cover only a row's own slice, given every slice's ``totals``."""
+    owner = F.struct(_PERIOD, *group)
+    slices = Window.partitionBy(*group).orderBy(_PERIOD)
+    carried = totals.withColumns(_over(slices, running)).select(
+        F.struct(_SLICE, owner.alias(_OWNER), *running).alias(_CARRIED)
+    )
 
+    def overall(name: str, spec: Running) -> Column:
+        others = F.col(_CARRIED)[name]
+        return others if spec.whole_group else spec.combine(others, F.col(name))
 
-def _carried(totals: DataFrame, group: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
-    """From each slice's own totals, those that it takes over from the other slices of its group."""
-    key = F.col(_SLICE)
-    slices = Window.partitionBy(*(key[name] for name in group)).orderBy(key[_PERIOD])
-    carried = totals.withColumns(_over(slices, running))
-    return carried.select(_SLICE, F.struct(*running).alias(_CARRIED)).hint("merge")
+    # Owners are compared by order. As join keys they would have the rows shuffled once more.
+    theirs = F.col(_CARRIED)[_OWNER]
+    same_slice = (F.col(_SLICE) == F.col(_CARRIED)[_SLICE]) & owner.between(theirs, theirs)
+    return (
+        in_slice.join(carried.hint("merge"), same_slice, "left")
+        .withColumns({name: overall(name, spec) for name, spec in running.items()})
+        .drop(_SLICE, _PERIOD, _CARRIED)
+    )
 
 
 def _totals(running: Mapping[str, Running]) -> list[Column]:

@@ -72,7 +72,7 @@ def rank_touches(
     ]
     touches = voter_channel_touches(spark, source, settings)
     age = wall_clock(settings.cutoff) - hour_start("touched_at")
-    return number_rows(touches, ["channel", "person_id"], newest_first, "touch_rank", age).select(
+    return number_rows(touches, ["person_id", "channel"], newest_first, "touch_rank", age).select(
         "channel", "person_id", "touch_rank", "contact_id", "state", "result", "touched_at"
     )
 

@@ -98,6 +98,8 @@ class UpsertTable:
         Only the buckets that ``rows`` fall into are read. They are read twice, so store them first.
         """
         commit = self._last_commit()
+        if not commit.folders:
+            return no_rows(self._spark, self._schema)
         sizes = dict(rows.groupBy(self._bucket_number()).count().collect())
         settled = self._read_buckets(commit, set(map(str, sizes)) & commit.buckets.keys())
         pending = self._read(commit.pending, F.col(_BUCKET).isin(list(sizes)))
