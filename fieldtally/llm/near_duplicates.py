@@ -44,7 +44,7 @@ def near_duplicate_groups(
     Documents are linked if the Jaccard similarity of their sets of word shingles reaches the
     threshold; a tie with it is a link. ``component_id`` is the smallest id reachable over links,
     and that document is ``kept``. A null or wordless text has no shingles and no links. Rows that
-    share an id are one document with the links of all their texts. A row without an id has no links,
+    share an id are one document with the links of all their texts. A row without id has no links,
     a null component and is kept. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
@@ -163,28 +163,36 @@ def _first_tiles(members: DataFrame) -> DataFrame:
 
 
 def _mark_strays(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each member's ``component``, and ``stray`` unless that is its neighbourhood's largest."""
+    """Members with their ``component``, and ``stray`` unless that is their neighbourhood's largest.
+
+    A family of near copies makes many neighbourhoods of much the same texts, so those with the same
+    largest component are merged, under its id as ``pivot``.
+    """
     placed = members.join(components, "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
     sized = with_group_totals(placed, ["pivot", "component"], ["member"], bulk=(F.sum, "weight"))
     largest = (F.max, F.struct("bulk", "component"))
-    return with_group_totals(sized, ["pivot"], ["member"], largest=largest).select(
-        *placed.columns, (F.col("component") != F.col("largest.component")).alias("stray")
+    return (
+        with_group_totals(sized, ["pivot"], ["member"], largest=largest)
+        .select(F.col("largest.component").alias("pivot"), "member", "weight", "component")
+        .distinct()
+        .withColumn("stray", F.col("component") != F.col("pivot"))
     )
 
 
 def _stray_tiles(placed: DataFrame, tile_weight: int) -> DataFrame:
-    """A grid of tiles in which each stray fills a row and each member a column, so that all meet."""
-    stray_weight = (F.sum, F.when(F.col("stray"), F.col("weight")))
+    """A grid of tiles in which each stray fills a row and each member a column, so all meet."""
+    stray_weight = F.when(F.col("stray"), F.col("weight"))
+    weights = {"height": (F.sum, stray_weight), "width": (F.sum, "weight")}
     grid = (
-        with_group_totals(placed, ["pivot"], ["member"], stray_weight=stray_weight)
-        .withColumn("rows", F.ceil(F.col("stray_weight") / tile_weight))
-        .where(F.col("rows") > 0)
+        with_group_totals(placed, ["pivot"], ["member"], **weights)
+        .withColumns({name: F.ceil(F.col(name) / tile_weight) for name in weights})
+        .where(F.col("height") > 0)
     )
-    width = F.col("tiles")
-    own_column = F.transform(_every("rows"), lambda row: row * width + _one_of("tiles"))
-    own_row = F.transform(_every("tiles"), lambda column: _one_of("rows") * width + column)
+    width = F.col("width")
+    own_column = F.transform(_every("height"), lambda row: row * width + _one_of("width"))
+    own_row = F.transform(_every("width"), lambda column: _one_of("height") * width + column)
     tiles = F.when(F.col("stray"), F.array_union(own_column, own_row)).otherwise(own_column)
     return grid.select("pivot", F.explode(tiles).alias("tile"), "member", "component")
 
