@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,10 @@ from fieldtally.llm.columns import utf8
 
 # Small enough that arrays with an entry per byte or word stay in the processor's cache.
 BLOCK_BYTES = 256 * 1024
+# The text that Spark hands to Python at once.
+BATCH_BYTES = 4 * 1024 * 1024
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,15 @@ class TextBlock:
             first = end
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it has one of its own.
+
+    Both the executor and its Python workers keep several times their largest batch in memory.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def with_computed(
     rows: DataFrame,
     text: Column | str,
@@ -70,6 +83,7 @@ def with_computed(
 
     Only the text travels to Python, with null as empty. Columns of the same names are replaced.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -80,6 +94,7 @@ def with_computed(
                 columns = zip(compute(block), arrow_fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+            pa.default_memory_pool().release_unused()
 
     # The mark stops the optimizer from running the function again inside each filter on its result.
     packed = schema.names[0]

@@ -38,7 +38,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def cut_texts(batches: Batches, min_length: int) -> Batches:
-    """The pieces of ``(doc, variant, text)`` rows.
+    """The pieces of ``(doc, variant, start, text)`` rows, each a segment of a document.
 
     An anchor that a batch holds twice, if only within one piece, is marked ``seen``. One of its
     pieces still has to meet those of other batches; the rest get a salt, so that a frequent anchor
@@ -53,10 +53,11 @@ def cut_texts(batches: Batches, min_length: int) -> Batches:
         salt = np.zeros(len(order), np.int32)
         salt[order[~opens]] = 1 + order[~opens]
         seen[order[~(opens & np.roll(opens, -1))]] = True
+        segments = {name: np.repeat(batch[name].to_numpy(), counts) for name in PLACE}
         yield pa.record_batch(
             {
-                **{name: np.repeat(batch[name].to_numpy(), counts) for name in DOCUMENT},
-                "start": start.astype(np.int32),
+                **segments,
+                "start": segments["start"] + start.astype(np.int32),
                 "size": size.astype(np.int32),
                 "anchor": anchor.view(np.int64),
                 "digest": digest.view(np.int64),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.llm import pieces
+from fieldtally.llm.blocks import BLOCK_BYTES, use_small_batches
 from fieldtally.llm.columns import utf8
 from fieldtally.llm.pieces import DOCUMENT, PIECE, PLACE
 from fieldtally.llm.spans import SPANS, between_spans, covered_length, let, merge_spans, span
@@ -29,7 +30,7 @@ from fieldtally.sources.workspace import loop_tables, materialize
 
 MIN_LENGTH = 100
 # The distinct pieces of one anchor that a task sorts. Anchors with more are grouped by Spark.
-MAX_ANCHOR_PIECES = 10_000
+MAX_ANCHOR_PIECES = 2_000
 
 _NO_ID = 2**63 - 1
 
@@ -166,8 +167,16 @@ def _place(prefix: str = "") -> Column:
 
 
 def _pieces_of_shared_anchors(texts: DataFrame, min_length: int) -> DataFrame:
-    cut_texts = partial(pieces.cut_texts, min_length=min_length)
-    cut = texts.drop("id").mapInArrow(cut_texts, pieces.PIECE_FIELDS)
+    use_small_batches(texts.sparkSession)
+    # Long texts go in overlapping segments, since cutting takes much more memory than the text.
+    last_window, start = F.length("text") - min_length, F.col("start")
+    segments = (
+        texts.where(last_window >= 0)
+        .select(*DOCUMENT, "text", F.explode(F.sequence(F.lit(0), last_window, F.lit(BLOCK_BYTES))))
+        .toDF(*DOCUMENT, "text", "start")
+        .withColumn("text", F.substring("text", start + 1, BLOCK_BYTES + min_length - 1))
+    )
+    cut = segments.mapInArrow(partial(pieces.cut_texts, min_length=min_length), pieces.PIECE_FIELDS)
     shared = F.col("seen") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
     return cut.withColumn("seen", shared).where("seen").drop("salt", "seen")
 
