@@ -8,8 +8,8 @@ independent parts, one per anchor:
 2. Of equal pieces only the earliest is fetched from its text; it stands for all of them.
 3. Each task builds the suffix arrays of its anchors and scans them for maximal repeats.
 
-A repeat is maximal within its pieces, so a long passage comes out as a chain of overlapping
-repeats. The bytes that they cover are exactly those of one suffix array over the whole corpus.
+A scan sees a long passage as a chain of overlapping repeats, which are joined up afterwards. The
+bytes that they cover are exactly those of one suffix array over the whole corpus.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ MIN_LENGTH = 100
 MAX_ANCHOR_PIECES = 2_000
 
 _NO_ID = 2**63 - 1
+_REPEAT = ["first_doc", "first_variant", "first_start", "length"]
 
 
 def find_repeats(
@@ -42,24 +43,28 @@ def find_repeats(
     min_length: int = MIN_LENGTH,
     max_anchor_pieces: int = MAX_ANCHOR_PIECES,
 ) -> DataFrame:
-    """``(first_id, first_start, length, id, start)``: all occurrences of every repeat.
+    """``(first_id, first_start, length, id, start)``: all occurrences of each maximal repeat.
 
     The first three columns name a group of equal byte strings by its earliest occurrence, which is
-    listed too. Offsets count UTF-8 bytes from 0. Rows are read as in ``remove_repeats``.
+    listed too. Offsets count UTF-8 bytes from 0. A passage can come in several overlapping groups
+    if a part of it occurs in further places. Rows are read as in ``remove_repeats``.
     """
     texts = _texts(docs, id_col, text_col)
     with loop_tables(docs.sparkSession) as store:
         parts = _Parts(texts, min_length, max_anchor_pieces, store)
         scanned = parts.scan(pieces.list_repeats, pieces.REPEAT_FIELDS)
         repeats = store(scanned.unionByName(parts.crowded_repeats().drop(*PLACE)))
-        occurrences = parts.places.join(repeats, PIECE).select(
-            F.nullif("first_doc", F.lit(_NO_ID)).alias(f"first_{id_col}"),
-            "first_start",
-            "length",
-            F.nullif("doc", F.lit(_NO_ID)).alias(id_col),
-            (F.col("start") + F.col("offset")).alias("start"),
+        start = (F.col("start") + F.col("offset")).alias("start")
+        occurrences = parts.places.join(repeats, PIECE).select(*_REPEAT, *DOCUMENT, start)
+        return materialize(
+            _joined_up(store(occurrences.distinct())).select(
+                F.nullif("first_doc", F.lit(_NO_ID)).alias(f"first_{id_col}"),
+                "first_start",
+                "length",
+                F.nullif("doc", F.lit(_NO_ID)).alias(id_col),
+                "start",
+            )
         )
-        return materialize(occurrences.distinct())
 
 
 def remove_repeats(
@@ -201,3 +206,19 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         .join(wanted.groupBy(*DOCUMENT).agg(F.collect_list(piece).alias("pieces")), DOCUMENT)
         .select(*DOCUMENT, F.inline(let(F.col("text"), cut_from)))
     )
+
+
+def _joined_up(occurrences: DataFrame) -> DataFrame:
+    """Join overlapping repeats of the same *shape*: in the same documents at the same distances."""
+    first, start = F.col("first_start"), F.col("start")
+    shifted = occurrences.withColumn("shift", start - first)
+    shape = (F.bit_xor, F.xxhash64(*DOCUMENT, "shift"))
+    return (
+        with_group_totals(shifted, _REPEAT, PLACE, shape=shape)
+        .groupBy("first_doc", "shape", *DOCUMENT, "shift")
+        .agg(merge_spans(F.collect_list(span(first, first + F.col("length")))).alias("runs"))
+        .select("first_doc", "doc", "shift", F.inline("runs"))
+        .withColumns(
+            {"first_start": start, "length": F.col("end") - start, "start": start + F.col("shift")}
+        )
+    )

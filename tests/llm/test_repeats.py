@@ -110,6 +110,13 @@ def test_groups_hold_equal_strings_and_every_occurrence(spark):
     assert covered == {place for own in places.values() if len(own) > 1 for place in own}
 
 
+def test_a_long_passage_is_one_group(spark):
+    passage = prose(1, 300)
+    rows = [(1, f"<{passage}>"), (2, passage), (3, f"[[{passage}]{passage}")]
+    places = [(1, 1), (2, 0), (3, 2), (3, 3 + len(passage))]
+    assert_rows(find_repeats(docs_of(spark, rows)), [(1, 1, len(passage), *at) for at in places])
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(docs_of(spark, [])).isEmpty()
 
