@@ -63,8 +63,8 @@ def train_language_model(
     """Fit a model on a bounded sample of the rows that have a language and a letter.
 
     The sample holds a 512-character excerpt, from anywhere in the text, of about
-    ``sample_rows_per_language`` rows per language and at most ``sample_rows`` in all. It is drawn by
-    the texts' hashes, so row order and partitioning do not matter. Returns None if no row qualifies.
+    ``sample_rows_per_language`` rows per language and at most ``sample_rows`` in all. The texts'
+    hashes draw it, so row order and partitioning do not matter. Returns None if no row qualifies.
     Eight ``units`` tell a handful of languages apart; give more, and more ``steps``, for dozens.
     """
     known = labelled.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
