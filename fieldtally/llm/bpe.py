@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import accumulate
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.blocks import BLOCK_BYTES, TextBlock, with_computed
+from fieldtally.llm.blocks import BATCH_BYTES, BLOCK_BYTES, TextBlock, with_computed
 from fieldtally.llm.columns import long_array
 from fieldtally.llm.pretokens import character_classes, split_words
 from fieldtally.llm.spans import let
@@ -32,8 +32,8 @@ from fieldtally.llm.spans import let
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The text whose words share one pass over the trie, and the words in one subtrie held in memory.
-_SHARING_BYTES = 8 * 1024 * 1024
-_SUBTRIE_WORDS = 10_000
+_SHARING_BYTES = BATCH_BYTES + BLOCK_BYTES
+_SUBTRIE_WORDS = 500
 _WORD_END = -1
 # The bytes that vocabulary files write as themselves; the others are numbered from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -118,18 +118,11 @@ class TrieEncoder:
         self.prefixes = {token[:end] for token in self.ids for end in range(len(token) + 1)}
 
     def encode_texts(self, texts: TextBlock, classes: np.ndarray) -> pa.ListArray:
-        words, first_words, n_words = [], [], 0
-        for block in texts.split(BLOCK_BYTES):
-            found = split_words(block, classes, self.specials)
-            words.append(found.to_arrow())
-            first_words.append(n_words + np.searchsorted(found.offsets, block.offsets[:-1]))
-            n_words += len(found)
-        coded = pa.concat_arrays(words).dictionary_encode()
-        order = pc.sort_indices(coded.dictionary).to_numpy()
-        distinct = self._encode_sorted(coded.dictionary.take(order)).take(np.argsort(order))
-        encoded = distinct.take(coded.indices)
-        bounds = encoded.offsets.take(np.concatenate([*first_words, [n_words]]))
-        return pa.ListArray.from_arrays(bounds, encoded.values)
+        """The token ids of each text, given the ``character_classes``."""
+        distinct, words, first_words = _numbered_words(texts, classes, self.specials)
+        pa.default_memory_pool().release_unused()
+        encoded = self._encode_sorted(distinct).take(words)
+        return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
 
     def _encode_sorted(self, words: pa.Array) -> pa.ListArray:
         advance, stay_apart = cache(self._advance), cache(self._stay_apart)
@@ -192,6 +185,22 @@ class TrieEncoder:
         return False
 
 
+def _numbered_words(
+    texts: TextBlock, classes: np.ndarray, specials: Iterable[bytes]
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The sorted distinct words, each word's place among them, and each text's first word."""
+    words, first_words, n_words = [], [], 0
+    for block in texts.split(BLOCK_BYTES):
+        found = split_words(block, classes, specials)
+        words.append(found.to_arrow().dictionary_encode())
+        first_words.append(n_words + np.searchsorted(found.offsets, block.offsets[:-1]))
+        n_words += len(found)
+    coded = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    places = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
+    return coded.dictionary.take(order), places, np.concatenate([*first_words, [n_words]])
+
+
 def _trie(words: list[bytes]) -> dict:
     root = {}
     for word in words:

@@ -19,6 +19,7 @@ from fieldtally.llm.blocks import TextBlock
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _CLASSES = {r"\p{L}": 1, r"\p{N}": 2, r"\s": 3}
 _SPACE = _CLASSES[r"\s"]
+_PLANE = 0x10000
 
 
 def character_classes() -> np.ndarray:
@@ -26,8 +27,9 @@ def character_classes() -> np.ndarray:
     every = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
     classes = np.zeros(sys.maxunicode + 1, np.uint8)
     for pattern, number in _CLASSES.items():
-        members = normalizers.Replace(Regex(f"[^{pattern}]+"), "").normalize_str(every)
-        classes[_code_points(members)] = number
+        only_members = normalizers.Replace(Regex(f"[^{pattern}]+"), "").normalize_str
+        for start in range(0, len(every), _PLANE):
+            classes[_code_points(only_members(every[start : start + _PLANE]))] = number
     return classes
 
 

@@ -20,7 +20,14 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.llm.blocks import BLOCK_BYTES, TextBlock, run_starts, unfold, with_computed
+from fieldtally.llm.blocks import (
+    BATCH_BYTES,
+    BLOCK_BYTES,
+    TextBlock,
+    run_starts,
+    unfold,
+    with_computed,
+)
 from fieldtally.llm.columns import text_or_empty, utf8
 from fieldtally.llm.hashing import NOT_ALPHANUMERIC, Words
 
@@ -34,7 +41,7 @@ _FOLDS = 4
 # The thresholds tried: a window's greatest compressed length, and the least that must be saved.
 _THRESHOLDS = list(product(range(3, 11), range(1, 7)))
 _RIDGE = 0.1
-_SCORING_BYTES = 8 * 1024 * 1024
+_SCORING_BYTES = BATCH_BYTES + BLOCK_BYTES
 # Marks on both sides make a whole window clearly cheaper than one that shares a part with it.
 _OPEN, _CLOSE = b"\x01\x02\x03", b"\x04\x05\x06"
 # zstandard stores very short inputs as they are, so each is followed by filler.
