@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.columns import text_or_empty
-from fieldtally.operators.skew import broadcast_if_small
+from fieldtally.operators.skew import broadcast_if_small, shuffle_partitions
 from fieldtally.sources.workspace import cached, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -39,7 +39,7 @@ class ListedRule:
 
 
 def url_host(url: Column) -> Column:
-    """From the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z lower-cased; or empty."""
+    """From the first ``://`` to the next ``/``, ``?`` or ``#``, A to Z lower-cased; or empty."""
     host = F.regexp_extract(text_or_empty(url), r"://([^/?#]*)", 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -50,7 +50,7 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct words of host, path and query, each with its part: ``host:shop``, ``path:en``."""
+    """The distinct words of host, path and query, each with its part, as in ``host:shop``."""
     query = F.regexp_extract(text_or_empty(url), r"://[^?#]*\??([^#]*)", 1)
 
     def words(part: str, text: Column) -> Column:
@@ -86,7 +86,7 @@ def mine_rules(
     min_confidence: float = 0.9,
     tokens_per_url: int = 10,
 ) -> DataFrame:
-    """``(tokens, key_token, support, confidence)``: rules for blocking, from ``(url, blocked)`` rows.
+    """Rules ``(tokens, key_token, support, confidence)`` for blocking, from ``(url, blocked)``.
 
     A rule's ``support``, the blocked URLs with all its tokens, is at least ``min_count`` and
     ``min_support`` of all blocked URLs. Those are ``min_confidence`` or more of the labelled URLs
@@ -99,6 +99,8 @@ def mine_rules(
         labelled.select("url", F.col("blocked").cast("int"))
         .dropna()
         .distinct()
+        # A fixed number of partitions, since a URL is small but meets many proposed rules.
+        .repartition(shuffle_partitions(labelled), "url")
         .select(F.xxhash64("url").alias("url"), "blocked", url_tokens(F.col("url")).alias("basket"))
     )
     n_blocked = urls.where(F.col("blocked") == 1).count()
@@ -119,7 +121,7 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``mined_rule`` and ``verdict``.
 
-    ``rule`` names the longest listed rule that fits, of equal ones the first, and its verdict holds.
+    ``rule`` names the longest listed rule that fits, of equal ones the first; its verdict holds.
     Without one, a URL is blocked if a mined rule fits; ``mined_rule`` has the tokens of the most
     confident. A null URL, or one without ``://``, has an empty host and path and is allowed.
     """
@@ -132,7 +134,9 @@ def judge_urls(
     return (
         pages.drop("mined_rule")
         .join(marks, url_tokens(url) == F.col("mined_rule.basket"), "left")
-        .withColumns({"host": url_host(url), "path": url_path(url), "rule": _listed_rule(url, listed)})
+        .withColumns(
+            {"host": url_host(url), "path": url_path(url), "rule": _listed_rule(url, listed)}
+        )
         .withColumns(
             {
                 "rule": F.col("rule.name"),
@@ -177,7 +181,8 @@ def _frequent_combinations(urls: DataFrame, needed: int, tokens_per_url: int) ->
             share = min((needed - 0.5) / count, 1.0)
             itemsets = FPGrowth(minSupport=share).fit(itemsets).freqItemsets
         return materialize(
-            itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+            itemsets.select(F.sort_array("items"), F.explode("items"))
+            .toDF("tokens", "token")
             .join(frequent, "token")
             .groupBy("tokens")
             .agg(F.min(F.struct("coverage", "token"))["token"].alias("key_token"))
@@ -189,5 +194,5 @@ def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         baskets.withColumn("key_token", F.explode("basket"))
         .join(broadcast_if_small(rules), "key_token")
-        .where(F.size(F.array_except("tokens", "basket")) == 0)
+        .where(F.forall("tokens", lambda token: F.array_contains("basket", token)))
     )
