@@ -69,23 +69,37 @@ def salted_join(
     keys: Sequence[str],
     how: str,
     crowded: Crowded | None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A join that shares each crowded key of ``rows`` among all tasks.
 
     ``lookup`` should have few rows per key; those of crowded keys are copied once per shuffle
-    partition. The salt is a hash of the row and of the partition it comes from, which, unlike a
-    random number, is the same when a lost task is run again. Inner, left, semi and anti joins are
-    exact; a right join can also return copies that found no partner.
+    partition. The salt is a hash of the row, or only of its ``spread_by`` columns, and of the
+    partition it comes from, which, unlike a random number, is the same when a lost task is run
+    again. Inner, left, semi and anti joins are exact; a right join can also return copies that
+    found no partner.
     """
     if crowded is None:
         return rows.join(lookup, list(keys), how)
     salts = F.when(F.col(IS_CROWDED), shuffle_partitions(rows)).otherwise(1).cast("long")
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    salt = F.pmod(F.xxhash64(*(spread_by or rows.columns), F.spark_partition_id()), salts)
     salted = crowded.mark(rows).withColumn(_SALT, salt).drop(IS_CROWDED)
     copied = crowded.mark(lookup).withColumn(_SALT, _each_below(salts)).drop(IS_CROWDED)
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join a narrow, stored ``lookup``: by broadcast if it proves small, else by ``salted_join``.
+
+    Either way, no task gets all the rows of a crowded key.
+    """
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, find_crowded(rows, keys), spread_by)
+
+
 def multiplying_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join of the distinct rows of two sides that can both have many rows for a key.
 
@@ -151,8 +165,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Spark's statistics settle it for tiny tables. Anything larger or of unknown size is counted.
     """
-    tiny = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= TINY_TABLE_BYTES
-    return F.broadcast(rows) if tiny or rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -162,6 +175,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_small(rows: DataFrame) -> bool:
+    tiny = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= TINY_TABLE_BYTES
+    return tiny or rows.count() <= MAX_BROADCAST_ROWS
+
+
 def _crowded_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtally.sources.schemas import SCHEMAS
 
@@ -50,6 +51,12 @@ def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> i
     return found.num_rows
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def scans_run(result: DataFrame, table: str) -> int:
     """How often computing a result reads a table."""
     result.toArrow()

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from fieldtally import build_session
-from fieldtally.operators.skew import CROWDED_ROWS_SETTING
+from fieldtally.operators import skew
 from tests.tables import tangled_tables, write_tables
 
 
@@ -69,7 +69,7 @@ def configure(spark):
 def large_data_settings() -> dict:
     """Make small inputs take the paths of large ones: crowded keys, many slices, shuffle joins."""
     return {
-        CROWDED_ROWS_SETTING: 8,
+        skew.CROWDED_ROWS_SETTING: 8,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 4,
@@ -79,3 +79,10 @@ def large_data_settings() -> dict:
 @pytest.fixture
 def as_if_large(configure, large_data_settings):
     configure(large_data_settings)
+
+
+@pytest.fixture
+def nothing_is_small(as_if_large, monkeypatch):
+    """Also make every table fail the size check that precedes a broadcast."""
+    monkeypatch.setattr(skew, "TINY_TABLE_BYTES", -1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)

@@ -13,13 +13,14 @@ from fieldtally.operators.skew import (
     IS_CROWDED,
     broadcast_if_small,
     find_crowded,
+    lookup_join,
     multiplying_left_join,
     salted_join,
     with_group_totals,
 )
 from fieldtally.plans.texting import extract_attributes
 from fieldtally.sources.schemas import SCHEMAS
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, largest_share, rows_of
 from tests.tables import frame
 
 MILLION = 1_000_000
@@ -31,11 +32,6 @@ def lopsided(spark, rows=MILLION):
     return spark.range(rows, numPartitions=8).withColumn("key", key)
 
 
-def largest_share(rows) -> float:
-    sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def crowded_keys(rows) -> list[tuple]:
     marked = find_crowded(rows, ["key"]).mark(rows)
     return rows_of(marked.where(IS_CROWDED).select("key").distinct())
@@ -107,6 +103,13 @@ def test_a_salted_join_spreads_the_crowded_key(spark, as_if_large):
     assert largest_share(joined) < 0.6
 
 
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, nothing_is_small):
+    rows = lopsided(spark, 6000).withColumn("unhashable", F.create_map("id", "id"))
+    joined = lookup_join(rows, spark.range(2).toDF("key"), ["key"], "inner", spread_by=["id"])
+    assert_rows(joined.select("id"), [(1,), *((n,) for n in range(0, 6000, 3))])
+    assert largest_share(joined) < 0.6
+
+
 @pytest.mark.parametrize(("size", "marked"), [(10, True), (500_000, True), (500_001, False)])
 def test_only_rows_that_prove_small_are_broadcast(spark, size, marked):
     rows = spark.range(size)
