@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtally.functions.measures import total_if
+from fieldtally.operators.skew import broadcast_if_small
+from fieldtally.sources.workspace import materialize
 
 _IN_SUBGROUP = ["person_id", "subgroup"]
 
@@ -20,7 +22,7 @@ def numbered_memberships(target_exports: DataFrame) -> DataFrame:
     Adds ``export_no``, and the ``previous_date`` and ``next_date`` with an export, if any.
     """
     complete = target_exports.dropna()
-    export_days = (
+    export_days = materialize(
         complete.select("export_date")
         .distinct()
         .agg(F.array_sort(F.collect_list("export_date")).alias("days"))
@@ -32,8 +34,7 @@ def numbered_memberships(target_exports: DataFrame) -> DataFrame:
             F.get("days", F.col("export_no") + 1).alias("next_date"),
         )
     )
-    # One short row per calendar day: the calendar, not the data, bounds the broadcast.
-    return complete.distinct().join(F.broadcast(export_days), "export_date")
+    return complete.distinct().join(broadcast_if_small(export_days), "export_date")
 
 
 def spells(memberships: DataFrame) -> DataFrame:

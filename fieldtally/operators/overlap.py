@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldtally.operators.skew import shuffle_partitions
+
 
 def shared_members(rows: DataFrame, member: str, group: str) -> DataFrame:
     """``(group_a, group_b, size_a, size_b, shared, jaccard)`` for groups with a common member.
 
     Members are never paired with anything. Each is reduced to its set of groups, equal sets are
     counted, and only the distinct sets are unfolded. Every pair unfolded from a set is a row of
-    the result, so no set can be larger than the square root of twice the result.
+    the result, so no set can be larger than the square root of twice the result. The pairs of one
+    set, such as that of a member of every group, are unfolded by many tasks.
     """
     patterns = (
         rows.dropna(subset=[member, group])
@@ -24,7 +27,9 @@ def shared_members(rows: DataFrame, member: str, group: str) -> DataFrame:
     from_here_on = F.slice("groups", F.col("place") + 1, F.size("groups"))
     pairs = (
         patterns.select("*", F.posexplode("groups").alias("place", "group_a"))
-        .select("group_a", F.explode(from_here_on).alias("group_b"), "members")
+        .select("group_a", from_here_on.alias("partners"), "members")
+        .repartition(shuffle_partitions(rows), "partners")
+        .select("group_a", F.explode("partners").alias("group_b"), "members")
         .groupBy("group_a", "group_b")
         .agg(F.sum("members").alias("shared"))
     )
