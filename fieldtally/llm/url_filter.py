@@ -16,14 +16,17 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.llm.columns import text_or_empty
-from fieldtally.operators.skew import broadcast_if_small, shuffle_partitions
+from fieldtally.llm.columns import spare_name, text_or_empty
+from fieldtally.operators.skew import broadcast_if_small, lookup_join, shuffle_partitions
 from fieldtally.sources.workspace import cached, materialize
 
 ALLOW, BLOCK = "allow", "block"
 # Words in a host name that mark gambling, adult, pill, advertising and spam sites.
 SEED_WORDS = ("casino", "poker", "bets", "adult", "porn", "xxx", "pills", "ads", "spam")
 
+# FP-growth can find every subset of a transaction frequent, so a longer one is given in parts.
+_TRANSACTION_TOKENS = 9
+
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -84,7 +87,7 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 3,
     min_confidence: float = 0.9,
-    tokens_per_url: int = 10,
+    max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules ``(tokens, key_token, support, confidence)`` for blocking, from ``(url, blocked)``.
 
@@ -92,8 +95,8 @@ def mine_rules(
     ``min_support`` of all blocked URLs. Those are ``min_confidence`` or more of the labelled URLs
     with its tokens. Repeated rows count once, and rows with a null are ignored.
 
-    A URL proposes combinations of its ``tokens_per_url`` most telling frequent tokens, as their
-    number doubles with each token. Support and confidence are then counted on all tokens.
+    Every such combination of up to ``max_rule_tokens`` tokens is found, however long its URLs are,
+    and is returned unless a part of it is a rule too.
     """
     urls = materialize(
         labelled.select("url", F.col("blocked").cast("int"))
@@ -105,11 +108,13 @@ def mine_rules(
     )
     n_blocked = urls.where(F.col("blocked") == 1).count()
     needed = max(min_count, math.ceil(min_support * n_blocked), 1)
+    frequent = broadcast_if_small(materialize(_frequent_tokens(urls, needed)))
+    transactions = _transactions(urls, frequent, min_confidence, max_rule_tokens)
     confident = materialize(
-        _fitting(urls, _frequent_combinations(urls, needed, tokens_per_url))
+        _fitting(urls, _proposed_rules(transactions, frequent, needed, max_rule_tokens))
         .groupBy("tokens", "key_token")
         .agg(F.sum("blocked").alias("support"), F.avg("blocked").alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
+        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
     )
     longer = _fitting(confident.select(F.col("tokens").alias("basket")), confident)
     redundant = longer.where(F.size("basket") > F.size("tokens")).select("basket")
@@ -125,25 +130,19 @@ def judge_urls(
     Without one, a URL is blocked if a mined rule fits; ``mined_rule`` has the tokens of the most
     confident. A null URL, or one without ``://``, has an empty host and path and is allowed.
     """
-    url = F.col(url_col)
-    best = F.max(F.struct("confidence", "support", "tokens"))["tokens"]
+    url, key = F.col(url_col), spare_name(pages, "basket_digest")
+    best = F.max(F.struct("confidence", "support", "tokens"))["tokens"].alias("mined_rule")
     baskets = pages.select(url_tokens(url).alias("basket")).distinct()
-    hits = materialize(_fitting(baskets, mined).groupBy("basket").agg(best.alias("tokens")))
-    marks = broadcast_if_small(hits.select(F.struct("basket", "tokens").alias("mined_rule")))
+    hits = materialize(_fitting(baskets, mined).groupBy(_digest("basket").alias(key)).agg(best))
+    keyed = pages.drop("mined_rule").withColumn(key, _digest(url_tokens(url)))
     by_mining = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return (
-        pages.drop("mined_rule")
-        .join(marks, url_tokens(url) == F.col("mined_rule.basket"), "left")
+        lookup_join(keyed, hits, [key], "left", spread_by=[url_col])
+        .drop(key)
         .withColumns(
             {"host": url_host(url), "path": url_path(url), "rule": _listed_rule(url, listed)}
         )
-        .withColumns(
-            {
-                "rule": F.col("rule.name"),
-                "mined_rule": F.col("mined_rule.tokens"),
-                "verdict": F.coalesce("rule.verdict", by_mining),
-            }
-        )
+        .withColumns({"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", by_mining)})
     )
 
 
@@ -159,29 +158,69 @@ def _listed_rule(url: Column, listed: Sequence[ListedRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _frequent_combinations(urls: DataFrame, needed: int, tokens_per_url: int) -> DataFrame:
-    """``(tokens, key_token)`` of the combinations that ``needed`` blocked URLs propose."""
-    entries = urls.select("url", "blocked", F.explode("basket").alias("token"))
-    frequent = materialize(
-        entries.groupBy("token")
+def _digest(basket: Column | str) -> Column:
+    return F.unhex(F.sha2(F.array_join(basket, " "), 256))
+
+
+def _frequent_tokens(urls: DataFrame, needed: int) -> DataFrame:
+    """``(token, support, coverage)``: the blocked URLs with a token, and all URLs with it."""
+    return (
+        urls.select("blocked", F.explode("basket").alias("token"))
+        .groupBy("token")
         .agg(F.sum("blocked").alias("support"), F.count("*").alias("coverage"))
         .where(F.col("support") >= needed)
     )
-    frequent = broadcast_if_small(frequent)
-    doubt = F.col("coverage") / F.col("support")
-    telling_first = F.sort_array(F.collect_set(F.struct(doubt, "token")))["token"]
-    transactions = (
-        entries.where(F.col("blocked") == 1)
+
+
+def _transactions(
+    urls: DataFrame, frequent: DataFrame, min_confidence: float, max_rule_tokens: int
+) -> DataFrame:
+    """Short lists of ``items`` for each blocked URL, one of which holds any rule that it supports.
+
+    A token that is a rule by itself makes all its combinations redundant, so it stands alone.
+    """
+    suffices, token = F.col("support") / F.col("coverage") >= min_confidence, F.col("token")
+    baskets = (
+        urls.where(F.col("blocked") == 1)
+        .select("url", F.explode("basket").alias("token"))
         .join(frequent, "token")
-        .groupBy("url")
-        .agg(F.slice(telling_first, 1, tokens_per_url).alias("items"))
+        .groupBy("url", F.when(suffices, token))
+        .agg(F.sort_array(F.collect_set(token)).alias("basket"))
     )
-    with cached(transactions.select("items")) as itemsets:
+    return _covering_parts(baskets, max_rule_tokens)
+
+
+def _covering_parts(baskets: DataFrame, together: int) -> DataFrame:
+    """Short parts of each ``basket``, as ``items``, such that any ``together`` tokens share one.
+
+    A basket is cut into runs, and every choice of ``together`` runs is a part. So a short basket
+    stays whole.
+    """
+    width = max(_TRANSACTION_TOKENS // together, 1)
+    spare_runs = F.greatest(F.ceil(F.size("basket") / width).cast("int") - together, F.lit(0))
+    run, chosen = F.lit(-1), []
+    for place in range(together):
+        name = f"run_{place}"
+        baskets = baskets.withColumn(name, F.explode(F.sequence(run + 1, spare_runs + place)))
+        run = F.col(name)
+        chosen.append(F.slice("basket", run * width + 1, width))
+    return baskets.select(F.concat(*chosen).alias("items"))
+
+
+def _proposed_rules(
+    transactions: DataFrame, frequent: DataFrame, needed: int, max_rule_tokens: int
+) -> DataFrame:
+    """``(tokens, key_token)`` of the combinations that are in ``needed`` transactions.
+
+    The parts of a long URL overlap, so some of these can turn out to be in too few URLs.
+    """
+    with cached(transactions) as itemsets:
         if count := itemsets.count():
             share = min((needed - 0.5) / count, 1.0)
             itemsets = FPGrowth(minSupport=share).fit(itemsets).freqItemsets
         return materialize(
-            itemsets.select(F.sort_array("items"), F.explode("items"))
+            itemsets.where(F.size("items") <= max_rule_tokens)
+            .select(F.sort_array("items"), F.explode("items"))
             .toDF("tokens", "token")
             .join(frequent, "token")
             .groupBy("tokens")

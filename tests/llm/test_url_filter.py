@@ -3,13 +3,14 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.llm.queries import LISTED_URL_RULES, url_verdicts
 from fieldtally.llm.url_filter import SEED_WORDS, judge_urls, mine_rules, url_tokens
-from tests.compare import assert_rows
+from tests.compare import assert_rows, largest_share
 from tests.tables import frame
 
 LABELLED = "url string, blocked boolean"
@@ -32,20 +33,45 @@ def mined(labelled):
     return mine_rules(labelled)
 
 
-def test_mined_rules_equal_brute_force(labelled, mined):
+def brute_force(labelled, longest: int) -> list[tuple]:
     support, coverage = Counter(), Counter()
     baskets = labelled.dropna().distinct().select(url_tokens(F.col("url")), "blocked")
     for tokens, blocked in baskets.collect():
-        for size in range(1, len(tokens) + 1):
+        for size in range(1, longest + 1):
             coverage.update(combinations(tokens, size))
             support.update(combinations(tokens, size) if blocked else ())
     good = [c for c, count in support.items() if count >= 3 and count / coverage[c] >= 0.9]
     minimal = sorted(c for c in good if not any({*other} < {*c} for other in good))
-    assert minimal == [("host:free", "path:prizes"), ("host:lottery",)]
-    expected = [(list(c), support[c], support[c] / coverage[c]) for c in minimal]
+    return [(list(c), support[c], support[c] / coverage[c]) for c in minimal]
+
+
+def test_mined_rules_equal_brute_force(labelled, mined):
+    expected = brute_force(labelled, longest=10)
+    assert [rule[0] for rule in expected] == [["host:free", "path:prizes"], ["host:lottery"]]
     assert_rows(mined.select("tokens", "support", "confidence"), expected)
 
 
+@pytest.mark.parametrize("longest", [2, 3])
+def test_no_rule_of_long_urls_is_missed(spark, longest):
+    random, rows = Random(1), []
+    for _ in range(150):
+        folders = random.sample(ascii_lowercase, 16)
+        blocked = {*"am"} <= {*folders} or {*"cpz"} <= {*folders}
+        rows.append((f"http://site.test/{'/'.join(folders)}", blocked))
+    labelled = frame(spark, LABELLED, rows)
+    expected = brute_force(labelled, longest)
+    assert max(len(rule[0]) for rule in expected) == longest
+    mined = mine_rules(labelled, max_rule_tokens=longest)
+    assert_rows(mined.select("tokens", "support", "confidence"), expected)
+
+
+def test_urls_with_equal_tokens_are_judged_by_many_tasks(spark, mined, nothing_is_small):
+    pages = spark.range(4000).select(F.concat(F.lit("http://lottery.test/"), "id").alias("url"))
+    judged = judge_urls(pages, [], mined).where(F.col("verdict") == "block")
+    assert judged.count() == 4000
+    assert largest_share(judged) < 0.8
+
+
 def test_the_longest_listed_rule_wins_and_mined_rules_decide_the_rest(spark, mined):
     long_path = "/" + "word/" * 50_000
     expected = [
@@ -64,7 +90,8 @@ def test_the_longest_listed_rule_wins_and_mined_rules_decide_the_rest(spark, min
         (f"http://lottery.example{long_path}", "lottery.example", long_path, None, "block"),
         *((url, "", "", None, "allow") for url in (None, "", "lottery.net/")),
     ]
-    clashing = dict.fromkeys(["host", "path", "rule", "mined_rule", "verdict", "basket"], F.lit(0))
+    names = ["host", "path", "rule", "mined_rule", "verdict", "basket", "basket_digest"]
+    clashing = dict.fromkeys(names, F.lit(0))
     pages = frame(spark, "url string", [row[:1] for row in expected]).withColumns(clashing)
     judged = judge_urls(pages, LISTED_URL_RULES, mined)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
@@ -74,7 +101,7 @@ def test_urls_that_share_very_many_tokens_stay_tractable(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rows = [*((f"http://a.test/{path}/{n}", True) for n in range(5)), ("http://a.test/", False)]
     rules = mine_rules(frame(spark, LABELLED, rows)).collect()
-    assert [len(rule.tokens) for rule in rules] == [1] * 10
+    assert [len(rule.tokens) for rule in rules] == [1] * 64
 
 
 def test_empty_tables(spark):
