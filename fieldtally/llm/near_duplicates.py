@@ -21,7 +21,7 @@ from fieldtally.llm.blocks import with_computed
 from fieldtally.llm.columns import utf8
 from fieldtally.llm.minhash import MinHash
 from fieldtally.llm.star_components import star_components
-from fieldtally.operators.skew import broadcast_if_small, with_group_totals
+from fieldtally.operators.skew import broadcast_if_small, lookup_join, with_group_totals
 from fieldtally.sources.workspace import loop_tables, materialize
 
 DEFAULT_MINHASH = MinHash()
@@ -69,7 +69,7 @@ def near_duplicate_groups(
                 components = star_components(more.union(components), store)
 
         return materialize(
-            signed.join(components, "id", "left").select(
+            lookup_join(signed, components, ["id"], "left", spread_by=["digest"]).select(
                 F.col("id").alias(id_col),
                 "n_shingles",
                 F.coalesce("component", "id").alias("component_id"),
@@ -99,14 +99,20 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     """Each text once, with its smallest id and, since ids may repeat, a ``member`` number."""
     return (
         signed.groupBy("digest")
-        .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "signature")))
+        .agg(
+            F.min("id").alias("id"),
+            (F.min("id") != F.max("id")).alias("has_copies"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "signature")),
+        )
         .withColumn("member", F.monotonically_increasing_id())
     )
 
 
 def _copies(signed: DataFrame, originals: DataFrame) -> DataFrame:
-    first = originals.select("digest", F.col("id").alias("original"))
-    return signed.join(first, "digest").where("id != original").select("id", "original")
+    """A link from each copy to its text's smallest id. No task gets all the copies of a text."""
+    copied = originals.where("has_copies").select("digest", F.col("id").alias("original"))
+    linked = lookup_join(signed.select("id", "digest"), copied, ["digest"], "inner")
+    return linked.where("id != original").select("id", "original")
 
 
 def _neighbourhoods(originals: DataFrame, minhash: MinHash) -> DataFrame:

@@ -79,6 +79,13 @@ def test_crowded_neighbourhoods_lose_no_link(spark):
     assert_rows(near_duplicate_groups(docs_of(spark, rows), tile_weight=20_000), brute_force(rows))
 
 
+def test_crowds_of_copies_and_of_null_ids_when_nothing_can_be_broadcast(spark, nothing_is_small):
+    text = prose(1, 50)
+    rows = [(0, f"{text} more"), *((n, text) for n in range(1, 100)), *[(None, text)] * 50]
+    rows += [(n, prose(n, 50)) for n in range(100, 150)]
+    assert_rows(near_duplicate_groups(docs_of(spark, rows)), brute_force(rows))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 50)
     rows = [(2, text), (1, f"{text} more"), (1, f"{text} more"), (3, None), (4, None), (None, text)]
