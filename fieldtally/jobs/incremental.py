@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,15 @@ from fieldtally.campaign import Campaign, Source
 from fieldtally.jobs.deliveries import AUTUMN_2020_DELIVERY_STARTS, by_load_date
 from fieldtally.operators import voter_credit
 from fieldtally.operators.voter_credit import INSTANT, answer_signals, touch_signals
+from fieldtally.session import map_concurrently
 from fieldtally.settings import AUTUMN_2020, Settings
 from fieldtally.sources.upsert_table import UpsertTable, day_bucket
 from fieldtally.sources.workspace import materialize, new_work_folder
 
 DELIVERIES_BETWEEN_REWRITES = 7
 
+_PLATFORM = "platform"
+
 
 class ProgressStore:
     """Stored progress per voter, into which deliveries are merged in any order.
@@ -55,39 +60,67 @@ class ProgressStore:
 
         These tables have no load time, so they are read whole and compared with the store.
         """
-        campaign, settings = self._campaign, self._campaign.settings
-        texts = touch_signals(campaign.platform_touches, settings)
-        self._merge("platform", texts.union(answer_signals(campaign["voter_responses"], settings)))
+        self._merge(_PLATFORM, self._new_platform_instants())
 
     def merge_contacts(self, delivery: str, contacts: DataFrame) -> None:
         """Merge one delivery of voter contacts, unless it is finished already."""
         if delivery not in self.deliveries():
-            touches = self._campaign.named_touches_of(contacts)
-            self._merge(delivery, touch_signals(touches, self._campaign.settings))
+            self._merge(delivery, self._contact_instants(contacts))
 
     def merge_responses(self, delivery: str, responses: DataFrame) -> None:
         """Merge one delivery of voter responses, unless it is finished already."""
         if delivery not in self.deliveries():
-            self._merge(delivery, answer_signals(responses, self._campaign.settings))
+            self._merge(delivery, _instants(answer_signals(responses, self._campaign.settings)))
+
+    def catch_up(self, contacts: Mapping[str, DataFrame]) -> None:
+        """Merge the platform, then each unfinished delivery of contacts in turn.
+
+        They are read side by side, since only their merges depend on one another.
+        """
+        finished = self.deliveries()
+        reads = {_PLATFORM: self._new_platform_instants} | {
+            delivery: partial(self._contact_instants, rows)
+            for delivery, rows in contacts.items()
+            if delivery not in finished
+        }
+        delivered = map_concurrently(self._campaign.spark, call, reads.values())
+        for delivery, instants in zip(reads, delivered, strict=True):
+            self._merge(delivery, instants)
 
     def report(self) -> DataFrame:
         """The voter report's measures, drawn from the stored progress and the audience alone."""
         flags = voter_credit.progress_flags(self.table.read(), self._campaign.settings)
         return self._campaign.voter_funnel(flags)
 
-    def _merge(self, delivery: str, signals: DataFrame) -> None:
-        changed = materialize(voter_credit.merge_signals(signals))
-        if not self.instants.is_empty():
-            known = self.instants.like(changed, INSTANT).withColumn("before", F.col("signals"))
-            changed = materialize(
-                known.unionByName(changed, allowMissingColumns=True)
-                .groupBy(*INSTANT)
-                .agg(F.bit_or("signals").alias("signals"), F.bit_or("before").alias("before"))
-                .where(~F.col("signals").eqNullSafe(F.col("before")))
-            )
+    def _contact_instants(self, contacts: DataFrame) -> DataFrame:
+        touches = self._campaign.named_touches_of(contacts)
+        return _instants(touch_signals(touches, self._campaign.settings))
+
+    def _new_platform_instants(self) -> DataFrame:
+        campaign, settings = self._campaign, self._campaign.settings
+        texts = touch_signals(campaign.platform_touches, settings)
+        current = _instants(texts.union(answer_signals(campaign["voter_responses"], settings)))
+        if self.instants.is_empty():
+            return current
+        known = self.instants.like(current, INSTANT).withColumn("before", F.col("signals"))
+        return materialize(
+            known.unionByName(current, allowMissingColumns=True)
+            .groupBy(*INSTANT)
+            .agg(F.bit_or("signals").alias("signals"), F.bit_or("before").alias("before"))
+            .where(~F.col("signals").eqNullSafe(F.col("before")))
+            .drop("before")
+        )
+
+    def _merge(self, delivery: str, delivered: DataFrame) -> None:
+        met = self.instants.like(delivered, INSTANT).unionByName(delivered)
+        progress = voter_credit.as_progress(voter_credit.merge_signals(met))
+        writes = [
+            partial(self.table.prepare, delivery, progress),
+            partial(self.instants.prepare, delivery, delivered),
+        ]
         # In this order, a stop in between only repeats a merge of progress, which changes nothing.
-        self.table.merge(delivery, voter_credit.as_progress(changed), again=True)
-        self.instants.merge(delivery, changed, again=True)
+        for commit in map_concurrently(self._campaign.spark, call, writes):
+            commit()
 
 
 def voter_progress_incremental(
@@ -100,8 +133,9 @@ def voter_progress_incremental(
     """Merge all that the inputs have gained into stored progress and draw the report."""
     campaign = Campaign(spark, source, settings)
     store = ProgressStore(campaign, output or new_work_folder(spark, "progress"))
-    store.merge_platform()
-    waiting = by_load_date(campaign["voter_contacts"], delivery_starts, store.deliveries())
-    for name, contacts in waiting.items():
-        store.merge_contacts(name, contacts)
+    store.catch_up(by_load_date(campaign["voter_contacts"], delivery_starts, store.deliveries()))
     return store.report()
+
+
+def _instants(signals: DataFrame) -> DataFrame:
+    return materialize(voter_credit.merge_signals(signals))

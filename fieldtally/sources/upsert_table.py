@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,24 +108,31 @@ class UpsertTable:
 
     def merge(self, delivery: str, changes: DataFrame, again: bool = False) -> None:
         """Merge a delivery's rows, unless one of that name is in and is not wanted ``again``."""
+        if again or delivery not in self.deliveries():
+            commit = self.prepare(delivery, changes)
+            commit()
+
+    def prepare(self, delivery: str, changes: DataFrame) -> Callable[[], None]:
+        """Write a delivery's rows, and return the function that makes them part of the table.
+
+        So several tables can be written at once and still be committed in a chosen order.
+        """
         last = self._last_commit()
-        if delivery not in last.deliveries:
-            self._commit(replace(last, deliveries=[*last.deliveries, delivery]), changes)
-        elif again:
-            self._commit(last, changes)
+        deliveries = list(dict.fromkeys([*last.deliveries, delivery]))
+        return partial(self._publish, self._write(replace(last, deliveries=deliveries), changes))
 
     def merge_batch(self, batch_id: int, changes: DataFrame) -> None:
         """Merge a stream's micro-batch, unless it is being replayed and is in the table already."""
         last = self._last_commit()
         if batch_id > last.last_batch:
-            self._commit(replace(last, last_batch=batch_id), changes)
+            self._publish(self._write(replace(last, last_batch=batch_id), changes))
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished folders, which may be removed while nothing uses the table."""
         in_use = {"commits", *self._last_commit().folders}
         return [(self._root / name).uri for name in self._root.children() if name not in in_use]
 
-    def _commit(self, base: _Commit, changes: DataFrame) -> None:
+    def _write(self, base: _Commit, changes: DataFrame) -> _Commit:
         if base.bucketed_by != self._bucket:
             raise ValueError(f"{self._root} is bucketed by {base.bucketed_by}, not {self._bucket}")
         number = base.number + 1
@@ -133,13 +141,15 @@ class UpsertTable:
         changes = changes.select(self._schema.names)
         if len(base.pending) < self._max_pending:
             self._in_bucket_order(self._combine(changes)).write.parquet(folder.uri)
-            commit = replace(base, number=number, pending=[*base.pending, folder.name])
-        else:
-            self._rewrite(base, changes.union(self._read(base.pending)), folder)
-            written = dict.fromkeys(folder.partition_values(_BUCKET), folder.name)
-            commit = replace(base, number=number, buckets=base.buckets | written, pending=[])
-        self._commit_file(number).create_text(json.dumps(asdict(commit)))
-        self._remove_own_folders(keep=base.folders | commit.folders)
+            return replace(base, number=number, pending=[*base.pending, folder.name])
+        self._rewrite(base, changes.union(self._read(base.pending)), folder)
+        written = dict.fromkeys(folder.partition_values(_BUCKET), folder.name)
+        return replace(base, number=number, buckets=base.buckets | written, pending=[])
+
+    def _publish(self, commit: _Commit) -> None:
+        previous = self._last_commit()
+        self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
+        self._remove_own_folders(keep=previous.folders | commit.folders)
 
     def _rewrite(self, commit: _Commit, changes: DataFrame, folder: SharedPath) -> None:
         """Write the buckets that the changes fall into, old and new rows combined."""

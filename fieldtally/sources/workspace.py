@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from fieldtally.sources.paths import OwnFolder, SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHOOSING_FOLDER = Lock()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,11 +74,12 @@ def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or _folder_for_this_process())
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(CHECKPOINT_SETTING, None)
+            if folder is None and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(folder or _folder_for_this_process())
     return context.getCheckpointDir()
 
 

@@ -128,6 +128,22 @@ def test_progress_resumes_at_the_first_unfinished_delivery(
     assert stopped.table.deliveries() == ["platform", *deliveries]
 
 
+def test_a_stop_between_the_two_commits_of_a_delivery_loses_nothing(
+    spark, campaign, deliveries, tangled, tmp_path, monkeypatch
+):
+    def stop():
+        raise InterruptedError
+
+    stopped = ProgressStore(campaign, str(tmp_path))
+    stopped.merge_platform()
+    monkeypatch.setattr(stopped.instants, "prepare", lambda *_: stop)
+    with pytest.raises(InterruptedError):
+        stopped.merge_contacts(*next(iter(deliveries.items())))
+    assert len(stopped.table.deliveries()) == 2 and stopped.deliveries() == ["platform"]
+    report = voter_progress_incremental(spark, tangled, output=str(tmp_path))
+    assert_matches_sql(report, tangled, VOTER_FUNNEL)
+
+
 def test_progress_ignores_the_order_and_repeats_of_deliveries(
     campaign, deliveries, tangled, tmp_path
 ):
