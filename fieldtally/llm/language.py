@@ -21,9 +21,9 @@ from fieldtally.sources.workspace import materialize
 UNDETERMINED = "und"
 SAMPLE_ROWS = 20_000
 SAMPLE_ROWS_PER_LANGUAGE = 1_000
+EXCERPT_CHARS = 512
 MIN_SCORE = 0.5
 
-_EXCERPT_CHARS = 512
 _LANE_BYTES = 64
 _TRAINING_LANES = 64
 _NOISE_LANES = 4
@@ -59,23 +59,27 @@ def train_language_model(
     sample_rows_per_language: int = SAMPLE_ROWS_PER_LANGUAGE,
     units: int = 8,
     steps: int = 300,
+    excerpt_chars: int = EXCERPT_CHARS,
 ) -> LanguageModel | None:
     """Fit a model on a bounded sample of the rows that have a language and a letter.
 
-    The sample holds a 512-character excerpt, from anywhere in the text, of about
-    ``sample_rows_per_language`` rows per language and at most ``sample_rows`` in all. The texts'
-    hashes draw it, so row order and partitioning do not matter. Returns None if no row qualifies.
+    The sample holds ``excerpt_chars`` characters, from anywhere in the text, of about
+    ``sample_rows_per_language`` distinct texts per language and at most ``sample_rows`` in all. The
+    texts' hashes draw it, so row order, partitioning and copies do not matter. Returns None if no
+    row qualifies.
+
     Eight ``units`` tell a handful of languages apart; give more, and more ``steps``, for dozens.
     """
     known = labelled.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text")
     known = known.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     ticket = F.xxhash64("text")
-    offset = F.pmod(ticket, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1)
+    offset = F.pmod(ticket, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1)
+    texts = known.groupBy("lang").agg(F.approx_count_distinct(ticket).alias("texts"))
     sample = (
-        known.join(broadcast_if_small(materialize(known.groupBy("lang").count())), "lang")
-        .withColumn("rank", F.pmod(ticket, "count"))
+        known.join(broadcast_if_small(materialize(texts)), "lang")
+        .withColumn("rank", F.pmod(ticket, "texts"))
         .where(F.col("rank") < sample_rows_per_language)
-        .select("rank", "lang", F.substring("text", offset + 1, _EXCERPT_CHARS).cast("binary"))
+        .select("rank", "lang", F.substring("text", offset + 1, excerpt_chars).cast("binary"))
         .distinct()
         .orderBy(1, 2, 3)
         .take(sample_rows)

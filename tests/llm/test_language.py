@@ -80,3 +80,10 @@ def test_without_labels_nothing_is_determined(spark):
 def test_held_out_accuracy_on_the_sample(spark, sample):
     found = document_languages(spark, sample).join(read_table(spark, sample, "documents"), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.98
+
+
+def test_a_language_of_few_texts_in_many_copies_is_learned(spark):
+    rows = [(prose(n, 30, "aa"), "aa") for n in range(20)] + [(prose(0, 30, "bb"), "bb")] * 5000
+    labelled = frame(spark, "text string, lang string", rows)
+    model = train_language_model(labelled, sample_rows_per_language=20, steps=1)
+    assert model.languages == ("aa", "bb")
