@@ -28,13 +28,14 @@ from fieldtally.llm.blocks import (
     unfold,
     with_computed,
 )
-from fieldtally.llm.columns import text_or_empty, utf8
+from fieldtally.llm.columns import utf8
 from fieldtally.llm.hashing import NOT_ALPHANUMERIC, Words
+from fieldtally.sources.workspace import materialize
 
 SAMPLE_ROWS = 8_000
 SAMPLE_BYTES = 32 * 1024 * 1024
+SAMPLE_TEXT_BYTES = 256 * 1024
 
-_MAX_SAMPLE_TEXT_BYTES = 256 * 1024
 _DICTIONARY_WINDOWS = 4_096
 _WINDOWS_PER_TOXIC_TEXT = 8
 _FOLDS = 4
@@ -141,15 +142,18 @@ def train_toxicity_model(
     label_col: str = "toxic",
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
+    sample_text_bytes: int = SAMPLE_TEXT_BYTES,
 ) -> ToxicityModel:
     """Fit a model on whole texts of at most ``sample_rows`` labelled ids and ``sample_bytes``.
 
     Labels are 0 or 1; null labels and ids are ignored, and an id labelled both ways is toxic. Equal
-    texts count once, and texts over 256 KB are not sampled. The thresholds and the curve are
-    calibrated on folds that the dictionaries have not seen. Without texts of both classes, every
-    text scores the smoothed share of toxic labels.
+    texts count once, and those over ``sample_text_bytes`` are not sampled. The thresholds and the
+    curve are calibrated on folds that the dictionaries have not seen. Without texts of both
+    classes, every text scores the smoothed share of toxic labels.
     """
-    texts, is_toxic = _sample(docs, labels, id_col, text_col, label_col, sample_rows, sample_bytes)
+    short = docs.where(F.length(utf8(text_col)) <= sample_text_bytes)
+    examples = _labelled_texts(short, labels, id_col, text_col, label_col, sample_rows)
+    texts, is_toxic = _sample(examples, sample_rows, sample_bytes)
     if is_toxic.all() or not is_toxic.any():
         constant = np.array([np.log(_odds(is_toxic)), 0, 0])
         return ToxicityModel(Dictionaries(b"", b""), _THRESHOLDS[0], constant)
@@ -176,37 +180,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     )
 
 
-def _sample(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_col: str,
-    text_col: str,
-    label_col: str,
-    max_rows: int,
-    max_bytes: int,
-) -> tuple[TextBlock, np.ndarray]:
+def _labelled_texts(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_ids: int
+) -> DataFrame:
+    """The lower-cased ``(text, toxic)`` of up to ``max_ids`` labelled ids, drawn by their hash."""
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic"))
         .dropna()
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("id"))
-        .limit(max_rows)
+        .limit(max_ids)
     )
-    ticket = F.xxhash64("text")
-    so_far = Window.orderBy(ticket).rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    return (
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .join(F.broadcast(chosen), "id")
-        .where(F.octet_length("text") <= _MAX_SAMPLE_TEXT_BYTES)
-        .groupBy(utf8(F.lower("text")).alias("text"))
+        .select(utf8(F.lower("text")).alias("text"), "toxic")
+    )
+
+
+def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[TextBlock, np.ndarray]:
+    """Distinct texts in order of hash. Only their sizes meet in one task, to decide which fit."""
+    distinct = materialize(
+        examples.groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(ticket)
+        .withColumn("ticket", F.xxhash64("text"))
+    )
+    so_far = Window.orderBy("ticket").rowsBetween(Window.unboundedPreceding, 0)
+    fitting = (
+        distinct.select("ticket", F.length("text").alias("size"))
+        .orderBy("ticket")
         .limit(max_rows)
-        .withColumn("bytes", F.sum(F.length("text")).over(so_far))
+        .withColumn("bytes", F.sum("size").over(so_far))
         .where(F.col("bytes") <= max_bytes)
-        .toArrow()
     )
+    sample = distinct.join(F.broadcast(fitting), "ticket", "semi").toArrow().sort_by("ticket")
     return TextBlock.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy().astype(bool)
 
 

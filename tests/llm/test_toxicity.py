@@ -50,6 +50,18 @@ def test_without_both_classes_every_text_scores_the_prior(spark, labels, share):
     assert [row.score for row in scored.collect()] == pytest.approx([share] * 3)
 
 
+@pytest.mark.parametrize(
+    "bound", [{"sample_rows": 3}, {"sample_bytes": 350}, {"sample_text_bytes": 102}]
+)
+def test_each_bound_limits_the_sample(spark, bound):
+    docs = docs_of(spark, [(n, "x" * (100 + n)) for n in range(10)])
+    model = train_toxicity_model(docs, frame(spark, LABELS, [(n, 0) for n in range(10)]), **bound)
+    prior_after_three_ordinary_texts = 1 / 5
+    assert score_toxicity(docs, model).first().score == pytest.approx(
+        prior_after_three_ordinary_texts
+    )
+
+
 def test_wordless_examples_and_an_empty_table(spark):
     docs = docs_of(spark, [(1, "?"), (2, None)])
     model = train_toxicity_model(docs, frame(spark, LABELS, [(1, 1), (2, 0)]))
