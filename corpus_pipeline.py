@@ -6,6 +6,9 @@ the last return the columns that they were given, extra ones included, and no ro
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from fieldtally.llm.language import keep_identified, train_language_model
 from fieldtally.llm.near_duplicates import drop_near_duplicates
 from fieldtally.llm.queries import read_table
 from fieldtally.llm.secrets import redact_secrets
+from fieldtally.session import build_session
 from fieldtally.sources.paths import OwnFolder, SharedPath
 from fieldtally.sources.workspace import new_work_folder
 
@@ -86,3 +90,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             finished.create_text(attempt.name)
         docs = spark.read.parquet(f"{folder / name / finished.read_text()}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and print the size of its result."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="folder for each stage's result; reuse it to continue a run")
+    args = parser.parse_args(argv)
+    tokens = run(build_session("corpus pipeline"), args.corpus, args.output)
+    n_documents, n_tokens = tokens.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{n_documents} documents, {n_tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()

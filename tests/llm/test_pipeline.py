@@ -21,7 +21,7 @@ def write_corpus(spark, folder, rows, items) -> str:
     return str(folder)
 
 
-def test_each_stage_takes_effect_and_a_stopped_run_continues(spark, tmp_path, monkeypatch):
+def test_each_stage_takes_effect_and_a_stopped_run_continues(spark, tmp_path, monkeypatch, capsys):
     question = prose(500, 15)
     clean = [(n, prose(n, 60, lang), lang) for n, lang in enumerate([*SYLLABLES] * 8)]
     clean += [(30, LONG_TEXT, "aa"), (31, prose(31, 60), None), (None, prose(32, 60), "aa")]
@@ -54,6 +54,9 @@ def test_each_stage_takes_effect_and_a_stopped_run_continues(spark, tmp_path, mo
         [(*row, len(row[1]), True, *["own"] * 5) for row in expected],
     )
 
+    corpus_pipeline.main([corpus, output])
+    assert capsys.readouterr().out.startswith(f"{len(expected)} documents, ")
+
 
 def test_an_empty_corpus(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
