@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldtally.functions.times import hour_start
-from fieldtally.operators.skew import shuffle_partitions
+from fieldtally.operators.skew import shuffle_partitions, sized_partitions
 from fieldtally.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -156,9 +156,13 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], period: Column) -> DataFrame:
-    """Shuffle rows by a hash of their group and period, which is quick to sort and never null."""
+    """Shuffle rows by a hash of their group and period, which is quick to sort and never null.
+
+    A task then holds its rows in several hash tables and sorts at once, at many times the
+    compressed size by which adaptive execution merges partitions. So their number is set here.
+    """
     hashed = rows.withColumn(_PERIOD, period).withColumn(_SLICE, F.xxhash64(_PERIOD, *group))
-    return hashed.repartition(_SLICE)
+    return hashed.repartition(sized_partitions(rows), _SLICE)
 
 
 def _carry_over(

@@ -23,10 +23,18 @@ IS_CROWDED = "_crowded"
 TINY_TABLE_BYTES = 256 * 1024
 MAX_BROADCAST_ROWS = 500_000
 
+TASK_INPUT_SETTING = "spark.fieldtally.taskInputBytes"
+DEFAULT_TASK_INPUT_BYTES = 2 * 1024 * 1024
+MAX_SIZED_PARTITIONS = 20_000
+
 # The probe looks at so small a share of the rows that a barely crowded key shows up this often.
 _SIGHTINGS_OF_CROWDED_KEY = 50
 _SALT = "_salt"
 
+# Only these have a measured size. A cache or checkpoint can inherit a wild guess from a join.
+_STORED_TABLES = ("LogicalRelation", "HiveTableRelation", "DataSourceV2ScanRelation")
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Crowded:
@@ -175,6 +183,31 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_partitions(rows: DataFrame) -> int:
+    """One partition per ``spark.fieldtally.taskInputBytes`` of the tables that rows are read from.
+
+    Small tables still get one per core. The session's own number is taken where sizes are unknown,
+    and is the only way past ``MAX_SIZED_PARTITIONS``. This runs no job.
+    """
+    session, usual, stored = rows.sparkSession, shuffle_partitions(rows), _stored_bytes(rows)
+    if stored is None:
+        return usual
+    per_task = int(session.conf.get(TASK_INPUT_SETTING, str(DEFAULT_TASK_INPUT_BYTES)))
+    fewest = min(usual, session.sparkContext.defaultParallelism)
+    most = max(usual, MAX_SIZED_PARTITIONS)
+    return min(max(math.ceil(stored / per_task), fewest), most)
+
+
+def _stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables behind rows; None unless all are stored and of a known size."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = [leaves.apply(place) for place in range(leaves.size())]
+    if any(table.nodeName() not in _STORED_TABLES for table in tables):
+        return None
+    total = sum(map(_estimated_bytes, tables))
+    return total if total < _UNKNOWN_BYTES else None
+
+
 def _is_small(rows: DataFrame) -> bool:
     tiny = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= TINY_TABLE_BYTES
     return tiny or rows.count() <= MAX_BROADCAST_ROWS

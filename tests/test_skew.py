@@ -1,6 +1,6 @@
 """The building blocks that keep a crowded key from landing in one task."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -20,6 +20,7 @@ from fieldtally.operators.skew import (
 )
 from fieldtally.plans.texting import extract_attributes
 from fieldtally.sources.schemas import SCHEMAS
+from fieldtally.sources.workspace import materialize
 from tests.compare import assert_rows, largest_share, rows_of
 from tests.tables import frame
 
@@ -164,6 +165,37 @@ def test_one_long_timeline_is_numbered_by_many_tasks(spark, as_if_large):
     assert largest_share(numbered) < 0.5
 
 
+def numbered_by_looking_back(rows):
+    before = {"before": earlier_sum(F.lit(1))}
+    steps = ordering.look_back(rows, ["key"], ["id"], before, period=F.floor(F.col("id") / 100))
+    return steps.select("id", "key", F.col("before") + 1)
+
+
+def numbered_in_slices(rows):
+    return ordering.number_rows(rows, ["key"], ["id"], "number", F.floor(F.col("id") / 100))
+
+
+@pytest.mark.parametrize("number", [numbered_by_looking_back, numbered_in_slices])
+def test_a_longer_log_gets_more_tasks_rather_than_fuller_ones(spark, configure, tmp_path, number):
+    configure({"spark.fieldtally.taskInputBytes": 8000, "spark.sql.shuffle.partitions": 2})
+
+    def fullest_task(size):
+        log = str(tmp_path / f"log_{size}")
+        spark.range(size, numPartitions=1).withColumn("key", F.col("id") % 50).write.parquet(log)
+        numbered = number(spark.read.parquet(log)).withColumn("task", F.spark_partition_id())
+        found = numbered.toArrow()
+        assert_rows(found.drop_columns("task"), [(n, n % 50, n // 50 + 1) for n in range(size)])
+        return max(Counter(found["task"].to_pylist()).values())
+
+    assert fullest_task(40_000) < 1.5 * fullest_task(8000)
+
+
+def test_a_guess_at_the_size_of_a_join_does_not_multiply_tasks(spark, configure):
+    configure({"spark.fieldtally.taskInputBytes": 8000, "spark.sql.shuffle.partitions": 2})
+    joined = materialize(lopsided(spark, 200).join(spark.range(200), "id"))
+    assert numbered_in_slices(joined).rdd.getNumPartitions() == 2
+
+
 def test_a_mass_of_identical_rows_is_numbered_by_many_tasks(spark, as_if_large):
     copies = spark.range(8000, numPartitions=8).select(F.lit("a").alias("key"), F.lit(1).alias("v"))
     numbered = ordering.number_across_tasks(copies, ["key"], ["v"], "number")
